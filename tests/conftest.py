@@ -83,7 +83,7 @@ def awkward(typical, tmp_path_factory):
         rows = pq.read_table(Path(typical) / f"{table.name}.parquet")
         # Existing copies are dropped first; altered one by one, they would no longer be copies.
         rows = rows.group_by(table.columns, use_threads=False).aggregate([])
-        columns = {name: rows[name] for name in table.columns}
+        columns = {name: rows[name].combine_chunks() for name in table.columns}
         for name in HOT_COLUMNS.get(table.name, []):
             hot_value = columns[name].drop_null()[len(rows) // 2]
             columns[name] = pc.if_else(random.random(len(rows)) < 1 / 3, hot_value, columns[name])
@@ -103,3 +103,9 @@ def empty(tmp_path_factory):
 @pytest.fixture(params=["typical", "awkward", "empty"])
 def dataset(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["awkward", "empty"])
+def extreme_dataset(request):
+    """For the slower jobs, which other tests run on ordinary data."""
+    return request.getfixturevalue(request.param)

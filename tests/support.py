@@ -1,14 +1,18 @@
 """Helpers for building small tables and for comparing Spark's results with DuckDB's."""
 
+import itertools
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
@@ -18,6 +22,18 @@ from wardlens.schema import Table
 
 ALL_TABLES = (*schema.CORE_TABLES, schema.CSV_LINES, schema.ENCOUNTER_FEED, schema.BILLING_FEED)
 
+# The smallest data set that keeps every constraint. Its people and records are made up for the tests.
+VALID_ROWS = {
+    "departments": [(1, "Ward", "Inpatient", 2)],
+    "providers": [(1, "Bo", "Li", "Ward", 1, "2015-01-01")],
+    "patients": [(1, "Ana", "Ruiz", "F", "1980-05-05", "Alton", "MA", "Payer", "2020-01-01")],
+    "encounters": [(1, 1, 1, 1, "2024-01-01", "2024-01-03", "Urgent", "Home")],
+    "diagnoses": [(1, 1, "X1", "Cough", True)],
+    "procedure_log": [(1, 1, "Scan", "2024-01-02")],
+    "prescriptions": [(1, 1, "Syrup", "Oral")],
+    "billing": [(1, "100.00", "80.00", "10.00", "Paid")],
+}
+
 _FROM_TEXT = {schema.DATE: date.fromisoformat, schema.TIME: datetime.fromisoformat, schema.MONEY: Decimal}
 
 
@@ -54,6 +70,46 @@ def write_dataset(folder: Path, **rows) -> str:
     return str(folder)
 
 
+def read_dataset(folder) -> dict[str, pa.Table]:
+    """The tables of a data set by name."""
+    return {table.name: pq.read_table(Path(folder) / f"{table.name}.parquet") for table in ALL_TABLES}
+
+
+def csv_file(table: Table, rows, *, reverse: bool = False) -> list[str]:
+    """The header and lines of rows that need no quoting."""
+    return [",".join(map(str, reversed(row) if reverse else row)) for row in [table.columns, *rows]]
+
+
+def delivered(files: dict[str, dict[str, list]]) -> list[tuple]:
+    """Rows of ``csv_lines`` from the lines per delivery and table name. ``None`` is a line that never arrived."""
+    lines = [
+        (delivery, name, line_no, text)
+        for delivery, tables in files.items()
+        for name, texts in tables.items()
+        for line_no, text in enumerate(texts, start=1)
+        if text is not None
+    ]
+    return [(line_id, *line) for line_id, line in enumerate(lines, start=1)]
+
+
+@contextmanager
+def stop_at_call(monkeypatch, module, name: str, number: int, *, after: bool = False):
+    """Make the job in the block fail just before, or just ``after``, that call of one of a module's functions."""
+    original, calls = getattr(module, name), itertools.count(1)
+
+    def failing(*args, **kwargs):
+        call = next(calls)
+        if call < number:
+            return original(*args, **kwargs)
+        if after and call == number:
+            original(*args, **kwargs)
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(module, name, failing)
+        yield
+
+
 def connect(folder) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each table of a data set."""
     connection = duckdb.connect()
@@ -64,6 +120,12 @@ def connect(folder) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(folder, statement: str) -> list[tuple]:
+    """DuckDB's rows for a statement over a data set."""
+    with connect(folder) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows in their order."""
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
@@ -93,7 +155,18 @@ def assert_matches_sql(result: DataFrame, statement: str, folder, *, in_order: b
 def final_plan(result: DataFrame) -> str:
     """Run a DataFrame and return the physical plan that adaptive execution ended up with."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def exact_page_rank(nodes, edges, damping: float) -> list[float]:
+    """The scores of ``nodes``, from solving the linear system of the (source, destination, weight) ``edges``."""
+    index = {node: place for place, node in enumerate(nodes)}
+    weights = np.zeros((len(index), len(index)))
+    for source, destination, weight in edges:
+        weights[index[destination], index[source]] = weight
+    weights[:, weights.sum(axis=0) == 0] = 1
+    scores = np.linalg.solve(np.eye(len(index)) - damping * weights / weights.sum(axis=0), np.ones(len(index)))
+    return list(scores / scores.sum())
 
 
 def _exact_values(row: tuple) -> list:

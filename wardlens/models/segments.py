@@ -73,16 +73,23 @@ def patient_profiles(hospital: Hospital) -> DataFrame:
 
 def _learn(profiles: DataFrame, segments: int) -> Segmentation:
     logarithms = [_logarithm(measure) for measure in MEASURES]
-    means, deviations = profiles.agg(F.array(*map(F.avg, logarithms)), F.array(*map(F.stddev_pop, logarithms))).first()
+    means, deviations, distinct_points = profiles.agg(
+        F.array(*map(F.avg, logarithms)),
+        F.array(*map(F.stddev_pop, logarithms)),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*logarithms))),
+    ).first()
     scaling = Segmentation(means, deviations, [[0.0] * len(MEASURES)])
-    if not any(deviations):
+    # K-means fails on fewer distinct points than centres. The sketch counts that few exactly.
+    segments = min(segments, distinct_points)
+    if segments < 2:
         return scaling
     points = profiles.select(array_to_vector(F.array(*scaling.point())).alias("features"))
     fits = run_together(profiles.sparkSession, lambda seed: KMeans(k=segments, seed=seed).fit(points), range(STARTS))
     best = min(fits.values(), key=lambda fit: fit.summary.trainingCost)
     unordered = replace(scaling, centres=[centre.tolist() for centre in best.clusterCenters()])
-    charges = dict(profiles.groupBy(unordered.segment()).agg(F.avg("lifetime_billed")).collect())
-    return replace(unordered, centres=[unordered.centres[number - 1] for number in sorted(charges, key=charges.get)])
+    charges = profiles.groupBy(unordered.segment()).agg(F.avg("lifetime_billed")).collect()
+    by_charges = sorted((mean, unordered.centres[number - 1]) for number, mean in charges)
+    return replace(unordered, centres=[centre for _, centre in by_charges])
 
 
 def _logarithm(measure: str) -> Column:

@@ -11,14 +11,37 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.csv_text import field_at, split_record
 from wardlens.hospital import Source, open_hospital
+from wardlens.operators.ordered import ordered
 from wardlens.schema import BILLING, CSV_LINES, PATIENTS, Table
 from wardlens.sources.csv_files import conform
-from wardlens.sources.folders import Location
+from wardlens.sources.folders import Location, child
 from wardlens.sources.parquet import write_table
 from wardlens.sources.releases import publish
 from wardlens.sources.scratch import materialize, output_folder
 
 
+def receive_deliveries(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
+    """Publish the files ``<source>/<delivery>/<table>.csv`` as a ``csv_lines`` table, numbered in name order.
+
+    Every physical line is one record. A site's stray quote thus spoils one line, not the rest of its file.
+    """
+    path = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/")
+    # A file may be read in several blocks, and within a block the ids rise from line to line.
+    lines = materialize(
+        spark.read.text(child(source, "*", "*.csv")).select(
+            F.element_at(path, -2).alias("delivery"),
+            F.regexp_replace(F.element_at(path, -1), r"\.csv$", "").alias("table_name"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("id")).alias("place"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    numbered = ordered(lines, ["delivery", "table_name"], ["place"]).accumulate(line_no=F.lit(1)).rows
+    overall = ordered(numbered, [], ["delivery", "table_name", "place"], sample_from=lines)
+    identified = overall.accumulate(line_id=F.lit(1)).rows.withColumn("line_no", F.col("line_no").cast("int"))
+    with publish(spark, output_folder(spark, target, "csv_lines")) as release:
+        return write_table(identified, release.folder, CSV_LINES)
+
+
 def read_patients_csv(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
     """The delivered patient lines as typed rows, by position. Empty and unreadable fields are null.
 
