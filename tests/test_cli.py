@@ -28,6 +28,11 @@ def test_a_report_is_printed(spark, small, capsys):
     assert len([line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]) == 3
 
 
+def test_any_question_can_be_asked_in_sql(spark, small, capsys):
+    cli.main(["run_sql", small, "--statement", "SELECT concat('wards: ', count(*)) FROM departments"])
+    assert "wards: 25" in capsys.readouterr().out
+
+
 def test_a_report_goes_from_csv_to_csv(spark, tmp_path):
     for table in CORE_TABLES:
         (tmp_path / f"{table.name}.csv").write_text("\n".join(csv_file(table, VALID_ROWS[table.name])))

@@ -115,9 +115,11 @@ def test_very_long_fields_are_split_whole(spark):
     [
         (schema.ID, {"-0": 0, "007": 7, str(-(2**63)): -(2**63)}, [str(2**63), "+1", " 1", "1\n", "1.0", "١", "-"]),
         (schema.INT, {"2147483647": 2**31 - 1}, ["2147483648", "1e3"]),
-        (schema.DATE, {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024", "2024-1-2", "2024-01-02 x", "0000-01-01"]),
+        (schema.DATE, {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024", "2024-1-2", "2024-01-02 x"]),
+        (schema.DATE, {"0001-01-01": date.min, "9999-12-31": date.max}, ["0000-01-01", "10000-01-01"]),
         (schema.FLAG, {"True": True, "FALSE": False}, ["t", "1", "yes", "true ", "falſe"]),
-        (schema.MONEY, {"12.5": Decimal("12.50"), "-3": -3}, ["1.234", ".5", "5.", "1,204.50", "10000000000.00", "NaN"]),
+        (schema.MONEY, {"12.5": Decimal("12.50"), "-3": -3}, ["1.234", ".5", "5.", "1,204.50", "NaN"]),
+        (schema.MONEY, {"9999999999.99": Decimal("9999999999.99")}, ["10000000000.00", "00000000001"]),
     ],
 )
 def test_values_must_have_the_exact_shape(spark, data_type, readable, unreadable):

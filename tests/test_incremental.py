@@ -5,16 +5,7 @@ from datetime import datetime
 import pyarrow.compute as pc
 import pytest
 
-from tests.support import (
-    add_file,
-    assert_matches_sql,
-    bag,
-    frame,
-    read_dataset,
-    stop_at_call,
-    tuples,
-    write_dataset,
-)
+from tests.support import add_file, assert_matches_sql, frame, read_dataset, stop_at_call, tuples, write_dataset
 from wardlens import schema
 from wardlens.incremental import duckdb_sql
 from wardlens.incremental.claim_history import claim_status_history
@@ -23,7 +14,13 @@ from wardlens.incremental.merges import MergedTable, merge_billing_feed, merge_e
 from wardlens.incremental.refreshes import refresh_monthly_revenue, refresh_readmission_flags
 from wardlens.sources import releases
 
-JOBS = [merge_encounter_feed, merge_billing_feed, refresh_monthly_revenue, refresh_readmission_flags, claim_status_history]
+JOBS = [
+    merge_encounter_feed,
+    merge_billing_feed,
+    refresh_monthly_revenue,
+    refresh_readmission_flags,
+    claim_status_history,
+]
 FEEDS = [schema.ENCOUNTER_FEED, schema.BILLING_FEED]
 
 
@@ -38,7 +35,8 @@ def test_job_follows_a_growing_feed_through_a_stop_and_a_rerun(spark, small, job
     configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
     statement, target, tables = getattr(duckdb_sql, job.__name__.upper()), tmp_path / "out", read_dataset(small)
     in_january = pc.field("received_at") < datetime(2025, 2, 1)
-    source = write_dataset(tmp_path / "in", **tables | {feed.name: tables[feed.name].filter(in_january) for feed in FEEDS})
+    january = {feed.name: tables[feed.name].filter(in_january) for feed in FEEDS}
+    source = write_dataset(tmp_path / "in", **tables | january)
     assert_matches_sql(job(spark, source, target), statement, source)
 
     for feed in FEEDS:
@@ -65,7 +63,8 @@ def test_an_older_message_never_undoes_a_newer_one(spark, tmp_path):
     first = [message(1, 1, 5, None), message(2, 2, 5, 21), message(3, 4, 5, None)]
     assert apply(*first) == apply(*first) == [(2, 21, "updated"), (3, 30, "kept")]
     table.stored.compact()
-    assert apply(message(4, 1, 4, 11), message(5, 2, 5, 22), message(6, 4, 4, 40)) == [(2, 22, "updated"), (3, 30, "kept")]
+    late_or_tied = [message(4, 1, 4, 11), message(5, 2, 5, 22), message(6, 4, 4, 40)]
+    assert apply(*late_or_tied) == [(2, 22, "updated"), (3, 30, "kept")]
     assert apply(message(7, 1, 6, 12), message(8, 4, 6, 41), message(9, 2, 1, None)) == [
         (1, 12, "updated"),
         (2, 22, "updated"),
@@ -101,6 +100,8 @@ def test_a_late_message_splits_a_stored_period(spark):
     ]
     periods = claim_status_history(spark, {"billing_feed": frame(spark, schema.BILLING_FEED, messages * 2)}, batches=2)
     first, second, third = (datetime(2025, 1, day) for day in (1, 2, 3))
-    assert bag(periods) == bag(
-        [(5, 1, "Pending", first, second, 1, 9), (5, 2, None, second, third, 1, 0), (5, 3, "Pending", third, None, 1, 8)]
-    )
+    assert sorted(tuples(periods)) == [
+        (5, 1, "Pending", first, second, 1, 9),
+        (5, 2, None, second, third, 1, 0),
+        (5, 3, "Pending", third, None, 1, 8),
+    ]

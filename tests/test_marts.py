@@ -81,7 +81,11 @@ def test_a_stay_exactly_at_the_90th_percentile_is_not_long(spark):
 
 def test_an_open_stay_ends_its_episode(spark):
     ward = one_ward(
-        spark, (1, "2024-01-01", "2024-01-09"), (1, "2024-01-05", None), (1, "2024-01-06", None), (None, "2024-01-01", None)
+        spark,
+        (1, "2024-01-01", "2024-01-09"),
+        (1, "2024-01-05", None),
+        (1, "2024-01-06", None),
+        (None, "2024-01-01", None),
     )
     assert sorted(tuples(readmissions.care_episodes(spark, ward))) == [
         (1, 1, 1, date(2024, 1, 1), date(2024, 1, 9), 2, 16),

@@ -34,7 +34,7 @@ def test_people_are_chains_of_matching_records(spark):
         (9, "No", "Date", "1900-01-01", "Alton"),
         (10, "No", "Date", "1900-01-01", "Alton"),
     ]
-    patients = frame(spark, schema.PATIENTS, [(n, first, last, "F", born, city) for n, first, last, born, city in records])
+    patients = frame(spark, schema.PATIENTS, [(*named, "F", born, city) for *named, born, city in records])
     groups = sorted(tuples(duplicate_patient_groups(spark, {"patients": patients})))
     assert groups == [(number, 1, 4) for number in range(1, 5)] + [(number, number, 1) for number in range(5, 11)]
 
@@ -103,7 +103,7 @@ def assert_frequent_descriptions(found, counts):
 
 
 def test_frequent_description_estimates(spark, dataset):
-    counts = query(dataset, "SELECT diagnosis_description AS text, count(*) FROM diagnoses WHERE text NOTNULL GROUP BY 1")
+    counts = query(dataset, "SELECT diagnosis_description AS d, count(*) FROM diagnoses WHERE d NOTNULL GROUP BY 1")
     assert_frequent_descriptions(tuples(sketches.approx_frequent_diagnoses(spark, dataset)), dict(counts))
 
 

@@ -48,10 +48,12 @@ def test_risk_features_do_not_depend_on_later_encounters(spark, awkward):
 
 def test_stay_predictions_beat_the_median_and_ignore_the_outcome(spark, typical, tmp_path):
     predictions = los_model(spark, typical, tmp_path)
-    later = f"WITH {STAYS} SELECT encounter_id, los AS los_days FROM stays WHERE los >= 0 AND admit_date >= '2024-07-01'"
+    later = f"WITH {STAYS} SELECT encounter_id, los AS los_days FROM stays"
+    later += " WHERE los >= 0 AND admit_date >= '2024-07-01'"
     assert_matches_sql(predictions.drop("predicted_days"), later, typical)
 
-    ((median,),) = query(typical, f"WITH {STAYS} SELECT median(los) FROM stays WHERE los >= 0 AND discharge_date < '2024-07-01'")
+    usual = f"WITH {STAYS} SELECT median(los) FROM stays WHERE los >= 0 AND discharge_date < '2024-07-01'"
+    ((median,),) = query(typical, usual)
     _, days, predicted = map(np.array, zip(*sorted(tuples(predictions))))
     error = np.abs(predicted - days).mean()
     assert error <= 0.9 * np.abs(median - days).mean() and predicted.min() >= 0

@@ -54,6 +54,14 @@ def test_sliced_windows_equal_plain_windows(skewed, keys):
     assert bag(sliced.rows) == bag(plain)
 
 
+def test_cuts_at_times_that_the_session_zone_skips(spark, configure):
+    configure({"spark.sql.session.timeZone": "America/New_York"})
+    times = F.expr("TIMESTAMP_NTZ '2025-03-09 01:30' + id * INTERVAL 1.000001 SECOND")
+    rows = spark.range(7200).withColumn("at", times)
+    found = ordered(rows, [], ["at"]).lead(after="id").rows.select("id", "after")
+    assert sorted(tuples(found)) == list(itertools.pairwise([*range(7200), None]))
+
+
 def test_no_task_gets_a_hot_group(skewed, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"})
     rows = ordered(skewed, ["key"], ["id"]).lead(after="id").rows
@@ -95,7 +103,7 @@ def test_standings_with_a_huge_tie(skewed):
 def test_a_long_pareto_curve_rises_to_100(skewed):
     curve = pareto(skewed.where("value > 0").select("id", "value"), "id", "value").orderBy(F.desc("value"), "id")
     _, values, _, shares = zip(*tuples(curve))
-    assert shares == pytest.approx([100 * running / sum(values) for running in itertools.accumulate(values)], abs=0.0501)
+    assert shares == pytest.approx(100 * np.cumsum(values) / sum(values), abs=0.0501)
     assert shares[-1] == 100
 
 

@@ -6,7 +6,6 @@ from tests.support import (
     VALID_ROWS,
     add_file,
     assert_matches_sql,
-    bag,
     csv_file,
     delivered,
     stop_at_call,
@@ -73,4 +72,5 @@ def test_headlines_from_csv_follow_each_header_and_refuse_unfit_ones(spark, tmp_
     assert_matches_sql(figures, duckdb_sql.RUN_HEADLINES_FROM_CSV, source)
     assert ("financial_summary", 1, "total_billed", None, None, 100.0) in tuples(figures)
     quarantine = spark.read.parquet(f"{current_folder(spark, tmp_path / 'out')}/tables/quarantine/*")
-    assert bag(quarantine.select("delivery", "outcome")) == bag([("misnamed", "bad_header"), ("headless", "bad_header")])
+    refused = sorted(tuples(quarantine.select("delivery", "outcome")))
+    assert refused == [("headless", "bad_header"), ("misnamed", "bad_header")]

@@ -11,6 +11,7 @@ import pytest
 from tests.support import assert_matches_sql, bag, delivered, frame, tuples
 from wardlens import schema
 from wardlens.sources import change_table, deliveries, duckdb_sql
+from wardlens.sources.catalog import create_tables
 from wardlens.sources.change_table import ChangeTable
 from wardlens.sources.csv_files import conform, read_csv, read_raw_csv, write_csv
 from wardlens.sources.parquet import read_table
@@ -19,14 +20,17 @@ from wardlens.sources.scratch import materialize, shared_folder, staged
 
 
 def test_csv_keeps_every_character(spark, tmp_path):
-    texts = ["a\rb", "a\r\nb", "\n", " pad ", "\\", '\\"', '"', '""', "#x", "a\0b", "﻿x", "a,b", "null", "é😀" * 9000]
+    # These troublesome texts are made up for the test.
+    texts = ["a\rb", "a\r\nb", "\n", " pad ", "\\", '\\"', '"', '""', "a,b"]
+    texts += ["#x", "a\0b", "\ufeffx", "null", "é😀" * 9000]
     rows = [(number, -number, text, text, number % 2 == 0) for number, text in enumerate(texts)] + [(None,) * 5]
     write_csv(frame(spark, schema.DIAGNOSES, rows), tmp_path / "out")
     assert bag(read_csv(spark, tmp_path / "out", schema.DIAGNOSES.schema)) == bag(rows)
 
 
 def test_csv_spelling(spark, tmp_path):
-    rows = frame(spark, "a date, b boolean, c decimal(12,2), d string, e string", [("0999-01-02", True, "0.5", "", 'x"')])
+    columns = "a date, b boolean, c decimal(12,2), d string, e string"
+    rows = frame(spark, columns, [("0999-01-02", True, "0.5", "", 'x"')])
     write_csv(rows.coalesce(1), tmp_path / "out")
     (file,) = (tmp_path / "out").glob("*.csv")
     assert file.read_text() == 'a,b,c,d,e\n0999-01-02,True,0.50,,"x"""\n'
@@ -59,7 +63,8 @@ def test_line_reader_matches_its_sql(spark, dataset, reader):
 
 def test_malformed_patient_lines_are_kept_aside(spark, tmp_path):
     # These patients and their damaged lines are made up for the test.
-    lines = delivered({"a": {"patients": ["header", 'x, Al ,"",F,2001-02-30,"B,""y""",MA,P,2020-01-01', "1,2", '1,a"b']}})
+    well_formed = 'x, Al ,"",F,2001-02-30,"B,""y""",MA,P,2020-01-01'
+    lines = delivered({"a": {"patients": ["header", well_formed, "1,2", '1,a"b']}})
     rows = deliveries.read_patients_csv(spark, {"csv_lines": frame(spark, schema.CSV_LINES, lines)}, tmp_path)
     assert tuples(rows) == [(2, None, " Al ", None, "F", None, 'B,"y"', "MA", "P", date(2020, 1, 1))]
     assert bag(read_table(spark, current_folder(spark, tmp_path), schema.CSV_LINES)) == bag(lines[2:])
@@ -97,6 +102,13 @@ def test_delivered_files_are_numbered_across_splits(spark, tmp_path, configure):
     assert bag(deliveries.receive_deliveries(spark, tmp_path / "in", tmp_path / "out")) == bag(delivered(files))
 
 
+def test_catalog_tables_follow_the_latest_load(spark, small, empty):
+    assert create_tables(spark, empty, database="clinic").count() == 8
+    assert spark.table("clinic.billing").isEmpty()
+    create_tables(spark, small, database="clinic")
+    assert bag(spark.table("clinic.billing")) == bag(read_table(spark, small, schema.BILLING))
+
+
 def test_only_finished_releases_are_seen(spark, tmp_path):
     assert current_release(spark, tmp_path) is None
     assert current_folder(spark, tmp_path) == str(tmp_path)

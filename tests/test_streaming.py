@@ -36,7 +36,8 @@ def test_job_resumes_with_shuffled_arrivals(spark, small, job, tmp_path, monkeyp
     arrivals = {}
     for table in STREAMED_TABLES[job]:
         rows = tables.pop(table.name)
-        arrivals[table] = [rows.take(part) for part in np.array_split(np.random.default_rng(1).permutation(len(rows)), 3)]
+        shuffled = np.random.default_rng(1).permutation(len(rows))
+        arrivals[table] = [rows.take(part) for part in np.array_split(shuffled, 3)]
     source = write_dataset(tmp_path / "in", **tables, **{table.name: parts.pop() for table, parts in arrivals.items()})
 
     # The first stop comes before anything is stored, the second just after the batch's first table is.

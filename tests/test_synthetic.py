@@ -23,7 +23,7 @@ def test_the_published_stand_in_has_the_right_sizes_and_rows(spark, small, tmp_p
     audit = tuples(generate_dataset(spark, small, tmp_path))
     counts = {name: rows for name, rows, violations in audit if violations == 0}
     patients, encounters = open_hospital(spark, small).patients.count(), counts["encounters"]
-    assert [counts[name] for name in ("departments", "providers", "patients", "billing")] == [12, 60, patients, encounters]
+    assert counts.items() >= {"departments": 12, "providers": 60, "patients": patients, "billing": encounters}.items()
     assert abs(encounters - 2.34 * patients) < 9 * math.sqrt(patients)
     for name, per_encounter in {"diagnoses": 2.5, "procedure_log": 1.5, "prescriptions": 2}.items():
         assert abs(counts[name] - per_encounter * encounters) < 8 * math.sqrt(encounters)

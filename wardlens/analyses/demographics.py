@@ -35,7 +35,7 @@ def age_distribution(spark: SparkSession, source: Source, *, as_of: date = PERIO
 def count_by_age_band(patients: DataFrame, age: Column, labels: Sequence[str]) -> DataFrame:
     """The age report for any way of reckoning age. Bands without patients are absent."""
     counts = patients.groupBy(band(age, AGE_BOUNDS, labels).alias("age_band")).agg(F.count("*").alias("patients"))
-    return share_of_total(counts, "patients", "pct_of_total").orderBy(F.asc_nulls_last("age_band"))
+    return share_of_total(counts, "patients", "pct_of_total", few=True).orderBy(F.asc_nulls_last("age_band"))
 
 
 def insurance_mix(spark: SparkSession, source: Source) -> DataFrame:

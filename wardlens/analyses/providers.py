@@ -41,7 +41,7 @@ def department_throughput(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("department_name", "department_type")
         .agg(F.zeroifnull(F.sum("count")).alias("encounters"))
     )
-    return share_of_total(counts, "encounters", "pct_of_all_encounters").orderBy(
+    return share_of_total(counts, "encounters", "pct_of_all_encounters", few=True).orderBy(
         F.desc("encounters"), F.asc_nulls_last("department_name"), F.asc_nulls_last("department_type")
     )
 

@@ -55,7 +55,8 @@ def same_day_share(spark: SparkSession, source: Source) -> DataFrame:
     days = length_of_stay()
     stay_type = F.when(days == 0, "Same-day").when(days != 0, "Overnight+").alias("stay_type")
     counts = open_hospital(spark, source).encounters.groupBy(stay_type).agg(F.count("*").alias("encounters"))
-    return share_of_total(counts, "encounters", "pct").orderBy(F.desc("encounters"), F.asc_nulls_last("stay_type"))
+    shares = share_of_total(counts, "encounters", "pct", few=True)
+    return shares.orderBy(F.desc("encounters"), F.asc_nulls_last("stay_type"))
 
 
 def los_percentiles(spark: SparkSession, source: Source) -> DataFrame:

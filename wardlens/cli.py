@@ -18,7 +18,7 @@ from wardlens.models import charges, forecast, readmission_risk, segments, stay_
 from wardlens.plans import analysis_pack, delivery_loads, export, headline_pack, layouts, warehouse
 from wardlens.quality import audits
 from wardlens.session import build_session
-from wardlens.sources import deliveries
+from wardlens.sources import catalog, deliveries
 from wardlens.sources.csv_files import read_csv_dataset, write_csv
 from wardlens.streaming import activity, alerts, billing, ingest
 from wardlens.streaming.runner import CATCH_UP, Pace
@@ -27,7 +27,7 @@ from wardlens.synthetic import dataset
 Job = Callable[..., DataFrame]
 
 _MODULES = [
-    *(demographics, stays, readmissions, providers, revenue, diagnoses, headlines),
+    *(demographics, stays, readmissions, providers, revenue, diagnoses, headlines, catalog),
     *(audits, deliveries, warehouse, delivery_loads, analysis_pack, headline_pack, export, layouts, dataset),
     *(encounters, finance, operations, population, readmission_marts, treatments),
     *(merges, refreshes, claim_history, ingest, activity, alerts, billing),
@@ -107,4 +107,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     else:
         flag = "--" + parameter.name.replace("_", "-")
         option = _OPTIONS[parameter.annotation]
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **option)
+        if parameter.default is parameter.empty:
+            command.add_argument(flag, required=True, **option)
+        else:
+            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **option)

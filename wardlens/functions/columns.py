@@ -24,7 +24,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def is_missing(field: StructField) -> Column:
     """Null, or empty text. Text made of spaces is present."""
     if isinstance(field.dataType, StringType):
-        return F.isnull(F.nullif(F.col(field.name), F.lit("")))
+        return F.isnull(field.name) | (F.col(field.name) == "")
     return F.isnull(field.name)
 
 

@@ -53,6 +53,11 @@ class Hospital:
         """``patient_id`` and ``insurance_provider``, the payer of all that patient's claims."""
         return self.patients.select("patient_id", "insurance_provider")
 
+    @cached_property
+    def stays(self) -> DataFrame:
+        """Who was where and when: the encounters without the columns that would only widen a shuffle or a cache."""
+        return self.encounters.select("encounter_id", "patient_id", "department_id", "admit_date", "discharge_date")
+
     @cached_property
     def claims(self) -> DataFrame:
         """The distinct billing rows. The billing system resends rows, and a copy is not a new claim."""
@@ -70,13 +75,13 @@ class Hospital:
 
     @cached_property
     def billed_encounters(self) -> DataFrame:
-        """The encounters that have a claim, one row each, with their claim totals."""
-        return self.encounters.join(self.claim_totals, "encounter_id")
+        """The ``stays`` that have a claim, one row each, with their claim totals."""
+        return self.stays.join(self.claim_totals, "encounter_id")
 
     @cached_property
     def next_admissions(self) -> DataFrame:
-        """Every encounter with the same patient's ``next_admit_date`` and the ``gap_days`` until then."""
-        return with_next_admission(self.encounters)
+        """All ``stays`` with the same patient's ``next_admit_date`` and the ``gap_days`` until then."""
+        return with_next_admission(self.stays)
 
     @cached_property
     def department_stays(self) -> DataFrame:

@@ -59,7 +59,8 @@ def refresh_readmission_flags(spark: SparkSession, source: Source, target: Locat
     hospital = open_hospital(spark, source)
     flags = ChangeTable(spark, output_folder(spark, target, "readmission_flags"), _FLAGS, ["encounter_id"])
     if not flags.exists():
-        flags.replace(hospital.next_admissions.withColumns(dict.fromkeys(["flag_before", "flag_after"], is_readmitted())))
+        flag = is_readmitted()
+        flags.replace(hospital.next_admissions.withColumns({"flag_before": flag, "flag_after": flag}))
     for batch in arrival_batches(hospital.encounter_feed, flags.last_batch(), count=1):
         _reflag(flags, batch)
     changed = flags.read().where(~F.equal_null("flag_before", "flag_after"))
@@ -111,21 +112,30 @@ def _revenue_movements(spark: SparkSession, hospital: Hospital) -> DataFrame:
 
 
 def _reflag(flags: ChangeTable, batch: ArrivalBatch) -> None:
-    """A deleted encounter stays stored without a patient, which keeps its first flag and takes it off all timelines."""
-    with staged(latest_messages(batch.histories)) as latest:
-        stored = flags.read(only=latest).select("encounter_id", F.col("patient_id").alias("old_patient"), "flag_before")
-        changed = latest.join(stored, "encounter_id", "left").select(
-            "encounter_id",
-            F.when(~F.col("is_delete"), F.col("patient_id")).alias("patient_id"),
-            "admit_date",
-            "discharge_date",
-            "flag_before",
-            "is_delete",
-        )
-        patient_ids = stored.select(F.col("old_patient").alias("patient_id")).union(latest.select("patient_id"))
-        with staged(patient_ids.distinct()) as patients:
-            neighbours = flags.read().join(patients, "patient_id", "left_semi").join(latest, "encounter_id", "left_anti")
-            with staged(changed.unionByName(neighbours, allowMissingColumns=True)) as affected:
-                flag = F.when(F.col("is_delete"), None).otherwise(is_readmitted())
-                rewritten = with_next_admission(affected).where(F.isnotnull("is_delete") | (flag != F.col("flag_after")))
-                flags.apply(rewritten.withColumn("flag_after", flag), batch=batch.through)
+    with (
+        staged(latest_messages(batch.histories)) as latest,
+        staged(flags.read(only=latest)) as replaced,
+        staged(replaced.select("patient_id").union(latest.select("patient_id")).distinct()) as patients,
+        staged(_affected_encounters(flags, latest, replaced, patients)) as affected,
+    ):
+        flag = F.when(F.col("is_delete"), None).otherwise(is_readmitted())
+        has_message = F.isnotnull("is_delete")
+        rewritten = with_next_admission(affected).where(has_message | (flag != F.col("flag_after")))
+        flags.apply(rewritten.withColumn("flag_after", flag), batch=batch.through)
+
+
+def _affected_encounters(flags: ChangeTable, latest: DataFrame, replaced: DataFrame, patients: DataFrame) -> DataFrame:
+    """The new versions of the changed encounters, and all other encounters of their old and new patients.
+
+    A deleted encounter stays stored without a patient, which keeps its first flag and takes it off all timelines.
+    """
+    changed = latest.join(replaced.select("encounter_id", "flag_before"), "encounter_id", "left").select(
+        "encounter_id",
+        F.when(~F.col("is_delete"), F.col("patient_id")).alias("patient_id"),
+        "admit_date",
+        "discharge_date",
+        "flag_before",
+        "is_delete",
+    )
+    neighbours = flags.read().join(patients, "patient_id", "left_semi").join(latest, "encounter_id", "left_anti")
+    return changed.unionByName(neighbours, allowMissingColumns=True)

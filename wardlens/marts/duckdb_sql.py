@@ -100,7 +100,8 @@ WITH {GAPS}, {ENCOUNTER_MONEY}, {PRIMARY_CODES}
 SELECT primary_code, count(*) AS index_discharges, {rows_where("came_back")} AS readmissions_30d,
     {pct("readmissions_30d", "index_discharges", 2)} AS readmission_rate_pct,
     {total("CASE WHEN came_back THEN charge END")} AS return_billed
-FROM gaps LEFT JOIN primary_codes USING (encounter_id) LEFT JOIN encounter_money ON encounter_money.encounter_id = next_id
+FROM gaps LEFT JOIN primary_codes USING (encounter_id)
+    LEFT JOIN encounter_money ON encounter_money.encounter_id = next_id
 GROUP BY 1 HAVING index_discharges >= 50"""
 
 READMISSION_FLOWS = f"""

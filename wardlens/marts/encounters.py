@@ -49,8 +49,8 @@ def encounter_mart(
     target = output_folder(spark, target, "encounter_mart")
     folders = {}
     if months is not None:
-        replaced = set(map(_folder_name, months))
-        folders = {name: at for name, at in required_release(spark, target).notes["folders"].items() if name not in replaced}
+        earlier = required_release(spark, target).notes["folders"]
+        folders = {name: earlier[name] for name in earlier.keys() - map(_folder_name, months)}
         hospital = _admitted_in(hospital, months)
     rows = wide_encounters(hospital).withColumn("month", F.coalesce(F.col("admit_month").cast(TEXT), F.lit(_UNDATED)))
     with publish(spark, target, folders=folders) as release:

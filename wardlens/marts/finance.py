@@ -36,7 +36,8 @@ def collections_worklist(spark: SparkSession, source: Source, *, n: int = 20) ->
         )
         .where(F.col("outstanding") > 0)
     )
-    return top_per_group(hospital.payers.join(debtors, "patient_id"), ["insurance_provider"], "outstanding", n, "balance_rank")
+    with_payer = hospital.payers.join(debtors, "patient_id")
+    return top_per_group(with_payer, ["insurance_provider"], "outstanding", n, "balance_rank")
 
 
 def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:

@@ -49,19 +49,20 @@ def readmission_flows(spark: SparkSession, source: Source) -> DataFrame:
 def care_episodes(spark: SparkSession, source: Source, *, days: int = READMISSION_DAYS) -> DataFrame:
     """One row per chain of readmissions, of any length, with its span and charges. A lone stay is an episode too."""
     hospital = open_hospital(spark, source)
-    opens_episode = F.col("admit_date"), F.col("encounter_id")
-    return (
+    episodes = (
         timelines(_with_charges(hospital), stored=hospital.encounters)
         .number_runs("episode_no", ends_run=~is_readmitted(days))
         .rows.groupBy("patient_id", "episode_no")
         .agg(
-            F.min_by("encounter_id", F.struct(*opens_episode)).alias("first_encounter_id"),
+            F.min_by("encounter_id", F.struct("admit_date", "encounter_id")).alias("first_encounter_id"),
             F.min("admit_date").alias("start_date"),
             F.max("discharge_date").alias("end_date"),
             F.count("*").alias("encounters"),
             money_sum("total_billed").alias("total_billed"),
         )
-        .select("first_encounter_id", "patient_id", "episode_no", "start_date", "end_date", "encounters", "total_billed")
+    )
+    return episodes.select(
+        "first_encounter_id", "patient_id", "episode_no", "start_date", "end_date", "encounters", "total_billed"
     )
 
 

@@ -20,7 +20,8 @@ WITH held AS (
     SELECT patient_id, icd10_code AS code, count(*) OVER (PARTITION BY code) AS patients
     FROM diagnoses JOIN encounters USING (encounter_id) WHERE code <> '' AND patient_id IS NOT NULL GROUP BY 1, 2
 )
-SELECT a.code AS code_a, b.code AS code_b, count(*) AS patients_both, a.patients AS patients_a, b.patients AS patients_b,
+SELECT a.code AS code_a, b.code AS code_b, count(*) AS patients_both,
+    a.patients AS patients_a, b.patients AS patients_b,
     patients_both * (SELECT count(DISTINCT patient_id) FROM held) / (patients_a * patients_b) AS lift
 FROM held a JOIN held b ON a.patient_id = b.patient_id AND a.code < b.code
 GROUP BY 1, 2, 4, 5 HAVING patients_both >= 5"""

@@ -80,4 +80,4 @@ def _area_under_roc(scores: DataFrame) -> float | None:
     if scores.isEmpty():
         return None
     labelled = scores.withColumn("label", F.col("readmitted").cast("double"))
-    return BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(labelled)
+    return BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)

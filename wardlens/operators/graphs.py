@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from wardlens.operators.joins import with_group_minimum
 from wardlens.sources.scratch import materialize
 
-STEPS_PER_PASS = 6
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the component's smallest node, for every node but those smallest ones.
@@ -29,41 +27,36 @@ def page_rank(nodes: DataFrame, edges: DataFrame, *, damping: float = 0.85, tole
     """``weight_in``, ``weight_out`` and the weighted PageRank ``score`` of every ``node``.
 
     Edges carry a ``weight`` and join listed nodes. A node without outgoing edges passes its score to all
-    nodes evenly. The scores add up to 1, and their errors add up to about ``tolerance`` at most.
+    nodes evenly. The scores add up to 1, and their errors add up to ``tolerance`` at most.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("the iteration converges only for a damping from 0 to below 1 and a positive tolerance")
     edges = materialize(edges)
-    ranks = materialize(
+    # Until the end, the scores are scaled to a mean of 1.
+    ranks = (
         nodes.join(edges.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("weight_in")), "node", "left")
         .join(edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("weight_out")), "node", "left")
         .fillna(0, ["weight_in", "weight_out"])
         .withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)})
     )
     while True:
-        node_count, total, stranded, moved = ranks.agg(
-            F.count("*"),
+        ranks = materialize(ranks)
+        total, from_dead_ends, moved = ranks.agg(
             F.sum("score"),
-            F.sum(F.when(F.col("weight_out") == 0, F.col("score")).otherwise(0)),
-            F.sum(F.abs(F.col("score") - F.col("previous"))),
+            F.avg(F.when(F.col("weight_out") == 0, F.col("score")).otherwise(0)),
+            F.avg(F.abs(F.col("score") - F.col("previous"))),
         ).first()
-        if node_count == 0 or moved <= tolerance * total:
+        if total is None or moved * damping / (1 - damping) <= tolerance:
             return ranks.select("node", "weight_in", "weight_out", (F.col("score") / total).alias("score"))
-        # What all nodes receive alike only scales the solution, so it can stay fixed for a whole pass.
-        even_share = ((1 - damping) * total + damping * stranded) / node_count
-        ranks = materialize(_spread(ranks, edges, even_share, damping))
-
-
-def _spread(ranks: DataFrame, edges: DataFrame, even_share: float, damping: float) -> DataFrame:
-    own = ranks.withColumns({"previous": F.col("score"), "score": F.lit(even_share)})
-    kept = [F.max(name).alias(name) for name in ("weight_in", "weight_out", "previous")]
-    for _ in range(STEPS_PER_PASS):
-        senders = ranks.select(F.col("node").alias("src"), F.try_divide("score", "weight_out").alias("per_weight"))
-        passed = damping * F.col("weight") * F.col("per_weight")
-        received = edges.join(senders, "src").select(F.col("dst").alias("node"), passed.alias("score"))
-        shares = own.unionByName(received, allowMissingColumns=True)
-        ranks = shares.groupBy("node").agg(F.sum("score").alias("score"), *kept)
-    return ranks
+        score = 1 - damping + damping * (F.zeroifnull("received") + from_dead_ends)
+        updated = ranks.withColumn("previous", F.col("score")).join(_received(ranks, edges), "node", "left")
+        ranks = updated.withColumn("score", score).drop("received")
+
+
+def _received(ranks: DataFrame, edges: DataFrame) -> DataFrame:
+    senders = ranks.select(F.col("node").alias("src"), F.try_divide("score", "weight_out").alias("per_weight"))
+    flows = edges.join(senders, "src").groupBy(F.col("dst").alias("node"))
+    return flows.agg(F.sum(F.col("weight") * F.col("per_weight")).alias("received"))
 
 
 def _downwards(edges: DataFrame, one: str, other: str) -> DataFrame:

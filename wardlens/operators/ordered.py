@@ -11,14 +11,18 @@ The sample decides only how the work is spread; every row is kept and the answer
 that fit a task stay whole, so without a large group the plan is one ordinary window.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wardlens.functions.columns import ColumnLike, as_column
 from wardlens.operators.joins import join_groups
+from wardlens.schema import struct
 from wardlens.session import shuffle_partitions
 
 # Many more slices than partitions, so that hashing them onto partitions evens out.
@@ -122,39 +126,43 @@ def ordered(
 ) -> OrderedGroups:
     """Group ``rows`` by ``keys`` (none for the whole table) and sort each group by ``order``.
 
-    ``order`` is ascending with nulls first and must not tie within a group. The rows are counted
-    and sampled right away and read again later, so they must come from a stored table or be
-    computed from one deterministically. ``sample_from`` names a cheaper frame with the same key and
-    order values, such as the table that ``rows`` adds columns to.
+    ``order`` is ascending with nulls first and must not tie within a group. The rows are sampled
+    right away and read again later, so they must come from a stored table or be computed from one
+    deterministically. ``sample_from`` names a cheaper frame with the same key and order values, such
+    as the table that ``rows`` adds columns to.
     """
     order = [as_column(column) for column in order]
     place = F.struct(*keys, *(column.alias(f"_order_{index}") for index, column in enumerate(order)))
-    cuts, cut_count = _draw_cuts(rows if sample_from is None else sample_from, keys, place)
-    if cuts is None:
+    places = (rows if sample_from is None else sample_from).select(place.alias("place"))
+    cuts = _draw_cuts(places, keys)
+    if not len(cuts):
         return OrderedGroups(rows, keys, order, None)
-    cut_groups = cuts.select(F.inline("places")).select(*keys)
-    return OrderedGroups(_with_slice(rows, place, cuts.scalar(), cut_count), keys, order, cut_groups)
-
-
-def _draw_cuts(rows: DataFrame, keys: Sequence[str], place: Column) -> tuple[DataFrame | None, int]:
-    """Sample the large groups. Returns one local row that holds the sorted places, and their number."""
-    spark = rows.sparkSession
-    row_count = rows.count()
-    sample_size = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS, row_count // MIN_SLICE_ROWS)
-    if sample_size < MIN_CUTS_PER_GROUP:
-        return None, 0
-    # Fetching the sample fixes it, so a task that is run again cuts at the same rows.
-    cuts = (
-        rows.select(*keys, place.alias("place"))
-        .sample(sample_size / row_count, seed=0)
-        .limit(MAX_CUTS)
-        .withColumn("drawn", F.count("*").over(Window.partitionBy(*keys)))
-        .where(F.col("drawn") >= MIN_CUTS_PER_GROUP)
-        .agg(F.sort_array(F.collect_list("place")).alias("places"))
-        .toArrow()
+    # As one array in one local row, the cuts reach every task without a join.
+    listed = rows.sparkSession.createDataFrame(
+        pa.table({"cuts": pa.ListArray.from_arrays([0, len(cuts)], cuts)}),
+        struct(cuts=ArrayType(places.schema["place"].dataType)),
     )
-    cut_count = len(cuts["places"][0])
-    return (spark.createDataFrame(cuts), cut_count) if cut_count else (None, 0)
+    sliced = _with_slice(rows, place, listed.select(F.sort_array("cuts")).scalar(), len(cuts))
+    return OrderedGroups(sliced, keys, order, listed.select(F.inline("cuts")).select(*keys))
+
+
+def _draw_cuts(places: DataFrame, keys: Sequence[str]) -> pa.StructArray:
+    """Places drawn evenly from the large groups. Fetching them fixes them, so a retried task cuts the same way."""
+    slots = min(SLICES_PER_PARTITION * shuffle_partitions(places.sparkSession), MAX_CUTS)
+    # Each slot keeps one place, which bounds the sample without a pass to count the rows.
+    lot = F.xxhash64("place")
+    drawn = (
+        places.sample(1 / MIN_SLICE_ROWS, seed=0)
+        .groupBy(F.pmod(lot, F.lit(slots)))
+        .agg(F.min_by("place", lot).alias("place"))
+        .toArrow()["place"]
+        .combine_chunks()
+    )
+    if not keys or not len(drawn):
+        return drawn
+    groups = list(zip(*(drawn.field(key).to_pylist() for key in keys)))
+    draws = Counter(groups)
+    return drawn.filter([draws[group] >= MIN_CUTS_PER_GROUP for group in groups])
 
 
 def _with_slice(rows: DataFrame, place: Column, cuts: Column, cut_count: int) -> DataFrame:

@@ -12,9 +12,13 @@ from wardlens.operators.ordered import ordered
 from wardlens.sources.scratch import materialize
 
 
-def share_of_total(groups: DataFrame, value: str, name: str) -> DataFrame:
-    """Add each row's ``value`` as a percentage of the sum over all rows."""
-    return groups.withColumn(name, percent(value, groups.agg(F.sum(value)).scalar()))
+def share_of_total(groups: DataFrame, value: str, name: str, *, few: bool = False) -> DataFrame:
+    """Add each row's ``value`` as a percentage of the sum over all rows.
+
+    Say ``few`` if the rows cannot grow with the data; one window is then cheaper than a second aggregation.
+    """
+    total = F.sum(value).over(Window.partitionBy()) if few else groups.agg(F.sum(value)).scalar()
+    return groups.withColumn(name, percent(value, total))
 
 
 def top_ranked(rows: DataFrame, metric: str, tiebreak: str, n: int, name: str) -> DataFrame:

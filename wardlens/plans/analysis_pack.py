@@ -101,8 +101,9 @@ def run_analysis_pack(
         return release.notes["row_count"]
 
     row_counts = _finished(spark, target, load)
-    missing = {analysis: topic for analysis, topic in _TOPIC_OF.items() if topic in topics and analysis not in row_counts}
-    with cached(*dict.fromkeys(frame for topic in missing.values() for frame in TOPICS[topic].shared(hospital))):
+    missing = [analysis for analysis, topic in _TOPIC_OF.items() if topic in topics and analysis not in row_counts]
+    shared = [frame for analysis in missing for frame in TOPICS[_TOPIC_OF[analysis]].shared(hospital)]
+    with cached(*dict.fromkeys(shared)):
         row_counts |= run_together(spark, run, missing)
 
     entries = [(analysis.__name__, _TOPIC_OF[analysis], count) for analysis, count in row_counts.items()]

@@ -17,7 +17,7 @@ from wardlens.sources.deliveries import fields_by_position
 from wardlens.sources.folders import Location, child
 from wardlens.sources.parquet import write_parquet, write_table
 from wardlens.sources.releases import publish
-from wardlens.sources.scratch import materialize, output_folder
+from wardlens.sources.scratch import materialize, output_folder, staged_together
 
 _FILE = ["delivery", "table_name"]
 
@@ -29,8 +29,14 @@ def load_csv_strict(spark: SparkSession, source: Source, target: Location | None
     column, since ids mean something only within their delivery. Returns one audit row per file.
     """
     lines = open_hospital(spark, source).csv_lines
-    screened = {table: _screen_by_position(lines, table).drop("line_text") for table in CORE_TABLES}
-    with cached(*screened.values()), publish(spark, output_folder(spark, target, "deliveries")) as release:
+
+    def screen(table: Table) -> DataFrame:
+        return _screen_by_position(lines, table).select(*_FILE, "line_no", "fault", *table.columns)
+
+    with (
+        staged_together(spark, screen, CORE_TABLES) as screened,
+        publish(spark, output_folder(spark, target, "deliveries")) as release,
+    ):
         files = materialize(_judge_files(lines, screened))
         accepted = files.where(F.isnull("first_bad_line"))
 
@@ -80,8 +86,6 @@ def load_good_lines(spark: SparkSession, screen: Callable[[Table], DataFrame], f
             "table_name", "delivery", "line_id", "line_no", "line_text", F.col("fault").alias("outcome")
         )
         with cached(screened, repeated):
-            # Once the repeated keys are counted their size is known, and few of them cause no shuffle.
-            repeated.count()
             kept = write_table(judged.where(F.isnull("fault")), folder, table, "line_id")
             quarantined = write_parquet(refused, child(folder, "quarantine", table.name))
         kept = kept.select(F.lit(table.name).alias("table_name"), "line_id", F.lit("loaded").alias("outcome"))

@@ -14,7 +14,8 @@ _BREAKS_A_RULE = {
 def _screened(table: Table, lines: str, parent_matches: str = "true") -> str:
     """A table's typed data lines with every fault but the repeated key."""
     orphan = " OR ".join(
-        f"NOT EXISTS (FROM loaded_{parent.name} parent WHERE parent.{parent.key} = line.{parent.key} AND {parent_matches})"
+        f"NOT EXISTS (FROM loaded_{parent.name} parent"
+        f" WHERE parent.{parent.key} = line.{parent.key} AND {parent_matches})"
         for parent in table.parents
     )
     return f"""
@@ -149,7 +150,8 @@ WITH {SPLIT_LINES}, table_columns(table_name, wanted) AS (VALUES {_TABLE_COLUMNS
 
 EXPORT_CSV_DATASET = stacked(
     f"""SELECT '{table.name}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
-        count(nullif({column}::VARCHAR, '')) AS filled, coalesce(sum(length({column}::VARCHAR)), 0)::BIGINT AS characters
+        count(nullif({column}::VARCHAR, '')) AS filled,
+        coalesce(sum(length({column}::VARCHAR)), 0)::BIGINT AS characters
     FROM {table.name}"""
     for table in CORE_TABLES
     for column in table.columns

@@ -4,8 +4,6 @@ A release holds one CSV folder per report, for people, and ``figures``, which ha
 every report as a row, for dashboards.
 """
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +14,13 @@ from wardlens.operators.ordered import ordered
 from wardlens.plans.delivery_loads import load_good_lines
 from wardlens.quality.screening import screen_lines
 from wardlens.schema import CORE_TABLES, TEXT, Table
-from wardlens.session import run_together
+from wardlens.session import cached, run_together
 from wardlens.sources.csv_files import csv_location, write_csv
 from wardlens.sources.deliveries import fields_by_header, file_headers
 from wardlens.sources.folders import Location, child
 from wardlens.sources.parquet import write_parquet
 from wardlens.sources.releases import publish
-from wardlens.sources.scratch import output_folder
+from wardlens.sources.scratch import output_folder, staged_together
 
 # A report that only trims an analysis is published under that analysis's name.
 HEADLINE_REPORTS = {
@@ -67,21 +65,19 @@ def run_headlines_from_csv(spark: SparkSession, source: Source, target: Location
 
 
 def _write_reports(spark: SparkSession, hospital: Hospital, folder: str) -> DataFrame:
-    with ExitStack() as caches:
-
-        def keep(frame: DataFrame) -> DataFrame:
-            caches.callback(frame.persist().unpersist)
-            return frame
-
-        def write(name: str) -> DataFrame:
-            # Ids rise along a sorted result, so they record its order even where the sort keys are not shown.
-            report = keep(HEADLINE_REPORTS[name](spark, hospital).withColumn("_order", F.monotonically_increasing_id()))
-            write_csv(report.drop("_order"), csv_location(folder, name))
-            return _figures(name, report)
-
-        keep(hospital.next_admissions)
-        keep(hospital.billed_encounters)
-        figures = union_all(run_together(spark, write, HEADLINE_REPORTS).values())
+    def compute(name: str) -> DataFrame:
+        # Ids rise along a sorted result, so they record its order even where the sort keys are not shown.
+        return HEADLINE_REPORTS[name](spark, hospital).withColumn("_order", F.monotonically_increasing_id())
+
+    def write(name: str) -> DataFrame:
+        write_csv(reports[name].orderBy("_order").drop("_order"), csv_location(folder, name))
+        return _figures(name, reports[name])
+
+    with (
+        cached(hospital.next_admissions, hospital.billed_encounters),
+        staged_together(spark, compute, HEADLINE_REPORTS) as reports,
+    ):
+        figures = union_all(run_together(spark, write, reports).values())
         return write_parquet(figures, child(folder, "figures"))
 
 

@@ -68,8 +68,6 @@ def _load_extract(extracts: Hospital, folder: str, loaded: Hospital, table: Tabl
         join_groups(screened, contested, [table.key], "left"), F.when(F.isnotnull("rivals"), "duplicate_key")
     )
     with cached(screened, contested):
-        # Once the contested keys are counted their size is known, and few of them cause no shuffle.
-        contested.count()
         kept = write_table(judged.where(F.isnull("fault")), folder, table)
         rejected = write_table(judged.where(F.isnotnull("fault")), child(folder, "rejected"), table, "fault", "copies")
         input_rows, distinct_rows = screened.agg(F.zeroifnull(F.sum("copies")), F.count("*")).first()

@@ -7,8 +7,16 @@ from wardlens.functions.columns import is_missing
 from wardlens.functions.money import money
 from wardlens.hospital import Hospital, Source, open_hospital
 from wardlens.operators.joins import union_all
-from wardlens.quality.checks import check_foreign_key, check_not_null, check_primary_key, check_rule, check_types
+from wardlens.quality.checks import (
+    check_foreign_key,
+    check_not_null,
+    check_primary_key,
+    check_rule,
+    check_types,
+    unsound_keys,
+)
 from wardlens.schema import CORE_TABLES, TEXT, Table
+from wardlens.session import run_together
 from wardlens.sources.deliveries import fields_by_position
 
 
@@ -43,9 +51,8 @@ def check_required_values(spark: SparkSession, source: Source) -> DataFrame:
 def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The null and repeated keys of every table, telling plain copies from conflicting rows."""
     hospital = open_hospital(spark, source)
-    return union_all(
-        _labelled(check_primary_key(hospital.table(table), table.key), table_name=table.name) for table in CORE_TABLES
-    )
+    findings = run_together(spark, lambda table: check_primary_key(hospital.table(table), table.key), CORE_TABLES)
+    return union_all(_labelled(keys, table_name=table.name) for table, keys in findings.items())
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -91,7 +98,11 @@ def validate_dataset(spark: SparkSession, source: Source, *, strict: bool = Fals
     caller can use this as the gate before it writes anything.
     """
     hospital = open_hospital(spark, source)
-    report = union_all(_labelled(_violations(hospital, table), table_name=table.name) for table in CORE_TABLES)
+    report = (
+        union_all(_labelled(_violations(hospital, table), table_name=table.name) for table in CORE_TABLES)
+        .groupBy("table_name", "rule_name", "column_name")
+        .agg(F.sum("row_count").alias("violations"))
+    )
     if strict:
         report = spark.createDataFrame(report.toArrow())
         if findings := report.where(F.col("violations") > 0).collect():
@@ -122,22 +133,21 @@ def reconcile_claims(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _violations(hospital: Hospital, table: Table) -> DataFrame:
-    """One table's rules. Those that need only the row itself share a single scan."""
+    """Counts that add up to each rule's violations. The rules that need only the row itself share one scan."""
     rows = hospital.table(table)
-    breaches = [("required", field.name, is_missing(field)) for field in table.schema]
-    breaches += [("row_rule", rule.column, ~F.expr(rule.holds)) for rule in table.rules]
-    counts = F.array(*(F.struct(F.lit(rule), F.lit(column), F.count_if(breach)) for rule, column, breach in breaches))
-    within_rows = rows.agg(counts.alias("counts")).select(
-        F.inline("counts").alias("rule_name", "column_name", "violations")
+    offending_keys = {("primary_key", table.key): unsound_keys(rows, table.key)}
+    offending_keys |= {("foreign_key", one.key): _missing_parents(hospital, table, one) for one in table.parents}
+
+    counts = {("required", field.name): F.count_if(is_missing(field)) for field in table.schema}
+    counts |= {("row_rule", rule.column): F.count_if(~F.expr(rule.holds)) for rule in table.rules}
+    counts |= dict.fromkeys(offending_keys, F.lit(0))
+    listed = F.array(*(F.struct(F.lit(rule), F.lit(column), count) for (rule, column), count in counts.items()))
+    scanned = rows.agg(listed.alias("rules")).select(F.inline("rules").alias("rule_name", "column_name", "row_count"))
+    per_key = (
+        _labelled(keys.select("row_count"), rule_name=rule, column_name=column)
+        for (rule, column), keys in offending_keys.items()
     )
-
-    offenders = [("primary_key", table.key, check_primary_key(rows.select(table.key), table.key))]
-    offenders += [("foreign_key", parent.key, _missing_parents(hospital, table, parent)) for parent in table.parents]
-    across_rows = [
-        _labelled(found.agg(F.zeroifnull(F.sum("row_count")).alias("violations")), rule_name=rule, column_name=column)
-        for rule, column, found in offenders
-    ]
-    return union_all([within_rows, *across_rows])
+    return union_all([scanned, *per_key])
 
 
 def _missing_parents(hospital: Hospital, table: Table, parent: Table) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql.types import StructType
 
 from wardlens.functions.columns import any_of, is_missing
 from wardlens.functions.csv_text import is_ill_typed
+from wardlens.operators.joins import join_groups
 from wardlens.schema import TEXT
+from wardlens.sources.scratch import materialize
 
 
 def check_not_null(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -24,14 +26,23 @@ def check_not_null(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFra
     )
 
 
+def unsound_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Each null or repeated value of ``key`` with its ``row_count``."""
+    counts = rows.groupBy(key).agg(F.count("*").alias("row_count"))
+    return counts.where(F.isnull(key) | (F.col("row_count") > 1))
+
+
 def check_primary_key(rows: DataFrame, key: str) -> DataFrame:
-    """Each null or repeated ``key_value`` with its ``row_count``; ``distinct_rows`` is 1 for plain copies."""
+    """Each null or repeated ``key_value`` with its ``row_count``; ``distinct_rows`` is 1 for plain copies.
+
+    The keys are counted first, and right away. Whole rows are then compared only for the offending keys.
+    """
+    offending = materialize(unsound_keys(rows, key))
     return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(F.col(key).alias("key_value"))
-        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where(F.isnull("key_value") | (F.col("row_count") > 1))
+        join_groups(rows, offending.withColumnRenamed("row_count", "_rows"), [key])
+        .distinct()
+        .groupBy(F.col(key).alias("key_value"), F.col("_rows").alias("row_count"))
+        .agg(F.count("*").alias("distinct_rows"))
     )
 
 

@@ -26,6 +26,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.sql.session.timeZone", "UTC")
         # Recording the Python call site of every expression takes longer than building it.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # A pack of reports has far more stages than the 100 whose compiled code Spark keeps by default.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()
@@ -52,10 +54,14 @@ def run_together(spark: SparkSession, action: Callable[[Item], Result], items: I
 
 @contextmanager
 def cached(*frames: DataFrame) -> Iterator[None]:
-    """Keep frames cached for the length of a block. A lost executor's share is computed again."""
-    for frame in frames:
-        frame.persist()
+    """Keep frames cached for the length of a block. A lost executor's share is computed again.
+
+    They are filled at once and in order. Actions that run side by side then do not each compute them,
+    and a join with one of them knows whether it is small enough to broadcast.
+    """
     try:
+        for frame in frames:
+            frame.persist().count()
         yield
     finally:
         for frame in reversed(frames):

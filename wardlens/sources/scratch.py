@@ -6,11 +6,12 @@ Intermediate tables are written there rather than kept on executors, which can b
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.session import Item, run_together
 from wardlens.sources.folders import Location, TemporaryFolder, child
 
 
@@ -48,6 +49,15 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
         yield _through(folder, rows, spark)
 
 
+@contextmanager
+def staged_together(
+    spark: SparkSession, build: Callable[[Item], DataFrame], items: Iterable[Item]
+) -> Iterator[dict[Item, DataFrame]]:
+    """Like ``staged`` for one table per item, built and written side by side."""
+    with ExitStack() as tables:
+        yield run_together(spark, lambda item: tables.enter_context(staged(build(item))), items)
+
+
 def _through(folder: TemporaryFolder, rows: DataFrame, spark: SparkSession) -> DataFrame:
     location = child(folder.location, "rows")
     rows.write.parquet(location)

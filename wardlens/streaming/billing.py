@@ -40,7 +40,8 @@ def stream_payer_collections(
 
     def store(changed: DataFrame, batch_id: int) -> None:
         with staged(_ledger_entries(changed, open_hospital(spark, source))) as entries:
-            taken_back = ledger.read(only=entries, before=batch_id).withColumns({name: -F.col(name) for name in _AMOUNTS})
+            replaced = ledger.read(only=entries, before=batch_id)
+            taken_back = replaced.withColumns({name: -F.col(name) for name in _AMOUNTS})
             payers = _sum_per_payer(totals.read(before=batch_id), taken_back, entries)
             with cached(payers):
                 totals.apply(payers.where(F.col("claims") > 0), payers.where(F.col("claims") == 0), batch=batch_id)

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from wardlens.hospital import Source, open_hospital
 from wardlens.plans.export import write_csv_dataset
 from wardlens.quality.audits import table_row_counts, validate_dataset
-from wardlens.session import cached
 from wardlens.sources.folders import Location, child
 from wardlens.sources.parquet import write_parquet
 from wardlens.sources.releases import publish
-from wardlens.sources.scratch import output_folder
+from wardlens.sources.scratch import output_folder, staged_together
 from wardlens.synthetic.tables import generate_tables
 
 DEFAULT_SEED = 42
@@ -31,8 +30,9 @@ def write_synthetic_dataset(
     """
     tables = open_hospital(spark, generate_tables(spark, patients, providers, seed))
     with publish(spark, target, patients=patients, providers=providers, seed=seed) as release:
-        written = write_csv_dataset(spark, tables, release.folder)
-        with cached(*written.values()):
+        files = write_csv_dataset(spark, tables, release.folder)
+        # The checks take several passes, so the text is parsed once beforehand.
+        with staged_together(spark, files.get, files) as written:
             findings = validate_dataset(spark, written, strict=True)
             violations = findings.groupBy("table_name").agg(F.sum("violations").alias("violations"))
             audit = table_row_counts(spark, written).join(violations, "table_name")
