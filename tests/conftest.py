@@ -1,6 +1,7 @@
 """The Spark session and the three data sets that most jobs are tested on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import ALL_TABLES, write_dataset
+from tests.support import ALL_TABLES, add_file, write_dataset
 from wardlens.session import build_session
 
 # Columns of which one value is given a third of the rows in the awkward data set.
@@ -43,7 +44,8 @@ def spark(tmp_path_factory):
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture
@@ -76,9 +78,9 @@ def typical():
 
 @pytest.fixture(scope="session")
 def awkward(typical, tmp_path_factory):
-    """The typical tables shuffled, with hot keys, many more nulls and many more copies."""
+    """The typical tables shuffled over several files, with hot keys, many more nulls and many more copies."""
     random = np.random.default_rng(7)
-    tables = {}
+    folder = tmp_path_factory.mktemp("awkward")
     for table in ALL_TABLES:
         rows = pq.read_table(Path(typical) / f"{table.name}.parquet")
         # Existing copies are dropped first; altered one by one, they would no longer be copies.
@@ -91,8 +93,9 @@ def awkward(typical, tmp_path_factory):
             if name not in ALWAYS_FILLED.get(table.name, [table.key]):
                 columns[name] = pc.if_else(random.random(len(rows)) < 0.04, None, columns[name])
         copies = random.integers(len(rows), size=0 if table.name in NEVER_RESENT else len(rows) // 10)
-        tables[table.name] = pa.table(columns).take(random.permutation(np.append(np.arange(len(rows)), copies)))
-    return write_dataset(tmp_path_factory.mktemp("awkward"), **tables)
+        for part in np.array_split(random.permutation(np.append(np.arange(len(rows)), copies)), 3):
+            add_file(folder, table, pa.table(columns).take(part))
+    return str(folder)
 
 
 @pytest.fixture(scope="session")
@@ -109,3 +112,29 @@ def dataset(request):
 def extreme_dataset(request):
     """For the slower jobs, which other tests run on ordinary data."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def started_jobs():
+    return {}
+
+
+@pytest.fixture
+def result_of(spark, request, started_jobs):
+    """The rows of ``job(spark, folder)`` in a test that is parametrized by ``job``.
+
+    On small data one job leaves most cores idle, so all selected jobs of the test are run side by side.
+    """
+    cases = (item for item in request.session.items if item.function is request.function)
+    jobs = dict.fromkeys(case.callspec.params["job"] for case in cases)
+
+    def fetch(job, folder):
+        return job(spark, folder).toArrow()
+
+    def result(job, folder):
+        if (job, folder) not in started_jobs:
+            with ThreadPoolExecutor(4) as pool:
+                started_jobs.update({(each, folder): pool.submit(fetch, each, folder) for each in jobs})
+        return started_jobs[job, folder].result()
+
+    return result

@@ -55,12 +55,14 @@ def frame(spark: SparkSession, columns: Table | str, rows) -> DataFrame:
     return spark.createDataFrame(arrow_rows(columns, rows), columns)
 
 
-def add_file(folder: Path, table: Table, rows) -> None:
+def add_file(folder: Path, table: Table, rows) -> Path:
     """Add one Parquet file to a table's folder, as a feed would."""
     location = folder / f"{table.name}.parquet"
     location.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_rows(table.schema, rows)
-    pq.write_table(content, location / f"part-{len(list(location.iterdir())):04d}.parquet")
+    file = location / f"part-{len(list(location.iterdir())):04d}.parquet"
+    pq.write_table(content, file)
+    return file
 
 
 def write_dataset(folder: Path, **rows) -> str:
@@ -128,8 +130,7 @@ def query(folder, statement: str) -> list[tuple]:
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows in their order."""
-    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _fetched(rows).columns)))
 
 
 def bag(rows) -> Counter:
@@ -137,11 +138,11 @@ def bag(rows) -> Counter:
     return Counter(rows if isinstance(rows, list) else tuples(rows))
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder, *, in_order: bool = False) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, folder, *, in_order: bool = False) -> None:
     """Require the same column names, types and rows; doubles may differ in their last digits."""
     with connect(folder) as connection:
         expected = connection.sql(statement).to_arrow_table()
-    actual = result.toArrow()
+    actual = _fetched(result)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     actual_rows, expected_rows = tuples(actual), tuples(expected)
     if not in_order:
@@ -169,6 +170,10 @@ def exact_page_rank(nodes, edges, damping: float) -> list[float]:
     return list(scores / scores.sum())
 
 
+def _fetched(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows if isinstance(rows, pa.Table) else rows.toArrow()
+
+
 def _exact_values(row: tuple) -> list:
     return [(value is None, value) for value in row if not isinstance(value, float)]
 

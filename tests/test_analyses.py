@@ -50,9 +50,9 @@ SORTED_REPORTS = [
 ]
 
 
-@pytest.mark.parametrize("report", SORTED_REPORTS)
-def test_report_matches_its_sql_in_order(spark, dataset, report):
-    assert_matches_sql(report(spark, dataset), getattr(duckdb_sql, report.__name__.upper()), dataset, in_order=True)
+@pytest.mark.parametrize("job", SORTED_REPORTS)
+def test_report_matches_its_sql_in_order(result_of, dataset, job):
+    assert_matches_sql(result_of(job, dataset), getattr(duckdb_sql, job.__name__.upper()), dataset, in_order=True)
 
 
 def test_all_flags_match_their_sql(spark, dataset):

@@ -25,8 +25,8 @@ FEEDS = [schema.ENCOUNTER_FEED, schema.BILLING_FEED]
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_job_matches_a_full_recomputation(spark, extreme_dataset, job, tmp_path):
-    result = job(spark, extreme_dataset, tmp_path)
+def test_job_matches_a_full_recomputation(result_of, extreme_dataset, job):
+    result = result_of(job, extreme_dataset)
     assert_matches_sql(result, getattr(duckdb_sql, job.__name__.upper()), extreme_dataset)
 
 

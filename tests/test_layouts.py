@@ -14,8 +14,8 @@ from wardlens.sources.bucketed import LookupLayout
 
 
 @pytest.mark.parametrize("job", [write_lookup_layout, write_primary_diagnoses])
-def test_result_matches_its_sql(spark, extreme_dataset, job, tmp_path):
-    result = job(spark, extreme_dataset, tmp_path)
+def test_result_matches_its_sql(result_of, extreme_dataset, job):
+    result = result_of(job, extreme_dataset)
     assert_matches_sql(result, getattr(duckdb_sql, job.__name__.upper()), extreme_dataset)
 
 

@@ -32,8 +32,8 @@ def with_lines(name, *lines):
 
 
 @pytest.mark.parametrize("job", [rebuild_warehouse, load_csv_strict, load_csv_with_quarantine, export_csv_dataset])
-def test_audit_matches_its_sql(spark, extreme_dataset, job, tmp_path):
-    audit = job(spark, extreme_dataset, tmp_path)
+def test_audit_matches_its_sql(result_of, extreme_dataset, job):
+    audit = result_of(job, extreme_dataset)
     assert_matches_sql(audit, getattr(duckdb_sql, job.__name__.upper()), extreme_dataset)
 
 

@@ -29,9 +29,9 @@ MARTS = [
 ]
 
 
-@pytest.mark.parametrize("mart", MARTS)
-def test_mart_matches_its_sql(spark, dataset, mart):
-    assert_matches_sql(mart(spark, dataset), getattr(duckdb_sql, mart.__name__.upper()), dataset)
+@pytest.mark.parametrize("job", MARTS)
+def test_mart_matches_its_sql(result_of, dataset, job):
+    assert_matches_sql(result_of(job, dataset), getattr(duckdb_sql, job.__name__.upper()), dataset)
 
 
 def one_ward(spark, *stays):

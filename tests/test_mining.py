@@ -16,8 +16,8 @@ from wardlens.sources.releases import current_folder
 @pytest.mark.parametrize(
     "job", [duplicate_patient_groups, comorbidities.comorbidity_pairs, comorbidities.frequent_diagnosis_sets]
 )
-def test_job_matches_its_sql(spark, dataset, job):
-    assert_matches_sql(job(spark, dataset), getattr(duckdb_sql, job.__name__.upper()), dataset)
+def test_job_matches_its_sql(result_of, dataset, job):
+    assert_matches_sql(result_of(job, dataset), getattr(duckdb_sql, job.__name__.upper()), dataset)
 
 
 def test_people_are_chains_of_matching_records(spark):

@@ -17,9 +17,9 @@ AUDITS = [
 ]
 
 
-@pytest.mark.parametrize("audit", AUDITS)
-def test_audit_matches_its_sql(spark, dataset, audit):
-    assert_matches_sql(audit(spark, dataset), getattr(duckdb_sql, audit.__name__.upper()), dataset)
+@pytest.mark.parametrize("job", AUDITS)
+def test_audit_matches_its_sql(result_of, dataset, job):
+    assert_matches_sql(result_of(job, dataset), getattr(duckdb_sql, job.__name__.upper()), dataset)
 
 
 def test_valid_data_passes_the_gate(spark, tmp_path):

@@ -15,7 +15,14 @@ from wardlens.sources.catalog import create_tables
 from wardlens.sources.change_table import ChangeTable
 from wardlens.sources.csv_files import conform, read_csv, read_raw_csv, write_csv
 from wardlens.sources.parquet import read_table
-from wardlens.sources.releases import current_folder, current_release, history, publish, required_release
+from wardlens.sources.releases import (
+    current_folder,
+    current_release,
+    history,
+    publish,
+    required_release,
+    superseded_folders,
+)
 from wardlens.sources.scratch import materialize, shared_folder, staged
 
 
@@ -56,9 +63,9 @@ def test_raw_csv_is_named_by_its_header_and_converted_later(spark, tmp_path):
     assert tuples(conform(raw, schema.PROCEDURE_LOG.schema)) == [(date(2024, 1, 2), None, 5, "Scan")]
 
 
-@pytest.mark.parametrize("reader", [deliveries.read_patients_csv, deliveries.read_billing_csv_by_header])
-def test_line_reader_matches_its_sql(spark, dataset, reader):
-    assert_matches_sql(reader(spark, dataset), getattr(duckdb_sql, reader.__name__.upper()), dataset)
+@pytest.mark.parametrize("job", [deliveries.read_patients_csv, deliveries.read_billing_csv_by_header])
+def test_line_reader_matches_its_sql(result_of, dataset, job):
+    assert_matches_sql(result_of(job, dataset), getattr(duckdb_sql, job.__name__.upper()), dataset)
 
 
 def test_malformed_patient_lines_are_kept_aside(spark, tmp_path):
@@ -122,6 +129,14 @@ def test_only_finished_releases_are_seen(spark, tmp_path):
         required_release(spark, tmp_path / "elsewhere")
 
 
+@pytest.mark.parametrize(("notes", "superseded"), [({}, 2), ({"appends": True}, 0)])
+def test_old_releases_are_superseded_unless_new_ones_append(spark, tmp_path, notes, superseded):
+    for _ in range(4):
+        with publish(spark, tmp_path, **notes) as release:
+            Path(release.folder).mkdir()
+    assert superseded_folders(spark, tmp_path) == sorted(map(str, tmp_path.glob("v*")))[:superseded]
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     with pytest.raises(FileExistsError), publish(spark, tmp_path, writer="slow"):
         with publish(spark, tmp_path, writer="fast"):
@@ -176,3 +191,6 @@ def test_many_change_sets_are_folded(spark, tmp_path, pairs, monkeypatch):
         table.apply(pairs((batch, "passing"), (50, str(batch))), deletes=pairs((batch - 1,)), batch=batch)
         assert len(table.notes()["changes"]) <= 2
     assert bag(table.read()) == bag([(4, "passing"), (50, "4"), (99, "untouched")])
+
+    in_use = {Path(urlparse(file).path).parent for file in table.read().union(table.read(before=4)).inputFiles()}
+    assert set(map(Path, superseded_folders(spark, tmp_path))) == set(tmp_path.glob("v*")) - in_use != set()

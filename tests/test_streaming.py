@@ -1,5 +1,7 @@
 """Streaming jobs hold the batch answer after every run, whatever the arrival order, batch size or stops."""
 
+import os
+
 import numpy as np
 import pytest
 
@@ -25,8 +27,8 @@ STREAMED_TABLES = {
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
-def test_job_matches_its_sql(spark, extreme_dataset, job, tmp_path):
-    result = job(spark, extreme_dataset, tmp_path)
+def test_job_matches_its_sql(result_of, extreme_dataset, job):
+    result = result_of(job, extreme_dataset)
     assert_matches_sql(result, getattr(duckdb_sql, job.__name__.upper()), extreme_dataset)
 
 
@@ -71,7 +73,8 @@ def test_a_late_encounter_replaces_an_alert(spark, tmp_path):
 
     source = write_dataset(tmp_path / "in", encounters=[stay(1, 1, 2), stay(2, 20, 21)])
     assert stored_alerts() == [(1, 2, 18)]
-    add_file(tmp_path / "in", ENCOUNTERS, [stay(3, 10, None)])
+    restored_from_an_archive = add_file(tmp_path / "in", ENCOUNTERS, [stay(3, 10, None)])
+    os.utime(restored_from_an_archive, (1e9, 1e9))
     assert stored_alerts() == [(1, 3, 8)]
 
 

@@ -43,7 +43,8 @@ def encounter_mart(
     """Publish the mart and return it as read back.
 
     With ``months``, only those months of an existing mart are built again. The new release points at
-    the earlier folders of all other months, which are neither read nor copied.
+    the earlier folders of all other months, which are neither read nor copied. Where a corrected
+    admit date moves an encounter, name both its old and its new month.
     """
     hospital = open_hospital(spark, source)
     target = output_folder(spark, target, "encounter_mart")

@@ -34,6 +34,8 @@ ENCOUNTER_ORDERS = {"patient_id": ["department_id", "provider_id"], "encounter_i
 # A bucket of encounters is spread over some two dozen months, which gives files of about a million rows.
 ENCOUNTERS_PER_BUCKET = 32_000_000
 MIN_BUCKETS = 4
+# Spark's own limit.
+MAX_BUCKETS = 100_000
 
 
 def write_lookup_layout(
@@ -53,7 +55,8 @@ def write_lookup_layout(
         raise ValueError(f"encounters can be bucketed by one of {list(ENCOUNTER_ORDERS)}")
     hospital = open_hospital(spark, source)
     target = output_folder(spark, target, "lookup_layout")
-    buckets = buckets or max(MIN_BUCKETS, math.ceil(hospital.encounters.count() / ENCOUNTERS_PER_BUCKET))
+    if buckets is None:
+        buckets = min(max(math.ceil(hospital.encounters.count() / ENCOUNTERS_PER_BUCKET), MIN_BUCKETS), MAX_BUCKETS)
 
     with publish(spark, target) as release:
 

@@ -7,21 +7,28 @@ A target has one writer at a time.
 """
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from wardlens.sources.folders import Location, child, create_text, exists, read_text
+from wardlens.sources.folders import Location, child, create_text, exists, list_names, read_text
+
+_FOLDER_NAME = re.compile(r"v(?P<number>\d+)-[0-9a-f]{8}")
 
 
 @dataclass(frozen=True)
 class Release:
-    """One run's output. ``notes`` are a few JSON values that are published together with it."""
+    """One run's output. ``notes`` are a few JSON values that are published together with it.
+
+    A release that builds on earlier ones names them in its notes, or notes ``appends`` if it needs them all.
+    """
 
     target: str
     number: int
@@ -67,6 +74,20 @@ def current_folder(spark: SparkSession, location: Location) -> str:
     return release.folder if release else str(location)
 
 
+def superseded_folders(spark: SparkSession, target: Location, *, keep: int = 2) -> list[str]:
+    """The older folders that none of the newest ``keep`` releases needs, those of stopped runs included.
+
+    This is the list for a retention job to remove. A stream needs two releases in order to resume.
+    """
+    kept = list(islice(history(spark, target), keep))
+    if not kept or kept[0].notes.get("appends"):
+        return []
+    notes = json.dumps([release.notes for release in kept])
+    folders = filter(None, map(_FOLDER_NAME.fullmatch, list_names(spark, target)))
+    older = (folder.string for folder in folders if int(folder["number"]) < kept[-1].number)
+    return [child(target, name) for name in older if name not in notes]
+
+
 def _entry(target: Location, number: int) -> str:
     return child(target, "_releases", f"{number:06d}.json")
 

@@ -35,7 +35,7 @@ def stream_feed_ingest(
         # The registers are opened for every batch, so that a long-running job sees newly registered patients.
         with staged(judge_messages(messages, open_hospital(spark, source))) as judged:
             is_good = F.col("outcome").isin("accepted", "delete")
-            with publish(spark, log, batch=batch_id) as release:
+            with publish(spark, log, batch=batch_id, appends=True) as release:
                 judged.where(is_good).write.parquet(child(release.folder, "accepted"))
                 judged.where(~is_good).write.parquet(child(release.folder, "quarantine"))
 

@@ -4,7 +4,9 @@ Hospital records are corrected weeks after the fact, so no job sets a watermark
 too late. State therefore grows with the keys seen, and is kept in RocksDB rather than on the heap.
 """
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,9 @@ def read_stream(spark: SparkSession, folder: Location, table: Table, pace: Pace)
     """A table of a Parquet data set as a stream of the files that arrive in it."""
     # A file stream wants a folder or a pattern. The pattern also matches a table that is a single file.
     pattern = child(folder, f"{{{table.name}.parquet}}")
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", pace.files_per_batch).parquet(pattern)
+    # By default Spark would skip a file that is dated more than a week before the newest one.
+    reader = spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
+    return reader.schema(table.schema).parquet(pattern)
 
 
 def run_stream(stream: DataFrame, target: str, store: Callable[[DataFrame, int], None], pace: Pace) -> None:
@@ -55,15 +60,23 @@ def run_stream(stream: DataFrame, target: str, store: Callable[[DataFrame, int],
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+    with _state_settings(spark):
         query = writer.start(checkpointLocation=child(target, "checkpoint"))
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they need to be in place only for that moment."""
+    with _STARTING:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, _STATE_SETTINGS[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
