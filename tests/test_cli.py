@@ -28,6 +28,11 @@ def test_a_report_is_printed(spark, small, capsys):
     assert len([line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]) == 3
 
 
+def test_the_gate_ends_with_a_message(spark, small):
+    with pytest.raises(SystemExit, match="breaks the schema.*patients.gender"):
+        cli.main(["validate_dataset", small, "--strict"])
+
+
 def test_any_question_can_be_asked_in_sql(spark, small, capsys):
     cli.main(["run_sql", small, "--statement", "SELECT concat('wards: ', count(*)) FROM departments"])
     assert "wards: 25" in capsys.readouterr().out

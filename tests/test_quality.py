@@ -4,6 +4,8 @@ import pytest
 
 from tests.support import VALID_ROWS, assert_matches_sql, bag, frame, tuples, write_dataset
 from wardlens.quality import audits, checks, duckdb_sql
+from wardlens.schema import PROCEDURE_LOG
+from wardlens.sources.csv_files import read_raw_csv
 
 AUDITS = [
     audits.table_row_counts,
@@ -63,3 +65,11 @@ def test_nulls_pass_domains_and_foreign_keys(spark):
     assert tuples(checks.check_domain(rows, "gender", ["M", "F"])) == [(2, "f")]
     parents = frame(spark, "id long", [(1,), (1,), (None,)])
     assert tuples(checks.check_foreign_key(rows, "parent", parents, "id")) == [(2, 2)]
+
+
+def test_unreadable_values_of_a_raw_file_are_listed(spark, tmp_path):
+    # The damaged values are made up for the test.
+    lines = [",".join(PROCEDURE_LOG.columns), "1,,Scan,2024-01-02", "x,2,7,2024"]
+    (tmp_path / "raw.csv").write_text("\n".join(lines))
+    found = checks.check_types(read_raw_csv(spark, tmp_path / "raw.csv"), "procedure_id", PROCEDURE_LOG.schema)
+    assert bag(found) == bag([("x", "procedure_id", "x"), ("x", "procedure_date", "2024")])

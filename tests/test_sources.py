@@ -184,12 +184,12 @@ def test_changes_replace_all_rows_of_their_key(spark, tmp_path, pairs):
 
 
 def test_many_change_sets_are_folded(spark, tmp_path, pairs, monkeypatch):
-    monkeypatch.setattr(change_table, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(change_table, "SETS_PER_FOLD", 2)
     table = ChangeTable(spark, tmp_path, pairs().schema, ["key"])
     table.replace(pairs((-1, "first"), (99, "untouched")))
     for batch in range(5):
         table.apply(pairs((batch, "passing"), (50, str(batch))), deletes=pairs((batch - 1,)), batch=batch)
-        assert len(table.notes()["changes"]) <= 2
+        assert len(table.notes()["changes"]) == (batch + 1).bit_count()
     assert bag(table.read()) == bag([(4, "passing"), (50, "4"), (99, "untouched")])
 
     in_use = {Path(urlparse(file).path).parent for file in table.read().union(table.read(before=4)).inputFiles()}

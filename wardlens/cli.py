@@ -86,7 +86,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "interval" in arguments:
         arguments["pace"] = Pace(arguments.pop("files_per_batch"), arguments.pop("interval"))
 
-    result = job(spark, **arguments)
+    try:
+        result = job(spark, **arguments)
+    except audits.InvalidDataset as refusal:
+        raise SystemExit(f"the data breaks the schema: {refusal}") from None
     if save is None:
         result.show(show, truncate=60)
     elif save.endswith(".csv"):

@@ -25,19 +25,25 @@ _SHAPES = {
     FLAG: "(?i:true|false)",
     MONEY: r"-?[0-9]{1,10}(?:\.[0-9]{1,2})?",
 }
+PARSED_TYPES = tuple(_SHAPES)
 
 
 def split_record(line: ColumnLike) -> Column:
-    """A record's fields, to be read with ``field_at``; null if its double quotes are out of place."""
+    """A record's fields, to be read with ``unquoted`` or ``field_at``; null if its double quotes are out of place."""
     terminated = F.concat(line, F.lit(","))
     return F.when(~F.contains(line, F.lit('"')), F.split(line, ",")).when(
         terminated.rlike(_RECORD), F.regexp_extract_all(terminated, F.lit(_FIELD_CONTENT))
     )
 
 
+def unquoted(field: ColumnLike) -> Column:
+    """The text that a field stands for; null if it is empty."""
+    return F.replace(F.nullif(field, F.lit("")), F.lit('""'), F.lit('"'))
+
+
 def field_at(fields: ColumnLike, index: int | Column) -> Column:
-    """The unquoted text of the field at a zero-based index; null if it is empty or absent."""
-    return F.replace(F.nullif(F.get(fields, index), F.lit("")), F.lit('""'), F.lit('"'))
+    """The text of the field at a zero-based index; null if it is empty or absent."""
+    return unquoted(F.get(fields, index))
 
 
 def parse_value(text: ColumnLike, data_type: DataType) -> Column:
@@ -48,9 +54,9 @@ def parse_value(text: ColumnLike, data_type: DataType) -> Column:
     return F.when(text.rlike(rf"\A{_SHAPES[data_type]}\z"), text.try_cast(data_type))
 
 
-def is_ill_typed(field: StructField) -> Column:
-    """Whether the text column named like ``field`` holds something that is not of the field's type."""
-    return F.isnotnull(field.name) & F.isnull(parse_value(field.name, field.dataType))
+def is_ill_typed(text: ColumnLike, data_type: DataType) -> Column:
+    """Whether there is text, and it is not a value of the type."""
+    return F.isnotnull(text) & F.isnull(parse_value(text, data_type))
 
 
 def format_value(field: StructField) -> Column:

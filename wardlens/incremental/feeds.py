@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.joins import join_groups
+from wardlens.operators.joins import restricted_to
 from wardlens.operators.ranking import latest_per_key
 from wardlens.schema import TIME
 
@@ -39,7 +39,7 @@ class ArrivalBatch:
     def histories(self) -> DataFrame:
         """All messages received so far for the encounters that the batch touches."""
         so_far = self.feed.where(F.col("received_at") <= _time(self.through))
-        return join_groups(so_far, self.messages.select("encounter_id").distinct(), ["encounter_id"], "left_semi")
+        return restricted_to(so_far, self.messages, ["encounter_id"])
 
 
 def arrival_batches(feed: DataFrame, applied_through: str | None, count: int) -> list[ArrivalBatch]:

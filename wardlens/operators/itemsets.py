@@ -12,7 +12,7 @@ from wardlens.operators.joins import union_all
 from wardlens.session import shuffle_partitions
 from wardlens.sources.scratch import materialize
 
-# A basket with more items than this is worked on by many tasks.
+# A basket with more items than this is worked on by several tasks, this many items each.
 WIDE_BASKET = 128
 
 
@@ -32,14 +32,7 @@ def frequent_pairs(memberships: DataFrame, min_baskets: int) -> DataFrame:
         .where(F.col("baskets") >= min_baskets)
     )
 
-    heads = _extend(_baskets(marked.where(F.isnull("wide_basket")), items))
-    is_wide = F.size("items") > WIDE_BASKET
-    spread = heads.where(~is_wide).union(heads.where(is_wide).repartition(shuffle_partitions(items.sparkSession)))
-    proposed = (
-        _extend(spread)
-        .groupBy(F.get("itemset", 0).alias("item_a"), F.get("itemset", 1).alias("item_b"))
-        .agg(F.sum("weight").alias("proposals"))
-    )
+    proposed = _count_pairs(_baskets(marked.where(F.isnull("wide_basket")), items))
     both = F.col("proposals") + F.size(F.array_intersect("widest_a", "widest_b"))
     return (
         proposed.join(items.toDF("item_a", "baskets_a", "widest_a"), "item_a")
@@ -55,7 +48,8 @@ def frequent_itemsets(memberships: DataFrame, min_baskets: int) -> DataFrame:
     Sets grow by one item per pass, and only those that proved frequent grow further.
     """
     items = materialize(memberships.groupBy("item").count().where(F.col("count") >= min_baskets))
-    growing = _extend(materialize(_baskets(memberships, items)))
+    baskets = materialize(_baskets(memberships, items))
+    growing = _extend(baskets.withColumns({"itemset": F.slice("items", 1, 0), "position": F.lit(0)}))
     levels = []
     while not levels or not levels[-1].isEmpty():
         growing = _extend(growing)
@@ -66,7 +60,7 @@ def frequent_itemsets(memberships: DataFrame, min_baskets: int) -> DataFrame:
 
 
 def _baskets(memberships: DataFrame, frequent_items: DataFrame) -> DataFrame:
-    """Each distinct sorted list of frequent ``items`` with its ``weight`` in baskets, and an empty ``itemset``."""
+    """Each distinct sorted list of frequent ``items`` with its ``weight`` in baskets."""
     return (
         memberships.join(frequent_items, "item", "left_semi")
         .groupBy("basket")
@@ -74,7 +68,21 @@ def _baskets(memberships: DataFrame, frequent_items: DataFrame) -> DataFrame:
         .where(F.size("items") > 1)
         .groupBy("items")
         .agg(F.count("*").alias("weight"))
-        .withColumns({"itemset": F.slice("items", 1, 0), "position": F.lit(0)})
+    )
+
+
+def _count_pairs(baskets: DataFrame) -> DataFrame:
+    """``proposals``, the weight of the baskets in which ``item_a`` comes before ``item_b``."""
+    last, first, position = F.size("items"), F.col("first"), F.col("position")
+    blocks = baskets.withColumn("first", F.explode(F.sequence(F.lit(1), last - 1, F.lit(WIDE_BASKET))))
+    spread = blocks.where(first > 1).repartition(shuffle_partitions(baskets.sparkSession), "items", "first")
+    return (
+        blocks.where(first == 1)
+        .union(spread)
+        .withColumn("position", F.explode(F.sequence(first, F.least(first + WIDE_BASKET, last) - 1)))
+        .withColumn("item_b", F.explode(F.slice("items", position + 1, last)))
+        .groupBy(F.element_at("items", position).alias("item_a"), "item_b")
+        .agg(F.sum("weight").alias("proposals"))
     )
 
 

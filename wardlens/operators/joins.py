@@ -26,6 +26,11 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     return rows.join(groups.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def restricted_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` occur in ``wanted``. If that is known to be small, ``rows`` is only scanned."""
+    return join_groups(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+
+
 def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the smallest ``value`` of each row's group, for values that differ within a group.
 

@@ -1,23 +1,19 @@
 """The checks applied to a whole data set: lists for those who fix the data, and a gate for loads."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from wardlens.functions.columns import is_missing
+from wardlens.functions.columns import any_of, is_missing
+from wardlens.functions.csv_text import PARSED_TYPES, is_ill_typed, split_record, unquoted
 from wardlens.functions.money import money
 from wardlens.hospital import Hospital, Source, open_hospital
 from wardlens.operators.joins import union_all
-from wardlens.quality.checks import (
-    check_foreign_key,
-    check_not_null,
-    check_primary_key,
-    check_rule,
-    check_types,
-    unsound_keys,
-)
+from wardlens.quality.checks import check_foreign_key, check_not_null, check_primary_key, check_rule, unsound_keys
 from wardlens.schema import CORE_TABLES, TEXT, Table
 from wardlens.session import run_together
-from wardlens.sources.deliveries import fields_by_position
 
 
 class InvalidDataset(ValueError):
@@ -81,13 +77,28 @@ def check_row_rules(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_csv_types(spark: SparkSession, source: Source) -> DataFrame:
-    """The fields of well-formed delivered lines that cannot be read as their column's type."""
-    lines = open_hospital(spark, source).csv_lines
-    return union_all(
-        check_types(fields_by_position(lines, table), "line_id", table.schema).select(
-            "line_id", "column_name", F.lit(table.name).alias("table_name"), "raw_value"
-        )
-        for table in CORE_TABLES
+    """The fields of well-formed delivered lines that cannot be read as their column's type.
+
+    Each field looks up its column by table and position, so one pass serves all eight tables.
+    """
+
+    def per_table(describe: Callable[[StructField], str]) -> Column:
+        columns = [[describe(field) for field in table.schema] for table in CORE_TABLES]
+        return F.map_from_arrays(F.lit([table.name for table in CORE_TABLES]), F.lit(columns))[F.col("table_name")]
+
+    names, type_names = per_table(lambda field: field.name), per_table(lambda field: field.dataType.simpleString())
+    is_unreadable = any_of(
+        (F.col("type_name") == data_type.simpleString()) & is_ill_typed("raw_value", data_type)
+        for data_type in PARSED_TYPES
+    )
+    return (
+        open_hospital(spark, source)
+        .csv_lines.where(F.col("line_no") > 1)
+        .withColumn("fields", split_record("line_text"))
+        .select("line_id", "table_name", F.posexplode(F.when(F.size("fields") == F.size(names), F.col("fields"))))
+        .withColumns({"type_name": F.get(type_names, "pos"), "raw_value": unquoted("col")})
+        .where(is_unreadable)
+        .select("line_id", F.get(names, "pos").alias("column_name"), "table_name", "raw_value")
     )
 
 

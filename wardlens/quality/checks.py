@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from wardlens.functions.columns import any_of, is_missing
 from wardlens.functions.csv_text import is_ill_typed
 from wardlens.operators.joins import join_groups
-from wardlens.schema import TEXT
 from wardlens.sources.scratch import materialize
 
 
@@ -64,12 +63,9 @@ def check_domain(rows: DataFrame, column: str, values: Collection[object]) -> Da
 
 
 def check_types(text: DataFrame, key: str, schema: StructType) -> DataFrame:
-    """``key``, ``column_name`` and ``raw_value`` of each text value that is not of its column's type."""
-    findings = F.array(
-        *(
-            F.when(is_ill_typed(field), F.struct(F.lit(field.name).alias("name"), F.col(field.name).alias("value")))
-            for field in schema
-            if field.dataType != TEXT
-        )
-    )
-    return text.select(key, F.inline(findings).alias("column_name", "raw_value")).where(F.isnotnull("raw_value"))
+    """``row_key``, ``column_name`` and ``raw_value`` of each text value that is not of its column's type."""
+    unreadable = [
+        F.when(is_ill_typed(field.name, field.dataType), F.col(field.name)).alias(field.name) for field in schema
+    ]
+    findings = text.select(F.col(key).alias("row_key"), *unreadable)
+    return findings.unpivot("row_key", None, "column_name", "raw_value").where(F.isnotnull("raw_value"))

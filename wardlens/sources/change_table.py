@@ -21,11 +21,12 @@ from wardlens.sources.releases import history, publish, required_release
 # A stream's batch id or a feed's arrival time; later batches compare greater.
 Batch = int | str
 
-# Beyond this many, the change sets are folded into one, so that reading stays cheap.
-MAX_CHANGE_SETS = 16
+# This many change sets are folded into one, and this many of those again, like the digits of a counter.
+# A long stream thus leaves few sets to read, and rewrites a change only a few times.
+SETS_PER_FOLD = 8
 
 _BOOKKEEPING = struct(_release=INT, _deleted=FLAG)
-_NEVER_WRITTEN = {"snapshot": [], "changes": [], "batch": None}
+_NEVER_WRITTEN = {"snapshot": [], "changes": [], "applied": 0, "batch": None}
 
 
 class ChangeTable:
@@ -59,12 +60,15 @@ class ChangeTable:
         return self.notes()["batch"]
 
     def read(self, *, only: DataFrame | None = None, before: Batch | None = None) -> DataFrame:
-        """The rows, or ``only`` those with the keys of another frame, now or as they were ``before`` a batch."""
+        """The rows, now or as they were ``before`` a batch.
+
+        ``only`` holds distinct values of some or all key columns; other rows are dropped before any shuffle.
+        """
         notes = self.notes(before=before)
         snapshot, changes = self._scan(notes["snapshot"]), self._scan(notes["changes"])
         if only is not None:
-            wanted = only.select(*self.keys)
-            snapshot, changes = (join_groups(rows, wanted, self.keys, "left_semi") for rows in (snapshot, changes))
+            wanted = only.select(*(key for key in self.keys if key in only.columns))
+            snapshot, changes = (join_groups(rows, wanted, wanted.columns, "left_semi") for rows in (snapshot, changes))
         untouched = join_groups(snapshot, changes.select(*self.keys), self.keys, "left_anti")
         if len(notes["changes"]) > 1:
             changes = latest_per_key(changes, self.keys, ["_release"])
@@ -74,7 +78,7 @@ class ChangeTable:
         """Make ``rows`` the whole content of the table."""
         with publish(self.spark, self.target, **self._carried_notes()) as release:
             self._declared(rows).write.parquet(release.folder)
-            release.notes.update(snapshot=[release.name], changes=[])
+            release.notes.update(snapshot=[release.name], changes=[], applied=0)
 
     def compact(self) -> None:
         """Rewrite the table as one snapshot. Worth its cost once a large part of the keys has changed."""
@@ -94,12 +98,14 @@ class ChangeTable:
             changes = changes.unionByName(
                 deletes.select(*self.keys, F.lit(True).alias("_deleted")), allowMissingColumns=True
             )
+        carried["applied"] += 1
+        kept, folded = _split_for_folding(carried["changes"], carried["applied"])
         with publish(self.spark, self.target, **carried) as release:
-            changes, earlier = changes.withColumn("_release", F.lit(release.number)), carried["changes"]
-            if len(earlier) >= MAX_CHANGE_SETS:
-                changes, earlier = latest_per_key(changes.unionByName(self._scan(earlier)), self.keys, ["_release"]), []
+            changes = changes.withColumn("_release", F.lit(release.number))
+            if folded:
+                changes = latest_per_key(changes.unionByName(self._scan(folded)), self.keys, ["_release"])
             changes.write.parquet(release.folder)
-            release.notes["changes"] = [*earlier, release.name]
+            release.notes["changes"] = [*kept, release.name]
 
     def _carried_notes(self) -> dict[str, Any]:
         return self.notes() | {"schema": self.schema.jsonValue(), "keys": self.keys}
@@ -110,3 +116,11 @@ class ChangeTable:
     def _scan(self, release_names: list[str]) -> DataFrame:
         stored = StructType(self.schema.fields + _BOOKKEEPING.fields)
         return read_folders(self.spark, [child(self.target, name) for name in release_names], stored)
+
+
+def _split_for_folding(change_sets: list[str], applied: int) -> tuple[list[str], list[str]]:
+    """The sets that stay, and the newest ones that are folded into set number ``applied`` since the snapshot."""
+    kept = len(change_sets)
+    while applied % SETS_PER_FOLD == 0:
+        kept, applied = kept - (SETS_PER_FOLD - 1), applied // SETS_PER_FOLD
+    return change_sets[:kept], change_sets[kept:]

@@ -28,13 +28,13 @@ def stream_readmission_alerts(
     An encounter that turns out to lie between two others replaces or withdraws their alert.
     """
     target = output_folder(spark, target, "readmission_alerts")
-    linked = ChangeTable(spark, child(target, "timelines"), _LINKED, ["encounter_id"])
+    linked = ChangeTable(spark, child(target, "timelines"), _LINKED, ["patient_id", "encounter_id"])
     alerts = ChangeTable(spark, child(target, "result"), _ALERTS, ["index_encounter_id"])
 
     def store(arrivals: DataFrame, batch_id: int) -> None:
         with (
             staged(arrivals.groupBy("patient_id").agg(F.min("admit_date").alias("earliest_arrival"))) as patients,
-            staged(_with_open_ends(arrivals, patients, linked.read(before=batch_id))) as stays,
+            staged(_with_open_ends(arrivals, patients, linked.read(only=patients, before=batch_id))) as stays,
         ):
             relinked = timelines(stays, next_id="encounter_id").rows.where(
                 F.col("is_new") | ~F.equal_null("next_id", "old_next_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.money import charged, collected, money, money_sum
 from wardlens.hospital import Hospital, open_hospital
 from wardlens.incremental.feeds import MESSAGE_ORDER
-from wardlens.operators.joins import union_all
+from wardlens.operators.joins import restricted_to, union_all
 from wardlens.schema import BILLING_FEED, COUNT, ENCOUNTER_FEED, FLAG, ID, MONEY_TOTAL, TEXT, TIME, struct
 from wardlens.session import cached
 from wardlens.sources.change_table import ChangeTable
@@ -39,7 +39,8 @@ def stream_payer_collections(
     totals = ChangeTable(spark, child(target, "result"), _PAYER_TOTALS, ["insurance_provider"])
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        with staged(_ledger_entries(changed, open_hospital(spark, source))) as entries:
+        hospital = open_hospital(spark, source)
+        with staged(_with_patients(changed, hospital)) as claims, staged(_with_payers(claims, hospital)) as entries:
             replaced = ledger.read(only=entries, before=batch_id)
             taken_back = replaced.withColumns({name: -F.col(name) for name in _AMOUNTS})
             payers = _sum_per_payer(totals.read(before=batch_id), taken_back, entries)
@@ -109,17 +110,15 @@ def _is_claim() -> Column:
     return F.isnull("is_delete")
 
 
-def _ledger_entries(changed: DataFrame, hospital: Hospital) -> DataFrame:
-    """The changed claims with their payers. The extract names the patient until a message does."""
-    patient_id = F.when(F.isnull("stay"), F.col("patient_id")).otherwise(F.col("stay.patient_id"))
+def _with_patients(changed: DataFrame, hospital: Hospital) -> DataFrame:
+    """The changed claims and their patients. The extract names the patient until a message does."""
+    extracted = restricted_to(hospital.stays, changed, ["encounter_id"])
     return (
         changed.where(F.isnotnull("claim"))
-        .join(hospital.encounters.join(changed, "encounter_id", "left_semi"), "encounter_id", "left")
-        .withColumn("patient_id", patient_id)
-        .join(hospital.payers, "patient_id", "left")
+        .join(extracted, "encounter_id", "left")
         .select(
             "encounter_id",
-            "insurance_provider",
+            F.when(F.isnull("stay"), F.col("patient_id")).otherwise(F.col("stay.patient_id")).alias("patient_id"),
             F.lit(1).alias("claims"),
             F.col("claim.billed").alias("total_billed"),
             F.col("claim.collected").alias("total_collected"),
@@ -127,6 +126,10 @@ def _ledger_entries(changed: DataFrame, hospital: Hospital) -> DataFrame:
     )
 
 
+def _with_payers(claims: DataFrame, hospital: Hospital) -> DataFrame:
+    return claims.join(restricted_to(hospital.payers, claims, ["patient_id"]), "patient_id", "left")
+
+
 def _sum_per_payer(*parts: DataFrame) -> DataFrame:
     return (
         union_all(part.select("insurance_provider", *_AMOUNTS) for part in parts)

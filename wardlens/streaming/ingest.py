@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from wardlens.functions.columns import any_of, is_missing
 from wardlens.hospital import Hospital, open_hospital
+from wardlens.operators.joins import restricted_to
 from wardlens.quality.screening import screen_parents
 from wardlens.schema import ENCOUNTER_FEED, ENCOUNTERS, FLAG, TEXT, struct
 from wardlens.sources.folders import Location, child
@@ -57,7 +58,9 @@ def judge_messages(messages: DataFrame, registers: Hospital) -> DataFrame:
         .when(any_of(is_missing(ENCOUNTERS.schema[name]) for name in REQUIRED_AT_ADMISSION), "missing")
         .when(F.col("discharge_date") < F.col("admit_date"), "date_order")
     )
-    return screen_parents(messages.withColumn("fault", fault), ENCOUNTERS, registers).select(
+    # Cutting the registers down to the ids in the batch spares a small batch from shuffling them whole.
+    named = Hospital(lambda table: restricted_to(registers.table(table), messages, [table.key]))
+    return screen_parents(messages.withColumn("fault", fault), ENCOUNTERS, named).select(
         *ENCOUNTER_FEED.columns,
         F.coalesce("fault", F.lit("accepted")).alias("outcome"),
         (F.col("received_at") > F.col("changed_at") + F.expr(LATE_AFTER)).alias("is_late"),
