@@ -1,6 +1,7 @@
 """One load of the hospital's tables, and the derived relations that many reports start from."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from datetime import date
 from functools import cache, cached_property, partial
 
@@ -14,6 +15,7 @@ from wardlens.schema import Table
 from wardlens.sources.folders import Location
 from wardlens.sources.parquet import read_table
 from wardlens.sources.releases import current_folder
+from wardlens.sources.scratch import staged
 from wardlens.timelines import with_next_admission
 
 # The default reporting period. Reports take their dates as parameters and never look at the clock.
@@ -43,6 +45,15 @@ class Hospital:
     def __init__(self, open_table: Callable[[Table], DataFrame]):
         self.table = cache(open_table)
 
+    @contextmanager
+    def sharing(self, *relations: str) -> Iterator["Hospital"]:
+        """The same load with the named relations computed once, in this order, for all reports made in the block."""
+        shared = Hospital(self.table)
+        with ExitStack() as tables:
+            for name in relations:
+                setattr(shared, name, tables.enter_context(staged(getattr(shared, name))))
+            yield shared
+
     @cached_property
     def department_names(self) -> DataFrame:
         """``department_id`` and ``department_name``. Names are not unique, and reports by name merge them."""

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from wardlens.analyses import demographics, diagnoses, providers, readmissions, revenue, stays
 from wardlens.hospital import Hospital, Source, open_hospital
 from wardlens.schema import CORE_TABLES, COUNT, TEXT, struct
-from wardlens.session import cached, local_frame, run_together
+from wardlens.session import local_frame, run_together
 from wardlens.sources.folders import Location, child
 from wardlens.sources.parquet import fingerprint, write_parquet
 from wardlens.sources.releases import current_folder, current_release, publish
@@ -24,10 +25,10 @@ _MANIFEST = struct(analysis=TEXT, topic=TEXT, row_count=COUNT)
 
 @dataclass(frozen=True)
 class Topic:
-    """Analyses that belong together, and the costly relations that are worth computing once for them."""
+    """Analyses that belong together, and the relations of a ``Hospital`` that are worth computing once for them."""
 
     analyses: tuple[Report, ...]
-    shared: Callable[[Hospital], list[DataFrame]] = lambda hospital: []
+    shared: tuple[str, ...] = ()
 
 
 TOPICS = {
@@ -44,7 +45,7 @@ TOPICS = {
     ),
     "readmissions": Topic(
         (readmissions.readmission_flags, readmissions.readmission_rate, readmissions.readmission_by_department),
-        shared=lambda hospital: [hospital.next_admissions],
+        shared=("next_admissions",),
     ),
     "providers": Topic(
         (
@@ -62,7 +63,7 @@ TOPICS = {
             revenue.outstanding_by_status,
             revenue.monthly_revenue,
         ),
-        shared=lambda hospital: [hospital.claims, hospital.billed_encounters],
+        shared=("claims", "billed_encounters"),
     ),
     "advanced": Topic(
         (
@@ -72,7 +73,7 @@ TOPICS = {
             revenue.spend_quartiles,
             diagnoses.diagnosis_pareto,
         ),
-        shared=lambda hospital: [hospital.billed_encounters],
+        shared=("billed_encounters",),
     ),
 }
 _TOPIC_OF = {analysis: name for name, topic in TOPICS.items() for analysis in topic.analyses}
@@ -95,16 +96,16 @@ def run_analysis_pack(
     target = output_folder(spark, target, "analyses")
     hospital, load = _open_load(spark, source)
 
-    def run(analysis: Report) -> int:
+    def run(shared: Hospital, analysis: Report) -> int:
         with publish(spark, child(target, analysis.__name__), load=load) as release:
-            release.notes["row_count"] = write_parquet(analysis(spark, hospital), release.folder).count()
+            release.notes["row_count"] = write_parquet(analysis(spark, shared), release.folder).count()
         return release.notes["row_count"]
 
     row_counts = _finished(spark, target, load)
     missing = [analysis for analysis, topic in _TOPIC_OF.items() if topic in topics and analysis not in row_counts]
-    shared = [frame for analysis in missing for frame in TOPICS[_TOPIC_OF[analysis]].shared(hospital)]
-    with cached(*dict.fromkeys(shared)):
-        row_counts |= run_together(spark, run, missing)
+    relations = dict.fromkeys(name for analysis in missing for name in TOPICS[_TOPIC_OF[analysis]].shared)
+    with hospital.sharing(*relations) as shared:
+        row_counts |= run_together(spark, partial(run, shared), missing)
 
     entries = [(analysis.__name__, _TOPIC_OF[analysis], count) for analysis, count in row_counts.items()]
     with publish(spark, child(target, "manifest"), load=load) as release:

@@ -11,13 +11,12 @@ from wardlens.hospital import Hospital, Source, open_hospital
 from wardlens.operators.joins import join_groups, union_all
 from wardlens.plans.warehouse import load_parents_first
 from wardlens.quality.screening import add_fault, screen_lines, screen_parents
-from wardlens.schema import CORE_TABLES, Table
-from wardlens.session import cached
+from wardlens.schema import CORE_TABLES, CSV_LINES, Table
 from wardlens.sources.deliveries import fields_by_position
 from wardlens.sources.folders import Location, child
 from wardlens.sources.parquet import write_parquet, write_table
 from wardlens.sources.releases import publish
-from wardlens.sources.scratch import materialize, output_folder, staged_together
+from wardlens.sources.scratch import materialize, output_folder, staged, staged_together
 
 _FILE = ["delivery", "table_name"]
 
@@ -71,22 +70,14 @@ def load_good_lines(spark: SparkSession, screen: Callable[[Table], DataFrame], f
     """
 
     def load(loaded: Hospital, table: Table) -> DataFrame:
-        screened = screen_parents(screen(table), table, loaded)
-        repeated = (
-            screened.where(F.isnull("fault"))
-            .groupBy(table.key)
-            .agg(F.min("line_id").alias("first_line_id"), F.max("line_id").alias("last_line_id"))
-            .where(F.col("last_line_id") > F.col("first_line_id"))
-        )
-        judged = add_fault(
-            join_groups(screened, repeated, [table.key], "left"),
-            F.when(F.col("line_id") > F.col("first_line_id"), "duplicate_key"),
-        )
-        refused = judged.where(F.isnotnull("fault")).select(
-            "table_name", "delivery", "line_id", "line_no", "line_text", F.col("fault").alias("outcome")
-        )
-        with cached(screened, repeated):
+        with (
+            staged(screen_parents(screen(table), table, loaded)) as screened,
+            staged(_repeated_keys(screened, table.key)) as repeated,
+        ):
+            is_repeat = F.col("line_id") > F.col("first_line_id")
+            judged = add_fault(join_groups(screened, repeated, [table.key], "left"), F.when(is_repeat, "duplicate_key"))
             kept = write_table(judged.where(F.isnull("fault")), folder, table, "line_id")
+            refused = judged.where(F.isnotnull("fault")).select(*CSV_LINES.columns, F.col("fault").alias("outcome"))
             quarantined = write_parquet(refused, child(folder, "quarantine", table.name))
         kept = kept.select(F.lit(table.name).alias("table_name"), "line_id", F.lit("loaded").alias("outcome"))
         return kept.unionByName(quarantined.select(*kept.columns))
@@ -98,6 +89,16 @@ def _screen_by_position(lines: DataFrame, table: Table) -> DataFrame:
     return screen_lines(fields_by_position(lines, table), table)
 
 
+def _repeated_keys(screened: DataFrame, key: str) -> DataFrame:
+    """The ``first_line_id`` of each key that several faultless lines have. Few of them spare the lines a shuffle."""
+    return (
+        screened.where(F.isnull("fault"))
+        .groupBy(key)
+        .agg(F.min("line_id").alias("first_line_id"), F.count("*").alias("lines"))
+        .where(F.col("lines") > 1)
+    )
+
+
 def _judge_files(lines: DataFrame, screened: Mapping[Table, DataFrame]) -> DataFrame:
     """``data_lines`` and ``first_bad_line`` of every file.
 

@@ -4,6 +4,8 @@ A release holds one CSV folder per report, for people, and ``figures``, which ha
 every report as a row, for dashboards.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,13 @@ from wardlens.operators.ordered import ordered
 from wardlens.plans.delivery_loads import load_good_lines
 from wardlens.quality.screening import screen_lines
 from wardlens.schema import CORE_TABLES, TEXT, Table
-from wardlens.session import cached, run_together
+from wardlens.session import run_together
 from wardlens.sources.csv_files import csv_location, write_csv
 from wardlens.sources.deliveries import fields_by_header, file_headers
 from wardlens.sources.folders import Location, child
 from wardlens.sources.parquet import write_parquet
 from wardlens.sources.releases import publish
-from wardlens.sources.scratch import output_folder, staged_together
+from wardlens.sources.scratch import materialize, output_folder
 
 # A report that only trims an analysis is published under that analysis's name.
 HEADLINE_REPORTS = {
@@ -65,32 +67,27 @@ def run_headlines_from_csv(spark: SparkSession, source: Source, target: Location
 
 
 def _write_reports(spark: SparkSession, hospital: Hospital, folder: str) -> DataFrame:
-    def compute(name: str) -> DataFrame:
-        # Ids rise along a sorted result, so they record its order even where the sort keys are not shown.
-        return HEADLINE_REPORTS[name](spark, hospital).withColumn("_order", F.monotonically_increasing_id())
-
-    def write(name: str) -> DataFrame:
-        write_csv(reports[name].orderBy("_order").drop("_order"), csv_location(folder, name))
-        return _figures(name, reports[name])
+    with hospital.sharing("next_admissions", "claims", "billed_encounters") as shared:
+        rows = run_together(spark, partial(_write_report, spark, shared, folder), HEADLINE_REPORTS)
+    numbered = ordered(union_all(rows.values()), ["report"], ["_order"]).accumulate(row_no=F.lit(1)).rows
+    figures = numbered.select("*", F.inline("cells")).select("report", "row_no", "measure", "label", "detail", "figure")
+    return write_parquet(figures, child(folder, "figures"))
 
-    with (
-        cached(hospital.next_admissions, hospital.billed_encounters),
-        staged_together(spark, compute, HEADLINE_REPORTS) as reports,
-    ):
-        figures = union_all(run_together(spark, write, reports).values())
-        return write_parquet(figures, child(folder, "figures"))
 
+def _write_report(spark: SparkSession, hospital: Hospital, folder: str, name: str) -> DataFrame:
+    """Write one report, and return its rows in a form that all reports share: two texts and the numeric ``cells``."""
+    report = HEADLINE_REPORTS[name](spark, hospital)
+    # Ids rise along a sorted result, so they record its order even where the sort keys are not shown.
+    stored = materialize(report.withColumn("_order", F.monotonically_increasing_id()))
+    write_csv(stored.orderBy("_order").drop("_order"), csv_location(folder, name))
 
-def _figures(name: str, report: DataFrame) -> DataFrame:
-    """One row per numeric cell, described by the first two text columns of its row."""
-    shown = report.drop("_order").schema
+    texts = [field.name for field in report.schema if field.dataType == TEXT]
     blank = F.lit(None).cast(TEXT)
-    label, detail, *_ = [*(F.col(field.name) for field in shown if field.dataType == TEXT), blank, blank]
-    measures = [F.col(field.name).cast("double") for field in shown if field.dataType != TEXT]
-    return (
-        ordered(report, [], ["_order"])
-        .accumulate(row_no=F.lit(1))
-        .rows.select("row_no", label.alias("label"), detail.alias("detail"), *measures)
-        .unpivot(["row_no", "label", "detail"], None, "measure", "figure")
-        .select(F.lit(name).alias("report"), "row_no", "measure", "label", "detail", "figure")
-    )
+    label, detail, *_ = [*map(F.col, texts), blank, blank]
+    cells = [
+        F.struct(F.lit(column).alias("measure"), F.col(column).cast("double").alias("figure"))
+        for column in report.columns
+        if column not in texts
+    ]
+    uniform = {"report": F.lit(name), "label": label, "detail": detail, "cells": F.array(*cells)}
+    return stored.withColumns(uniform).select("_order", *uniform)

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from wardlens.hospital import Hospital, Source, open_hospital
 from wardlens.operators.joins import join_groups
 from wardlens.quality.audits import table_row_counts, validate_dataset
+from wardlens.quality.checks import unsound_keys
 from wardlens.quality.screening import add_fault, screen_parents, screen_rows
 from wardlens.schema import CORE_TABLES, COUNT, LOAD_STEPS, TEXT, Table, struct
-from wardlens.session import Result, cached, local_frame, run_together
+from wardlens.session import Result, local_frame, run_together
 from wardlens.sources.csv_files import read_csv_dataset
 from wardlens.sources.folders import Location, child
 from wardlens.sources.parquet import write_parquet, write_table
 from wardlens.sources.releases import publish
-from wardlens.sources.scratch import output_folder
+from wardlens.sources.scratch import output_folder, staged
 
 _AUDIT = struct(table_name=TEXT, input_rows=COUNT, repeated_rows=COUNT, rejected_rows=COUNT, loaded_rows=COUNT)
 
@@ -62,12 +63,12 @@ def load_parents_first(spark: SparkSession, folder: str, load: Callable[[Hospita
 
 def _load_extract(extracts: Hospital, folder: str, loaded: Hospital, table: Table) -> tuple[str, int, int, int, int]:
     distinct = extracts.table(table).groupBy(*table.columns).agg(F.count("*").alias("copies"))
-    screened = screen_parents(screen_rows(distinct, table), table, loaded)
-    contested = screened.groupBy(table.key).agg(F.count("*").alias("rivals")).where(F.col("rivals") > 1)
-    judged = add_fault(
-        join_groups(screened, contested, [table.key], "left"), F.when(F.isnotnull("rivals"), "duplicate_key")
-    )
-    with cached(screened, contested):
+    with (
+        staged(screen_parents(screen_rows(distinct, table), table, loaded)) as screened,
+        staged(unsound_keys(screened, table.key)) as contested,
+    ):
+        is_contested = F.col("row_count") > 1
+        judged = add_fault(join_groups(screened, contested, [table.key], "left"), F.when(is_contested, "duplicate_key"))
         kept = write_table(judged.where(F.isnull("fault")), folder, table)
         rejected = write_table(judged.where(F.isnotnull("fault")), child(folder, "rejected"), table, "fault", "copies")
         input_rows, distinct_rows = screened.agg(F.zeroifnull(F.sum("copies")), F.count("*")).first()

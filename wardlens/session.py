@@ -1,8 +1,7 @@
 """Session set-up, and helpers for jobs that take several Spark actions."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -50,19 +49,3 @@ def run_together(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
     return {item: future.result() for item, future in running.items()}
-
-
-@contextmanager
-def cached(*frames: DataFrame) -> Iterator[None]:
-    """Keep frames cached for the length of a block. A lost executor's share is computed again.
-
-    They are filled at once and in order. Actions that run side by side then do not each compute them,
-    and a join with one of them knows whether it is small enough to broadcast.
-    """
-    try:
-        for frame in frames:
-            frame.persist().count()
-        yield
-    finally:
-        for frame in reversed(frames):
-            frame.unpersist()

@@ -12,7 +12,7 @@ from wardlens.schema import ENCOUNTER_FEED, ENCOUNTERS
 from wardlens.sources.change_table import ChangeTable
 from wardlens.sources.folders import Location, child
 from wardlens.sources.scratch import output_folder
-from wardlens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
+from wardlens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, without_replays
 
 
 def stream_monthly_admissions(
@@ -40,10 +40,9 @@ def stream_department_activity(
 
     This counts messages, not encounters: a replay counts once, but a correction withdraws nothing.
     """
+    placed = read_stream(spark, source, ENCOUNTER_FEED, pace).where(~F.col("is_delete") & F.isnotnull("department_id"))
     windows = (
-        read_stream(spark, source, ENCOUNTER_FEED, pace)
-        .where(~F.col("is_delete") & F.isnotnull("department_id"))
-        .dropDuplicates(["message_id"])
+        without_replays(placed.select("message_id", "changed_at", "department_id", "discharge_date", "admission_type"))
         .groupBy(F.window("changed_at", "24 hours", "6 hours"), "department_id")
         .agg(
             F.count("*").alias("messages"),

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.schema import COUNT, DATE, ENCOUNTERS, ID, struct
-from wardlens.session import cached
 from wardlens.sources.change_table import ChangeTable
 from wardlens.sources.folders import Location, child
 from wardlens.sources.scratch import output_folder, staged
@@ -35,15 +34,12 @@ def stream_readmission_alerts(
         with (
             staged(arrivals.groupBy("patient_id").agg(F.min("admit_date").alias("earliest_arrival"))) as patients,
             staged(_with_open_ends(arrivals, patients, linked.read(only=patients, before=batch_id))) as stays,
+            staged(_with_new_successors(stays)) as relinked,
         ):
-            relinked = timelines(stays, next_id="encounter_id").rows.where(
-                F.col("is_new") | ~F.equal_null("next_id", "old_next_id")
-            )
-            with cached(relinked):
-                raised = relinked.where(is_readmitted())
-                withdrawn = relinked.where(~is_readmitted() & F.col("had_alert"))
-                alerts.apply(_as_alerts(raised), _as_alerts(withdrawn), batch=batch_id)
-                linked.apply(relinked, batch=batch_id)
+            raised = relinked.where(is_readmitted())
+            withdrawn = relinked.where(~is_readmitted() & F.col("had_alert"))
+            alerts.apply(_as_alerts(raised), _as_alerts(withdrawn), batch=batch_id)
+            linked.apply(relinked, batch=batch_id)
 
     run_stream(read_stream(spark, source, ENCOUNTERS, pace).where(is_on_timeline()).select(*_STAY), target, store, pace)
     return alerts.read()
@@ -59,5 +55,11 @@ def _with_open_ends(arrivals: DataFrame, patients: DataFrame, known: DataFrame)
     return open_ends.unionByName(arrivals, allowMissingColumns=True).withColumn("is_new", F.isnull("had_alert"))
 
 
+def _with_new_successors(stays: DataFrame) -> DataFrame:
+    """The new stays, and the known ones that are now followed by another stay than before."""
+    linked = timelines(stays, next_id="encounter_id").rows
+    return linked.where(F.col("is_new") | ~F.equal_null("next_id", "old_next_id"))
+
+
 def _as_alerts(stays: DataFrame) -> DataFrame:
     return stays.select("encounter_id", "patient_id", "next_id", "next_admit_date", gap_days()).toDF(*_ALERTS.names)

@@ -12,7 +12,6 @@ from wardlens.hospital import Hospital, open_hospital
 from wardlens.incremental.feeds import MESSAGE_ORDER
 from wardlens.operators.joins import restricted_to, union_all
 from wardlens.schema import BILLING_FEED, COUNT, ENCOUNTER_FEED, FLAG, ID, MONEY_TOTAL, TEXT, TIME, struct
-from wardlens.session import cached
 from wardlens.sources.change_table import ChangeTable
 from wardlens.sources.folders import Location, child
 from wardlens.sources.scratch import output_folder, staged
@@ -43,8 +42,7 @@ def stream_payer_collections(
         with staged(_with_patients(changed, hospital)) as claims, staged(_with_payers(claims, hospital)) as entries:
             replaced = ledger.read(only=entries, before=batch_id)
             taken_back = replaced.withColumns({name: -F.col(name) for name in _AMOUNTS})
-            payers = _sum_per_payer(totals.read(before=batch_id), taken_back, entries)
-            with cached(payers):
+            with staged(_sum_per_payer(totals.read(before=batch_id), taken_back, entries)) as payers:
                 totals.apply(payers.where(F.col("claims") > 0), payers.where(F.col("claims") == 0), batch=batch_id)
             ledger.apply(entries, batch=batch_id)
 

@@ -13,7 +13,7 @@ from wardlens.sources.folders import Location, child
 from wardlens.sources.parquet import read_folders
 from wardlens.sources.releases import current_release, history, publish
 from wardlens.sources.scratch import output_folder, staged
-from wardlens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
+from wardlens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, without_replays
 
 # The discharge columns are absent while the patient is in a bed.
 REQUIRED_AT_ADMISSION = ("patient_id", "provider_id", "department_id", "admit_date", "admission_type")
@@ -40,7 +40,7 @@ def stream_feed_ingest(
                 judged.where(is_good).write.parquet(child(release.folder, "accepted"))
                 judged.where(~is_good).write.parquet(child(release.folder, "quarantine"))
 
-    run_stream(read_stream(spark, source, ENCOUNTER_FEED, pace).dropDuplicates(["message_id"]), target, store, pace)
+    run_stream(without_replays(read_stream(spark, source, ENCOUNTER_FEED, pace)), target, store, pace)
     stored = read_ingested(spark, target, "accepted").unionByName(read_ingested(spark, target, "quarantine"))
     return stored.select("message_id", "encounter_id", "outcome", "is_late")
 

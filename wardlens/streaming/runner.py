@@ -10,11 +10,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlens.schema import Table
 from wardlens.sources.folders import Location, child
 from wardlens.sources.scratch import staged
 
+REPLAY_SALTS = 256
+
 # Used unless the session says otherwise.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,6 +48,12 @@ def read_stream(spark: SparkSession, folder: Location, table: Table, pace: Pace)
     return reader.schema(table.schema).parquet(pattern)
 
 
+def without_replays(messages: DataFrame) -> DataFrame:
+    """Each ``message_id`` once. A first, salted step keeps a flood of one message's copies off any single task."""
+    salted = messages.withColumn("_salt", F.spark_partition_id() % REPLAY_SALTS)
+    return salted.dropDuplicates(["message_id", "_salt"]).drop("_salt").dropDuplicates(["message_id"])
+
+
 def run_stream(stream: DataFrame, target: str, store: Callable[[DataFrame, int], None], pace: Pace) -> None:
     """Hand each micro-batch's new or updated rows and its id to ``store``, resuming from ``<target>/checkpoint``.
 
