@@ -16,7 +16,7 @@ from wardlens.hospital import Source, open_hospital
 from wardlens.operators.joins import union_all
 from wardlens.schema import DIAGNOSES, ENCOUNTERS, PRESCRIPTIONS, PROCEDURE_LOG, Table
 from wardlens.session import run_together
-from wardlens.sources.bucketed import Bucketing, LookupLayout, write_bucketed
+from wardlens.sources.bucketed import Bucketing, write_bucketed
 from wardlens.sources.folders import Location
 from wardlens.sources.parquet import table_location
 from wardlens.sources.releases import publish
@@ -69,9 +69,10 @@ def write_lookup_layout(
 
         run_together(spark, write, ACCESS_PATHS)
 
-    layout = LookupLayout(spark, target)
+    # Read as plain files, a hot bucket is shared by many tasks.
+    stored = open_hospital(spark, release.folder)
     return union_all(
-        _key_spread(layout.table(table), table, column) for table, columns in ACCESS_PATHS.items() for column in columns
+        _key_spread(stored.table(table), table, column) for table, columns in ACCESS_PATHS.items() for column in columns
     )
 
 
