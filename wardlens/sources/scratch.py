@@ -58,6 +58,23 @@ def staged_together(
         yield run_together(spark, lambda item: tables.enter_context(staged(build(item))), items)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as soon as it ends.
+
+    Otherwise those of a job with many steps pile up on the executors until some garbage collection.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    if spark.conf.get(setting) == "true":
+        yield
+        return
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, "false")
+
+
 def _through(folder: TemporaryFolder, rows: DataFrame, spark: SparkSession) -> DataFrame:
     location = child(folder.location, "rows")
     rows.write.parquet(location)
