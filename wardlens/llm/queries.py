@@ -1,12 +1,30 @@
-"""Each operator applied to a whole corpus folder with its production parameters, as a flat report."""
+"""Each operator applied to a whole corpus folder with its production parameters, as a flat report.
 
-from pyspark.sql import DataFrame, SparkSession
+Those that learn leave out one fold of the documents and mark it ``held_out``, so a report also measures its model.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm import decontamination, line_dedup, near_duplicates, packing, quality_rules
-from wardlens.llm.corpus import read_benchmark, read_documents
+from wardlens.llm import (
+    decontamination,
+    identifiers,
+    language_id,
+    language_model,
+    line_dedup,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    toxicity,
+)
+from wardlens.llm.corpus import in_fold, read_benchmark, read_documents, read_labels
 from wardlens.sources.folders import Location
 
+# A classifier predicts label 1 from this score on.
+DECISION_SCORE = 0.7
+
 
 def packed_pieces(spark: SparkSession, folder: Location) -> DataFrame:
     """The ``packing_manifest`` of all documents."""
@@ -43,3 +61,63 @@ def deduplicated_lines(spark: SparkSession, folder: Location) -> DataFrame:
     """Every document without the three-line windows that occur earlier, and the ranges of lines that went."""
     ranges = F.transform("removed", lambda lines: F.concat_ws(":", lines["start"], lines["end"]))
     return line_dedup.repeated_lines(read_documents(spark, folder)).withColumn("removed", F.array_join(ranges, ","))
+
+
+def toxicity_scores(spark: SparkSession, folder: Location) -> DataFrame:
+    """Every document's toxicity, learned from the labels outside the second of three folds."""
+    docs, held_out = read_documents(spark, folder), in_fold(1, 3)
+    model = toxicity.fit_toxicity(docs, read_labels(spark, folder).where(~held_out))
+    return _decisions(toxicity.score_toxicity(docs, model), held_out)
+
+
+def quality_scores(spark: SparkSession, folder: Location) -> DataFrame:
+    """Every document's quality, from its text and stated length, learned outside the third of four folds."""
+    docs, held_out = read_documents(spark, folder), in_fold(2, 4)
+    model = quality_classifier.fit_quality(docs, read_labels(spark, folder).where(~held_out), metadata=["n_chars"])
+    return _decisions(quality_classifier.score_quality(docs, model), held_out)
+
+
+def language_model_scores(spark: SparkSession, folder: Location) -> DataFrame:
+    """Every document's log10 probability under a model of the documents outside the second of five folds."""
+    docs, held_out = read_documents(spark, folder), in_fold(1, 5)
+    model = language_model.fit_language_model(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def predicted_languages(spark: SparkSession, folder: Location) -> DataFrame:
+    """Every document's language, learned from the documents outside the second of three folds."""
+    docs, held_out = read_documents(spark, folder), in_fold(1, 3)
+    predicted = language_id.identify_languages(docs, language_id.fit_language_id(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, folder: Location) -> DataFrame:
+    """Per document, the counts and a digest of its certain identifiers, and all its spans as ``kind:start:end``."""
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+
+    return personal_data.find_personal_data(read_documents(spark, folder)).select(
+        "doc_id",
+        *map(count, identifiers.KINDS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def _decisions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
