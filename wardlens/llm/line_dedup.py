@@ -16,7 +16,8 @@ from wardlens.operators.joins import join_groups
 WINDOW_LINES = 3
 WHITE_SPACE = " \t\v\f\r"
 
-# A window's span is one number: its first line in the high half and its last line in the low half.
+# A window's span is one number: its first line in the high half, and how many lines follow in the low half.
+# Spark's array functions hash a number by folding its halves, so two line numbers would nearly always collide.
 _HALF = 32
 
 
@@ -81,10 +82,11 @@ def _first_spans(docs: DataFrame, window_lines: int) -> DataFrame:
     """Per document, the spans of the windows that occur there first."""
 
     def windows(filled: Column) -> Column:
-        return F.transform(
-            _spans(filled, window_lines),
-            lambda span, at: F.struct(span.alias("span"), F.slice(filled, at + 1, window_lines)["hash"].alias("hashes")),
-        )
+        def window(span: Column, at: Column) -> Column:
+            hashes = F.array(*(filled[at + step]["hash"] for step in range(window_lines)))
+            return F.struct(span.alias("span"), hashes.alias("hashes"))
+
+        return F.transform(_spans(filled, window_lines), window)
 
     found = docs.select(*key_columns(), _let(_filled_lines(_lines(F.col("text"))), windows).alias("windows"))
     # An inner explode would have Spark compute the windows a second time, to filter out the empty lists.
@@ -110,12 +112,16 @@ def _filled_lines(lines: Column) -> Column:
 
 
 def _spans(filled: Column, window_lines: int) -> Column:
-    last_lines = F.slice(filled, window_lines, F.size(filled))
-    return F.transform(last_lines, lambda last, at: F.shiftleft(filled[at]["number"], _HALF) + last["number"])
+    def span(last: Column, at: Column) -> Column:
+        first = filled[at]["number"]
+        return F.shiftleft(first, _HALF) + last["number"] - first
+
+    return F.transform(F.slice(filled, window_lines, F.size(filled)), span)
 
 
 def _lines_of_span(span: Column) -> Column:
-    return F.sequence(F.shiftright(span, _HALF).cast("int"), (span % (1 << _HALF)).cast("int"))
+    first = F.shiftright(span, _HALF).cast("int")
+    return F.sequence(first, first + (span % (1 << _HALF)).cast("int"))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
