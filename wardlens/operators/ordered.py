@@ -123,18 +123,19 @@ def ordered(
     order: Sequence[ColumnLike],
     *,
     sample_from: DataFrame | None = None,
+    min_slice_rows: int | None = None,
 ) -> OrderedGroups:
     """Group ``rows`` by ``keys`` (none for the whole table) and sort each group by ``order``.
 
     ``order`` is ascending with nulls first and must not tie within a group. The rows are sampled
     right away and read again later, so they must come from a stored table or be computed from one
     deterministically. ``sample_from`` names a cheaper frame with the same key and order values, such
-    as the table that ``rows`` adds columns to.
+    as the table that ``rows`` adds columns to. Slices hold ``min_slice_rows`` or more on average.
     """
     order = [as_column(column) for column in order]
     place = F.struct(*keys, *(column.alias(f"_order_{index}") for index, column in enumerate(order)))
     places = (rows if sample_from is None else sample_from).select(place.alias("place"))
-    cuts = _draw_cuts(places, keys)
+    cuts = _draw_cuts(places, keys, min_slice_rows or MIN_SLICE_ROWS)
     if not len(cuts):
         return OrderedGroups(rows, keys, order, None)
     # As one array in one local row, the cuts reach every task without a join.
@@ -146,13 +147,13 @@ def ordered(
     return OrderedGroups(sliced, keys, order, listed.select(F.inline("cuts")).select(*keys))
 
 
-def _draw_cuts(places: DataFrame, keys: Sequence[str]) -> pa.StructArray:
+def _draw_cuts(places: DataFrame, keys: Sequence[str], min_slice_rows: int) -> pa.StructArray:
     """Places drawn evenly from the large groups. Fetching them fixes them, so a retried task cuts the same way."""
     slots = min(SLICES_PER_PARTITION * shuffle_partitions(places.sparkSession), MAX_CUTS)
     # Each slot keeps one place, which bounds the sample without a pass to count the rows.
     lot = F.xxhash64("place")
     drawn = (
-        places.sample(1 / MIN_SLICE_ROWS, seed=0)
+        places.sample(1 / min_slice_rows, seed=0)
         .groupBy(F.pmod(lot, F.lit(slots)))
         .agg(F.min_by("place", lot).alias("place"))
         .toArrow()["place"]
