@@ -3,6 +3,8 @@
 import itertools
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -10,12 +12,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import bag, exact_page_rank, final_plan, frame, tuples
+from wardlens.operators import graphs, itemsets
 from wardlens.operators.graphs import connected_components, page_rank
 from wardlens.operators.itemsets import WIDE_BASKET, frequent_itemsets, frequent_pairs
-from wardlens.operators.joins import join_groups, with_group_minimum
+from wardlens.operators.joins import join_groups, restricted_to, with_group_minimum
 from wardlens.operators.ordered import ordered
 from wardlens.operators.percentiles import interpolated, lower, percentiles
 from wardlens.operators.ranking import bucket_of, equal_buckets, latest_per_key, pareto, standings, top_per_group
+from wardlens.sources.scratch import shared_folder
 
 
 @pytest.fixture(scope="module")
@@ -191,3 +195,42 @@ def test_itemsets_of_every_size(spark):
     sets = Counter(part for items in baskets for size in range(2, 7) for part in itertools.combinations(items, size))
     found = tuples(frequent_itemsets(as_memberships(spark, baskets), 4))
     assert sorted(found) == sorted((list(part), count) for part, count in sets.items() if count >= 4)
+
+
+def scratch_tables(spark):
+    return len(list(Path(urlparse(shared_folder(spark)).path).glob("scratch-*")))
+
+
+def test_a_very_wide_basket_is_spread_and_only_the_results_stay(spark, monkeypatch):
+    baskets = [list(range(300)), *([item, item + 1, item + 2] for item in range(298))]
+    spread, plain_spread, before = [], itemsets._spread, scratch_tables(spark)
+
+    def counting_spread(sets):
+        dealt = plain_spread(sets)
+        spread.append(dealt.where(F.size("items") == 300).select(F.spark_partition_id()).distinct().count())
+        return dealt
+
+    monkeypatch.setattr(itemsets, "_spread", counting_spread)
+    found = tuples(frequent_itemsets(as_memberships(spark, baskets), 2))
+    assert Counter(len(items) for items, _ in found) == {2: 299 + 298, 3: 298}
+    assert spread == [8, 8, 8] and scratch_tables(spark) - before == 4
+
+
+def test_page_rank_shuffles_its_edges_once_and_keeps_one_table(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    edges = [*((0, node, node) for node in range(1, 30)), *((node, node // 2, 1) for node in range(1, 30))]
+    plans, received, before = [], graphs._received, scratch_tables(spark)
+    monkeypatch.setattr(graphs, "EDGES_PER_SLICE", 4)
+    monkeypatch.setattr(graphs, "_received", lambda *both: plans.append(final_plan(received(*both))) or received(*both))
+    nodes, links = spark.range(30).toDF("node"), frame(spark, "src long, dst long, weight long", edges)
+    ranks = page_rank(nodes, links, damping=0.2, tolerance=1e-3).orderBy("node")
+    assert [row.score for row in ranks.collect()] == pytest.approx(exact_page_rank(range(30), edges, 0.2), abs=1e-3)
+    assert scratch_tables(spark) - before == 1
+    assert len(plans) > 1 and not any("Exchange" in plan.split("Join")[1].split("InMemoryTableScan")[0] for plan in plans)
+
+
+def test_wanted_ids_reach_the_scan(spark, skewed):
+    wanted = [*tuples(skewed.select("id").limit(3)), *((step << 30,) for step in range(-1, 100)), (None,)]
+    found = restricted_to(skewed, frame(spark, "id long", wanted), "id")
+    assert bag(found) == bag(skewed.where(F.col("id").isin([one for (one,) in wanted])))
+    assert "PushedFilters: [Or(" in final_plan(found)

@@ -1,14 +1,22 @@
 """Graph algorithms over an edge table with the columns ``src`` and ``dst``.
 
 Both run until they converge, and write their state to the shared folder between passes, so the
-lineage stays short and a lost executor costs one pass at most.
+lineage stays short and a lost executor costs one pass at most. Each pass releases the state before it.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.joins import with_group_minimum
-from wardlens.sources.scratch import materialize
+from wardlens.operators.joins import join_groups, with_group_minimum
+from wardlens.session import shuffle_partitions
+from wardlens.sources.scratch import RollingTable, staged
+
+# A node's outgoing edges are dealt into slices of about this many, so that a hub occupies several tasks.
+EDGES_PER_SLICE = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,9 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is the alternation of large-star and small-star steps (Kiveris et al., "Connected Components
     in MapReduce and Beyond", 2014). It needs few passes even for long chains, and never adds edges.
     """
-    edges = materialize(_downwards(edges, "src", "dst"))
+    state = RollingTable()
+    edges = state.store(_downwards(edges, "src", "dst"))
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = state.store(_small_star(state.store(_large_star(edges))))
     return edges.toDF("node", "component")
 
 
@@ -31,16 +40,38 @@ def page_rank(nodes: DataFrame, edges: DataFrame, *, damping: float = 0.85, tole
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("the iteration converges only for a damping from 0 to below 1 and a positive tolerance")
-    edges = materialize(edges)
-    # Until the end, the scores are scaled to a mean of 1.
-    ranks = (
-        nodes.join(edges.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("weight_in")), "node", "left")
-        .join(edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("weight_out")), "node", "left")
-        .fillna(0, ["weight_in", "weight_out"])
-        .withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)})
-    )
+    with staged(edges) as edges:
+        slices = F.ceil(F.count("*") / EDGES_PER_SLICE).alias("slices")
+        outgoing = edges.groupBy("src").agg(F.sum("weight").alias("weight_out"), slices)
+        # Until the end, the scores are scaled to a mean of 1.
+        ranks = (
+            nodes.join(edges.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("weight_in")), "node", "left")
+            .join(outgoing.withColumnRenamed("src", "node"), "node", "left")
+            .fillna(0, ["weight_in", "weight_out"])
+            .withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)})
+        )
+        with _laid_out(join_groups(edges, outgoing, ["src"])) as by_sender:
+            return _iterate(ranks, by_sender, damping, tolerance)
+
+
+@contextmanager
+def _laid_out(edges: DataFrame) -> Iterator[DataFrame]:
+    """The edges shuffled and sorted once by ``src`` and ``slice``. What an executor loses is made again from storage."""
+    sliced = edges.select("src", F.pmod(F.xxhash64("dst"), "slices").alias("slice"), "dst", "weight")
+    dealt = sliced.repartition(shuffle_partitions(edges.sparkSession), "src", "slice")
+    kept = dealt.sortWithinPartitions("src", "slice").persist(StorageLevel.DISK_ONLY)
+    try:
+        # The planner learns the partitioning only once the rows are there.
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+def _iterate(ranks: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    state = RollingTable()
     while True:
-        ranks = materialize(ranks)
+        ranks = state.store(ranks)
         total, from_dead_ends, moved = ranks.agg(
             F.sum("score"),
             F.avg(F.when(F.col("weight_out") == 0, F.col("score")).otherwise(0)),
@@ -54,8 +85,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, *, damping: float = 0.85, tole
 
 
 def _received(ranks: DataFrame, edges: DataFrame) -> DataFrame:
-    senders = ranks.select(F.col("node").alias("src"), F.try_divide("score", "weight_out").alias("per_weight"))
-    flows = edges.join(senders, "src").groupBy(F.col("dst").alias("node"))
+    senders = ranks.select(
+        F.col("node").alias("src"),
+        F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
+        F.try_divide("score", "weight_out").alias("per_weight"),
+    )
+    flows = edges.join(senders, ["src", "slice"]).groupBy(F.col("dst").alias("node"))
     return flows.agg(F.sum(F.col("weight") * F.col("per_weight")).alias("received"))
 
 

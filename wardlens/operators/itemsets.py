@@ -5,15 +5,19 @@ first, and a basket is no longer than that vocabulary. Combinations are counted
 finds them; only the partial counts are shuffled.
 """
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import union_all
 from wardlens.session import shuffle_partitions
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import RollingTable, materialize
 
 # A basket with more items than this is worked on by several tasks, this many items each.
 WIDE_BASKET = 128
+# Longer sets multiply faster than pairs, so the sets of a basket with more items than this are dealt over all tasks.
+SHARED_BASKET = 16
 
 
 def frequent_pairs(memberships: DataFrame, min_baskets: int) -> DataFrame:
@@ -45,18 +49,26 @@ def frequent_pairs(memberships: DataFrame, min_baskets: int) -> DataFrame:
 def frequent_itemsets(memberships: DataFrame, min_baskets: int) -> DataFrame:
     """Every sorted ``itemset`` of two or more items in at least ``min_baskets`` baskets, with its ``baskets``.
 
-    Sets grow by one item per pass, and only those that proved frequent grow further.
+    Sets grow by one item per pass. Only those that proved frequent are stored, and the next pass starts from them.
     """
     items = materialize(memberships.groupBy("item").count().where(F.col("count") >= min_baskets))
-    baskets = materialize(_baskets(memberships, items))
-    growing = _extend(baskets.withColumns({"itemset": F.slice("items", 1, 0), "position": F.lit(0)}))
     levels = []
-    while not levels or not levels[-1].isEmpty():
-        growing = _extend(growing)
-        counts = growing.groupBy("itemset").agg(F.sum("weight").alias("baskets"))
-        levels.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
-        growing = growing.join(levels[-1], "itemset", "left_semi")
-    return union_all(levels)
+    with closing(RollingTable()) as state:
+        baskets = state.store(_baskets(memberships, items))
+        survivors = _extend(baskets.withColumns({"itemset": F.slice("items", 1, 0), "position": F.lit(0)}))
+        while True:
+            grown = _extend(_spread(survivors))
+            counts = grown.groupBy("itemset").agg(F.sum("weight").alias("baskets"))
+            levels.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
+            if levels[-1].isEmpty():
+                return union_all(levels)
+            survivors = state.store(grown.join(levels[-1], "itemset", "left_semi"))
+
+
+def _spread(sets: DataFrame) -> DataFrame:
+    is_shared = F.size("items") > SHARED_BASKET
+    dealt = sets.where(is_shared).repartition(shuffle_partitions(sets.sparkSession), "items", "itemset")
+    return sets.where(~is_shared).union(dealt)
 
 
 def _baskets(memberships: DataFrame, frequent_items: DataFrame) -> DataFrame:

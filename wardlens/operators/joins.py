@@ -1,5 +1,6 @@
 """Ways to combine tables that stay balanced when one key holds much of the data."""
 
+import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -8,6 +9,10 @@ from pyspark.sql import functions as F
 
 from wardlens.session import shuffle_partitions
 
+# Ids are looked up in stretches of 2 ** STRETCH_BITS. The newest so many get a filter each, and the rest share one.
+STRETCH_BITS = 20
+MAX_STRETCHES = 64
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
@@ -26,9 +31,17 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     return rows.join(groups.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def restricted_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose ``keys`` occur in ``wanted``. If that is known to be small, ``rows`` is only scanned."""
-    return join_groups(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+def restricted_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose id ``key`` occurs in the stored table ``wanted``, which spares them a shuffle if it is small.
+
+    The stretches of ids that are wanted become a filter, by which a Parquet scan skips the other row groups.
+    """
+    ids, column = wanted.select(key).dropna().distinct(), F.col(key)
+    stretches = wanted.groupBy(F.shiftright(column, STRETCH_BITS).alias("stretch")).agg(F.min(key), F.max(key)).dropna()
+    newest = stretches.orderBy(F.desc("stretch")).limit(MAX_STRETCHES + 1).collect()
+    near = [column.between(low, high) for _, low, high in newest[:MAX_STRETCHES]]
+    older = [column <= high for _, _, high in newest[MAX_STRETCHES:]]
+    return join_groups(rows.where(reduce(operator.or_, near + older, F.lit(False))), ids, [key], "left_semi")
 
 
 def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -58,6 +58,27 @@ def staged_together(
         yield run_together(spark, lambda item: tables.enter_context(staged(build(item))), items)
 
 
+class RollingTable:
+    """The state of a loop. Like ``materialize``, but each table that is stored releases the one before it."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows``, which may be computed from the previous table, and read them back."""
+        spark = rows.sparkSession
+        folder = TemporaryFolder(spark, shared_folder(spark))
+        stored = _through(folder, rows, spark)
+        self.close()
+        self._folder = folder
+        return stored
+
+    def close(self) -> None:
+        """Release the last table too."""
+        if self._folder:
+            self._folder.close()
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each action in the block as soon as it ends.
