@@ -115,10 +115,8 @@ def stop_at_call(monkeypatch, module, name: str, number: int, *, after: bool = F
 def connect(folder) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each table of a data set."""
     connection = duckdb.connect()
-    for table in ALL_TABLES:
-        location = Path(folder) / f"{table.name}.parquet"
-        if location.exists():
-            connection.read_parquet(str(location / "*.parquet" if location.is_dir() else location)).to_view(table.name)
+    for location in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(location / "*.parquet" if location.is_dir() else location)).to_view(location.stem)
     return connection
 
 
@@ -159,6 +157,13 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def files_read(result: DataFrame) -> int:
+    """How many files the scans of a DataFrame open after pruning folders and buckets."""
+    leaves = result._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return sum(len(partition.files()) for scan in scans for partition in scan.inputRDD().partitions())
+
+
 def exact_page_rank(nodes, edges, damping: float) -> list[float]:
     """The scores of ``nodes``, from solving the linear system of the (source, destination, weight) ``edges``."""
     index = {node: place for place, node in enumerate(nodes)}

@@ -1,17 +1,20 @@
 """Incremental jobs end where a full recomputation would, however they are cut, stopped or repeated."""
 
-from datetime import datetime
+from datetime import date, datetime
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from tests.support import add_file, assert_matches_sql, frame, read_dataset, stop_at_call, tuples, write_dataset
+from tests.support import add_file, assert_matches_sql, bag, frame, read_dataset, stop_at_call, tuples, write_dataset
 from wardlens import schema
-from wardlens.incremental import duckdb_sql
+from wardlens.hospital import open_hospital
+from wardlens.incremental import duckdb_sql, feeds
 from wardlens.incremental.claim_history import claim_status_history
-from wardlens.incremental.feeds import arrival_batches
+from wardlens.incremental.closes import receivables_aging
 from wardlens.incremental.merges import MergedTable, merge_billing_feed, merge_encounter_feed
 from wardlens.incremental.refreshes import refresh_monthly_revenue, refresh_readmission_flags
+from wardlens.session import run_together
 from wardlens.sources import releases
 
 JOBS = [
@@ -24,7 +27,7 @@ JOBS = [
 FEEDS = [schema.ENCOUNTER_FEED, schema.BILLING_FEED]
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", [*JOBS, receivables_aging])
 def test_job_matches_a_full_recomputation(result_of, extreme_dataset, job):
     result = result_of(job, extreme_dataset)
     assert_matches_sql(result, getattr(duckdb_sql, job.__name__.upper()), extreme_dataset)
@@ -47,6 +50,59 @@ def test_job_follows_a_growing_feed_through_a_stop_and_a_rerun(spark, small, job
         assert_matches_sql(job(spark, source, target), statement, small)
 
 
+def test_jobs_take_in_delayed_files_and_those_of_the_last_moment(spark, small, tmp_path):
+    tables, arrivals = read_dataset(small), [{}, {}, {}]
+    for feed in FEEDS:
+        rows = tables.pop(feed.name).sort_by("received_at")
+        delayed, tied = (rows.filter(pc.equal(pc.bit_wise_and(rows["message_id"], 3), rest)) for rest in (0, 1))
+        on_time = rows.filter(pc.greater(pc.bit_wise_and(rows["message_id"], 3), 1))
+        last = on_time["received_at"][-1]
+        tied = tied.set_column(feed.columns.index("received_at"), "received_at", pa.repeat(last, len(tied)))
+        for files, rows in zip(arrivals, (on_time, delayed.filter(pc.less(delayed["received_at"], last)), tied)):
+            files[feed] = rows
+    source = write_dataset(tmp_path / "in", **tables)
+    for files in arrivals:
+        for feed, rows in files.items():
+            add_file(tmp_path / "in", feed, rows)
+        results = run_together(spark, lambda job: job(spark, source, tmp_path / job.__name__).toArrow(), JOBS)
+        for job, result in results.items():
+            assert_matches_sql(result, getattr(duckdb_sql, job.__name__.upper()), source)
+
+
+def test_stored_results_start_over_from_a_new_load(spark, tmp_path):
+    def stay(number):
+        return number, 7, 1, 1, f"2024-03-0{number}", f"2024-03-0{number}"
+
+    def results():
+        jobs = [refresh_monthly_revenue, merge_billing_feed, refresh_readmission_flags]
+        return list(run_together(spark, lambda job: tuples(job(spark, source, tmp_path / job.__name__)), jobs).values())
+
+    source = write_dataset(tmp_path / "in", encounters=[stay(1)], billing=[(1, "10")])
+    assert results()[0] == [(date(2024, 3, 1), 10, 10, 0, 10)]
+    add_file(tmp_path / "in", schema.ENCOUNTERS, [stay(2)])
+    add_file(tmp_path / "in", schema.BILLING, [(2, "100")])
+    add_file(tmp_path / "in", schema.BILLING_FEED, [(1, 2, "2025-01-01", "2025-01-01", "5")])
+    add_file(tmp_path / "in", schema.ENCOUNTER_FEED, [(*message(1, 2, 1, 8), *stay(2)[2:])])
+    revenue, claims, flags = results()
+    assert revenue == [(date(2024, 3, 1), 110, 15, -95, 15)]
+    assert sorted((claim[1], claim[-1]) for claim in claims) == [(5, "updated"), (10, "kept")]
+    assert flags == [(1, True, False)]
+
+
+def test_a_close_knows_only_what_had_arrived(spark, tmp_path):
+    source = write_dataset(
+        tmp_path / "in",
+        encounters=[(1, 7, 1, 1, "2024-11-28", "2024-12-01")],
+        billing=[(1, "100", "20"), (1, "100", "20"), (None, "5"), (9, "5", "7")],
+        billing_feed=[(1, 1, "2024-12-30", "2025-01-01T00:00", "100", "90")],
+    )
+    first, second = date(2024, 12, 31), date(2025, 1, 1)
+    unchanged = [(day, None, band, 1, amount) for day in (first, second) for band, amount in (("undated", 5), ("credit", -2))]
+    receivables_aging(spark, source, tmp_path / "out", close_dates=[first])
+    closes = receivables_aging(spark, source, tmp_path / "out", close_dates=[first, second, first])
+    assert bag(closes) == bag([(first, None, "0-30", 1, 80), (second, None, "31-60", 1, 10), *unchanged])
+
+
 def message(number, encounter, day, patient):
     """An encounter message that changed on a day of January; without a patient it is a deletion."""
     return number, encounter, patient is None, f"2025-01-{day:02d}", f"2025-02-{number:02d}", patient
@@ -73,13 +129,21 @@ def test_an_older_message_never_undoes_a_newer_one(spark, tmp_path):
     ]
 
 
-def test_batches_cover_every_message_once_it_is_received(spark):
-    feed = frame(spark, schema.ENCOUNTER_FEED, [message(number, 1, 1, 1) for number in (1, 2, 3, 28)])
-    batches = arrival_batches(feed, None, 7)
-    assert len(batches) == 7
-    assert {row[0] for batch in batches for row in tuples(batch.messages)} == {1, 2, 3, 28}
-    assert arrival_batches(feed, batches[-1].through, 7) == []
-    assert len(arrival_batches(feed.limit(1), None, 7)) == 1
+@pytest.mark.parametrize("as_files", [True, False])
+def test_batches_cover_every_message_once_it_is_received(spark, tmp_path, monkeypatch, as_files):
+    monkeypatch.setattr(feeds, "PARTS_PER_INTAKE", 4)
+
+    def unread_after(*numbers):
+        add_file(tmp_path / "in", schema.ENCOUNTER_FEED, [message(number, 1, 1, 1) for number in numbers])
+        hospital = open_hospital(spark, tmp_path / "in")
+        if not as_files:
+            hospital = open_hospital(spark, {"encounter_feed": hospital.encounter_feed})
+        batches = feeds.unread_batches(hospital, [schema.ENCOUNTER_FEED], str(tmp_path / "state"), 7)
+        return [sorted(row[0] for row in tuples(messages)) for _, messages in batches]
+
+    assert unread_after(2, 3, 4, 28) == [[2, 3, 4], [], [], [], [], [], [28]]
+    assert unread_after() == []
+    assert unread_after(1) == [[1]]
 
 
 def test_a_neighbour_moving_away_changes_a_flag(spark):

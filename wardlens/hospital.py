@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from copy import copy
 from datetime import date
 from functools import cache, cached_property, partial
 
@@ -13,8 +14,8 @@ from wardlens.functions.dates import length_of_stay
 from wardlens.functions.money import charged, collected, outstanding
 from wardlens.schema import Table
 from wardlens.sources.folders import Location
-from wardlens.sources.parquet import read_table
-from wardlens.sources.releases import current_folder
+from wardlens.sources.parquet import digest, list_table_files, read_table
+from wardlens.sources.releases import current_release
 from wardlens.sources.scratch import staged
 from wardlens.timelines import with_next_admission
 
@@ -28,7 +29,10 @@ def _table(table: Table) -> property:
 
 
 class Hospital:
-    """Opens each table once, on first use, so that all reports made from it see the same files."""
+    """Opens each table once, on first use, so that all reports made from it see the same files.
+
+    ``folder`` holds the tables, if they are files. ``unique_keys`` says that a load has enforced the keys.
+    """
 
     departments = _table(schema.DEPARTMENTS)
     providers = _table(schema.PROVIDERS)
@@ -42,13 +46,21 @@ class Hospital:
     encounter_feed = _table(schema.ENCOUNTER_FEED)
     billing_feed = _table(schema.BILLING_FEED)
 
-    def __init__(self, open_table: Callable[[Table], DataFrame]):
+    def __init__(self, open_table: Callable[[Table], DataFrame], folder: str | None = None, unique_keys: bool = False):
         self.table = cache(open_table)
+        self.folder = folder
+        self.unique_keys = unique_keys
+
+    def fingerprint(self, *tables: Table) -> str:
+        """A name for the tables' present content: from their files' names, sizes and times, or else from their rows."""
+        if self.folder is None:
+            return ",".join(digest(self.table(table)) for table in tables)
+        return digest(list_table_files(self.table(tables[0]).sparkSession, self.folder, tables))
 
     @contextmanager
     def sharing(self, *relations: str) -> Iterator["Hospital"]:
         """The same load with the named relations computed once, in this order, for all reports made in the block."""
-        shared = Hospital(self.table)
+        shared = copy(self)
         with ExitStack() as tables:
             for name in relations:
                 setattr(shared, name, tables.enter_context(staged(getattr(shared, name))))
@@ -72,17 +84,19 @@ class Hospital:
     @cached_property
     def claims(self) -> DataFrame:
         """The distinct billing rows. The billing system resends rows, and a copy is not a new claim."""
-        return self.billing.distinct()
+        return self.billing if self.unique_keys else self.billing.distinct()
 
     @cached_property
     def claim_totals(self) -> DataFrame:
         """Per ``encounter_id``: ``claims``, ``open_claims``, ``total_billed`` and ``total_collected``."""
-        return self.claims.groupBy("encounter_id").agg(
-            F.count("*").alias("claims"),
-            F.count_if(outstanding() > 0).alias("open_claims"),
-            F.sum(charged()).alias("total_billed"),
-            F.sum(collected()).alias("total_collected"),
-        )
+        per_claim = {
+            "claims": F.lit(1),
+            "open_claims": (outstanding() > 0).cast("int"),
+            "total_billed": charged(),
+            "total_collected": collected(),
+        }
+        totals = self.claims.groupBy("encounter_id").agg(*(F.sum(one).alias(name) for name, one in per_claim.items()))
+        return self.claims.withColumns(per_claim).to(totals.schema) if self.unique_keys else totals
 
     @cached_property
     def billed_encounters(self) -> DataFrame:
@@ -116,4 +130,6 @@ def open_hospital(spark: SparkSession, source: Source) -> Hospital:
         return source
     if isinstance(source, Mapping):
         return Hospital(lambda table: source[table.name].select(*table.columns))
-    return Hospital(partial(read_table, spark, current_folder(spark, source)))
+    release = current_release(spark, source)
+    folder, notes = (release.folder, release.notes) if release else (str(source), {})
+    return Hospital(partial(read_table, spark, folder), folder, notes.get("unique_keys", False))

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.money import money, outstanding
 from wardlens.hospital import Source, open_hospital
-from wardlens.incremental.feeds import DEFAULT_BATCHES, MESSAGE_ORDER, arrival_batches
+from wardlens.incremental.feeds import DEFAULT_BATCHES, MESSAGE_ORDER, state_folder, unread_batches
 from wardlens.operators.ordered import ordered
-from wardlens.schema import COUNT, ID, MONEY_TOTAL, TEXT, TIME, struct
+from wardlens.schema import BILLING_FEED, COUNT, ID, MONEY_TOTAL, TEXT, TIME, struct
+from wardlens.session import local_frame
 from wardlens.sources.change_table import ChangeTable
-from wardlens.sources.folders import Location
+from wardlens.sources.folders import Location, child
 from wardlens.sources.scratch import output_folder, staged
 
 _PERIODS = struct(
@@ -26,15 +27,18 @@ _PERIODS = struct(
 def claim_status_history(
     spark: SparkSession, source: Source, target: Location | None = None, *, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Extend the stored history with the billing messages received since the last run, and return it.
+    """Extend the stored history with the billing messages that are new since the last run, and return it.
 
     A late message can split or move periods that are already stored, so each claim in a batch has all
-    its periods worked out again. A message never makes them fewer, so upserts are enough.
+    its periods worked out again from its stored messages. A message never makes them fewer, so upserts are enough.
     """
     history = ChangeTable(spark, output_folder(spark, target, "claim_history"), _PERIODS, ["encounter_id", "period_no"])
-    for batch in arrival_batches(open_hospital(spark, source).billing_feed, history.last_batch(), batches):
-        with staged(batch.histories.distinct()) as messages:
-            history.apply(status_periods(messages), batch=batch.through)
+    state = state_folder(history, BILLING_FEED.name, lambda _: local_frame(spark, [], _PERIODS))
+    by_claim = ChangeTable(spark, child(state, "messages"), BILLING_FEED.schema, ["encounter_id", "message_id"])
+    for batch, messages in unread_batches(open_hospital(spark, source), [BILLING_FEED], state, batches):
+        by_claim.apply(messages.distinct(), batch=batch)
+        with staged(messages.select("encounter_id").distinct()) as claims, staged(by_claim.read(only=claims)) as known:
+            history.apply(status_periods(known), batch=batch)
     return history.read()
 
 

@@ -8,6 +8,7 @@ from wardlens.duckdb_sql import (
     claims_of,
     gaps_of,
     rows_where,
+    stacked,
     total,
 )
 from wardlens.schema import BILLING, ENCOUNTERS
@@ -57,3 +58,22 @@ SELECT encounter_id, period_no, payment_status, min(changed_at) AS valid_from,
     lead(valid_from) OVER (PARTITION BY encounter_id ORDER BY period_no) AS valid_to, count(*) AS messages,
     last(charge - paid ORDER BY changed_at, message_id)::DECIMAL(22, 2) AS closing_balance
 FROM numbered GROUP BY 1, 2, 3"""
+
+
+def _aged_balances(day: str) -> str:
+    return f"""
+WITH encounter_feed AS (FROM all_encounter_messages WHERE received_at::DATE <= DATE '{day}'),
+    billing_feed AS (FROM all_billing_messages WHERE received_at::DATE <= DATE '{day}'),
+    {claims_of(f"({MERGE_BILLING_FEED})", "known_claims")}
+SELECT DATE '{day}' AS close_date, insurance_provider,
+    CASE WHEN charge < paid THEN 'credit' WHEN discharge_date IS NULL THEN 'undated'
+         WHEN DATE '{day}' - discharge_date > 90 THEN '91+' WHEN DATE '{day}' - discharge_date > 60 THEN '61-90'
+         WHEN DATE '{day}' - discharge_date > 30 THEN '31-60' ELSE '0-30' END AS age_band,
+    count(*) AS claims, {total("charge - paid")} AS outstanding
+FROM known_claims LEFT JOIN ({MERGE_ENCOUNTER_FEED}) USING (encounter_id) LEFT JOIN patients USING (patient_id)
+WHERE charge <> paid GROUP BY ALL"""
+
+
+RECEIVABLES_AGING = f"""
+WITH all_encounter_messages AS (FROM encounter_feed), all_billing_messages AS (FROM billing_feed)
+{stacked(map(_aged_balances, ["2024-12-31", "2025-01-31", "2025-02-28"]))}"""

@@ -1,57 +1,73 @@
-"""What the encounter and billing feeds have in common.
+"""What the encounter and billing feeds have in common, and how a job keeps its place in them.
 
 A message carries the whole new row of one encounter or claim. Messages arrive late, out of order and
-more than once; the true order is that of ``changed_at``, then ``message_id``.
+more than once; the true order is that of ``changed_at``, then ``message_id``. A file can turn up with any
+``received_at``, so a job remembers which parts of a feed it has consumed, not how far it has come in time.
 """
 
-from dataclasses import dataclass
-from datetime import datetime
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.joins import restricted_to
+from wardlens.hospital import Hospital
+from wardlens.operators.joins import union_all
 from wardlens.operators.ranking import latest_per_key
-from wardlens.schema import TIME
+from wardlens.schema import COUNT, TEXT, TIME, Table, struct
+from wardlens.session import local_frame
+from wardlens.sources.change_table import Batch, ChangeTable
+from wardlens.sources.folders import child, literal_pattern
+from wardlens.sources.parquet import list_table_files, read_folders
+from wardlens.sources.releases import Release, current_release, publish
 
 MESSAGE_ORDER = ["changed_at", "message_id"]
 DEFAULT_BATCHES = 3
+# A longer backlog is taken in over several intakes.
+PARTS_PER_INTAKE = 1000
 
+# A part is a file with its bytes, or, for a feed given as a DataFrame, a day of arrival with its messages.
+_PARTS = struct(feed=TEXT, part=TEXT, size=COUNT)
 
-@dataclass(frozen=True)
-class ArrivalBatch:
-    """The messages of ``feed`` received from ``since`` to ``through``, both included and in ISO form.
 
-    Neighbouring batches share their boundary, so a message stored just after a run with the very time
-    at which that run ended is not lost. Applying a message again does no harm.
-    """
-
-    feed: DataFrame
-    since: str
-    through: str
+def state_folder(table: ChangeTable, load: str, first_rows: Callable[[str], DataFrame]) -> str:
+    """The folder in which a job keeps its progress and side tables for ``table``.
 
-    @property
-    def messages(self) -> DataFrame:
-        """The batch's own messages."""
-        return self.feed.where(F.col("received_at").between(_time(self.since), _time(self.through)))
+    If the table is new or stems from another ``load``, the job starts over: ``first_rows`` is given a new folder
+    and returns the table's content, and all messages count as unread.
+    """
+    states = child(table.target, "state")
+    if table.notes().get("load") != load:
+        with publish(table.spark, states) as state:
+            rows = first_rows(state.folder)
+        table.replace(rows, load=load, state=state.name, batch=None)
+    return child(states, table.notes()["state"])
 
-    @property
-    def histories(self) -> DataFrame:
-        """All messages received so far for the encounters that the batch touches."""
-        so_far = self.feed.where(F.col("received_at") <= _time(self.through))
-        return restricted_to(so_far, self.messages, ["encounter_id"])
 
+def unread_batches(
+    hospital: Hospital, feeds: Sequence[Table], state: str, count: int = 1
+) -> Iterator[tuple[Batch, DataFrame]]:
+    """The messages that the job at ``state`` has not consumed, cut by ``received_at`` into ``count`` periods.
 
-def arrival_batches(feed: DataFrame, applied_through: str | None, count: int) -> list[ArrivalBatch]:
-    """Cut the messages received since ``applied_through`` into at most ``count`` equally long periods."""
+    New parts are first copied into an intake, and count as consumed once all its batches have been taken. After
+    a stop the same intake comes again under the same rising ids, so each table applies each batch exactly once.
+    """
     if count < 1:
         raise ValueError("a feed is applied in at least one batch")
-    pending = feed if applied_through is None else feed.where(F.col("received_at") > _time(applied_through))
-    first, last = pending.agg(F.min("received_at"), F.max("received_at")).first()
-    if first is None:
-        return []
-    ends = sorted({_iso(first + (last - first) * step / count) for step in range(1, count + 1)})
-    return [ArrivalBatch(feed, *period) for period in zip([applied_through or _iso(first), *ends], ends)]
+    everything = _together([hospital.table(feed) for feed in feeds])
+    spark, intakes = everything.sparkSession, child(state, "intakes")
+    consumed = ChangeTable(spark, child(state, "consumed"), _PARTS, [])
+    intake, has_more = current_release(spark, intakes), True
+    while has_more:
+        if intake is None or intake.number == consumed.last_batch():
+            unread = union_all(_parts(hospital, feed) for feed in feeds).join(consumed.read(), _PARTS.names, "anti")
+            parts = unread.orderBy("part").limit(PARTS_PER_INTAKE).collect()
+            if not parts:
+                return
+            with publish(spark, intakes, parts=parts, periods=count) as intake:
+                _together([_messages(hospital, feed, parts) for feed in feeds]).write.parquet(intake.folder)
+            has_more = len(parts) == PARTS_PER_INTAKE
+        yield from _periods(intake, read_folders(spark, [intake.folder], everything.schema))
+        consumed.apply(local_frame(spark, intake.notes["parts"], _PARTS).coalesce(1), batch=intake.number)
 
 
 def latest_messages(messages: DataFrame) -> DataFrame:
@@ -59,10 +75,35 @@ def latest_messages(messages: DataFrame) -> DataFrame:
     return latest_per_key(messages, ["encounter_id"], MESSAGE_ORDER)
 
 
-def _iso(time: datetime) -> str:
-    return time.isoformat(timespec="microseconds")
+def _parts(hospital: Hospital, feed: Table) -> DataFrame:
+    messages = hospital.table(feed)
+    if hospital.folder is None:
+        sizes = messages.groupBy(_arrival_day()).count()
+    else:
+        sizes = list_table_files(messages.sparkSession, hospital.folder, [feed]).select("path", "length")
+    return sizes.toDF("part", "size").select(F.lit(feed.name).alias("feed"), "part", "size")
+
+
+def _messages(hospital: Hospital, feed: Table, parts: Sequence[tuple]) -> DataFrame:
+    messages, names = hospital.table(feed), [part for name, part, _ in parts if name == feed.name]
+    if hospital.folder is None:
+        return messages.where(_arrival_day().isin(names))
+    return read_folders(messages.sparkSession, list(map(literal_pattern, names)), feed.schema)
+
+
+def _periods(intake: Release, messages: DataFrame) -> Iterator[tuple[Batch, DataFrame]]:
+    first, last = messages.agg(F.min("received_at"), F.max("received_at")).first()
+    count = intake.notes["periods"] if first else 0
+    for step, end in enumerate(sorted({first + (last - first) * step / count for step in range(1, count + 1)})):
+        # A datetime literal would be shifted by the session's time zone.
+        in_period = F.col("received_at") <= F.lit(end.isoformat()).cast(TIME)
+        yield f"{intake.number:09d}.{step:09d}", messages.where(in_period)
+        messages = messages.where(~in_period)
+
+
+def _together(feeds: Sequence[DataFrame]) -> DataFrame:
+    return feeds[0] if len(feeds) == 1 else feeds[0].unionByName(_together(feeds[1:]), allowMissingColumns=True)
 
 
-def _time(iso: str) -> Column:
-    # A datetime literal would be shifted by the session's time zone.
-    return F.lit(iso).cast(TIME)
+def _arrival_day() -> Column:
+    return F.col("received_at").cast("date").cast(TEXT)

@@ -2,6 +2,7 @@
 
 A stored row remembers the message it came from, and a deleted encounter stays as a marked row. A
 late, older message can therefore be recognised and ignored, whatever the order or size of the batches.
+When the extract is loaded anew, the table starts over from it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlens.hospital import Source, open_hospital
-from wardlens.incremental.feeds import DEFAULT_BATCHES, MESSAGE_ORDER, arrival_batches, latest_messages
-from wardlens.schema import BILLING, ENCOUNTERS, FLAG, ID, TEXT, TIME, Table, struct
+from wardlens.incremental.feeds import DEFAULT_BATCHES, MESSAGE_ORDER, latest_messages, state_folder, unread_batches
+from wardlens.schema import BILLING, BILLING_FEED, ENCOUNTER_FEED, ENCOUNTERS, FLAG, ID, TEXT, TIME, Table, struct
 from wardlens.sources.change_table import Batch, ChangeTable
 from wardlens.sources.folders import Location
 from wardlens.sources.scratch import output_folder, staged
@@ -25,11 +26,13 @@ class MergedTable:
         self._columns = table.columns
         self.stored = ChangeTable(spark, target, StructType(table.schema.fields + _VERSION.fields), ["encounter_id"])
 
-    def start_from(self, rows: DataFrame) -> None:
-        """Store the extract that every message is newer than, unless the table exists already."""
-        if not self.stored.exists():
-            unversioned = dict.fromkeys(MESSAGE_ORDER, F.lit(None))
-            self.stored.replace(rows.withColumns({"origin": F.lit("kept"), "is_delete": F.lit(False), **unversioned}))
+    def start_from(self, rows: DataFrame, load: str = "") -> str:
+        """Store the extract that every message is newer than, unless the table stems from this ``load`` already.
+
+        Returns the folder for the progress in the feed.
+        """
+        unversioned = {"origin": F.lit("kept"), "is_delete": F.lit(False), **dict.fromkeys(MESSAGE_ORDER, F.lit(None))}
+        return state_folder(self.stored, load, lambda _: rows.withColumns(unversioned))
 
     def apply(self, messages: DataFrame, batch: Batch | None = None) -> None:
         """Store, all at once, the messages that are newer than what is stored for their encounter."""
@@ -48,11 +51,6 @@ class MergedTable:
             origin = F.when(F.col("extracted"), "updated").otherwise("inserted")
             self.stored.apply(newer.withColumn("origin", origin), batch=batch)
 
-    def catch_up(self, feed: DataFrame, batches: int) -> None:
-        """Apply the messages received since the last run, in order of arrival."""
-        for batch in arrival_batches(feed, self.stored.last_batch(), batches):
-            self.apply(batch.messages, batch.through)
-
     def read(self) -> DataFrame:
         """The current rows, with ``origin``: ``kept`` or ``updated`` from the extract, or ``inserted`` since."""
         return self.stored.read().where(~F.col("is_delete")).select(*self._columns, "origin")
@@ -64,8 +62,9 @@ def merge_encounter_feed(
     """Apply admissions, corrections and deletions to the stored encounters, and return the table."""
     hospital = open_hospital(spark, source)
     table = MergedTable(spark, output_folder(spark, target, "merged_encounters"), ENCOUNTERS)
-    table.start_from(hospital.encounters)
-    table.catch_up(hospital.encounter_feed, batches)
+    state = table.start_from(hospital.encounters, hospital.fingerprint(ENCOUNTERS))
+    for batch, messages in unread_batches(hospital, [ENCOUNTER_FEED], state, batches):
+        table.apply(messages, batch)
     return table.read()
 
 
@@ -75,6 +74,7 @@ def merge_billing_feed(
     """Upsert claims into the stored billing table, and return it. A message replaces all its encounter's claims."""
     hospital = open_hospital(spark, source)
     table = MergedTable(spark, output_folder(spark, target, "merged_billing"), BILLING)
-    table.start_from(hospital.claims)
-    table.catch_up(hospital.billing_feed, batches)
+    state = table.start_from(hospital.claims, hospital.fingerprint(BILLING))
+    for batch, messages in unread_batches(hospital, [BILLING_FEED], state, batches):
+        table.apply(messages, batch)
     return table.read()

@@ -1,50 +1,80 @@
-"""Restating stored reports from what the feeds changed, with the result of a full recomputation."""
+"""Restating stored reports from what the feeds changed, with the result of a full recomputation.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+A refresh reads only the messages that are new, and the stored rows near their ids. When the extracts are
+loaded anew, it starts over from them.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.dates import month_start
 from wardlens.functions.money import charged, money, money_sum
-from wardlens.hospital import Hospital, Source, open_hospital
-from wardlens.incremental.feeds import ArrivalBatch, arrival_batches, latest_messages
+from wardlens.hospital import Source, open_hospital
+from wardlens.incremental.feeds import MESSAGE_ORDER, latest_messages, state_folder, unread_batches
 from wardlens.operators.series import running_total
-from wardlens.schema import COUNT, DATE, FLAG, ID, MONEY_TOTAL, struct
-from wardlens.sources.change_table import ChangeTable
+from wardlens.schema import (
+    BILLING,
+    BILLING_FEED,
+    COUNT,
+    DATE,
+    ENCOUNTER_FEED,
+    ENCOUNTERS,
+    FLAG,
+    ID,
+    MONEY_TOTAL,
+    TIME,
+    struct,
+)
+from wardlens.sources.change_table import Batch, ChangeTable
 from wardlens.sources.folders import Location, child
 from wardlens.sources.parquet import write_parquet
-from wardlens.sources.releases import current_folder, current_release, publish
-from wardlens.sources.scratch import materialize, output_folder, staged
+from wardlens.sources.releases import publish
+from wardlens.sources.scratch import output_folder, staged
 from wardlens.timelines import is_readmitted, with_next_admission
 
-_MONTHS = struct(month=DATE, claims=COUNT, billed=MONEY_TOTAL)
-_FLAGS = struct(encounter_id=ID, patient_id=ID, admit_date=DATE, discharge_date=DATE, flag_before=FLAG, flag_after=FLAG)
+# The message that a stored value came from; null for a value from the extract.
+_VERSION = struct(changed_at=TIME, message_id=ID)
+_MONTHS = struct(month=DATE, claims=COUNT, billed=MONEY_TOTAL, billed_before=MONEY_TOTAL)
+_LEDGER = struct(
+    encounter_id=ID, month=DATE, claims=COUNT, billed=MONEY_TOTAL, stay_version=_VERSION, claim_version=_VERSION
+)
+_FLAGS = struct(patient_id=ID, encounter_id=ID, admit_date=DATE, discharge_date=DATE, flag_before=FLAG, flag_after=FLAG)
+_OWNERS = struct(encounter_id=ID, patient_id=ID, flag_before=FLAG, version=_VERSION)
 
 
 def refresh_monthly_revenue(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
     """Publish monthly revenue with both feeds applied, beside the figures from before and the difference.
 
-    The first run stores the report of the extracts as ``baseline``. Every refresh starts from there,
+    The first run stores the months of the extracts, and a ledger of what each encounter adds to them. A refresh
     takes back what the changed encounters contributed and adds what they contribute now.
     """
     hospital = open_hospital(spark, source)
     target = output_folder(spark, target, "monthly_revenue")
-    before = _baseline(spark, hospital, child(target, "baseline")).withColumn("billed_before", F.col("billed"))
-    months = (
-        before.unionByName(_revenue_movements(spark, hospital), allowMissingColumns=True)
-        .groupBy("month")
-        .agg(
-            F.sum("claims").alias("claims_after"),
-            F.sum("billed_before").alias("billed_before"),
-            money_sum("billed").alias("billed_after"),
+    months = ChangeTable(spark, child(target, "months"), _MONTHS, ["month"])
+
+    def ledger_in(state: str) -> ChangeTable:
+        return ChangeTable(spark, child(state, "ledger"), _LEDGER, ["encounter_id"])
+
+    def start(state: str) -> DataFrame:
+        entries = hospital.stays.join(hospital.claim_totals, "encounter_id", "full")
+        unversioned = dict.fromkeys(["stay_version", "claim_version"], F.lit(None))
+        amounts = {"month": month_start("admit_date"), "billed": F.col("total_billed")}
+        ledger_in(state).replace(entries.withColumns(amounts | unversioned))
+        return _sum_per_month(ledger_in(state).read().withColumn("billed_before", F.col("billed")))
+
+    state = state_folder(months, hospital.fingerprint(ENCOUNTERS, BILLING), start)
+    for batch, messages in unread_batches(hospital, [ENCOUNTER_FEED, BILLING_FEED], state):
+        _restate(months, ledger_in(state), messages, batch)
+    report = (
+        months.read()
+        .where(F.isnotnull("billed_before") | (F.col("claims") > 0))
+        .select(
+            "month",
+            money("billed_before").alias("billed_before"),
+            F.col("billed").alias("billed_after"),
+            money(F.col("billed") - money("billed_before")).alias("restated"),
+            money(running_total("billed", "month")).alias("cumulative_after"),
         )
-        .where(F.isnotnull("billed_before") | (F.col("claims_after") > 0))
-    )
-    report = months.select(
-        "month",
-        money("billed_before").alias("billed_before"),
-        "billed_after",
-        money(F.col("billed_after") - money("billed_before")).alias("restated"),
-        money(running_total("billed_after", "month")).alias("cumulative_after"),
     )
     with publish(spark, child(target, "report")) as release:
         return write_parquet(report, release.folder)
@@ -54,88 +84,89 @@ def refresh_readmission_flags(spark: SparkSession, source: Source, target: Locat
     """Bring the stored readmission flags up to date, and list those that differ from the extract's.
 
     A flag is null where the encounter does not exist. Only the timelines of patients who gained, lost
-    or changed an encounter are recomputed, but in those a neighbour's flag can change too.
+    or changed an encounter are recomputed, but in those a neighbour's flag can change too. The flags are stored by
+    patient, and a side table tells whose an encounter is.
     """
     hospital = open_hospital(spark, source)
-    flags = ChangeTable(spark, output_folder(spark, target, "readmission_flags"), _FLAGS, ["encounter_id"])
-    if not flags.exists():
-        flag = is_readmitted()
-        flags.replace(hospital.next_admissions.withColumns({"flag_before": flag, "flag_after": flag}))
-    for batch in arrival_batches(hospital.encounter_feed, flags.last_batch(), count=1):
-        _reflag(flags, batch)
-    changed = flags.read().where(~F.equal_null("flag_before", "flag_after"))
-    return changed.select("encounter_id", "flag_before", "flag_after")
+    target = output_folder(spark, target, "readmission_flags")
+    flags = ChangeTable(spark, target, _FLAGS, ["patient_id", "encounter_id"])
 
+    def owners_in(state: str) -> ChangeTable:
+        return ChangeTable(spark, child(state, "owners"), _OWNERS, ["encounter_id"])
 
-def _baseline(spark: SparkSession, hospital: Hospital, target: str) -> DataFrame:
-    if current_release(spark, target) is None:
-        months = (
-            hospital.billed_encounters.where(F.isnotnull("admit_date"))
-            .groupBy(month_start("admit_date").alias("month"))
-            .agg(F.sum("claims").alias("claims"), money_sum("total_billed").alias("billed"))
-        )
-        with publish(spark, target) as release:
-            months.write.parquet(release.folder)
-    return spark.read.schema(_MONTHS).parquet(current_folder(spark, target))
+    def start(state: str) -> DataFrame:
+        flagged = hospital.next_admissions.withColumns({"flag_before": is_readmitted(), "flag_after": is_readmitted()})
+        owners_in(state).replace(flagged.withColumn("version", F.lit(None)))
+        return flagged
 
+    state = state_folder(flags, hospital.fingerprint(ENCOUNTERS), start)
+    for batch, messages in unread_batches(hospital, [ENCOUNTER_FEED], state):
+        _reflag(flags, owners_in(state), messages, batch)
+    changed = flags.read().where(~F.equal_null("flag_before", "flag_after"))
+    return changed.select("encounter_id", "flag_before", "flag_after")
 
-def _revenue_movements(spark: SparkSession, hospital: Hospital) -> DataFrame:
-    """For each encounter with a message, its old claims as negative amounts and its new ones, by month."""
-    moves = latest_messages(hospital.encounter_feed).select(
-        "encounter_id", "is_delete", F.col("admit_date").alias("new_admit_date")
-    )
-    charges = latest_messages(hospital.billing_feed).select("encounter_id", charged().alias("new_charge"))
-    changes = materialize(moves.join(charges, "encounter_id", "full"))
-    touched = open_hospital(
-        spark,
-        {
-            "encounters": hospital.encounters.join(changes, "encounter_id", "left_semi"),
-            "billing": hospital.billing.join(changes, "encounter_id", "left_semi"),
-        },
-    )
-
-    def movement(admit_date: Column, claims: Column, billed: Column) -> Column:
-        return F.struct(month_start(admit_date).alias("month"), claims.alias("claims"), money(billed).alias("billed"))
 
-    taken_back = movement(F.col("admit_date"), -F.col("claims"), -F.col("total_billed"))
-    added = movement(
-        F.when(F.isnull("is_delete"), F.col("admit_date")).when(~F.col("is_delete"), F.col("new_admit_date")),
-        F.when(F.isnull("new_charge"), F.col("claims")).otherwise(1),
-        F.coalesce("new_charge", "total_billed"),
+def _restate(months: ChangeTable, ledger: ChangeTable, messages: DataFrame, batch: Batch) -> None:
+    version, is_claim = F.struct(*MESSAGE_ORDER).alias("version"), F.isnull("is_delete")
+    month = F.when(~F.col("is_delete"), month_start("admit_date"))
+    latest = messages.groupBy("encounter_id").agg(
+        F.max(F.when(~is_claim, F.struct(version, month.alias("month")))).alias("stay"),
+        F.max(F.when(is_claim, F.struct(version, charged().alias("billed")))).alias("claim"),
     )
+    versions = {f"{kind}_version": F.greatest(f"{kind}.version", f"{kind}_version") for kind in ("stay", "claim")}
+    moved, rebilled = (F.col(f"{kind}.version") == versions[f"{kind}_version"] for kind in ("stay", "claim"))
+    amounts = {
+        "month": F.when(moved, F.col("stay.month")).otherwise(F.col("month")),
+        "claims": F.when(rebilled, 1).otherwise(F.col("claims")),
+        "billed": F.when(rebilled, F.col("claim.billed")).otherwise(F.col("billed")),
+    }
+    with staged(latest) as latest, staged(ledger.read(only=latest, before=batch)) as old:
+        new = latest.join(old, "encounter_id", "left").withColumns(amounts | versions).select(old.columns)
+        taken_back = old.withColumns({name: -F.col(name) for name in ("claims", "billed")})
+        movements = new.union(taken_back).unionByName(months.read(before=batch), allowMissingColumns=True)
+        months.apply(_sum_per_month(movements), batch=batch)
+        ledger.apply(new, batch=batch)
+
+
+def _sum_per_month(entries: DataFrame) -> DataFrame:
     return (
-        changes.join(touched.encounters, "encounter_id", "left")
-        .join(touched.claim_totals, "encounter_id", "left")
-        .select(F.inline(F.array(taken_back, added)))
-        .dropna()
+        entries.dropna(subset=["month", "claims"])
+        .groupBy("month")
+        .agg(
+            F.sum("claims").alias("claims"),
+            money_sum("billed").alias("billed"),
+            F.sum("billed_before").alias("billed_before"),
+        )
     )
 
 
-def _reflag(flags: ChangeTable, batch: ArrivalBatch) -> None:
+def _reflag(flags: ChangeTable, owners: ChangeTable, messages: DataFrame, batch: Batch) -> None:
+    patients = F.explode(F.array_compact(F.array("patient_id", "old_patient_id"))).alias("patient_id")
     with (
-        staged(latest_messages(batch.histories)) as latest,
-        staged(flags.read(only=latest)) as replaced,
-        staged(replaced.select("patient_id").union(latest.select("patient_id")).distinct()) as patients,
-        staged(_affected_encounters(flags, latest, replaced, patients)) as affected,
+        staged(latest_messages(messages)) as latest,
+        staged(_changed_encounters(latest, owners.read(only=latest, before=batch))) as changed,
+        staged(changed.select(patients).distinct()) as touched,
+        staged(_with_neighbours(changed, flags.read(only=touched, before=batch))) as affected,
     ):
         flag = F.when(F.col("is_delete"), None).otherwise(is_readmitted())
-        has_message = F.isnotnull("is_delete")
-        rewritten = with_next_admission(affected).where(has_message | (flag != F.col("flag_after")))
-        flags.apply(rewritten.withColumn("flag_after", flag), batch=batch.through)
+        rewritten = with_next_admission(affected).where(F.isnotnull("is_delete") | (flag != F.col("flag_after")))
+        moved_away = changed.where(F.col("was_stored") & ~F.equal_null("patient_id", "old_patient_id"))
+        old_places = moved_away.withColumn("patient_id", F.col("old_patient_id"))
+        flags.apply(rewritten.withColumn("flag_after", flag), deletes=old_places, batch=batch)
+        owners.apply(changed, batch=batch)
 
 
-def _affected_encounters(flags: ChangeTable, latest: DataFrame, replaced: DataFrame, patients: DataFrame) -> DataFrame:
-    """The new versions of the changed encounters, and all other encounters of their old and new patients.
+def _changed_encounters(latest: DataFrame, known: DataFrame) -> DataFrame:
+    """The messages that are newer than what is stored.
 
     A deleted encounter stays stored without a patient, which keeps its first flag and takes it off all timelines.
     """
-    changed = latest.join(replaced.select("encounter_id", "flag_before"), "encounter_id", "left").select(
-        "encounter_id",
-        F.when(~F.col("is_delete"), F.col("patient_id")).alias("patient_id"),
-        "admit_date",
-        "discharge_date",
-        "flag_before",
-        "is_delete",
-    )
-    neighbours = flags.read().join(patients, "patient_id", "left_semi").join(latest, "encounter_id", "left_anti")
-    return changed.unionByName(neighbours, allowMissingColumns=True)
+    known = known.withColumnsRenamed({"patient_id": "old_patient_id"}).withColumn("was_stored", F.lit(True))
+    version = F.struct(*MESSAGE_ORDER)
+    newer = latest.join(known, "encounter_id", "left").where(F.isnull("version") | (version > F.col("version")))
+    return newer.withColumns({"version": version, "patient_id": F.when(~F.col("is_delete"), F.col("patient_id"))})
+
+
+def _with_neighbours(changed: DataFrame, timelines: DataFrame) -> DataFrame:
+    own = changed.select("patient_id", "encounter_id", "admit_date", "discharge_date", "flag_before", "is_delete")
+    return own.unionByName(timelines.join(changed, "encounter_id", "left_anti"), allowMissingColumns=True)

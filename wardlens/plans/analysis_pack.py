@@ -4,7 +4,6 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +13,8 @@ from wardlens.hospital import Hospital, Source, open_hospital
 from wardlens.schema import CORE_TABLES, COUNT, TEXT, struct
 from wardlens.session import local_frame, run_together
 from wardlens.sources.folders import Location, child
-from wardlens.sources.parquet import fingerprint, write_parquet
-from wardlens.sources.releases import current_folder, current_release, publish
+from wardlens.sources.parquet import digest, list_table_files, write_parquet
+from wardlens.sources.releases import current_release, publish
 from wardlens.sources.scratch import output_folder
 
 Report = Callable[[SparkSession, Source], DataFrame]
@@ -115,10 +114,10 @@ def run_analysis_pack(
 
 def _open_load(spark: SparkSession, source: Source) -> tuple[Hospital, str]:
     """The tables and a name for their present content. DataFrames cannot be recognised, so they are always new."""
-    if not isinstance(source, str | PathLike):
-        return open_hospital(spark, source), uuid.uuid4().hex
-    folder = current_folder(spark, source)
-    return open_hospital(spark, folder), fingerprint(spark, folder, CORE_TABLES)
+    hospital = open_hospital(spark, source)
+    if hospital.folder is None:
+        return hospital, uuid.uuid4().hex
+    return hospital, digest(list_table_files(spark, hospital.folder, CORE_TABLES))
 
 
 def _finished(spark: SparkSession, target: str, load: str) -> dict[Report, int]:

@@ -34,7 +34,7 @@ def rebuild_warehouse(spark: SparkSession, source: Source, target: Location | No
     rows are kept with their ``fault`` in the release's ``rejected`` folder.
     """
     extracts = open_hospital(spark, source)
-    with publish(spark, output_folder(spark, target, "warehouse")) as release:
+    with publish(spark, output_folder(spark, target, "warehouse"), unique_keys=True) as release:
         counts = load_parents_first(spark, release.folder, partial(_load_extract, extracts, release.folder))
         return write_parquet(local_frame(spark, counts, _AUDIT), child(release.folder, "audit"))
 
@@ -45,7 +45,7 @@ def load_csv_dataset(spark: SparkSession, source: Location, target: Location | N
     One bad value or broken constraint fails the load and leaves the published tables as they were.
     """
     tables = read_csv_dataset(spark, source)
-    with publish(spark, output_folder(spark, target, "warehouse")) as release:
+    with publish(spark, output_folder(spark, target, "warehouse"), unique_keys=True) as release:
         run_together(spark, lambda table: write_table(tables[table.name], release.folder, table), CORE_TABLES)
         # Checking the unpublished Parquet copy means that the text is parsed only once.
         validate_dataset(spark, release.folder, strict=True)

@@ -2,35 +2,43 @@
 
 It is a Parquet snapshot plus the change sets written since, each published as a release. Applying a
 batch writes only that batch, and reading lets a key's newest change stand in for its earlier rows.
+The large parts lie in one folder per range of ids. Ids follow entry, so a batch reads only a few of them.
 """
 
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlens.operators.joins import join_groups
+from wardlens.operators.joins import join_groups, union_all
 from wardlens.operators.ranking import latest_per_key
-from wardlens.schema import FLAG, INT, struct
+from wardlens.schema import FLAG, ID, INT, struct
 from wardlens.sources.folders import Location, child
 from wardlens.sources.parquet import read_folders
 from wardlens.sources.releases import history, publish, required_release
 
-# A stream's batch id or a feed's arrival time; later batches compare greater.
+# The id of a batch of a stream or a feed; later batches compare greater.
 Batch = int | str
 
 # This many change sets are folded into one, and this many of those again, like the digits of a counter.
 # A long stream thus leaves few sets to read, and rewrites a change only a few times.
 SETS_PER_FOLD = 8
 
-_BOOKKEEPING = struct(_release=INT, _deleted=FLAG)
+# A range holds 2 ** RANGE_BITS consecutive ids. Ranges share RANGE_FOLDERS folders in turn, however ids are spread.
+RANGE_BITS = 22
+RANGE_FOLDERS = 4096
+
+_BOOKKEEPING = struct(_release=INT, _deleted=FLAG, _range=INT)
 _NEVER_WRITTEN = {"snapshot": [], "changes": [], "applied": 0, "batch": None}
 
 
 class ChangeTable:
-    """The table at ``target``. A change to a value of ``keys`` replaces all rows with that value."""
+    """The table at ``target``. A change to a value of ``keys`` replaces all rows with that value.
+
+    Without keys, changes are appended.
+    """
 
     def __init__(self, spark: SparkSession, target: Location, schema: StructType, keys: Sequence[str]):
         self.spark = spark
@@ -62,22 +70,26 @@ class ChangeTable:
     def read(self, *, only: DataFrame | None = None, before: Batch | None = None) -> DataFrame:
         """The rows, now or as they were ``before`` a batch.
 
-        ``only`` holds distinct values of some or all key columns; other rows are dropped before any shuffle.
+        ``only`` is a stored table with distinct values of the first or of all key columns. Only their ranges are
+        read, and other rows are dropped before any shuffle.
         """
         notes = self.notes(before=before)
-        snapshot, changes = self._scan(notes["snapshot"]), self._scan(notes["changes"])
-        if only is not None:
+        parts = [self._scan(notes["snapshot"]), self._scan(notes["changes"])]
+        if only is not None and notes is not _NEVER_WRITTEN:
             wanted = only.select(*(key for key in self.keys if key in only.columns))
-            snapshot, changes = (join_groups(rows, wanted, wanted.columns, "left_semi") for rows in (snapshot, changes))
-        untouched = join_groups(snapshot, changes.select(*self.keys), self.keys, "left_anti")
+            is_near = F.col("_range").isin(wanted.agg(F.collect_set(self._range())).first()[0])
+            parts = [join_groups(rows.where(is_near), wanted, wanted.columns, "left_semi") for rows in parts]
+        snapshot, changes = parts
+        if self.keys:
+            snapshot = join_groups(snapshot, changes.select(*self.keys), self.keys, "left_anti")
         if len(notes["changes"]) > 1:
-            changes = latest_per_key(changes, self.keys, ["_release"])
-        return untouched.unionByName(changes.where(~F.col("_deleted"))).select(*self.schema.fieldNames())
+            changes = self._newest(changes)
+        return snapshot.unionByName(changes.where(~F.col("_deleted"))).select(*self.schema.fieldNames())
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        with publish(self.spark, self.target, **self._carried_notes()) as release:
-            self._declared(rows).write.parquet(release.folder)
+    def replace(self, rows: DataFrame, **notes: Any) -> None:
+        """Make ``rows`` the whole content of the table, and record ``notes`` with them."""
+        with publish(self.spark, self.target, **self._carried_notes() | notes) as release:
+            _write_by_range(self._declared(rows).withColumn("_range", self._range()), release.folder)
             release.notes.update(snapshot=[release.name], changes=[], applied=0)
 
     def compact(self) -> None:
@@ -101,10 +113,11 @@ class ChangeTable:
         carried["applied"] += 1
         kept, folded = _split_for_folding(carried["changes"], carried["applied"])
         with publish(self.spark, self.target, **carried) as release:
-            changes = changes.withColumn("_release", F.lit(release.number))
+            changes = changes.withColumns({"_release": F.lit(release.number), "_range": self._range()})
             if folded:
-                changes = latest_per_key(changes.unionByName(self._scan(folded)), self.keys, ["_release"])
-            changes.write.parquet(release.folder)
+                _write_by_range(self._newest(changes.unionByName(self._scan(folded))), release.folder)
+            else:
+                changes.sortWithinPartitions("_range").write.parquet(release.folder)
             release.notes["changes"] = [*kept, release.name]
 
     def _carried_notes(self) -> dict[str, Any]:
@@ -113,9 +126,23 @@ class ChangeTable:
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return latest_per_key(changes, self.keys, ["_release"]) if self.keys else changes
+
+    def _range(self) -> Column:
+        if not self.keys or self.schema[self.keys[0]].dataType != ID:
+            return F.lit(0)
+        return F.pmod(F.shiftright(F.zeroifnull(self.keys[0]), RANGE_BITS), F.lit(RANGE_FOLDERS)).cast(INT)
+
     def _scan(self, release_names: list[str]) -> DataFrame:
         stored = StructType(self.schema.fields + _BOOKKEEPING.fields)
-        return read_folders(self.spark, [child(self.target, name) for name in release_names], stored)
+        folders = [[child(self.target, name)] for name in release_names]
+        return union_all(read_folders(self.spark, folder, stored) for folder in folders or [[]])
+
+
+def _write_by_range(rows: DataFrame, folder: str) -> None:
+    """Rebalancing keeps the files few, yet lets several tasks share a hot range."""
+    rows.hint("rebalance", "_range").write.partitionBy("_range").parquet(folder)
 
 
 def _split_for_folding(change_sets: list[str], applied: int) -> tuple[list[str], list[str]]:

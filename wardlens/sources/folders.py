@@ -3,7 +3,9 @@
 They go through Hadoop's file system API, so they work on whatever storage Spark can read.
 """
 
+import re
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 from os import PathLike
 
@@ -29,6 +31,23 @@ def list_names(spark: SparkSession, folder: Location) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def walk_files(spark: SparkSession, folder: Location) -> Iterator[tuple[str, str]]:
+    """Every file below a folder, empty and hidden ones too: its path from there, and that in its file system."""
+    file_system, path = _resolve(spark, folder)
+    for status in file_system.listStatus(path):
+        entry = status.getPath()
+        name = entry.getName()
+        if status.isDirectory():
+            yield from ((child(name, inner), whole) for inner, whole in walk_files(spark, child(folder, name)))
+        else:
+            yield name, entry.toUri().getPath()
+
+
+def literal_pattern(location: str) -> str:
+    """The pattern by which Spark's readers find exactly this location, whatever characters it holds."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+
+
 def exists(spark: SparkSession, location: Location) -> bool:
     """Whether there is a file or folder at ``location``."""
     file_system, path = _resolve(spark, location)

@@ -37,10 +37,14 @@ def write_table(rows: DataFrame, folder: Location, table: Table, *provenance: st
     return write_parquet(rows.select(*table.columns, *provenance), table_location(folder, table))
 
 
-def fingerprint(spark: SparkSession, folder: Location, tables: Sequence[Table]) -> str:
-    """A digest of the names, sizes and times of the tables' files. Their content is not read."""
+def list_table_files(spark: SparkSession, folder: Location, tables: Sequence[Table]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the tables' files. Their content is not read."""
     locations = [location for table in tables if exists(spark, location := table_location(folder, table))]
     if not locations:
         raise FileNotFoundError(f"{folder} holds no tables")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(locations)
-    return files.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))).first()[0]
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(locations).drop("content")
+
+
+def digest(rows: DataFrame) -> str:
+    """A short text that changes when the rows do, whatever their order."""
+    return str(rows.agg(F.zeroifnull(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")))).first()[0])

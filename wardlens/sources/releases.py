@@ -10,7 +10,7 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import islice
@@ -49,6 +49,15 @@ def publish(spark: SparkSession, target: Location, **notes: Any) -> Iterator[Rel
     create_text(spark, _entry(target, number), json.dumps({"name": release.name, "notes": release.notes}))
 
 
+def publish_once(spark: SparkSession, target: Location, write: Callable[[Release], None], **notes: Any) -> Release:
+    """Publish what ``write`` puts into a new release, unless the current one was made with the same ``notes``."""
+    release = current_release(spark, target)
+    if release is None or any(release.notes.get(name) != value for name, value in notes.items()):
+        with publish(spark, target, **notes) as release:
+            write(release)
+    return release
+
+
 def history(spark: SparkSession, target: Location) -> Iterator[Release]:
     """The published releases, newest first."""
     for number in range(_release_count(spark, target), 0, -1):

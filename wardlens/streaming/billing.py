@@ -11,7 +11,7 @@ from wardlens.functions.money import charged, collected, money, money_sum
 from wardlens.hospital import Hospital, open_hospital
 from wardlens.incremental.feeds import MESSAGE_ORDER
 from wardlens.operators.joins import restricted_to, union_all
-from wardlens.schema import BILLING_FEED, COUNT, ENCOUNTER_FEED, FLAG, ID, MONEY_TOTAL, TEXT, TIME, struct
+from wardlens.schema import BILLING_FEED, COUNT, ENCOUNTER_FEED, ID, MONEY_TOTAL, TEXT, TIME, struct
 from wardlens.sources.change_table import ChangeTable
 from wardlens.sources.folders import Location, child
 from wardlens.sources.scratch import output_folder, staged
@@ -22,7 +22,7 @@ BILLING_DEADLINE = "INTERVAL 168 HOURS"
 _AMOUNTS = {"claims": COUNT, "total_billed": MONEY_TOTAL, "total_collected": MONEY_TOTAL}
 _LEDGER = struct(encounter_id=ID, insurance_provider=TEXT, **_AMOUNTS)
 _PAYER_TOTALS = struct(insurance_provider=TEXT, **_AMOUNTS, outstanding=MONEY_TOTAL)
-_WATCHED = struct(encounter_id=ID, discharged_at=TIME, first_claim_at=TIME, is_overdue=FLAG)
+_WATCHED = struct(encounter_id=ID, discharged_at=TIME, first_claim_at=TIME)
 
 
 def stream_payer_collections(
@@ -62,26 +62,24 @@ def stream_unbilled_discharges(
 ) -> DataFrame:
     """Return the discharges that had no claim within seven days, by the newest event time in either feed.
 
-    ``<target>/result`` holds every discharge without a timely claim, with ``is_overdue`` once its
-    deadline has passed. A timely claim that merely arrives late withdraws the entry.
+    ``<target>/result`` holds them, and a timely claim that merely arrives late withdraws an entry. Discharges whose
+    deadline is still ahead wait in ``<target>/pending``, so a batch never looks through the overdue ones.
     """
     target = output_folder(spark, target, "unbilled_discharges")
-    watched = ChangeTable(spark, child(target, "result"), _WATCHED, ["encounter_id"])
+    overdue = ChangeTable(spark, child(target, "result"), _WATCHED, ["encounter_id"])
+    pending = ChangeTable(spark, child(target, "pending"), _WATCHED, ["encounter_id"])
     deadline = F.col("discharged_at") + F.expr(BILLING_DEADLINE)
     billed_in_time = F.coalesce(F.col("first_claim_at") <= deadline, F.lit(False))
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        clock_before = F.lit(watched.notes(before=batch_id).get("clock")).cast(TIME)
+        clock_before = F.lit(pending.notes(before=batch_id).get("clock")).cast(TIME)
         clock = changed.agg(F.greatest(F.max("last_changed_at"), clock_before).cast(TEXT)).first()[0]
         is_overdue = deadline < F.lit(clock).cast(TIME)
-        unbilled = changed.where(F.isnotnull("discharged_at") & ~billed_in_time)
-        timed_out = watched.read().where(is_overdue & ~F.col("is_overdue")).join(changed, "encounter_id", "left_anti")
-        watched.apply(
-            unbilled.unionByName(timed_out, allowMissingColumns=True).withColumn("is_overdue", is_overdue),
-            deletes=watched.read(only=changed.where(billed_in_time)),
-            batch=batch_id,
-            clock=clock,
-        )
+        waiting = pending.read(before=batch_id).join(changed, "encounter_id", "left_anti")
+        unbilled = changed.where(F.isnotnull("discharged_at") & ~billed_in_time).select(waiting.columns).union(waiting)
+        withdrawn = overdue.read(only=changed.where(billed_in_time))
+        overdue.apply(unbilled.where(is_overdue), deletes=withdrawn, batch=batch_id)
+        pending.replace(unbilled.where(~is_overdue), batch=batch_id, clock=clock)
 
     # A message about a discharge on an earlier day corrects an old stay and starts no deadline.
     is_discharge = ~F.col("is_delete") & (F.col("discharge_date") == F.to_date("changed_at"))
@@ -95,7 +93,7 @@ def stream_unbilled_discharges(
         )
     )
     run_stream(milestones, target, store, pace)
-    return watched.read().where("is_overdue").drop("is_overdue")
+    return overdue.read()
 
 
 def _both_feeds(spark: SparkSession, source: Location, pace: Pace) -> DataFrame:
@@ -110,7 +108,7 @@ def _is_claim() -> Column:
 
 def _with_patients(changed: DataFrame, hospital: Hospital) -> DataFrame:
     """The changed claims and their patients. The extract names the patient until a message does."""
-    extracted = restricted_to(hospital.stays, changed, ["encounter_id"])
+    extracted = restricted_to(hospital.stays, changed, "encounter_id")
     return (
         changed.where(F.isnotnull("claim"))
         .join(extracted, "encounter_id", "left")
@@ -125,7 +123,7 @@ def _with_patients(changed: DataFrame, hospital: Hospital) -> DataFrame:
 
 
 def _with_payers(claims: DataFrame, hospital: Hospital) -> DataFrame:
-    return claims.join(restricted_to(hospital.payers, claims, ["patient_id"]), "patient_id", "left")
+    return claims.join(restricted_to(hospital.payers, claims, "patient_id"), "patient_id", "left")
 
 
 def _sum_per_payer(*parts: DataFrame) -> DataFrame:

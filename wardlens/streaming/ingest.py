@@ -9,9 +9,8 @@ from wardlens.hospital import Hospital, open_hospital
 from wardlens.operators.joins import restricted_to
 from wardlens.quality.screening import screen_parents
 from wardlens.schema import ENCOUNTER_FEED, ENCOUNTERS, FLAG, TEXT, struct
+from wardlens.sources.change_table import ChangeTable
 from wardlens.sources.folders import Location, child
-from wardlens.sources.parquet import read_folders
-from wardlens.sources.releases import current_release, history, publish
 from wardlens.sources.scratch import output_folder, staged
 from wardlens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, without_replays
 
@@ -27,18 +26,13 @@ def stream_feed_ingest(
 ) -> DataFrame:
     """Append each message once to ``accepted`` or to ``quarantine``, and return the outcomes stored in both."""
     target = output_folder(spark, target, "feed_ingest")
-    log = child(target, "messages")
 
     def store(messages: DataFrame, batch_id: int) -> None:
-        last = current_release(spark, log)
-        if last and last.notes["batch"] >= batch_id:
-            return
         # The registers are opened for every batch, so that a long-running job sees newly registered patients.
         with staged(judge_messages(messages, open_hospital(spark, source))) as judged:
             is_good = F.col("outcome").isin("accepted", "delete")
-            with publish(spark, log, batch=batch_id, appends=True) as release:
-                judged.where(is_good).write.parquet(child(release.folder, "accepted"))
-                judged.where(~is_good).write.parquet(child(release.folder, "quarantine"))
+            _output(spark, target, "accepted").apply(judged.where(is_good), batch=batch_id)
+            _output(spark, target, "quarantine").apply(judged.where(~is_good), batch=batch_id)
 
     run_stream(without_replays(read_stream(spark, source, ENCOUNTER_FEED, pace)), target, store, pace)
     stored = read_ingested(spark, target, "accepted").unionByName(read_ingested(spark, target, "quarantine"))
@@ -47,8 +41,7 @@ def stream_feed_ingest(
 
 def read_ingested(spark: SparkSession, target: Location, output: str) -> DataFrame:
     """All messages stored so far in ``accepted`` (deletions included) or in ``quarantine``."""
-    batches = history(spark, child(target, "messages"))
-    return read_folders(spark, [child(batch.folder, output) for batch in batches], _JUDGED)
+    return _output(spark, target, output).read()
 
 
 def judge_messages(messages: DataFrame, registers: Hospital) -> DataFrame:
@@ -59,9 +52,14 @@ def judge_messages(messages: DataFrame, registers: Hospital) -> DataFrame:
         .when(F.col("discharge_date") < F.col("admit_date"), "date_order")
     )
     # Cutting the registers down to the ids in the batch spares a small batch from shuffling them whole.
-    named = Hospital(lambda table: restricted_to(registers.table(table), messages, [table.key]))
+    named = Hospital(lambda table: restricted_to(registers.table(table), messages, table.key))
     return screen_parents(messages.withColumn("fault", fault), ENCOUNTERS, named).select(
         *ENCOUNTER_FEED.columns,
         F.coalesce("fault", F.lit("accepted")).alias("outcome"),
         (F.col("received_at") > F.col("changed_at") + F.expr(LATE_AFTER)).alias("is_late"),
     )
+
+
+def _output(spark: SparkSession, target: Location, name: str) -> ChangeTable:
+    """Appended batches are folded together as they pile up, so a reader opens a few dozen folders at most."""
+    return ChangeTable(spark, child(target, name), _JUDGED, keys=[])
