@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import assert_matches_sql, bag, delivered, frame, tuples
+from tests.support import assert_matches_sql, bag, delivered, files_read, frame, tuples
 from wardlens import schema
 from wardlens.sources import change_table, deliveries, duckdb_sql
 from wardlens.sources.catalog import create_tables
@@ -106,7 +106,8 @@ def test_delivered_files_are_numbered_across_splits(spark, tmp_path, configure):
         (tmp_path / "in" / delivery).mkdir(parents=True)
         for name, lines in tables.items():
             (tmp_path / "in" / delivery / f"{name}.csv").write_bytes("\r\n".join(lines).encode())
-    assert bag(deliveries.receive_deliveries(spark, tmp_path / "in", tmp_path / "out")) == bag(delivered(files))
+    lines = deliveries.read_deliveries(spark, tmp_path / "in").lines
+    assert bag(lines.select(schema.CSV_LINES.columns)) == bag(delivered(files))
 
 
 def test_catalog_tables_follow_the_latest_load(spark, small, empty):
@@ -194,3 +195,24 @@ def test_many_change_sets_are_folded(spark, tmp_path, pairs, monkeypatch):
 
     in_use = {Path(urlparse(file).path).parent for file in table.read().union(table.read(before=4)).inputFiles()}
     assert set(map(Path, superseded_folders(spark, tmp_path))) == set(tmp_path.glob("v*")) - in_use != set()
+
+
+def test_a_lookup_reads_only_the_files_near_its_keys(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(change_table, "SETS_PER_FOLD", 2)
+    keys = [step << change_table.RANGE_BITS for step in range(20)]
+    table = ChangeTable(spark, tmp_path, pairs().schema, ["key"])
+    table.replace(pairs(*((key, "first") for key in keys)))
+    for value in ("second", "third"):
+        table.apply(pairs(*((key, value) for key in keys)))
+    found = table.read(only=pairs((keys[7],)))
+    assert tuples(found) == [(keys[7], "third")]
+    assert 0 < files_read(found) <= 3 and len(table.read().inputFiles()) == 40
+
+
+def test_appended_batches_are_folded_too(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(change_table, "SETS_PER_FOLD", 2)
+    log = ChangeTable(spark, tmp_path, pairs().schema, [])
+    for batch in (0, 1, 1, 2, 3):
+        log.apply(pairs((batch, "own"), (9, "same")), batch=batch)
+    assert bag(log.read()) == bag([*((batch, "own") for batch in range(4)), *[(9, "same")] * 4])
+    assert len(log.notes()["changes"]) == 1

@@ -12,7 +12,7 @@ from wardlens.operators.joins import join_groups, union_all
 from wardlens.plans.warehouse import load_parents_first
 from wardlens.quality.screening import add_fault, screen_lines, screen_parents
 from wardlens.schema import CORE_TABLES, CSV_LINES, Table
-from wardlens.sources.deliveries import fields_by_position
+from wardlens.sources.deliveries import fields_by_position, read_deliveries
 from wardlens.sources.folders import Location, child
 from wardlens.sources.parquet import write_parquet, write_table
 from wardlens.sources.releases import publish
@@ -54,7 +54,7 @@ def load_csv_with_quarantine(spark: SparkSession, source: Source, target: Locati
     Returns the lines per table and outcome, counted in the written tables and in the quarantine.
     """
     lines = open_hospital(spark, source).csv_lines
-    with publish(spark, output_folder(spark, target, "warehouse")) as release:
+    with publish(spark, output_folder(spark, target, "warehouse"), unique_keys=True) as release:
         outcomes = load_good_lines(spark, partial(_screen_by_position, lines), release.folder)
         audit = outcomes.groupBy("table_name", "outcome").agg(
             F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id")
@@ -62,11 +62,32 @@ def load_csv_with_quarantine(spark: SparkSession, source: Source, target: Locati
         return write_parquet(audit, child(release.folder, "audit"))
 
 
-def load_good_lines(spark: SparkSession, screen: Callable[[Table], DataFrame], folder: str) -> DataFrame:
+def receive_deliveries(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
+    """Take folders of CSV files, one per delivery, through the quarantine load, and account for every file and record.
+
+    Returns each data record with its ``outcome``, and a row with ``record_no`` 0 for each ``unknown_file`` and each
+    file with ``no_records``. The release also keeps all records as ``csv_lines``, so ``target`` can be the source
+    of ``load_csv_strict`` as well as of any report.
+    """
+    lines, files = read_deliveries(spark, source)
+    origin = ("file_path", "record_no")
+    with publish(spark, output_folder(spark, target, "warehouse"), unique_keys=True) as release:
+        lines = write_table(lines, release.folder, CSV_LINES, *origin)
+        files = write_parquet(files, child(release.folder, "files"))
+        outcomes = load_good_lines(spark, partial(_screen_by_position, lines), release.folder, *origin)
+    records = lines.join(outcomes, ["line_id", "table_name"]).withColumnRenamed("line_text", "record_text")
+    outcome = F.when(F.isnull("table_name"), "unknown_file").otherwise("no_records")
+    others = files.where(F.col("data_records") == 0).withColumns({"record_no": F.lit(0), "outcome": outcome})
+    everything = records.unionByName(others, allowMissingColumns=True)
+    return everything.select("delivery", *origin, "table_name", "record_text", "outcome")
+
+
+def load_good_lines(spark: SparkSession, screen: Callable[[Table], DataFrame], folder: str, *origin: str) -> DataFrame:
     """Write the eight tables and ``quarantine`` into ``folder`` from each table's screened lines.
 
     A line is loaded if it has no fault, its parents are loaded, and it is the first such line for its
-    key. Loaded rows keep their ``line_id``. Returns ``table_name``, ``line_id`` and ``outcome`` as written.
+    key. Loaded rows keep their ``line_id``, and refused ones also any ``origin`` columns. Returns
+    ``table_name``, ``line_id`` and ``outcome`` as written.
     """
 
     def load(loaded: Hospital, table: Table) -> DataFrame:
@@ -77,7 +98,8 @@ def load_good_lines(spark: SparkSession, screen: Callable[[Table], DataFrame], f
             is_repeat = F.col("line_id") > F.col("first_line_id")
             judged = add_fault(join_groups(screened, repeated, [table.key], "left"), F.when(is_repeat, "duplicate_key"))
             kept = write_table(judged.where(F.isnull("fault")), folder, table, "line_id")
-            refused = judged.where(F.isnotnull("fault")).select(*CSV_LINES.columns, F.col("fault").alias("outcome"))
+            refused = judged.where(F.isnotnull("fault")).withColumnRenamed("fault", "outcome")
+            refused = refused.select(*CSV_LINES.columns, *origin, "outcome")
             quarantined = write_parquet(refused, child(folder, "quarantine", table.name))
         kept = kept.select(F.lit(table.name).alias("table_name"), "line_id", F.lit("loaded").alias("outcome"))
         return kept.unionByName(quarantined.select(*kept.columns))

@@ -43,9 +43,10 @@ judged_{table.name} AS MATERIALIZED (
 
 _OUTCOMES = stacked(f"SELECT table_name, outcome, line_id FROM judged_{table.name}" for table in CORE_TABLES)
 
+LINE_OUTCOMES = f"WITH {SPLIT_LINES}, {_quarantine_load('split_lines')} FROM ({_OUTCOMES})"
+
 LOAD_CSV_WITH_QUARANTINE = f"""
-WITH {SPLIT_LINES}, {_quarantine_load("split_lines")}
-SELECT table_name, outcome, count(*) AS line_count, min(line_id) AS first_line_id FROM ({_OUTCOMES}) GROUP BY ALL"""
+SELECT table_name, outcome, count(*) AS line_count, min(line_id) AS first_line_id FROM ({LINE_OUTCOMES}) GROUP BY ALL"""
 
 _STRICT_LOAD = ", ".join(
     f"""
@@ -174,3 +175,37 @@ WRITE_LOOKUP_LAYOUT = stacked(
 )
 
 WRITE_PRIMARY_DIAGNOSES = "SELECT DISTINCT * FROM diagnoses WHERE is_primary"
+
+LOOKUP_ENCOUNTERS = f"""
+WITH volumes AS (
+    SELECT department_id, count(*) AS n FROM encounters JOIN departments USING (department_id) GROUP BY ALL
+)
+SELECT 'provider_id' AS looked_up_by, * FROM encounters
+WHERE provider_id IN (SELECT provider_id FROM ({reports.PROVIDER_LEADERBOARD}))
+UNION ALL
+SELECT 'department_id', * FROM encounters WHERE department_id IN (
+    (SELECT department_id FROM volumes ORDER BY n DESC, department_id LIMIT 1),
+    (SELECT department_id FROM volumes ORDER BY n, department_id LIMIT 1)
+)"""
+
+
+def _cells(analysis: str) -> str:
+    """Key columns come first and are unique, so ordering by the whole row orders by the key."""
+    return f"""
+SELECT '{analysis}' AS analysis, row_no, column_name,
+    CASE WHEN cell.kind <> 'DOUBLE' THEN cell.written END AS cell_text,
+    CASE WHEN cell.kind = 'DOUBLE' THEN try_cast(cell.written AS DOUBLE) END AS figure
+FROM (
+    UNPIVOT (
+        SELECT row_number() OVER (ORDER BY result) AS row_no,
+            {{'kind': typeof(COLUMNS(*)), 'written': COLUMNS(*)::VARCHAR}}
+        FROM ({getattr(reports, analysis.upper())}) result
+    ) ON COLUMNS(* EXCLUDE (row_no)) INTO NAME column_name VALUE cell
+)"""
+
+
+RUN_ANALYSES_FROM_LAYOUT = f"""
+WITH {", ".join(map(_loaded_extract, CORE_TABLES))} FROM (
+    WITH {", ".join(f"{table.name} AS (FROM loaded_{table.name})" for table in CORE_TABLES)}
+    {stacked(map(_cells, " ".join(_ANALYSES.values()).split()))}
+)"""

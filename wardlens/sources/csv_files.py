@@ -8,18 +8,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from wardlens.functions.csv_text import format_value, parse_value
-from wardlens.schema import CORE_TABLES, PROCEDURE_LOG, TEXT, Table, struct
+from wardlens.functions.csv_text import field_at, format_value, parse_value, split_record, unquoted
+from wardlens.schema import CORE_TABLES, PROCEDURE_LOG, TEXT, Table
+from wardlens.session import run_together
+from wardlens.sources.csv_records import read_records
 from wardlens.sources.folders import Location, child, exists
 from wardlens.sources.releases import current_folder
 
-# Fields may hold line breaks, so a file is read by one task and has to stay small enough for that.
+# The tables by the names of their files; the procedure log is also accepted as ``procedures``.
+TABLE_OF_FILE = {table.name: table for table in CORE_TABLES} | {"procedures": PROCEDURE_LOG}
+# Other programs read a file with quoted line breaks in one piece, so written files are kept modest.
 MAX_RECORDS_PER_FILE = 2_000_000
 
-_FORM = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
-_READING = {**_FORM, "multiLine": True, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
 _WRITING = {
-    **_FORM,
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "encoding": "UTF-8",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -40,13 +45,19 @@ def write_csv(rows: DataFrame, location: Location) -> None:
 
 def read_csv(spark: SparkSession, location: Location, schema: StructType) -> DataFrame:
     """Read typed rows by position, skipping each header. A bad record or value fails the job that uses it."""
-    text = spark.read.options(**_READING).csv(str(location), struct(**dict.fromkeys(schema.fieldNames(), TEXT)))
-    return text.withColumns({field.name: _parse_or_fail(field) for field in schema if field.dataType != TEXT})
+    records = _split(read_records(spark, [str(location)]), len(schema))
+    return records.select(*(_parse_or_fail(field, index).alias(field.name) for index, field in enumerate(schema)))
 
 
 def read_raw_csv(spark: SparkSession, location: Location) -> DataFrame:
     """Read text columns named by the header, which all files at ``location`` must share."""
-    return spark.read.options(**_READING, enforceSchema=False).csv(str(location))
+    records = read_records(spark, [str(location)])
+    names = F.transform(split_record("record_text"), unquoted)
+    headers = records.where(F.col("record_no") == 1).select(names).distinct().take(2)
+    if len(headers) != 1 or headers[0][0] is None:
+        raise ValueError(f"the files at {location} do not share one well-formed header")
+    columns = [field_at("fields", index).alias(name or f"_c{index}") for index, name in enumerate(headers[0][0])]
+    return _split(records, len(columns)).select(columns)
 
 
 def conform(text: DataFrame, schema: StructType) -> DataFrame:
@@ -57,19 +68,29 @@ def conform(text: DataFrame, schema: StructType) -> DataFrame:
 def read_csv_dataset(spark: SparkSession, folder: Location) -> dict[str, DataFrame]:
     """The eight typed tables of a CSV data set by name, ready to be the source of any report."""
     folder = current_folder(spark, folder)
-    return {table.name: read_csv(spark, _find(spark, folder, table), table.schema) for table in CORE_TABLES}
 
+    def read(table: Table) -> DataFrame:
+        locations = [csv_location(folder, name) for name, named in TABLE_OF_FILE.items() if named is table]
+        return read_csv(spark, next((one for one in locations if exists(spark, one)), locations[0]), table.schema)
 
-def _find(spark: SparkSession, folder: str, table: Table) -> str:
-    """The procedure log is also accepted under the name ``procedures``."""
-    location = csv_location(folder, table.name)
-    if table is PROCEDURE_LOG and not exists(spark, location):
-        return csv_location(folder, "procedures")
-    return location
+    return {table.name: rows for table, rows in run_together(spark, read, CORE_TABLES).items()}
 
 
-def _parse_or_fail(field: StructField) -> Column:
-    # The message names the file but not the value, which may be a patient's and would end up in logs.
-    problem = f"a value of {field.name} is not a {field.dataType.simpleString()} in "
-    failure = F.raise_error(F.concat(F.lit(problem), F.col("_metadata.file_path")))
-    return F.coalesce(parse_value(field.name, field.dataType), F.when(F.isnotnull(field.name), failure))
+def _split(records: DataFrame, width: int) -> DataFrame:
+    """The ``fields`` of the data records. Blank ones are skipped, unless a record is a single field."""
+    data = records.where((F.col("record_no") > 1) & ((F.col("record_text") != "") | (width == 1)))
+    checked = F.when(F.array_size("fields") == width, F.col("fields")).otherwise(_failure("a record is malformed"))
+    return data.withColumn("fields", split_record("record_text")).withColumn("fields", checked)
+
+
+def _parse_or_fail(field: StructField, index: int) -> Column:
+    text = field_at("fields", index)
+    if field.dataType == TEXT:
+        return text
+    failure = _failure(f"a value of {field.name} is not a {field.dataType.simpleString()}")
+    return F.coalesce(parse_value(text, field.dataType), F.when(F.isnotnull(text), failure))
+
+
+def _failure(problem: str) -> Column:
+    # The message names the place but not the value, which may be a patient's and would end up in logs.
+    return F.raise_error(F.format_string(f"{problem} in %s, record %d", "file", "record_no"))

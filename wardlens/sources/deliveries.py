@@ -4,42 +4,72 @@ A delivery has one file per table, and line 1 of a file is its header. Keeping t
 point at the very line it refuses, and lets one huge file be spread over any number of tasks.
 """
 
+import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.csv_text import field_at, split_record
 from wardlens.hospital import Source, open_hospital
-from wardlens.operators.ordered import ordered
-from wardlens.schema import BILLING, CSV_LINES, PATIENTS, Table
-from wardlens.sources.csv_files import conform
-from wardlens.sources.folders import Location, child
+from wardlens.schema import BILLING, COUNT, CSV_LINES, PATIENTS, TEXT, Table, struct
+from wardlens.session import local_frame
+from wardlens.sources.csv_files import TABLE_OF_FILE, conform
+from wardlens.sources.csv_records import read_records
+from wardlens.sources.folders import Location, child, literal_pattern, walk_files
 from wardlens.sources.parquet import write_table
 from wardlens.sources.releases import publish
 from wardlens.sources.scratch import materialize, output_folder
 
+_TABLE_FILE = re.compile(rf"({'|'.join(TABLE_OF_FILE)})\.csv(/part-[^/]*\.csv)?")
+_FILES = struct(
+    file=TEXT, delivery=TEXT, file_path=TEXT, table_name=TEXT, data_records=COUNT, ids_before=COUNT, lines_before=COUNT
+)
+_RECORDS = struct(file=TEXT, record_no=COUNT, file_records=COUNT, record_text=TEXT)
 
-def receive_deliveries(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
-    """Publish the files ``<source>/<delivery>/<table>.csv`` as a ``csv_lines`` table, numbered in name order.
 
-    Every physical line is one record. A site's stray quote thus spoils one line, not the rest of its file.
+class Deliveries(NamedTuple):
+    """``lines`` are rows of ``csv_lines`` with their ``file_path`` and ``record_no``. ``files`` lists every file."""
+
+    lines: DataFrame
+    files: DataFrame
+
+
+def read_deliveries(spark: SparkSession, folder: Location) -> Deliveries:
+    """The records of ``<folder>/<delivery>/<table>.csv``, each a file or a folder of ``part-*.csv``, as lines.
+
+    Lines are numbered in the order of the paths, and ``line_no`` runs on through the parts of a table. Any other
+    file is listed with a null ``table_name`` and is not opened.
     """
-    path = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/")
-    # A file may be read in several blocks, and within a block the ids rise from line to line.
-    lines = materialize(
-        spark.read.text(child(source, "*", "*.csv")).select(
-            F.element_at(path, -2).alias("delivery"),
-            F.regexp_replace(F.element_at(path, -1), r"\.csv$", "").alias("table_name"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("id")).alias("place"),
-            F.col("value").alias("line_text"),
-        )
+    found = []
+    for relative, file in walk_files(spark, folder):
+        delivery, file_path = relative.split("/", 1) if "/" in relative else ("", relative)
+        named = delivery and _TABLE_FILE.fullmatch(file_path)
+        found.append((delivery, file_path, file, TABLE_OF_FILE[named[1]].name if named else None))
+    known = [literal_pattern(child(folder, delivery, file_path)) for delivery, file_path, _, table in found if table]
+    records = read_records(spark, known) if known else local_frame(spark, [], _RECORDS)
+
+    counts = Counter(dict(records.where(F.col("record_no") == 1).select("file", "file_records").collect()))
+    listed, ids_before, lines_before = [], 0, Counter()
+    for delivery, file_path, file, table in sorted(found):
+        data_records = max(counts[file] - 1, 0)
+        listed.append((file, delivery, file_path, table, data_records, ids_before, lines_before[delivery, table]))
+        ids_before += counts[file]
+        lines_before[delivery, table] += data_records
+    files, record_no = local_frame(spark, listed, _FILES), F.col("record_no")
+    lines = records.join(files, "file").withColumns(
+        {
+            "line_id": F.col("ids_before") + record_no,
+            "line_no": F.when(record_no > 1, F.col("lines_before") + record_no).otherwise(1).cast("int"),
+            "line_text": F.col("record_text"),
+        }
+    )
+    return Deliveries(
+        lines.select(*CSV_LINES.columns, "file_path", "record_no"),
+        files.select("delivery", "file_path", "table_name", "data_records"),
     )
-    numbered = ordered(lines, ["delivery", "table_name"], ["place"]).accumulate(line_no=F.lit(1)).rows
-    overall = ordered(numbered, [], ["delivery", "table_name", "place"], sample_from=lines)
-    identified = overall.accumulate(line_id=F.lit(1)).rows.withColumn("line_no", F.col("line_no").cast("int"))
-    with publish(spark, output_folder(spark, target, "csv_lines")) as release:
-        return write_table(identified, release.folder, CSV_LINES)
 
 
 def read_patients_csv(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
