@@ -1,19 +1,22 @@
 """The stored layouts keep every row, and lookups and joins really use them."""
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, bag, final_plan
+from tests.support import assert_matches_sql, bag, files_read, final_plan
+from wardlens.analyses.readmissions import readmission_rate
 from wardlens.hospital import open_hospital
 from wardlens.plans import duckdb_sql
-from wardlens.plans.layouts import ACCESS_PATHS, write_lookup_layout, write_primary_diagnoses
+from wardlens.plans.layouts import ACCESS_PATHS, lookup_encounters, write_lookup_layout, write_primary_diagnoses
+from wardlens.plans.stored_analyses import run_analyses_from_layout, run_stored_analyses
 from wardlens.schema import DIAGNOSES, ENCOUNTERS
-from wardlens.sources.bucketed import LookupLayout
+from wardlens.sources.bucketed import ENCOUNTERS_BY_STAFF, LookupLayout
 
 
-@pytest.mark.parametrize("job", [write_lookup_layout, write_primary_diagnoses])
+@pytest.mark.parametrize("job", [write_lookup_layout, write_primary_diagnoses, lookup_encounters])
 def test_result_matches_its_sql(result_of, extreme_dataset, job):
     result = result_of(job, extreme_dataset)
     assert_matches_sql(result, getattr(duckdb_sql, job.__name__.upper()), extreme_dataset)
@@ -24,6 +27,7 @@ def layout(spark, small, tmp_path_factory):
     """Written twice, then opened the way a later session would: with nothing in the catalog."""
     target = tmp_path_factory.mktemp("layout") / "with space"
     assert bag(write_lookup_layout(spark, small, target)) == bag(write_lookup_layout(spark, small, target))
+    assert len(list(target.glob("v*"))) == 1
     for table in spark.catalog.listTables():
         spark.sql(f"DROP TABLE {table.name}")
     return LookupLayout(spark, target)
@@ -65,3 +69,33 @@ def test_primary_diagnoses_are_read_without_the_rest(spark, awkward, tmp_path):
     primary = write_primary_diagnoses(spark, awkward, tmp_path)
     assert "PartitionFilters: [isnotnull(is_primary" in final_plan(primary)
     assert bag(open_hospital(spark, tmp_path).diagnoses) == bag(open_hospital(spark, awkward).diagnoses.distinct())
+
+
+@pytest.mark.parametrize("column", ["provider_id", "department_id"])
+def test_one_provider_or_department_is_read_from_few_files(spark, small, layout, column):
+    encounters = open_hospital(spark, small).encounters
+    wanted = encounters.dropna().first()[column]
+    stays = layout.encounters_with(column, [wanted, None, wanted])
+    assert bag(stays) == bag(encounters.where(F.col(column) == wanted))
+    assert 0 < 2 * files_read(stays) < len(layout.table(ENCOUNTERS_BY_STAFF).inputFiles())
+
+
+def test_a_hot_patient_is_split_although_stored_in_one_bucket(spark, awkward, tmp_path):
+    write_lookup_layout(spark, awkward, tmp_path)
+    rate = readmission_rate(spark, LookupLayout(spark, tmp_path).hospital())
+    assert re.search(r"Exchange hashpartitioning\(patient_id[^)]*_slice", final_plan(rate))
+    assert bag(rate) == bag(readmission_rate(spark, awkward))
+
+
+def test_the_analyses_run_from_a_store_that_is_written_once(spark, small, tmp_path, configure):
+    store, statement = tmp_path / "store", duckdb_sql.RUN_ANALYSES_FROM_LAYOUT
+    assert_matches_sql(run_analyses_from_layout(spark, small, store, tmp_path / "out"), statement, small)
+    for table in spark.catalog.listTables():
+        spark.sql(f"DROP TABLE {table.name}")
+    again = run_analyses_from_layout(spark, small, store, tmp_path / "out", topics=["stays"])
+    assert bag(again) == bag(run_stored_analyses(spark, store, topics=["stays"])) and len(list(store.glob("v*"))) == 1
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    hospital = LookupLayout(spark, store).hospital()
+    assert "Exchange" not in final_plan(hospital.billed_encounters)
+    assert files_read(hospital.primary_codes) < files_read(hospital.diagnoses)

@@ -1,25 +1,28 @@
 """File layouts that do for Spark what indexes do for a database.
 
-* Encounters lie in one folder per admit month, in buckets by patient, and sorted by department and
-  provider so that Parquet's statistics can skip the rest.
-* Diagnoses, procedures and prescriptions lie in equally many buckets by encounter, sorted by it.
+* Encounters lie in one folder per admit month, in buckets by patient. A second copy lies in one folder
+  per department, in buckets by provider, and where claims are stored, a third in buckets by encounter.
+* All other tables lie in equally many buckets by encounter, or else by their key, sorted by it.
 * Primary diagnoses lie in a folder of their own.
 """
 
 import math
+from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.analyses.providers import provider_leaderboard
 from wardlens.functions.dates import month_start
-from wardlens.hospital import Source, open_hospital
+from wardlens.hospital import Hospital, Source, open_hospital
 from wardlens.operators.joins import union_all
-from wardlens.schema import DIAGNOSES, ENCOUNTERS, PRESCRIPTIONS, PROCEDURE_LOG, Table
+from wardlens.schema import BILLING, DIAGNOSES, ENCOUNTERS, PRESCRIPTIONS, PROCEDURE_LOG, Table
 from wardlens.session import run_together
-from wardlens.sources.bucketed import Bucketing, write_bucketed
+from wardlens.sources.bucketed import ENCOUNTERS_BY_ID, ENCOUNTERS_BY_STAFF, Bucketing, LookupLayout, write_bucketed
 from wardlens.sources.folders import Location
 from wardlens.sources.parquet import table_location
-from wardlens.sources.releases import publish
+from wardlens.sources.releases import Release, publish, publish_once
 from wardlens.sources.scratch import output_folder
 
 ACCESS_PATHS = {
@@ -49,26 +52,13 @@ def write_lookup_layout(
     """Store encounters and their child tables unchanged, laid out for lookups through ``LookupLayout``.
 
     Encounters in buckets by ``patient_id`` spare patient timelines their shuffle; by ``encounter_id``
-    they join their child tables without one. Returns how the stored rows spread over each access path.
+    they join their child tables without one. A rerun with the same load and options writes nothing.
+    Returns how the stored rows spread over each access path.
     """
     if encounters_by not in ENCOUNTER_ORDERS:
         raise ValueError(f"encounters can be bucketed by one of {list(ENCOUNTER_ORDERS)}")
-    hospital = open_hospital(spark, source)
     target = output_folder(spark, target, "lookup_layout")
-    if buckets is None:
-        buckets = min(max(math.ceil(hospital.encounters.count() / ENCOUNTERS_PER_BUCKET), MIN_BUCKETS), MAX_BUCKETS)
-
-    with publish(spark, target) as release:
-
-        def write(table: Table) -> None:
-            rows, bucketing = hospital.table(table), Bucketing("encounter_id", buckets, ["encounter_id"], [])
-            if table is ENCOUNTERS:
-                rows = rows.withColumn("admit_month", month_start("admit_date"))
-                bucketing = Bucketing(encounters_by, buckets, ENCOUNTER_ORDERS[encounters_by], ["admit_month"])
-            write_bucketed(rows, release, table, bucketing)
-
-        run_together(spark, write, ACCESS_PATHS)
-
+    release = _store(spark, source, target, ACCESS_PATHS, encounters_by=encounters_by, buckets=buckets)
     # Read as plain files, a hot bucket is shared by many tasks.
     stored = open_hospital(spark, release.folder)
     return union_all(
@@ -76,6 +66,63 @@ def write_lookup_layout(
     )
 
 
+def lookup_encounters(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
+    """Store the encounters for ``find_encounters``, and fetch those behind the extremes of the workload reports.
+
+    These are the encounters of the providers on the leaderboard, and of the busiest and the quietest department.
+    """
+    hospital, store = open_hospital(spark, source), output_folder(spark, target, "encounter_store")
+    _store(spark, hospital, store, [ENCOUNTERS])
+    volumes = hospital.encounters.groupBy("department_id").count().join(hospital.departments, "department_id")
+    extremes = (F.min_by("department_id", F.struct(sign * F.col("count"), "department_id")) for sign in (1, -1))
+    wanted = {
+        "provider_id": [row.provider_id for row in provider_leaderboard(spark, hospital).collect()],
+        "department_id": list(volumes.agg(*extremes).first()),
+    }
+    return union_all(
+        find_encounters(spark, store, by=column, ids=ids).select(F.lit(column).alias("looked_up_by"), "*")
+        for column, ids in wanted.items()
+    )
+
+
+def find_encounters(spark: SparkSession, source: Location, *, by: str, ids: Sequence[int]) -> DataFrame:
+    """The encounters with one of ``ids`` as their patient_id, provider_id or department_id, from a stored layout."""
+    return LookupLayout(spark, source).encounters_with(by, ids)
+
+
+def write_layout(
+    hospital: Hospital,
+    tables: Collection[Table],
+    release: Release,
+    *,
+    encounters_by: str = "patient_id",
+    buckets: int | None = None,
+) -> None:
+    """Write ``tables``, which include the encounters, into a release in all their layouts."""
+    encounters = hospital.encounters
+    if buckets is None:
+        buckets = min(max(math.ceil(encounters.count() / ENCOUNTERS_PER_BUCKET), MIN_BUCKETS), MAX_BUCKETS)
+
+    def by_id(table: Table) -> Bucketing:
+        key = "encounter_id" if "encounter_id" in table.columns else table.key
+        return Bucketing(key, buckets, [key], ["is_primary"] if table is DIAGNOSES else [])
+
+    copies = {table: (hospital.table(table), by_id(table)) for table in tables}
+    copies[ENCOUNTERS] = (
+        encounters.withColumn("admit_month", month_start("admit_date")),
+        Bucketing(encounters_by, buckets, ENCOUNTER_ORDERS[encounters_by], ["admit_month"]),
+    )
+    copies[ENCOUNTERS_BY_STAFF] = encounters, Bucketing("provider_id", buckets, ["provider_id"], ["department_id"])
+    if BILLING in tables:
+        copies[ENCOUNTERS_BY_ID] = encounters, by_id(ENCOUNTERS)
+
+    def write(table: Table) -> None:
+        rows, bucketing = copies[table]
+        write_bucketed(rows, release, table, bucketing)
+
+    run_together(encounters.sparkSession, write, copies)
+
+
 def write_primary_diagnoses(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
     """Store the distinct diagnoses with the primary ones apart, and return those without touching the rest."""
     diagnoses = open_hospital(spark, source).diagnoses.distinct()
@@ -85,6 +132,12 @@ def write_primary_diagnoses(spark: SparkSession, source: Source, target: Locatio
     return open_hospital(spark, release.folder).diagnoses.where("is_primary")
 
 
+def _store(spark: SparkSession, source: Source, target: str, tables: Collection[Table], **options: object) -> Release:
+    hospital = open_hospital(spark, source)
+    write = partial(write_layout, hospital, tables, **options)
+    return publish_once(spark, target, write, load=hospital.fingerprint(*tables), options=options)
+
+
 def _key_spread(rows: DataFrame, table: Table, column: str) -> DataFrame:
     size, is_null = F.col("count"), F.isnull(column)
     return (

@@ -4,17 +4,25 @@ Spark knows about buckets only through its catalog, which may end with the sessi
 also records each table's layout, and a reader registers the table again where it is unknown.
 """
 
+from collections.abc import Collection
 from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.hospital import Hospital
 from wardlens.schema import ENCOUNTERS, Table
 from wardlens.sources.folders import Location, qualified
 from wardlens.sources.parquet import table_location
 from wardlens.sources.releases import Release, required_release
 
+# Further copies of the encounters, each laid out for other access paths, as a database would keep indexes.
+ENCOUNTERS_BY_STAFF = Table("encounters_by_staff", ENCOUNTERS.schema)
+ENCOUNTERS_BY_ID = Table("encounters_by_id", ENCOUNTERS.schema)
+
+_COPY_FOR = {"patient_id": ENCOUNTERS, "provider_id": ENCOUNTERS_BY_STAFF, "department_id": ENCOUNTERS_BY_STAFF}
+
 
 @dataclass(frozen=True)
 class Bucketing:
@@ -43,7 +51,7 @@ def write_bucketed(rows: DataFrame, release: Release, table: Table, bucketing: B
 
 
 class LookupLayout:
-    """Reads what ``write_lookup_layout`` last published at ``target``."""
+    """Reads the layout that was last published at ``target``."""
 
     def __init__(self, spark: SparkSession, target: Location):
         self._spark = spark
@@ -53,9 +61,23 @@ class LookupLayout:
         """A whole table. Filters and joins on its access paths use the layout by themselves."""
         return self._stored(table).select(*table.columns)
 
+    def hospital(self) -> Hospital:
+        """The stored tables as a source for reports. Claims meet their encounters bucket by bucket."""
+        stored = Hospital(self.table, self._release.folder, self._release.notes.get("unique_keys", False))
+        if ENCOUNTERS_BY_ID.name in self._release.notes:
+            stays = self.table(ENCOUNTERS_BY_ID).select(stored.stays.columns)
+            stored.billed_encounters = stays.join(stored.claim_totals, "encounter_id")
+        return stored
+
+    def encounters_with(self, column: str, ids: Collection[int | None]) -> DataFrame:
+        """The encounters of some patients, providers or departments, read from their buckets or folders alone."""
+        if column not in _COPY_FOR:
+            raise ValueError(f"encounters can be looked up by one of {list(_COPY_FOR)}")
+        return self.table(_COPY_FOR[column]).where(F.col(column).isin([one for one in ids if one is not None]))
+
     def encounters_of_patient(self, patient_id: int) -> DataFrame:
         """One patient's encounters."""
-        return self.table(ENCOUNTERS).where(F.col("patient_id") == patient_id)
+        return self.encounters_with("patient_id", [patient_id])
 
     def encounters_admitted(self, first: date, last: date) -> DataFrame:
         """The encounters admitted from ``first`` to ``last``, read from those months' folders alone."""
