@@ -4,22 +4,42 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tests.support import assert_matches_sql, exact_page_rank, frame, query, tuples
+from tests.support import assert_matches_sql, exact_page_rank, frame, query, tuples, write_dataset
 from wardlens import schema
 from wardlens.duckdb_sql import GAPS
+from wardlens.hospital import open_hospital
 from wardlens.mining import comorbidities, duckdb_sql, sketches
+from wardlens.mining.consolidation import consolidate_patients
 from wardlens.mining.duplicates import duplicate_patient_groups
 from wardlens.mining.handovers import provider_handover_rank
 from wardlens.sources.releases import current_folder
 
 
 @pytest.mark.parametrize(
-    "job", [duplicate_patient_groups, comorbidities.comorbidity_pairs, comorbidities.frequent_diagnosis_sets]
+    "job",
+    [
+        duplicate_patient_groups,
+        consolidate_patients,
+        comorbidities.comorbidity_pairs,
+        comorbidities.frequent_diagnosis_sets,
+    ],
 )
 def test_job_matches_its_sql(result_of, dataset, job):
     assert_matches_sql(result_of(job, dataset), getattr(duckdb_sql, job.__name__.upper()), dataset)
 
 
+def test_merging_two_registrations_uncovers_a_readmission(spark, tmp_path):
+    # The person is made up for the test.
+    person = ("Ana", "Ruiz", "F", "1980-05-05", "Alton", "MA")
+    stays = [(1, 4, 1, 1, "2024-01-01", "2024-01-02"), (2, 9, 1, 1, "2024-01-10", "2024-01-11"), (3, 77), (4, None)]
+    patients = [(4, *person, "Old", None), (9, *person, "New", "2024-01-10")]
+    source = write_dataset(tmp_path / "in", patients=patients, encounters=stays)
+    assert tuples(consolidate_patients(spark, source, tmp_path / "out")) == [(4, 9, "New", 2, 2, 0, 1)]
+    merged = open_hospital(spark, tmp_path / "out")
+    assert tuples(merged.payers) == [(4, "New")]
+    assert dict(tuples(merged.encounters.select("encounter_id", "patient_id"))) == {1: 4, 2: 4, 3: 77, 4: None}
+
+
 def test_people_are_chains_of_matching_records(spark):
     # The people are made up for the test.
     records = [

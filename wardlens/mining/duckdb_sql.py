@@ -1,5 +1,7 @@
 """What the exact mining jobs return, by brute force in DuckDB's SQL."""
 
+from wardlens.duckdb_sql import GAPS, gaps_of, rows_where
+
 DUPLICATE_PATIENT_GROUPS = """
 WITH RECURSIVE cleaned AS (
     SELECT patient_id, birth_date, nullif(lower(trim(COLUMNS(['first_name', 'last_name', 'city']), ' ')), '')
@@ -38,3 +40,16 @@ WITH RECURSIVE held AS (
         >= (SELECT greatest(5, count(DISTINCT encounter_id) / 1000) FROM held)
 )
 SELECT codes, set_size, count(*) AS encounters FROM grown WHERE set_size > 1 GROUP BY ALL"""
+
+CONSOLIDATE_PATIENTS = f"""
+WITH people AS MATERIALIZED ({DUPLICATE_PATIENT_GROUPS}), {GAPS}, merged AS (
+    SELECT encounter_id, person_id AS patient_id, admit_date, discharge_date
+    FROM encounters JOIN people USING (patient_id)
+), {gaps_of("merged", "new_gaps")}, survivors AS (
+    FROM patients JOIN people USING (patient_id)
+    QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY registration_date DESC NULLS LAST, patient_id DESC) = 1
+)
+SELECT person_id, survivors.patient_id AS surviving_id, insurance_provider, group_size AS records,
+    count(encounter_id) AS encounters, {rows_where("gaps.came_back")} AS readmissions_before,
+    {rows_where("new_gaps.came_back")} AS readmissions_after
+FROM survivors LEFT JOIN new_gaps ON new_gaps.patient_id = person_id LEFT JOIN gaps USING (encounter_id) GROUP BY ALL"""
