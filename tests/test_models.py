@@ -66,10 +66,18 @@ def test_stay_predictions_beat_the_median_and_ignore_the_outcome(spark, typical,
 
 
 @pytest.mark.parametrize("model", [readmission_risk_model, los_model])
-def test_a_bare_encounter_is_scored_without_any_history(spark, tmp_path, model):
+def test_a_bare_encounter_is_scored_without_any_history(spark, tmp_path, model, caplog):
     source = write_dataset(tmp_path, encounters=[(1, 5, None, None, "2024-08-01", "2024-08-03")])
     ((encounter_id, _, score),) = tuples(model(spark, source))
     assert encounter_id == 1 and 0 <= score <= 1
+    assert "placeholder" in caplog.text
+
+
+@pytest.mark.parametrize(("model", "expected"), [(readmission_risk_model, 0), (los_model, 6)])
+def test_a_model_learns_from_real_stays_alone(spark, tmp_path, model, expected, caplog):
+    stays = [(1, 5, None, None, "2024-08-01", "2024-08-03"), (2, 6, None, None, "2024-01-01", "2024-01-07")]
+    ((_, _, score),) = tuples(model(spark, write_dataset(tmp_path, encounters=stays)))
+    assert score == pytest.approx(expected) and "placeholder" not in caplog.text
 
 
 def test_charge_regression_matches_its_sql(spark, dataset):

@@ -1,5 +1,6 @@
 """What the two encounter models share: the features known at admission, and how a model is fitted and kept."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -13,7 +14,9 @@ from wardlens.hospital import Hospital
 from wardlens.schema import TEXT, struct
 from wardlens.session import local_frame
 from wardlens.sources.folders import Location, child
-from wardlens.sources.releases import current_folder
+from wardlens.sources.releases import Release, current_folder
+
+logger = logging.getLogger(__name__)
 
 ADMISSION_FEATURES = ["department", "admission_type", "age_decade", "gender", "primary_code"]
 
@@ -31,13 +34,19 @@ def with_admission_features(encounters: DataFrame, hospital: Hospital) -> DataFr
     )
 
 
-def fit_and_save(learner: Estimator, examples: DataFrame, features: Sequence[str], folder: str) -> None:
-    """Fit a linear model to the ``label`` of ``examples`` and save it, with its feature hashing, in ``folder``."""
-    # Two blank examples act as a faint prior, so that a model exists even without a history to learn from.
-    prior = local_frame(examples.sparkSession, [(0.0,), (1.0,)], struct(label=DoubleType())).coalesce(1)
+def fit_and_save(learner: Estimator, examples: DataFrame, features: Sequence[str], release: Release) -> None:
+    """Fit a linear model to the ``label`` of ``examples`` and save it, with its feature hashing, in the release.
+
+    Without any example the model is a placeholder that predicts one half, and the release notes ``is_placeholder``.
+    """
+    training = examples.select("label", *features)
+    release.notes["is_placeholder"] = training.isEmpty()
+    if release.notes["is_placeholder"]:
+        logger.warning("there is no history to learn from; the model at %s is a placeholder", release.target)
+        blanks = local_frame(examples.sparkSession, [(0.0,), (1.0,)], struct(label=DoubleType())).coalesce(1)
+        training = training.unionByName(blanks, allowMissingColumns=True)
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    training = examples.select("label", *features).unionByName(prior, allowMissingColumns=True)
-    Pipeline(stages=[hasher, learner]).fit(training).save(child(folder, "model"))
+    Pipeline(stages=[hasher, learner]).fit(training).save(child(release.folder, "model"))
 
 
 def load_model(spark: SparkSession, location: Location) -> PipelineModel:

@@ -43,7 +43,7 @@ def readmission_risk_model(
         staged(discharge_features(open_hospital(spark, source))) as discharges,
         publish(spark, output_folder(spark, target, "readmission_risk")) as release,
     ):
-        fit_and_save(learner, discharges.where(F.col("discharge_date") < learn_before), FEATURES, release.folder)
+        fit_and_save(learner, discharges.where(F.col("discharge_date") < learn_before), FEATURES, release)
         later = discharges.where(F.col("discharge_date").between(score_from, score_through))
         scored = load_model(spark, release.folder).transform(later)
         risk = vector_to_array(F.col("probability"))[1]

@@ -35,7 +35,7 @@ def los_model(
     learner = LinearRegression(regParam=0.001, standardization=False, solver="l-bfgs", maxIter=40, tol=1e-4)
     with staged(described) as stays, publish(spark, output_folder(spark, target, "stay_length")) as release:
         earlier = stays.where(F.col("discharge_date") < cutoff).withColumn("label", F.log1p("los_days"))
-        fit_and_save(learner, earlier, ADMISSION_FEATURES, release.folder)
+        fit_and_save(learner, earlier, ADMISSION_FEATURES, release)
         scored = load_model(spark, release.folder).transform(stays.where(F.col("admit_date") >= cutoff))
         days = F.greatest(F.expm1("prediction"), F.lit(0.0))
         predictions = write_parquet(
