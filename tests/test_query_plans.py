@@ -10,10 +10,13 @@ from tests.test_marts import MARTS
 from tests.test_quality import AUDITS
 from wardlens.analyses import providers, readmissions, revenue, stays
 from wardlens.analyses.headlines import headline_top_diagnoses
-from wardlens.hospital import open_hospital
+from wardlens.hospital import Hospital, open_hospital
 from wardlens.marts.encounters import wide_encounters
 from wardlens.marts.treatments import procedure_timing
 from wardlens.mining.sketches import approx_charge_percentiles
+from wardlens.models.fitting import with_admission_features
+from wardlens.quality.screening import screen_parents, screen_rows
+from wardlens.schema import ENCOUNTERS
 from wardlens.synthetic.tables import generate_tables
 
 
@@ -66,11 +69,27 @@ def test_large_windows_run_in_slices(spark, awkward, report):
 
 
 @pytest.mark.parametrize(
-    "report", [procedure_timing, approx_charge_percentiles, lambda _, hospital: wide_encounters(hospital)]
+    "report",
+    [
+        procedure_timing,
+        approx_charge_percentiles,
+        lambda _, hospital: wide_encounters(hospital),
+        lambda _, hospital: screen_parents(screen_rows(hospital.encounters, ENCOUNTERS), ENCOUNTERS, hospital),
+        lambda _, hospital: with_admission_features(hospital.encounters, hospital),
+    ],
 )
 def test_row_level_joins_split_their_hot_key(spark, awkward, as_if_large, report):
     assert "skew=true" in final_plan(report(spark, open_hospital(spark, awkward)))
 
 
+def test_timelines_scan_the_encounters_once(spark, awkward):
+    assert planned(open_hospital(spark, awkward).next_admissions).count("FileScan") == 1
+
+
+def test_claims_with_unique_keys_are_shuffled_once(spark, small, as_if_large):
+    loaded = Hospital(open_hospital(spark, small).table, unique_keys=True)
+    assert planned(loaded.billed_encounters).count("Exchange") == 2
+
+
 def test_synthetic_data_is_made_without_a_shuffle(spark):
     assert not any("Exchange" in planned(table) for table in generate_tables(spark, 10**9, 1000, seed=1).values())

@@ -12,7 +12,7 @@ that fit a task stay whole, so without a large group the plan is one ordinary wi
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -78,6 +78,23 @@ class OrderedGroups:
         joined = join_groups(summed, F.broadcast(self._slice_offsets(values)), [*self.keys, _SLICE], "left")
         return replace(self, sliced=joined.withColumns(corrected).select(summed.columns))
 
+    def label_positions(self, name: str, label: Callable[[Column, Column], Column]) -> "OrderedGroups":
+        """Add ``label(position from 1, size of the group)``, which must never fall as the position rises.
+
+        A slice whose first and last positions have the same label is neither shuffled nor sorted.
+        """
+        counting, by_position = {"_nth": F.lit(1)}, label(F.col("_nth"), F.col("_nth_total"))
+        columns = [*self.sliced.columns, by_position.alias(name)]
+        if self.cut_groups is None or self.keys:
+            return replace(self, sliced=self.accumulate(**counting).sliced.select(columns))
+        offsets = F.broadcast(self._slice_offsets(counting).withColumnRenamed("__nth_overall", "_nth_total"))
+        placed, before = self.sliced.join(offsets, _SLICE), F.zeroifnull("__nth_before")
+        is_uniform = label(before + 1, F.col("_nth_total")) == label(before + F.col("__nth_own"), F.col("_nth_total"))
+        nth = F.row_number().over(self._partition().orderBy(*self.order))
+        uniform = placed.where(is_uniform).withColumn("_nth", before + 1)
+        mixed = placed.where(~is_uniform).withColumn("_nth", before + nth)
+        return replace(self, sliced=uniform.union(mixed).select(columns))
+
     def number_runs(self, name: str, ends_run: Column) -> "OrderedGroups":
         """Number each group's runs of consecutive rows from 1. ``ends_run`` is true on a run's last row."""
         ends = ends_run.cast("long")
@@ -112,6 +129,7 @@ class OrderedGroups:
         return sums.select(
             *self.keys,
             _SLICE,
+            *(F.col(name).alias(f"_{name}_own") for name in values),
             *(F.sum(name).over(earlier).alias(f"_{name}_before") for name in values),
             *(F.sum(name).over(group).alias(f"_{name}_overall") for name in values),
         )

@@ -59,8 +59,8 @@ def bucket_of(position: Column, row_count: Column, buckets: int) -> Column:
 
 def equal_buckets(rows: DataFrame, value: str, tiebreak: str, buckets: int, name: str) -> DataFrame:
     """Add each row's ``ntile`` by ``value``, then by the unique ``tiebreak``; bucket 1 is the lowest."""
-    placed = ordered(materialize(rows), [], [*rising(value), tiebreak]).accumulate(_position=F.lit(1)).rows
-    return placed.select(*rows.columns, bucket_of(F.col("_position"), F.col("_position_total"), buckets).alias(name))
+    in_order = ordered(materialize(rows), [], [*rising(value), tiebreak])
+    return in_order.label_positions(name, lambda position, row_count: bucket_of(position, row_count, buckets)).rows
 
 
 def pareto(groups: DataFrame, label: str, value: str) -> DataFrame:

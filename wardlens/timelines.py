@@ -8,7 +8,7 @@ no lower bound, so overlapping stays count.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.columns import ColumnLike
+from wardlens.functions.columns import ColumnLike, as_column
 from wardlens.functions.dates import days_between
 from wardlens.operators.ordered import OrderedGroups, ordered
 
@@ -48,6 +48,13 @@ def timelines(encounters: DataFrame, *, stored: DataFrame | None = None, **of_ne
 
 def with_next_admission(encounters: DataFrame, *, stored: DataFrame | None = None, **of_next: ColumnLike) -> DataFrame:
     """All encounters with the columns of ``timelines`` and ``gap_days``, null for those without a place."""
-    placed = timelines(encounters, stored=stored, **of_next).rows
-    unplaced = encounters.where(~is_on_timeline())
-    return placed.unionByName(unplaced, allowMissingColumns=True).withColumn("gap_days", gap_days())
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        """An encounter without a place is a timeline of its own, so that one scan serves all."""
+        return rows.withColumn("_alone", F.when(~is_on_timeline(), F.col("encounter_id")))
+
+    sample_from = None if stored is None else keyed(stored)
+    groups = ordered(keyed(encounters), ["patient_id", "_alone"], ["admit_date", "encounter_id"], sample_from=sample_from)
+    followed = {name: F.when(is_on_timeline(), as_column(value)) for name, value in of_next.items()}
+    linked = groups.lead(next_admit_date=F.when(is_on_timeline(), F.col("admit_date")), **followed).rows
+    return linked.drop("_alone").withColumn("gap_days", gap_days())
