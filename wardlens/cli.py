@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 
 from wardlens.analyses import demographics, diagnoses, headlines, providers, readmissions, revenue, stays
 from wardlens.hospital import Source
-from wardlens.incremental import claim_history, merges, refreshes
+from wardlens.incremental import claim_history, closes, merges, refreshes
 from wardlens.marts import encounters, finance, operations, population, treatments
 from wardlens.marts import readmissions as readmission_marts
-from wardlens.mining import comorbidities, duplicates, handovers, sketches
+from wardlens.mining import comorbidities, consolidation, duplicates, handovers, sketches
 from wardlens.models import charges, forecast, readmission_risk, segments, stay_length
-from wardlens.plans import analysis_pack, delivery_loads, export, headline_pack, layouts, warehouse
+from wardlens.plans import analysis_pack, delivery_loads, export, headline_pack, layouts, stored_analyses, warehouse
 from wardlens.quality import audits
 from wardlens.session import build_session
 from wardlens.sources import catalog, deliveries
@@ -29,6 +29,7 @@ Job = Callable[..., DataFrame]
 _MODULES = [
     *(demographics, stays, readmissions, providers, revenue, diagnoses, headlines, catalog),
     *(audits, deliveries, warehouse, delivery_loads, analysis_pack, headline_pack, export, layouts, dataset),
+    *(stored_analyses, closes, consolidation),
     *(encounters, finance, operations, population, readmission_marts, treatments),
     *(merges, refreshes, claim_history, ingest, activity, alerts, billing),
     *(duplicates, handovers, comorbidities, sketches, readmission_risk, stay_length, charges, segments, forecast),
@@ -43,6 +44,7 @@ _OPTIONS = {
     date: {"type": date.fromisoformat},
     Sequence[str]: {"nargs": "+"},
     Sequence[int]: {"nargs": "+", "type": int},
+    Sequence[date]: {"nargs": "+", "type": date.fromisoformat},
     Collection[date] | None: {"nargs": "+", "type": date.fromisoformat},
 }
 
