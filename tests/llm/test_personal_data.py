@@ -16,6 +16,7 @@ from wardlens.llm.personal_data import default_span_model, fit_span_model, likel
 from wardlens.llm.queries import personal_data_spans
 from wardlens.llm.semi_crf import Lattice, Segment, SemiCrf
 from wardlens.llm.span_examples import made_up_examples
+from wardlens.llm.span_features import candidates
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -114,3 +115,11 @@ def test_the_dynamic_programs_equal_listing_all_labellings():
             expected[step] += weight(steps)
     assert lattice.best(model) == [step for step in max(labellings(0), key=weight) if step[1]]
     assert lattice.expectations(model)[0] == pytest.approx(expected / sum(map(weight, labellings(0))))
+
+
+def test_dropping_hopeless_segments_changes_no_labelling(model):
+    for line, _ in made_up_examples(200, seed=2):
+        segments = [segment for _, _, segment in candidates(line)]
+        chosen = Lattice(segments, model.feature_rows).best(model)
+        assert all(model.could_be_chosen(segments)[index] for index, _ in chosen)
+        assert [span.kind for span in likely_spans(line, [], model)] == [model.kinds[label] for _, label in chosen]

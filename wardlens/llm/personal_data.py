@@ -23,6 +23,9 @@ from wardlens.llm.span_examples import made_up_examples
 from wardlens.llm.span_features import ANCHOR, candidates
 from wardlens.llm.training import SampleBound, draw_sample
 
+# A long line of numbers has many candidates per token; only so many are held before the hopeless ones go.
+SEGMENTS_AT_ONCE = 4096
+
 _SPANS = "spans array<struct<kind: string, start: long, end: long, certain: boolean>>"
 
 
@@ -65,7 +68,9 @@ def default_span_model() -> SemiCrf:
 
 def likely_spans(line: str, certain: Sequence[Span], model: SemiCrf) -> list[Span]:
     """The entities in the best labelling of a line whose ``certain`` spans are settled."""
-    found = list(candidates(line, certain))
+    found, waiting = [], candidates(line, certain)
+    while batch := list(itertools.islice(waiting, SEGMENTS_AT_ONCE)):
+        found += itertools.compress(batch, model.could_be_chosen([segment for _, _, segment in batch]))
     if not found:
         return []
     best = Lattice([segment for _, _, segment in found], model.feature_rows).best(model)

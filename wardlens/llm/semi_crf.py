@@ -28,13 +28,23 @@ class SemiCrf(NamedTuple):
     weights: np.ndarray
     transitions: np.ndarray
 
+    def could_be_chosen(self, segments: Sequence[Segment]) -> np.ndarray:
+        """Whether each segment beats leaving its tokens outside with some label and some neighbours.
+
+        No other segment is part of a best labelling, so a decoder need not keep it.
+        """
+        gain_entering = (self.transitions - self.transitions[:, [OUTSIDE]]).max(axis=0)
+        gain_leaving = (self.transitions - self.transitions[OUTSIDE]).max(axis=1)
+        scores = self.weights[_feature_matrix(segments, self.feature_rows)].sum(axis=1)
+        return ((scores + gain_entering + gain_leaving)[:, 1:] > 0).any(axis=1)
+
 
 class Lattice:
     """Segments as edges between the places where one starts or stops, plus an outside edge between neighbours."""
 
     def __init__(self, segments: Sequence[Segment], feature_rows: Mapping[str, int]):
-        firsts, stops, features = zip(*segments)
-        self.features = np.array([[feature_rows.get(name, 0) for name in names] for names in features])
+        firsts, stops, _ = zip(*segments)
+        self.features = _feature_matrix(segments, feature_rows)
         places, nodes = np.unique(firsts + stops, return_inverse=True)
         self.size = len(places)
         self.sources = np.append(nodes[: len(segments)], np.arange(self.size - 1))
@@ -122,3 +132,7 @@ def fit_semi_crf(
         transition_squares += by_transition**2
         model.transitions[:] += learning_rate * by_transition / np.sqrt(transition_squares)
     return model
+
+
+def _feature_matrix(segments: Sequence[Segment], rows: Mapping[str, int]) -> np.ndarray:
+    return np.array([[rows.get(name, 0) for name in segment.features] for segment in segments])
