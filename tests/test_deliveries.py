@@ -24,7 +24,7 @@ def write_files(folder, texts):
 
 def plain_records(text):
     records, record = [], ""
-    for character in text.removeprefix("﻿"):
+    for character in text.removeprefix("\ufeff"):
         if character == "\n" and record.count('"') % 2 == 0:
             records, record = [*records, record.removesuffix("\r")], ""
         else:
@@ -37,7 +37,7 @@ def test_records_are_cut_as_by_one_reader(spark, tmp_path, configure):
     dice, texts = random.Random(5), {}
     for number, ending in enumerate(["", "\n", "\r", "\r\n", '"', '"\n', '"\r', "\n\n"]):
         body = "".join(dice.choices('aé,\r\n"', [20, 2, 4, 3, 8, [0.2, 6][number % 2]], k=700))
-        texts[f"file {number}+.csv"] = "﻿" * (number % 3 == 0) + body + ending
+        texts[f"file {number}+.csv"] = "\ufeff" * (number % 3 == 0) + body + ending
     write_files(tmp_path, texts)
     expected = [
         (str(tmp_path / name), number, len(plain_records(text)), record)
@@ -83,8 +83,10 @@ def test_every_delivered_file_and_record_is_accounted_for(spark, tmp_path):
         ("diagnoses.csv/_SUCCESS", 0, None, None, "unknown_file"),
         ("notes.csv", 0, None, None, "unknown_file"),
     }
-    assert bag(open_hospital(spark, tmp_path / "out").diagnoses) == bag([*VALID_ROWS["diagnoses"], (2, 1, "X2", "a\r\nb", False)])
+    loaded = open_hospital(spark, tmp_path / "out").diagnoses
+    assert bag(loaded) == bag([*VALID_ROWS["diagnoses"], (2, 1, "X2", "a\r\nb", False)])
     quarantine = spark.read.parquet(f"{current_folder(spark, tmp_path / 'out')}/quarantine/diagnoses")
-    assert sorted(tuples(quarantine.select("file_path", "record_no"))) == [("diagnoses.csv/part-[1].csv", n) for n in (3, 4)]
+    places = sorted(tuples(quarantine.select("file_path", "record_no")))
+    assert places == [("diagnoses.csv/part-[1].csv", 3), ("diagnoses.csv/part-[1].csv", 4)]
     refused = load_csv_strict(spark, tmp_path / "out").where(F.isnotnull("first_bad_line"))
     assert tuples(refused) == [("north east", "diagnoses", 4, 4, 0)]

@@ -97,7 +97,7 @@ def test_a_close_knows_only_what_had_arrived(spark, tmp_path):
         billing_feed=[(1, 1, "2024-12-30", "2025-01-01T00:00", "100", "90")],
     )
     first, second = date(2024, 12, 31), date(2025, 1, 1)
-    unchanged = [(day, None, band, 1, amount) for day in (first, second) for band, amount in (("undated", 5), ("credit", -2))]
+    unchanged = [(day, None, *rest) for day in (first, second) for rest in (("undated", 1, 5), ("credit", 1, -2))]
     receivables_aging(spark, source, tmp_path / "out", close_dates=[first])
     closes = receivables_aging(spark, source, tmp_path / "out", close_dates=[first, second, first])
     assert bag(closes) == bag([(first, None, "0-30", 1, 80), (second, None, "31-60", 1, 10), *unchanged])

@@ -226,7 +226,8 @@ def test_page_rank_shuffles_its_edges_once_and_keeps_one_table(spark, configure,
     ranks = page_rank(nodes, links, damping=0.2, tolerance=1e-3).orderBy("node")
     assert [row.score for row in ranks.collect()] == pytest.approx(exact_page_rank(range(30), edges, 0.2), abs=1e-3)
     assert scratch_tables(spark) - before == 1
-    assert len(plans) > 1 and not any("Exchange" in plan.split("Join")[1].split("InMemoryTableScan")[0] for plan in plans)
+    above_the_edges = [plan.split("Join")[1].split("InMemoryTableScan")[0] for plan in plans]
+    assert len(plans) > 1 and not any("Exchange" in steps for steps in above_the_edges)
 
 
 def test_wanted_ids_reach_the_scan(spark, skewed):

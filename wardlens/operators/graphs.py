@@ -43,9 +43,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, *, damping: float = 0.85, tole
     with staged(edges) as edges:
         slices = F.ceil(F.count("*") / EDGES_PER_SLICE).alias("slices")
         outgoing = edges.groupBy("src").agg(F.sum("weight").alias("weight_out"), slices)
+        incoming = edges.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("weight_in"))
         # Until the end, the scores are scaled to a mean of 1.
         ranks = (
-            nodes.join(edges.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("weight_in")), "node", "left")
+            nodes.join(incoming, "node", "left")
             .join(outgoing.withColumnRenamed("src", "node"), "node", "left")
             .fillna(0, ["weight_in", "weight_out"])
             .withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)})
@@ -56,7 +57,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, *, damping: float = 0.85, tole
 
 @contextmanager
 def _laid_out(edges: DataFrame) -> Iterator[DataFrame]:
-    """The edges shuffled and sorted once by ``src`` and ``slice``. What an executor loses is made again from storage."""
+    """The edges shuffled and sorted once by ``src`` and ``slice``. A lost block is made again from storage."""
     sliced = edges.select("src", F.pmod(F.xxhash64("dst"), "slices").alias("slice"), "dst", "weight")
     dealt = sliced.repartition(shuffle_partitions(edges.sparkSession), "src", "slice")
     kept = dealt.sortWithinPartitions("src", "slice").persist(StorageLevel.DISK_ONLY)

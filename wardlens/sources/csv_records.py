@@ -98,4 +98,5 @@ def _pieces(lines: DataFrame) -> DataFrame:
         .otherwise(line)
     )
     record_no = (F.col("records_before") + F.col("nth") + 1).alias("record_no")
-    return lines.select(F.col("path").alias("file"), record_no, "file_records", "block", "serial", text.alias("record_text"))
+    place = F.col("path").alias("file"), record_no, "file_records", "block", "serial"
+    return lines.select(*place, text.alias("record_text"))

@@ -53,8 +53,8 @@ def with_next_admission(encounters: DataFrame, *, stored: DataFrame | None = Non
         """An encounter without a place is a timeline of its own, so that one scan serves all."""
         return rows.withColumn("_alone", F.when(~is_on_timeline(), F.col("encounter_id")))
 
-    sample_from = None if stored is None else keyed(stored)
-    groups = ordered(keyed(encounters), ["patient_id", "_alone"], ["admit_date", "encounter_id"], sample_from=sample_from)
+    sample = None if stored is None else keyed(stored)
+    groups = ordered(keyed(encounters), ["patient_id", "_alone"], ["admit_date", "encounter_id"], sample_from=sample)
     followed = {name: F.when(is_on_timeline(), as_column(value)) for name, value in of_next.items()}
     linked = groups.lead(next_admit_date=F.when(is_on_timeline(), F.col("admit_date")), **followed).rows
     return linked.drop("_alone").withColumn("gap_days", gap_days())
