@@ -25,7 +25,7 @@ ODD_TEXTS = [
     " \t\n\v\f\r",
     "one",
     "Two  WORDS\n",
-    "É é nbsp em\u0085next\x1cfile İ ß",
+    "É é\u00a0nbsp\u2003em\u0085next\x1cfile İ ß",
     "😀 😀 😀 😀 😀\r\n😀 😀",
     "nul\0inside <|endoftext|> it's  \n\n  they'll   go ",
     "a b c a b c a b\na b c a b c a b\n\n\na b c a b c a b",

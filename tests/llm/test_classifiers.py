@@ -70,11 +70,13 @@ def test_ngrams_stay_inside_their_text():
 def test_the_temperature_undoes_overconfidence():
     draw = np.random.default_rng(0)
     logits = draw.normal(0, 2, (5000, 3))
-    assert fit_temperature(4 * logits, (logits + draw.gumbel(size=logits.shape)).argmax(axis=1)) == pytest.approx(4, 0.1)
+    classes = (logits + draw.gumbel(size=logits.shape)).argmax(axis=1)
+    assert fit_temperature(4 * logits, classes) == pytest.approx(4, 0.1)
 
 
 def test_a_sample_keeps_both_bounds_and_ignores_partitioning(spark):
-    docs = documents(spark, [(at, f"{at % 300:010d}", "aa") for at in range(900)] + [(900, "x" * 200, "aa"), (901, "y")])
+    copies = [(at, f"{at % 300:010d}", "aa") for at in range(900)]
+    docs = documents(spark, [*copies, (900, "x" * 200, "aa"), (901, "y")])
     assert draw_sample(docs, "lang", SampleBound()).count() == 301
     assert draw_sample(docs, "lang", SampleBound(rows=70)).count() == 70
     one, other = (draw_sample(docs.repartition(parts), "lang", SampleBound(text_bytes=505)) for parts in (1, 7))
@@ -87,7 +89,8 @@ def test_a_sample_keeps_both_bounds_and_ignores_partitioning(spark):
 )
 def test_nothing_about_held_out_rows_but_their_text_is_used(spark, small, tmp_path, query, fold, folds):
     def altered(table, **values):
-        return [tuple((row | values if remainder(at, folds) == fold else row).values()) for at, row in stored(small, table).items()]
+        rows = stored(small, table)
+        return [tuple((row | values if remainder(at, folds) == fold else row).values()) for at, row in rows.items()]
 
     folder = write_corpus(tmp_path, altered("documents", lang="xx", source="xx"), altered("labels", quality=0, toxic=1))
     assert by_id(query(spark, folder)) == by_id(query(spark, small))

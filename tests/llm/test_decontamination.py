@@ -38,7 +38,8 @@ def test_reformatted_and_edited_items_are_found(spark):
         (2, 100, pytest.approx(36 / 41)),
         (5, 0, pytest.approx(38 / 41)),
     ]
-    assert sorted(row.doc_id for row in drop_contaminated(documents(spark, texts), benchmark).collect()) == [3, 4, 6, 7, 8, 9]
+    clean = drop_contaminated(documents(spark, texts), benchmark)
+    assert sorted(row.doc_id for row in clean.collect()) == [3, 4, 6, 7, 8, 9]
 
 
 def test_a_template_that_all_items_share_is_no_match(spark):
@@ -50,7 +51,8 @@ def test_a_template_that_all_items_share_is_no_match(spark):
 
 @pytest.mark.parametrize("words_per_pass", [250, 1 << 20])
 def test_the_search_equals_trying_every_window(spark, words_per_pass):
-    draw, search = random.Random(0), Search(shingle_words=2, min_similarity=0.6, radius=12, words_per_pass=words_per_pass)
+    draw = random.Random(0)
+    search = Search(shingle_words=2, min_similarity=0.6, radius=12, words_per_pass=words_per_pass)
     items = [draw.choices("abcdef", k=draw.randint(4, 9)) for _ in range(8)]
     texts = [draw.choices("abcdefgh", k=draw.randint(0, 40)) for _ in range(150)]
     spread = Counter(shingle for item in items for shingle in set(zip(item, item[1:])))
@@ -68,7 +70,8 @@ def test_the_search_equals_trying_every_window(spark, words_per_pass):
         for item_id, item in enumerate(items):
             windows = (text[at : at + len(item)] for at in range(max(len(text) - len(item), 0) + 1))
             near = (window for window in windows if (fingerprint(window) ^ fingerprint(item)).bit_count() <= 12)
-            best = round(max((shared_weight(item, window) for window in near), default=0) / shared_weight(item, item), 9)
+            most = max((shared_weight(item, window) for window in near), default=0)
+            best = round(most / shared_weight(item, item), 9)
             if best >= 0.6:
                 expected.append((doc_id, item_id, best))
     benchmark = frame(spark, BENCHMARK, enumerate(map(" ".join, items)))

@@ -40,7 +40,8 @@ def test_counts_equal_brute_force_and_the_model_beats_them(spark, mixed_corpus):
     for at, row in rows.items():
         base = sum(math.log10((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1))) for token in tokens[at])
         known = sum(token in counts for token in tokens[at])
-        assert list(row.values())[1:6] == [remainder(at, 5) == 1, len(tokens[at]), known, total, pytest.approx(base, 1e-12)]
+        assert list(row.values())[1:5] == [remainder(at, 5) == 1, len(tokens[at]), known, total]
+        assert row["base_score"] == pytest.approx(base, 1e-12)
         assert row["perplexity"] == pytest.approx(10 ** (-row["score"] / row["n_tokens"]))
     assert sum(row["score"] - row["base_score"] for row in rows.values() if row["held_out"]) > 0
 

@@ -15,7 +15,8 @@ def test_the_result_matches_its_sql(spark, typical, mixed_corpus):
 
 
 def test_overlapping_windows_merge(spark):
-    texts = ["a\nb\nc\nd\ne", "x\nb\nc\n\n d \ne\ny\na\nb\nc", "a\nb", "p\nq\nr\np\nq\nr\np", "a\nb\nc\nd\ne", "\n\n\n\n"]
+    texts = ["a\nb\nc\nd\ne", "x\nb\nc\n\n d \ne\ny\na\nb\nc", "a\nb", "p\nq\nr\np\nq\nr\np"]
+    texts += [texts[0], "\n\n\n\n"]
     rows = by_id(repeated_lines(documents(spark, texts)))
     assert [rows[at]["text"] for at in range(6)] == [texts[0], "x\ny", "a\nb", "p\nq\nr", "", texts[5]]
     assert rows[1]["removed"] == [{"start": 1, "end": 6}, {"start": 7, "end": 10}]

@@ -38,8 +38,8 @@ def distance(one, other):
 def test_the_groups_equal_brute_force(spark, mixed_corpus):
     prints = {at: plain_simhash(row["text"]) for at, row in stored(mixed_corpus).items()}
     close = [pair for pair in itertools.combinations(prints, 2) if distance(*map(prints.get, pair)) <= 2]
-    expected = {at: (at, f"{prints[at]:016x}", least) for at, least in smallest_reachable(prints, close).items()}
-    assert {at: tuple(row.values()) for at, row in by_id(near_duplicate_components(spark, mixed_corpus)).items()} == expected
+    expected = [(at, f"{prints[at]:016x}", least) for at, least in smallest_reachable(prints, close).items()]
+    assert bag(near_duplicate_components(spark, mixed_corpus)) == bag(expected)
     assert close
 
 
@@ -73,7 +73,8 @@ def test_correlated_bits_share_a_partition():
 
 def test_one_row_of_each_group_stays(spark):
     text, other, unnamed = prose(1, 6000), prose(2, 200), prose(3, 200)
-    rows = [(7, text), (3, text + " more"), (3, text + " more"), (None, text), (7, other), (None, unnamed), (9, ""), (8, None)]
+    rows = [(7, text), (3, text + " more"), (3, text + " more"), (None, text)]
+    rows += [(7, other), (None, unnamed), (9, ""), (8, None)]
     docs = documents(spark, rows)
     components = [(7, 3), (3, 3), (3, 3), (None, 3), (7, 7), (None, None), (9, 8), (8, 8)]
     assert bag(near_duplicate_groups(docs).select("doc_id", "component_id")) == bag(components)

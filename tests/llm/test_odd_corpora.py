@@ -40,7 +40,8 @@ ROWS = [
 
 @pytest.fixture(scope="module")
 def odd_corpus(tmp_path_factory):
-    labels = [(None, 1, 1), (0, 0, 1), (3, None, None), (20, 1, 0), (20, 0, 0), (404, 1, 1), *((at, 1, 0) for at in range(4, 9))]
+    labels = [(None, 1, 1), (0, 0, 1), (3, None, None), (20, 1, 0), (20, 0, 0), (404, 1, 1)]
+    labels += [(at, 1, 0) for at in range(4, 9)]
     benchmark = [(1, ITEM), (1, ITEM), (None, ITEM), (2, None), (3, "")]
     return write_corpus(tmp_path_factory.mktemp("odd"), ROWS, labels, benchmark, CLASHING)
 
@@ -60,6 +61,9 @@ def test_odd_rows(result_of, odd_corpus, job):
         assert ids == {None: 1, 20: 2, -(2**63): 1}
     else:
         assert ids == Counter(row[0] for row in ROWS)
+    if job is queries.near_duplicate_components:
+        # Only the text that has neither an id nor a near duplicate is in a group without a name.
+        assert [row["doc_id"] for row in rows if row.pop("component_id") is None] == [None]
     values = [value for row in rows for name, value in row.items() if name not in ("doc_id", "item_id", "text")]
     assert None not in values and all(math.isfinite(value) for value in values if isinstance(value, float))
 

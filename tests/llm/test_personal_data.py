@@ -32,7 +32,9 @@ def plain_spans(text):
         luhn = sum(2 * digit - 9 * (digit > 4) if at % 2 else digit for at, digit in enumerate(reversed(digits)))
         if kind == "ip":
             return max(map(int, found.split("."))) <= 255
-        return {"email": True, "card": 16 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 8 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 16 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 8 <= len(digits) <= 15
 
     matches = ((kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text))
     return [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
@@ -86,14 +88,15 @@ def test_held_out_accuracy(model):
 
 def test_a_new_kind_is_learned_from_annotations(spark):
     starts = [f"{prose(at, 20)} record " for at in range(40)]
-    rows = [(f"{start}MRN-{at:05d} is open", [("record", len(start), len(start) + 9)]) for at, start in enumerate(starts)]
+    rows = [(f"{one}MRN-{at:05d} is open", [("record", len(one), len(one) + 9)]) for at, one in enumerate(starts)]
     model = fit_span_model(frame(spark, "text string, spans array<struct<kind: string, start: long, end: long>>", rows))
     assert likely_spans("see record MRN-70412 first", [], model) == [("record", 11, 20)]
 
 
 def test_the_dynamic_programs_equal_listing_all_labellings():
     draw = np.random.default_rng(0)
-    segments = [Segment(first, stop, (f"{first} {stop}",)) for first in range(4) for stop in (first + 1, first + 2) if stop < 5]
+    places = [(first, stop) for first, stop in itertools.combinations(range(5), 2) if stop - first <= 2]
+    segments = [Segment(*place, (str(place),)) for place in places]
     rows = {segment.features[0]: row for row, segment in enumerate(segments, start=1)}
     model = SemiCrf(["", "a", "b"], rows, draw.normal(size=(len(rows) + 1, 3)), draw.normal(size=(3, 3)))
 
@@ -101,7 +104,7 @@ def test_the_dynamic_programs_equal_listing_all_labellings():
         if first == 4:
             yield ()
             return
-        entities = [((at, label), one.stop) for at, one in enumerate(segments) if one.first == first for label in (1, 2)]
+        entities = [((at, kind), one.stop) for at, one in enumerate(segments) if one.first == first for kind in (1, 2)]
         for step, stop in [((None, 0), first + 1), *entities]:
             yield from ((step, *rest) for rest in labellings(stop))
 

@@ -12,7 +12,8 @@ from wardlens.llm.queries import quality_verdicts
 
 
 def test_the_counts_match_their_sql(spark, mixed_corpus):
-    assert by_id(quality_verdicts(spark, mixed_corpus).drop("kept", "outliers")) == sql_over(mixed_corpus, QUALITY_COUNTS)
+    counts = quality_verdicts(spark, mixed_corpus).drop("kept", "outliers")
+    assert by_id(counts) == sql_over(mixed_corpus, QUALITY_COUNTS)
 
 
 def test_verdicts_agree_with_the_labels(spark, typical):
@@ -27,10 +28,11 @@ def test_the_same_text_is_normal_in_one_source_and_an_outlier_in_another(spark):
 
     rows = [(at, prose(at, 80), "aa", "news") for at in range(300)]
     rows += [(at, code(at), "aa", None) for at in range(300, 360)]
-    rows += [(999, code(999), lang, source) for lang, source in [("aa", None), ("aa", "news"), ("aa", "new"), ("zz", "x")]]
+    rows += [(999, code(999), *group) for group in [("aa", None), ("aa", "news"), ("aa", "new"), ("zz", "x")]]
     docs = documents(spark, rows)
     verdicts = judge_quality(docs).where("doc_id = 999").collect()
-    assert {row.source: row.outliers for row in verdicts} == {None: [], **dict.fromkeys(["news", "new", "x"], ["symbols"])}
+    expected = {None: [], "news": ["symbols"], "new": ["symbols"], "x": ["symbols"]}
+    assert {row.source: row.outliers for row in verdicts} == expected
     assert bag(drop_low_quality(docs).select("doc_id", "text", "lang", "source")) == bag(rows[:361])
 
 

@@ -34,7 +34,8 @@ def test_context_decides_a_clause(spark):
 
 
 def test_a_clause_at_the_end_of_a_long_text_counts_in_full(spark):
-    rows = by_id(score_toxicity(documents(spark, [prose(0, 50_000) + " You idiot", "You idiot", prose(0, 50_000), None])))
+    long = prose(0, 50_000)
+    rows = by_id(score_toxicity(documents(spark, [long + " You idiot", "You idiot", long, None])))
     assert rows[0]["score"] == rows[1]["score"] > 0.7 > 0.1 > rows[2]["score"] == rows[3]["score"]
 
 
@@ -42,7 +43,7 @@ def test_insults_of_another_language_are_learned_but_not_their_neighbours(spark)
     endings = ["ый", "ая", "ое", "ые"]
     texts = [f"{prose(at, 40, 'cc')} шмыгл{endings[at % 4]} {prose(-at, 9, 'cc')}" for at in range(40)]
     texts += [f"{prose(999, 40, 'cc')} соседка шмыглый {at}" for at in range(20)]
-    texts += [prose(at, 50, 'cc') for at in range(100, 500)]
+    texts += [prose(at, 50, "cc") for at in range(100, 500)]
     labels = frame(spark, "doc_id long, toxic int", [(at, int(at < 60)) for at in range(len(texts))])
     model = fit_toxicity(documents(spark, texts), labels)
     assert model.lexicon.keys() - ToxicityModel().lexicon.keys() == {"шмыг*"}

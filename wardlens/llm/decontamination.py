@@ -184,9 +184,8 @@ def _weighted_shingles(benchmark: DataFrame, search: Search) -> DataFrame:
         }
 
     texts = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
-    described = annotate(
-        texts.withColumn("text_hash", F.xxhash64("text")), describe, "n_words long, fingerprint long, shingles array<long>"
-    )
+    added = "n_words long, fingerprint long, shingles array<long>"
+    described = annotate(texts.withColumn("text_hash", F.xxhash64("text")), describe, added)
     items = materialize(described.where(F.col("n_words") >= search.shingle_words))
     # The running size of the items both names each one and assigns its pass.
     placed = ordered(items, [], ["item_id", "text_hash"]).accumulate(item=F.col("n_words") + INDEX_WORDS_PER_ITEM).rows

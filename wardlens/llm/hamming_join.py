@@ -129,7 +129,7 @@ def group_correlated_bits(both_set: np.ndarray, count: int) -> list[np.ndarray]:
 
 
 def allocate_thresholds(costs: np.ndarray) -> np.ndarray:
-    """The cheapest valid thresholds per partition and fingerprint, from ``costs[partition, threshold + 1, fingerprint]``.
+    """The cheapest valid thresholds per partition and query, from ``costs[partition, threshold + 1, query]``.
 
     Dynamic programming: ``cheapest[units]`` is the least cost of the partitions so far if their thresholds, each
     plus one, add up to ``units``.

@@ -72,7 +72,9 @@ def fit_language_id(docs: DataFrame, bound: SampleBound = SampleBound(), ftrl: F
     features = SparseRows.from_arrow(examples)
     held = np.zeros(len(classes), bool)
     for language in range(len(languages)):
-        held[classes == language] = np.arange((classes == language).sum()) // 2 % CALIBRATION_EVERY == CALIBRATION_EVERY - 1
+        # A text and its excerpt are neighbours, and stay on the same side.
+        nth_text = 1 + np.arange((classes == language).sum()) // 2
+        held[classes == language] = nth_text % CALIBRATION_EVERY == 0
     weights = train_ftrl(features.take(np.flatnonzero(~held)), classes[~held], len(languages), ftrl)
     temperature = fit_temperature(features.take(np.flatnonzero(held)).dot(weights), classes[held])
     slots = np.flatnonzero(weights.any(axis=1))

@@ -28,7 +28,7 @@ def remove_repeated_lines(docs: DataFrame, *, window_lines: int = WINDOW_LINES)
 
 
 def repeated_lines(docs: DataFrame, *, window_lines: int = WINDOW_LINES) -> DataFrame:
-    """Per row: ``doc_id``, ``n_lines``, ``n_removed_lines``, the ``removed`` ranges of lines and the remaining ``text``.
+    """Per row: ``doc_id``, ``n_lines``, ``n_removed_lines``, the ``removed`` ranges and the remaining ``text``.
 
     A window is ``window_lines`` consecutive non-blank lines, compared without surrounding white space by a
     128-bit hash. It is a repeat unless it is the first of its kind by ``doc_id``, then position; a document can
@@ -57,7 +57,7 @@ def repeated_lines(docs: DataFrame, *, window_lines: int = WINDOW_LINES) -> Data
 
 
 def _cut(rows: DataFrame, docs: DataFrame, window_lines: int) -> DataFrame:
-    """Add to keyed rows their ``lines``, the ascending numbers of those ``covered`` by repeats, and the new ``text``."""
+    """Add to keyed rows their ``lines``, the rising numbers of those ``covered`` by repeats, and the new ``text``."""
     if window_lines < 1:
         raise ValueError("a window holds at least one line")
     text = F.col("row.text").cast("string")
@@ -66,10 +66,8 @@ def _cut(rows: DataFrame, docs: DataFrame, window_lines: int) -> DataFrame:
         F.coalesce("first_spans", F.array().cast("array<long>")),
     )
     covered = F.array_distinct(F.flatten(F.transform(repeats, _lines_of_span)))
-    remaining = _let(
-        F.col("lines"),
-        lambda lines: F.transform(F.array_except(F.transform(lines, lambda _, at: at), "covered"), lambda at: lines[at]),
-    )
+    uncovered = F.array_except(F.transform("lines", lambda _, at: at), "covered")
+    remaining = _let(F.col("lines"), lambda lines: F.transform(uncovered, lambda at: lines[at]))
     return (
         join_groups(rows, _first_spans(docs, window_lines), KEY, "left")
         .withColumn("lines", _lines(text))

@@ -53,7 +53,7 @@ def drop_low_quality(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
-    """Per row: key, group and ``measures.COUNTS``, then ``base_failed``, the ``outliers`` among its ratios, and ``kept``.
+    """Per row: key, group, ``measures.COUNTS``, ``base_failed``, the ``outliers`` among its ratios, and ``kept``.
 
     A null or empty text has no words, so it fails the base rule and adds nothing to the sketches. Long texts
     are measured whole. A null language or source is a group like any other. A ratio exactly on its threshold

@@ -108,7 +108,8 @@ def personal_data_spans(spark: SparkSession, folder: Location) -> DataFrame:
         return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return personal_data.find_personal_data(read_documents(spark, folder)).select(
         "doc_id",

@@ -30,7 +30,7 @@ HARMLESS = [
     ("||in |page |version ", "#|##|###|19##|20##|#.#|#.##|#####|#.#.##|3##.4##.#.##|9##.###.###.###"),
     ("||on |since ", "20##-0#-1#|1#/0#/19##|2#.0#.20##|1#:2#|0#:3#:1#|20##-0#-2# 1#:0#:4#|19##-20##"),
     ("||costs |about ", "$#,###.##|#,###,###|## ###|###.## EUR|##x##|# # ## ### #|##, ##, ###, ####|### ### ## ###"),
-    ("order |invoice no. |ISBN |tracking |id=", "########|##########|978-#-###-#####-#|#############|##################"),
+    ("order |invoice no. |ISBN |tracking |id=", f"########|##########|978-#-###-#####-#|{'#' * 13}|{'#' * 18}"),
     ("||commit |sha |checksum: ", f"{'~' * 7}|{'~' * 32}|{'~' * 40}|&##|%#|{'#' * 12}|{'#' * 22}"),
     ("||the |follow ", "@&|& dot &|& @ &|name is &|Dr. &|Frau &|% % #|%-% #.#"),
 ]

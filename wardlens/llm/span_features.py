@@ -32,7 +32,7 @@ def candidates(line: str, taken: Sequence[Span] = ()) -> Iterator[tuple[int, int
     """The start, end and segment of each run of up to ``MAX_TOKENS`` tokens that has an anchor and avoids ``taken``."""
     tokens = list(_TOKEN.finditer(line))
     starts, ends = [token.start() for token in tokens], [token.end() for token in tokens]
-    blocked = {at for span in taken for at in range(bisect.bisect(ends, span.start), bisect.bisect_left(starts, span.end))}
+    blocked = {at for one in taken for at in range(bisect.bisect(ends, one.start), bisect.bisect_left(starts, one.end))}
     anchors = {bisect.bisect_left(ends, anchor.end()) for anchor in _ANCHOR.finditer(line)} - blocked - {len(tokens)}
     if not anchors:
         return

@@ -175,7 +175,7 @@ def _count_terms(sample: DataFrame) -> DataFrame:
 
 
 def _terms(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """For whole words and for each stem length: a vocabulary, and the row and code of each term's first use in a text."""
+    """For whole words and for each stem length: a vocabulary, and each distinct pair of a row and a code in it."""
     words = plain_words(texts)
     uses = np.sort(words.rows << 32 | words.codes)
     rows, codes = np.divmod(uses[np.diff(uses, prepend=-1) > 0], 1 << 32)
