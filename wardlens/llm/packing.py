@@ -6,22 +6,19 @@ the sequence length alone. Each piece then finds its place in the plan by its ra
 """
 
 import heapq
-import itertools
-import json
 import os
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
-from tokenizers import Tokenizer
 
-from wardlens.llm.chunks import Batches, Columns, expand_ranges, flat_bytes, map_batches, text_chunks
+from wardlens.llm.chunks import Batches, Columns, expand_ranges, map_batches, slices, text_chunks
 from wardlens.llm.corpus import KEY, keyed_texts
+from wardlens.llm.encoder import TOKEN_ID, Encoder
 from wardlens.operators.ordered import ordered
 from wardlens.session import local_frame
 from wardlens.sources.folders import Location
@@ -29,9 +26,8 @@ from wardlens.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 1024
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-TOKEN_ID = np.dtype("<u4")
-MAX_CACHED_WORDS = 1 << 19
-WORDS_PER_CALL = 256
+# There are few lengths, so even modest groups are sliced to keep all tasks equally busy.
+MIN_SLICE_PIECES = 16
 
 # The lengths in one sequence, longest first, each with how often it occurs there.
 Pattern = tuple[tuple[int, int], ...]
@@ -79,7 +75,7 @@ def token_pieces(
                 "start": starts,
                 "length": lengths,
                 "doc_tokens": sizes[rows],
-                "ids": _slices(ids, np.append(0, np.cumsum(lengths)) * TOKEN_ID.itemsize, pa.large_binary()),
+                "ids": slices(ids, np.append(0, np.cumsum(lengths))),
             }
 
     schema = "doc_id long, text_hash long, start long, length long, doc_tokens long, ids binary"
@@ -97,7 +93,8 @@ def pack_pieces(pieces: DataFrame, *, sequence_length: int = SEQUENCE_LENGTH) ->
     plan = shortest_pack_first(histogram, sequence_length)
     # Each length adds at most two patterns, and a pattern has fewer than sqrt(2 * sequence_length) distinct lengths.
     slots = F.broadcast(local_frame(pieces.sparkSession, _slots(plan), DataType.fromDDL(_SLOTS)))
-    ranked = ordered(stored, ["length"], [*KEY, "start", "serial"]).accumulate(rank=F.lit(1)).rows
+    by_length = ordered(stored, ["length"], [*KEY, "start", "serial"], min_slice_rows=MIN_SLICE_PIECES)
+    ranked = by_length.accumulate(rank=F.lit(1)).rows
     rank, length = F.col("rank") - 1, F.col("length")
     in_slot = (length == F.col("slot_length")) & (rank >= F.col("first_rank")) & (rank < F.col("end_rank"))
     place = rank - F.col("first_rank")
@@ -141,83 +138,6 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[tup
     return [(pattern, count) for _, pattern, count in sorted(packs, reverse=True)]
 
 
-class Encoder:
-    """Gives the ids of a tokenizer. For a byte-level BPE it encodes each distinct word only once."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._token_bytes = _token_sizes(json.loads(definition))
-        self._cache: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets between the texts."""
-        if self._token_bytes is None:
-            return self._encode_each(texts.to_pylist())
-        data, bounds = flat_bytes(texts)
-        cuts = _word_starts(data, bounds)
-        words = _slices(data, cuts, pa.large_string()).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        self._learn(distinct)
-        ids, offsets = flat_bytes(pa.array(list(map(self._cache.get, distinct)), pa.large_binary()).take(words.indices))
-        return ids.view(TOKEN_ID), offsets[np.searchsorted(cuts, bounds)] // TOKEN_ID.itemsize
-
-    def _learn(self, words: np.ndarray) -> None:
-        if len(self._cache) > MAX_CACHED_WORDS:
-            self._cache.clear()
-        plain, other = [], []
-        for word in itertools.filterfalse(self._cache.__contains__, words):
-            (plain if word[0] == " " and word[1:].isalpha() else other).append(word)
-        self._remember(other, *self._encode_each(other))
-        # Plain words keep their tokens when strung together, which spares most calls; token sizes part them again.
-        strung = ["".join(plain[at : at + WORDS_PER_CALL]) for at in range(0, len(plain), WORDS_PER_CALL)]
-        ids, _ = self._encode_each(strung)
-        _, word_bounds = flat_bytes(pa.array(plain, pa.large_string()))
-        self._remember(plain, ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), word_bounds, "right"))
-
-    def _remember(self, words: list[str], ids: np.ndarray, offsets: np.ndarray) -> None:
-        encoded = _slices(ids, offsets * TOKEN_ID.itemsize, pa.large_binary())
-        self._cache.update(zip(words, encoded.to_numpy(zero_copy_only=False)))
-
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [one.ids for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(itertools.chain.from_iterable(encoded), TOKEN_ID), np.cumsum([0, *map(len, encoded)])
-
-
-def _token_sizes(definition: dict) -> np.ndarray | None:
-    """The bytes of text behind each id, or None unless no token of this tokenizer can span ``_word_starts``."""
-    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
-    if (
-        definition["normalizer"]
-        or (model["type"], splitter.get("type")) != ("BPE", "ByteLevel")
-        or splitter["add_prefix_space"]
-        or not splitter.get("use_regex", True)
-        or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        or any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
-    ):
-        return None
-    sizes = {token_id: len(token) for token, token_id in model["vocab"].items()}
-    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
-    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
-
-
-def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and each space after a character that is certainly not white space."""
-    visible = (data > 0x20) & (data < 0x7F)
-    # The two-byte characters from U+00C0 on hold no white space.
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    is_start = np.zeros(len(data) + 1, bool)
-    is_start[1:-1] = visible[:-1] & (data[1:] == 0x20)
-    is_start[bounds] = True
-    return np.flatnonzero(is_start)
-
-
-def _slices(data: np.ndarray, byte_offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
-    buffers = [None, pa.py_buffer(byte_offsets.astype(np.int64)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(kind, len(byte_offsets) - 1, buffers)
-
-
 def _slots(plan: list[tuple[Pattern, int]]) -> Iterator[tuple]:
     """For each length of each pattern, the ranks that it takes and where the first of them goes."""
     taken, first_sequence = Counter(), 0
