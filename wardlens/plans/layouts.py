@@ -51,7 +51,7 @@ def write_lookup_layout(
 ) -> DataFrame:
     """Store encounters and their child tables unchanged, laid out for lookups through ``LookupLayout``.
 
-    Encounters in buckets by ``patient_id`` spare patient timelines their shuffle; by ``encounter_id``
+    Encounters in buckets by ``patient_id`` serve the lookup of a patient; by ``encounter_id``
     they join their child tables without one. A rerun with the same load and options writes nothing.
     Returns how the stored rows spread over each access path.
     """

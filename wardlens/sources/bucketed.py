@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardlens.hospital import Hospital
 from wardlens.schema import ENCOUNTERS, Table
 from wardlens.sources.folders import Location, qualified
-from wardlens.sources.parquet import table_location
+from wardlens.sources.parquet import read_table, table_location
 from wardlens.sources.releases import Release, required_release
 
 # Further copies of the encounters, each laid out for other access paths, as a database would keep indexes.
@@ -62,8 +62,16 @@ class LookupLayout:
         return self._stored(table).select(*table.columns)
 
     def hospital(self) -> Hospital:
-        """The stored tables as a source for reports. Claims meet their encounters bucket by bucket."""
-        stored = Hospital(self.table, self._release.folder, self._release.notes.get("unique_keys", False))
+        """The stored tables as a source for reports. Claims meet their encounters bucket by bucket.
+
+        Otherwise encounters are read as plain files, or a hot patient's whole timeline would stay in one task.
+        """
+        folder = self._release.folder
+
+        def open_table(table: Table) -> DataFrame:
+            return read_table(self._spark, folder, table) if table is ENCOUNTERS else self.table(table)
+
+        stored = Hospital(open_table, folder, self._release.notes.get("unique_keys", False))
         if ENCOUNTERS_BY_ID.name in self._release.notes:
             stays = self.table(ENCOUNTERS_BY_ID).select(stored.stays.columns)
             stored.billed_encounters = stays.join(stored.claim_totals, "encounter_id")
