@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, documents, prose, stored
 from tests.support import bag
-from wardlens.llm.encoder import Encoder
+from wardlens.llm.encoder import Encoder, load_tokenizer
 from wardlens.llm.packing import DEFAULT_TOKENIZER, assemble_sequences, pack_documents, shortest_pack_first
 from wardlens.llm.queries import packed_pieces
 
@@ -75,7 +75,7 @@ def test_patterns_hold_exactly_the_histogram(histogram):
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_the_encoder_gives_the_ids_of_its_tokenizer(name):
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
-    encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
+    encoder, tokenizer = Encoder(*load_tokenizer(definition)), Tokenizer.from_str(definition)
     parts = st.sampled_from([*"  \n\n\r\t\u00a0\u0085\u3000\u0301éя漢×÷7!.'😀", "'s", "the"])
 
     @given(st.lists(st.lists(parts | st.sampled_from(ODD_TEXTS[1:]) | st.text(max_size=3)).map("".join), min_size=1))

@@ -103,6 +103,8 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # The worker lives on, and Arrow would keep this task's peak beside that of the next.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import os
 import re
 
 import numpy as np
@@ -17,14 +18,25 @@ MAX_CACHED_WORDS = 400_000
 WORDS_PER_CALL = 64
 
 
+def load_tokenizer(definition: str) -> tuple[Tokenizer, np.ndarray | None]:
+    """The arguments of an ``Encoder``, from the JSON of a tokenizer.
+
+    Broadcast them, so that a worker builds one tokenizer for all its tasks: the library never frees the cache
+    of a tokenizer that has been used.
+    """
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, _token_sizes(json.loads(definition))
+
+
 class Encoder:
     """Gives the ids of a tokenizer. For a byte-level BPE it encodes each distinct word only once."""
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._token_bytes = _token_sizes(json.loads(definition))
+    def __init__(self, tokenizer: Tokenizer, token_bytes: np.ndarray | None):
+        # A task has one core, and each further thread would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer, self._token_bytes = tokenizer, token_bytes
         self._added_tokens = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 

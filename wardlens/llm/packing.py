@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType
 
 from wardlens.llm.chunks import Batches, Columns, expand_ranges, map_batches, slices, text_chunks
 from wardlens.llm.corpus import KEY, keyed_texts
-from wardlens.llm.encoder import TOKEN_ID, Encoder
+from wardlens.llm.encoder import TOKEN_ID, Encoder, load_tokenizer
 from wardlens.operators.ordered import ordered
 from wardlens.session import local_frame
 from wardlens.sources.folders import Location
@@ -60,11 +60,11 @@ def token_pieces(
     if sequence_length < 1:
         raise ValueError("a sequence holds at least one token")
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
+    tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(definition))
 
     def cut(batches: Batches) -> Iterator[Columns]:
-        encoder = None
+        encoder = Encoder(*tokenizer.value)
         for chunk in text_chunks(batches):
-            encoder = encoder or Encoder(definition)
             ids, bounds = encoder.encode(chunk["text"])
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             rows, numbers = expand_ranges(np.zeros_like(sizes), -(-sizes // sequence_length))
