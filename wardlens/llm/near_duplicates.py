@@ -31,8 +31,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row for each group of ``near_duplicate_groups``: its representative, once even if repeated."""
     groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
-    staying = groups.where("is_representative").select(F.struct(*KEY).alias("key")).distinct()
-    rows = keyed_rows(docs).select(F.struct(*KEY).alias("key"), "row").dropDuplicates(["key"])
+    # With one plain key, the join reuses the shuffle that has dropped the repeated rows.
+    key = F.concat_ws(":", *KEY).alias("key")
+    staying = groups.where("is_representative").select(key).distinct()
+    rows = keyed_rows(docs).select(key, "row").dropDuplicates(["key"])
     return rows.join(staying, "key", "left_semi").select("row.*")
 
 
