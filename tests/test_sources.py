@@ -193,7 +193,8 @@ def test_many_change_sets_are_folded(spark, tmp_path, pairs, monkeypatch):
         assert len(table.notes()["changes"]) == (batch + 1).bit_count()
     assert bag(table.read()) == bag([(4, "passing"), (50, "4"), (99, "untouched")])
 
-    in_use = {Path(urlparse(file).path).parent for file in table.read().union(table.read(before=4)).inputFiles()}
+    files = table.read().union(table.read(before=4)).inputFiles()
+    in_use = {folder for file in files for folder in Path(urlparse(file).path).parents}
     assert set(map(Path, superseded_folders(spark, tmp_path))) == set(tmp_path.glob("v*")) - in_use != set()
 
 
