@@ -5,41 +5,30 @@ parent, and the root draws from a uniform distribution over the vocabulary and o
 reseats the context restaurants given the root, then the root given their tables, then draws both strengths.
 Predictions are averaged over the last sweeps.
 
-Nothing that grows with the corpus is broadcast or fetched. Tokens are hashed into ``side`` shards, and bigrams
-into a square of tiles by the shards of their two tokens. A task holds one tile and its two shards, so even the
-restaurant of the commonest word is spread over a whole row of tiles.
+Nothing that grows with the corpus is broadcast or fetched: seatings lie in the shards and tiles of
+``bigram_tiles``, and the bigrams to be scored are sent there.
 """
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.llm import bigram_tiles as tiles
 from wardlens.llm import seating
-from wardlens.llm.chunks import Batches, Columns, map_batches, split_words, text_chunks
+from wardlens.llm.bigram_tiles import END, TILE, UNKNOWN, along, find
+from wardlens.llm.chunks import Batches, Columns, map_batches
 from wardlens.llm.corpus import KEY, key_columns, keyed_texts, whole_text
 from wardlens.llm.parcels import deliver, pack, unpack
 from wardlens.operators.joins import join_groups, union_all
-from wardlens.sources.scratch import materialize, releasing_shuffles, staged
-
-# Tokens are 63-bit hashes. The end of a text is also the context of its first word.
-END = 0
-# Closes every shard, with a count of 0, and stands for any token that the shard lacks.
-UNKNOWN = 2**63 - 1
-# A task groups so many tokens before it sends them on; a repeated token or bigram is sent once for all of them.
-BLOCK_TOKENS = 3 << 20
-MIN_SIDE = 4
-# For sizing only: a typical token with its space, and the share of a tile's tokens that a shard may number.
-TOKEN_BYTES = 6
-SHARD_SHARE = 0.25
+from wardlens.sources.scratch import materialize, releasing_shuffles
 
-_TILE = ["row", "column"]
+# For sizing only: a typical token with its space.
+TOKEN_BYTES = 6
 
 
 class Sampling(NamedTuple):
@@ -48,7 +37,7 @@ class Sampling(NamedTuple):
     burn_in: int = 3
     samples: int = 3
     seed: int = 0
-    tile_tokens: int = 8 << 20
+    tile_tokens: int = 5 << 20
 
 
 class Sweep(NamedTuple):
@@ -86,29 +75,30 @@ def fit_language_model(docs: DataFrame, sampling: Sampling = Sampling()) -> Pitm
         raise ValueError("at least one sweep must be kept")
     texts = docs.select(whole_text())
     with releasing_shuffles(docs.sparkSession):
-        side, tokens, distinct, vocabulary = _count_tokens(texts, sampling.tile_tokens)
-        bigrams = _count_bigrams(texts, vocabulary, side)
+        side, tokens, distinct, vocabulary = tiles.count_tokens(texts, sampling.tile_tokens)
+        bigrams = tiles.count_bigrams(texts, vocabulary, side)
         # At first every bigram has one table. Only those with several customers can ever have more.
-        first_tables = _margins(bigrams)
+        first_tables = tiles.margins_by_shard(bigrams)
         sweep = Sweep(0, 1.0, 1.0, 0, 0, 1.0)
         restaurants, sweep = _reseat_root(vocabulary, first_tables, sweep, distinct, sampling.seed)
         kept = []
         for done in range(sampling.burn_in + sampling.samples):
             tables = deliver(
-                _TILE,
+                TILE,
                 partial(_reseat_tile, sweep, distinct, sampling.seed),
-                "row int, column int, parcel binary, by_context binary, by_word binary",
-                repeated=bigrams.select(*_TILE, F.col("repeated").alias("parcel")),
-                contexts=_along(restaurants, "row", side),
-                words=_along(restaurants, "column", side),
+                "row int, column int, parcel binary, margins array<binary>",
+                repeated=bigrams.withColumnRenamed("repeated", "parcel"),
+                contexts=along(restaurants, "row", side),
+                words=along(restaurants, "column", side),
             )
             if done >= sampling.burn_in:
                 tables = materialize(tables)
-            margins = first_tables.unionByName(_margins(tables))
+            margins = first_tables.unionByName(tiles.margins_by_shard(tables))
             restaurants, sweep = _reseat_root(vocabulary, margins, sweep, distinct, sampling.seed)
             kept.append((sweep, restaurants, tables))
     sweeps, restaurants, tables = zip(*kept[sampling.burn_in :])
-    return PitmanYorModel(side, tokens, distinct, sweeps, vocabulary, bigrams, union_all(restaurants), union_all(tables))
+    seatings = union_all(restaurants), union_all(tables)
+    return PitmanYorModel(side, tokens, distinct, sweeps, vocabulary, bigrams, *seatings)
 
 
 def score_texts(docs: DataFrame, model: PitmanYorModel, *, tile_tokens: int = Sampling().tile_tokens) -> DataFrame:
@@ -119,25 +109,26 @@ def score_texts(docs: DataFrame, model: PitmanYorModel, *, tile_tokens: int = Sa
     repeated row is scored each time. No rows give no rows. Other columns are ignored.
     """
     copies = _tile_copies(docs, model, tile_tokens)
-    sizes = F.lit(copies.astype(">i4").tobytes())
+    listed = F.from_json(F.lit(str(copies.tolist())), "array<int>")
 
     def to_copies(parcels: DataFrame) -> DataFrame:
-        count = F.conv(F.hex(F.substring(sizes, 4 * (F.col("row") * model.side + F.col("column")) + 1, 4)), 16, 10)
-        return parcels.withColumn("copy", F.explode(F.sequence(F.lit(0), count.cast("int") - 1)))
+        count = listed[F.col("row") * model.side + F.col("column")]
+        return parcels.withColumn("copy", F.explode(F.sequence(F.lit(0), count - 1)))
 
     partial_sums = deliver(
-        [*_TILE, "copy"],
-        partial(_score_tile, {sweep.number: sweep for sweep in model.sweeps}, model.tokens, model.distinct_tokens),
+        [*TILE, "copy"],
+        partial(_score_tile, model.sweeps, model.tokens, model.distinct_tokens),
         "doc_id long, text_hash long, ends long, n_tokens long, n_known long, base_score double, score double",
         requests=map_batches(
             keyed_texts(docs), partial(_requests, model.side, copies), "row int, column int, copy int, parcel binary"
         ),
-        bigrams=to_copies(model.bigrams),
+        once=to_copies(model.bigrams.withColumnRenamed("once", "parcel")),
+        repeated=to_copies(model.bigrams.withColumnRenamed("repeated", "parcel")),
         tables=to_copies(model.tables),
-        contexts=to_copies(_along(model.vocabulary, "row", model.side)),
-        words=to_copies(_along(model.vocabulary, "column", model.side)),
-        context_seats=to_copies(_along(model.restaurants, "row", model.side)),
-        word_seats=to_copies(_along(model.restaurants, "column", model.side)),
+        contexts=to_copies(along(model.vocabulary, "row", model.side)),
+        words=to_copies(along(model.vocabulary, "column", model.side)),
+        context_seats=to_copies(along(model.restaurants, "row", model.side)),
+        word_seats=to_copies(along(model.restaurants, "column", model.side)),
     )
     # Rows that share a key are summed together, and each of them brings one end.
     totals = partial_sums.groupBy(*KEY).agg(
@@ -148,71 +139,6 @@ def score_texts(docs: DataFrame, model: PitmanYorModel, *, tile_tokens: int = Sa
     return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
 
-def _count_tokens(texts: DataFrame, tile_tokens: int) -> tuple[int, int, int, DataFrame]:
-    """The side of the square, all and distinct tokens, and per ``shard`` a parcel of its sorted tokens and counts."""
-
-    def count(batches: Batches) -> Iterator[Columns]:
-        for _, tokens in _blocks(batches):
-            yield dict(zip(("token", "n"), np.unique(tokens, return_counts=True)))
-
-    def gather(shard):
-        shard = shard.sort_by("token")
-        return pa.table({"shard": shard["shard"][:1], "parcel": [pack(shard["token"], shard["n"])]})
-
-    counts = map_batches(texts, count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    with staged(counts) as counts:
-        tokens, distinct = counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
-        side = math.ceil(max(MIN_SIDE, math.sqrt(tokens / tile_tokens), distinct / (SHARD_SHARE * tile_tokens)))
-        closing = texts.sparkSession.range(side).select(F.lit(UNKNOWN), F.lit(0), F.col("id").cast("int"))
-        shards = counts.withColumn("shard", (F.col("token") % side).cast("int")).union(closing).groupBy("shard")
-        return side, tokens, distinct, materialize(shards.applyInArrow(gather, "shard int, parcel binary"))
-
-
-def _count_bigrams(texts: DataFrame, vocabulary: DataFrame, side: int) -> DataFrame:
-    """Per tile its sorted cells and their counts, the ``repeated`` ones apart, and how many cells each token has.
-
-    A cell is the place of the context in its shard times the size of the word's shard, plus the place of the word.
-    """
-
-    def count(batches: Batches) -> Iterator[Columns]:
-        for _, tokens in _blocks(batches):
-            for tile, places in _group(_tiles(tokens, side)):
-                contexts, words, cells = _local_cells(tokens, places)
-                parcel = pack(contexts, words, *np.unique(cells, return_counts=True))
-                yield {"row": [tile // side], "column": [tile % side], "parcel": [parcel]}
-
-    def merge(row: int, column: int, *, counted: list, contexts: list, words: list) -> Columns:
-        (contexts, _), (words, _) = unpack(contexts[0]), unpack(words[0])
-        cells, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
-        for own_contexts, own_words, own_cells, own_counts in map(unpack, counted):
-            context, word = np.divmod(own_cells, len(own_words))
-            cells.append(_find(contexts, own_contexts)[context] * len(words) + _find(words, own_words)[word])
-            counts.append(own_counts.astype(np.int32))
-        cells, counts = np.concatenate(cells), np.concatenate(counts)
-        counts = counts[np.argsort(cells, kind="stable")]
-        cells.sort()
-        firsts = np.flatnonzero(np.diff(cells, prepend=-1))
-        cells, counts = cells[firsts], np.add.reduceat(counts, firsts, dtype=np.int64)
-        return {
-            "row": [row],
-            "column": [column],
-            "tokens": [counts.sum()],
-            "parcel": [pack(cells, counts)],
-            "repeated": [pack(cells[counts > 1], counts[counts > 1])],
-            **_tables_by_token(cells, None, len(contexts), len(words)),
-        }
-
-    merged = deliver(
-        _TILE,
-        merge,
-        "row int, column int, tokens long, parcel binary, repeated binary, by_context binary, by_word binary",
-        counted=map_batches(texts, count, "row int, column int, parcel binary"),
-        contexts=_along(vocabulary, "row", side),
-        words=_along(vocabulary, "column", side),
-    )
-    return materialize(merged)
-
-
 def _reseat_tile(
     sweep: Sweep, distinct: int, seed: int, row: int, column: int, *, repeated: list, contexts: list, words: list
 ) -> Columns:
@@ -227,7 +153,7 @@ def _reseat_tile(
         "row": [row],
         "column": [column],
         "parcel": [pack([sweep.number + 1], tables)],
-        **_tables_by_token(cells, tables - 1, len(context_tables), len(root)),
+        "margins": [tiles.margins(cells, tables - 1, len(context_tables), len(root))],
     }
 
 
@@ -245,7 +171,8 @@ def _reseat_root(
         context_tables, customers = totals = np.zeros((2, len(counts)), np.int64)
         for (axis,), tables in map(unpack, margins):
             totals[axis] += tables
-        tables = np.append(seating.draw_tables(_random(seed, before, "root", shard), customers[:-1], before.root_pull), 0)
+        random = _random(seed, before, "root", shard)
+        tables = np.append(seating.draw_tables(random, customers[:-1], before.root_pull), 0)
         return {
             "shard": [shard],
             "parcel": [pack([before.number + 1], context_tables, customers, tables)],
@@ -256,7 +183,8 @@ def _reseat_root(
 
     schema = "shard int, parcel binary, customers long, tables long, evidence array<double>"
     restaurants = materialize(deliver(["shard"], reseat, schema, vocabulary=vocabulary, margins=margins))
-    _, customers, tables, evidence = (np.sum(each, axis=0) for each in zip(*sorted(restaurants.drop("parcel").collect())))
+    per_shard = sorted(restaurants.drop("parcel").collect())
+    _, customers, tables, evidence = (np.sum(column, axis=0) for column in zip(*per_shard))
     random = _random(seed, before, "strengths")
     strength = seating.draw_strength(random, evidence)
     root_strength = seating.draw_strength(random, seating.strength_evidence(customers, tables))
@@ -267,58 +195,58 @@ def _reseat_root(
 def _tile_copies(docs: DataFrame, model: PitmanYorModel, tile_tokens: int) -> np.ndarray:
     """How many tasks score each tile, so that neither a hot bigram nor a larger corpus overloads one."""
     to_score = (docs.agg(F.sum(F.octet_length(whole_text()) + 1)).first()[0] or 0) / TOKEN_BYTES
-    tiles = model.bigrams.select(*_TILE, "tokens").toArrow().sort_by([(name, "ascending") for name in _TILE])
-    shares = np.maximum(tiles["tokens"].to_numpy() / max(model.tokens, 1), 1 / len(tiles))
+    sizes = model.bigrams.select(*TILE, "tokens").toArrow().sort_by([(name, "ascending") for name in TILE])["tokens"]
+    shares = np.maximum(sizes.to_numpy() / max(model.tokens, 1), 1 / len(sizes))
     return np.maximum(np.rint(shares * to_score / tile_tokens), 1).astype(np.int64)
 
 
 def _requests(side: int, copies: np.ndarray, batches: Batches) -> Iterator[Columns]:
     """For each block and tile copy, the bigrams to score, each with its document."""
-    most = int(copies.max())
-    for keys, tokens in _blocks(batches):
-        rows = np.cumsum(np.roll(tokens, 1) == END, dtype=np.int32) - 1
-        named = keys["doc_id"].is_valid().to_numpy()
+    for keys, tokens in tiles.token_blocks(batches):
+        ends, named = np.flatnonzero(tokens == END), keys["doc_id"].is_valid().to_numpy()
         ids, text_hashes = keys["doc_id"].fill_null(0).to_numpy(), keys["text_hash"].to_numpy()
-        tasks = _tiles(tokens, side)
-        tasks = tasks * most + (ids ^ text_hashes)[rows] % copies[tasks]
-        for task, places in _group(tasks):
-            contexts, words, cells = _local_cells(tokens, places)
-            order, (present, owners) = np.argsort(cells), np.unique(rows[places], return_inverse=True)
-            documents = named[present], ids[present], text_hashes[present]
-            parcel = pack(contexts, words, cells[order], owners[order], *documents)
-            tile, copy = divmod(task, most)
-            yield {"row": [tile // side], "column": [tile % side], "copy": [copy], "parcel": [parcel]}
-
-
-def _score_tile(sweeps: Mapping[int, Sweep], tokens: int, distinct: int, *_: int, **parcels: list) -> Columns:
+        for tile, places in tiles.places_by_value(tiles.tiles_of(tokens, side)):
+            rows = np.searchsorted(ends, places)
+            for copy, share in tiles.places_by_value((ids[rows] ^ text_hashes[rows]) % copies[tile]):
+                contexts, words, cells = tiles.local_cells(tokens, places[share])
+                order, is_first = np.argsort(cells), np.diff(rows[share], prepend=-1) > 0
+                present, owners = rows[share][is_first], np.cumsum(is_first) - 1
+                documents = named[present], ids[present], text_hashes[present]
+                parcel = pack(contexts, words, cells[order], owners[order], *documents)
+                yield {"row": [tile // side], "column": [tile % side], "copy": [copy], "parcel": [parcel]}
+
+
+def _score_tile(sweeps: Sequence[Sweep], tokens: int, distinct: int, *_: int, **parcels: list) -> Columns:
     """The sums per document over the requested bigrams of one tile."""
     (contexts, context_counts), (words, word_counts) = unpack(parcels["contexts"][0]), unpack(parcels["words"][0])
-    cells, customers = unpack(parcels["bigrams"][0])
+    once, (repeated, customers) = np.append(unpack(parcels["once"][0])[0], UNKNOWN), unpack(parcels["repeated"][0])
 
     def by_sweep(kind: str) -> Iterator[tuple[Sweep, list[np.ndarray]]]:
-        numbered = {unpack(parcel)[0][0]: parcel for parcel in parcels[kind]}
-        return ((sweep, unpack(numbered[number])[1:]) for number, sweep in sweeps.items())
+        numbered = {unpack(parcel, arrays=1)[0][0]: parcel for parcel in parcels[kind]}
+        return ((sweep, unpack(numbered[sweep.number])[1:]) for sweep in sweeps)
 
-    own, tables = np.zeros(len(cells) + 1), np.ones(len(cells), np.float32)
-    for sweep, (drawn,) in by_sweep("tables"):
-        tables[customers > 1] = drawn
-        own[:-1] += seating.own_share(customers, tables, context_counts[cells // len(words)], sweep.strength)
+    totals = context_counts[repeated // len(words)]
+    own = sum(seating.own_share(customers, tables, totals, at.strength) for at, (tables,) in by_sweep("tables"))
+    own_once = sum(seating.own_share(1, 1, context_counts, at.strength) for at in sweeps)
     passed_on = [seating.parent_share(context_counts, seats[0], at.strength) for at, seats in by_sweep("context_seats")]
-    roots = [_root_probabilities(sweep, distinct, *seats[1:]) for sweep, seats in by_sweep("word_seats")]
-    cells, base = np.append(cells, UNKNOWN), np.log10((word_counts + 0.5) / (tokens + 0.5 * (distinct + 1)))
+    roots = [_root_probabilities(at, distinct, *seats[1:]) for at, seats in by_sweep("word_seats")]
+    repeated, own = np.append(repeated, UNKNOWN), np.append(own, 0)
+    base = np.log10((word_counts + 0.5) / (tokens + 0.5 * (distinct + 1)))
 
     sums = {name: [] for name in (*KEY, "ends", "n_tokens", "n_known", "base_score", "score")}
     for own_contexts, own_words, own_cells, owners, named, ids, text_hashes in map(unpack, parcels["requests"]):
         context, word = np.divmod(own_cells, len(own_words))
         is_end = (own_words == END)[word]
-        context, word = _find(contexts, own_contexts)[context], _find(words, own_words)[word]
-        probabilities = own[_find(cells, context * len(words) + word)]
+        context, word = find(contexts, own_contexts)[context], find(words, own_words)[word]
+        cells = context * len(words) + word
+        probabilities = own[find(repeated, cells)] + own_once[context] * (once[find(once, cells)] == cells)
         for share, root in zip(passed_on, roots):
             probabilities += share[context] * root[word]
+        counted = owners[is_end], owners, owners[word < len(words) - 1]
         found = (
             pa.array(ids, mask=named == 0),
             text_hashes,
-            *(np.bincount(each, minlength=len(ids)) for each in (owners[is_end], owners, owners[word < len(words) - 1])),
+            *(np.bincount(each, minlength=len(ids)) for each in counted),
             np.bincount(owners, base[word]),
             np.bincount(owners, np.log10(probabilities / len(sweeps))),
         )
@@ -332,66 +260,6 @@ def _root_probabilities(sweep: Sweep, distinct: int, customers: np.ndarray, tabl
     return seating.own_share(customers, tables, sweep.root_customers, sweep.root_strength) + uniform
 
 
-def _blocks(batches: Batches) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """The other columns and the tokens of whole texts, about ``BLOCK_TOKENS`` at a time."""
-    others, tokens = [], []
-    for chunk in text_chunks(batches):
-        words = split_words(pc.ascii_lower(chunk["text"]))
-        hashes = (words.hashes() >> 1).view(np.int64).clip(END + 1, UNKNOWN - 1)
-        tokens.append(np.insert(hashes, np.cumsum(words.counts()), END))
-        others.append(chunk.drop_columns("text"))
-        if sum(map(len, tokens)) >= BLOCK_TOKENS:
-            block, others, tokens = (pa.Table.from_batches(others), np.concatenate(tokens)), [], []
-            yield block
-    if tokens:
-        yield pa.Table.from_batches(others), np.concatenate(tokens)
-
-
-def _tiles(tokens: np.ndarray, side: int) -> np.ndarray:
-    """The tile of each token and its context. A block ends with ``END``, so rolling gives the first one's too."""
-    shards = (tokens % side).astype(np.int32)
-    return np.roll(shards, 1) * side + shards
-
-
-def _group(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(values.astype(np.min_scalar_type(values.max())), kind="stable")
-    return ((int(values[places[0]]), places) for places in np.split(order, np.flatnonzero(np.diff(values[order])) + 1))
-
-
-def _local_cells(tokens: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct contexts and words at some places of a block, and each place's cell among just these."""
-    contexts, context = np.unique(tokens[places - 1], return_inverse=True)
-    words, word = np.unique(tokens[places], return_inverse=True)
-    return contexts, words, context * len(words) + word
-
-
-def _find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The place of each wanted value in an array that ends with ``UNKNOWN``, which is the place of missing ones."""
-    places = np.searchsorted(ordered, wanted)
-    return np.where(ordered[places] == wanted, places, len(ordered) - 1)
-
-
-def _tables_by_token(cells: np.ndarray, tables: np.ndarray | None, contexts: int, words: int) -> Columns:
-    return {
-        "by_context": [pack([0], np.bincount(cells // words, tables, contexts))],
-        "by_word": [pack([1], np.bincount(cells % words, tables, words))],
-    }
-
-
-def _margins(tiles: DataFrame) -> DataFrame:
-    """Address each tile's two sums of tables to their shards."""
-    sides = (("row", "by_context"), ("column", "by_word"))
-    addressed = (F.struct(F.col(shard).alias("shard"), F.col(parcel).alias("parcel")) for shard, parcel in sides)
-    return tiles.select(F.inline(F.array(*addressed)))
-
-
-def _along(shards: DataFrame, axis: str, side: int) -> DataFrame:
-    """Address each shard's parcel to all tiles of its row or its column."""
-    across = "column" if axis == "row" else "row"
-    every = F.explode(F.sequence(F.lit(0), F.lit(side - 1)))
-    return shards.select(F.col("shard").alias(axis), every.alias(across), "parcel")
-
-
 def _random(seed: int, sweep: Sweep, purpose: str, row: int = 0, column: int = 0) -> np.random.Generator:
     """A generator that depends on its place alone, so a retried task draws the same."""
     return np.random.default_rng([seed, sweep.number, row, column, *purpose.encode()])

@@ -37,18 +37,18 @@ def pack(*arrays: np.ndarray) -> bytes:
     return b"".join(parts)
 
 
-def unpack(parcel: bytes) -> list[np.ndarray]:
-    """The arrays of ``pack`` as signed integers."""
-    arrays, at = [], 0
-    while at < len(parcel):
+def unpack(parcel: bytes, *, arrays: int | None = None) -> list[np.ndarray]:
+    """The arrays of ``pack``, or the first so many, as signed integers."""
+    found, at = [], 0
+    while at < len(parcel) and len(found) != arrays:
         ascends, width, size = struct.unpack_from(_HEADER, parcel, at)
         at += struct.calcsize(_HEADER) + size
         planes = np.frombuffer(zstandard.decompress(parcel[at - size : at]), np.uint8).reshape(width, -1)
         array = np.zeros(planes.shape[1], "<i8")
         for index, plane in enumerate(planes):
             array.view(np.uint8)[index::8] = plane
-        arrays.append(np.cumsum(array) if ascends else array)
-    return arrays
+        found.append(np.cumsum(array, out=array) if ascends else array)
+    return found
 
 
 def deliver(keys: Sequence[str], compute: Callable[..., Columns], schema: str, **parcels: DataFrame) -> DataFrame:
@@ -59,6 +59,8 @@ def deliver(keys: Sequence[str], compute: Callable[..., Columns], schema: str, *
     kinds, arrow_schema = list(parcels), to_arrow_schema(DataType.fromDDL(schema))
 
     def open_group(key, group):
+        # Arrow would otherwise keep what the worker's earlier tasks have freed, on top of this one's arrays.
+        pa.default_memory_pool().release_unused()
         received = defaultdict(list)
         for kind, parcel in zip(group["kind"].to_pylist(), group["parcel"]):
             received[kind].append(memoryview(parcel.as_buffer()))
