@@ -67,13 +67,20 @@ def configure(spark):
 
 
 @pytest.fixture(scope="session")
-def small():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_folder():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def typical():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small(data_folder):
+    return str(data_folder / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def typical(data_folder):
+    return str(data_folder / "sf0.01")
 
 
 @pytest.fixture(scope="session")
