@@ -66,6 +66,11 @@ def test_cuts_at_times_that_the_session_zone_skips(spark, configure):
     assert sorted(tuples(found)) == list(itertools.pairwise([*range(7200), None]))
 
 
+def test_the_same_rows_are_always_cut_in_the_same_places(skewed):
+    first, second = (ordered(skewed, ["key"], ["id"]).sliced for _ in range(2))
+    assert first.exceptAll(second).count() == 0
+
+
 def test_no_task_gets_a_hot_group(skewed, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"})
     rows = ordered(skewed, ["key"], ["id"]).lead(after="id").rows

@@ -170,18 +170,21 @@ def _draw_cuts(places: DataFrame, keys: Sequence[str], min_slice_rows: int) -> p
     slots = min(SLICES_PER_PARTITION * shuffle_partitions(places.sparkSession), MAX_CUTS)
     # Each slot keeps one place, which bounds the sample without a pass to count the rows.
     lot = F.xxhash64("place")
-    drawn = (
-        places.sample(1 / min_slice_rows, seed=0)
+    filled = (
+        # PySpark ignores the seed keyword unless the fraction is a keyword too.
+        places.sample(fraction=1 / min_slice_rows, seed=0)
         .groupBy(F.pmod(lot, F.lit(slots)))
-        .agg(F.min_by("place", lot).alias("place"))
-        .toArrow()["place"]
-        .combine_chunks()
+        .agg(F.min_by("place", lot).alias("place"), F.count("*").alias("sampled"))
+        .toArrow()
     )
+    drawn = filled["place"].combine_chunks()
     if not keys or not len(drawn):
         return drawn
     groups = list(zip(*(drawn.field(key).to_pylist() for key in keys)))
     draws = Counter(groups)
-    return drawn.filter([draws[group] >= MIN_CUTS_PER_GROUP for group in groups])
+    # In a small sample some places share a slot while other slots stay empty, so each draw stands for more.
+    weight = min(sum(filled["sampled"].to_pylist()), slots) / len(drawn)
+    return drawn.filter([draws[group] * weight >= MIN_CUTS_PER_GROUP for group in groups])
 
 
 def _with_slice(rows: DataFrame, place: Column, cuts: Column, cut_count: int) -> DataFrame:
