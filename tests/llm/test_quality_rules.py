@@ -36,6 +36,19 @@ def test_the_same_text_is_normal_in_one_source_and_an_outlier_in_another(spark):
     assert bag(drop_low_quality(docs).select("doc_id", "text", "lang", "source")) == bag(rows[:361])
 
 
+@pytest.mark.parametrize("copies", [60, 1000])
+def test_a_flood_of_copies_moves_no_threshold(spark, copies):
+    clean, junk = [prose(at, 80) for at in range(120)], prose(999, 80).replace(" ", "### ")
+    docs = documents(spark, [(at, text, "aa", "web") for at, text in enumerate([*clean, *[junk] * copies])])
+    assert sorted(row.doc_id for row in drop_low_quality(docs).collect()) == list(range(len(clean)))
+
+
+def test_a_text_is_not_rejected_for_being_cleaner_than_its_source(spark):
+    texts = [prose(0, 80), *(prose(at, 80).replace(" ", "& ") for at in range(1, 80))]
+    docs = documents(spark, [(at, text, "aa", "forum") for at, text in enumerate(texts)])
+    assert drop_low_quality(docs).count() == len(texts)
+
+
 def test_merged_sketches_equal_one_sketch_and_keep_their_error_bound(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 3, 3000), np.zeros(1000))
     rows = frame(spark, "part int, value double", [(0, None), *((at % 7, value) for at, value in enumerate(values))])

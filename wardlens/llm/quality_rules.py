@@ -3,7 +3,7 @@
 German words are longer than English ones, and a code forum uses more symbols than a newspaper, so one fixed
 cutoff suits neither. Here each ratio is sketched per language and source over all documents, and a document
 is rejected if it lies far outside the quartiles of its own group. Fences, unlike percentiles, reject nothing
-from a group that is clean.
+from a group that is clean. A text weighs the same however many copies it has, so no flood of them sets the norm.
 """
 
 from collections.abc import Mapping
@@ -34,6 +34,8 @@ LEAST_SPREAD = {
     "upper_case_words": 0.06,
     "letterless_words": 0.06,
 }
+# Only these can be too low. The others count faults, and no text is the worse for having fewer than its neighbours.
+TWO_SIDED = ("word_length",)
 
 
 class Fences(NamedTuple):
@@ -57,7 +59,8 @@ def judge_quality(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
 
     A null or empty text has no words, so it fails the base rule and adds nothing to the sketches. Long texts
     are measured whole. A null language or source is a group like any other. A ratio exactly on its threshold
-    passes. A repeated row counts, and is judged, each time. No rows give no rows. Other columns are ignored.
+    passes. Copies of a text count once in their group's sketch, and each is judged. No rows give no rows. Other
+    columns are ignored.
     """
     measured = materialize(measure_documents(docs))
     # Storing the thresholds shows their size, so they are broadcast if small; otherwise a hot group is split.
@@ -84,7 +87,8 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 def sketch_ratios(measured: DataFrame) -> DataFrame:
     """A quantile sketch per group and ``ratio``. Sketches of several corpora may be stored and united."""
     ratios = F.create_map(*(part for name in RATIOS for part in (F.lit(name), _ratio(name))))
-    values = measured.select(*GROUP, F.explode(ratios).alias("ratio", "value"))
+    texts = measured.select(*GROUP, "text_hash", *COUNTS).distinct()
+    values = texts.select(*GROUP, F.explode(ratios).alias("ratio", "value"))
     return quantile_sketch.sketch(values, [*GROUP, "ratio"], "value")
 
 
@@ -101,8 +105,9 @@ def adaptive_thresholds(sketches: DataFrame, fences: Fences = Fences()) -> DataF
     chosen = F.coalesce("own", "language", "corpus")
     least = F.create_map(*(F.lit(part) for name in RATIOS for part in (name, float(fences.least_spread.get(name, 0)))))
     margin = fences.width * F.greatest(chosen["upper"] - chosen["lower"], least[F.col("ratio")])
+    low = F.when(F.col("ratio").isin(*TWO_SIDED), chosen["lower"] - margin).otherwise(0.0)
     return levels.groupBy(*GROUP).agg(
-        F.map_from_entries(F.collect_list(F.struct("ratio", chosen["lower"] - margin))).alias("low"),
+        F.map_from_entries(F.collect_list(F.struct("ratio", low))).alias("low"),
         F.map_from_entries(F.collect_list(F.struct("ratio", chosen["upper"] + margin))).alias("high"),
     )
 
