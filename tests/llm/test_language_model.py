@@ -96,7 +96,9 @@ def test_scores_are_close_to_those_of_seating_customers_one_by_one(spark, model)
         assert rows[at]["score"] > 0.75 * rows[at]["base_score"]
 
 
-def test_splitting_tiles_and_repeating_rows_change_no_score(spark, model):
+@pytest.mark.parametrize("fullest_tiles", [1, 3, 1024])
+def test_splitting_tiles_and_repeating_rows_change_no_score(spark, model, monkeypatch, fullest_tiles):
+    monkeypatch.setattr("wardlens.llm.language_model.FULLEST_TILES", fullest_tiles)
     rows = [(at % 20 or None, chain(at % 20, 50) + " w1 w2" * 30) for at in range(30)]
     whole = score_texts(documents(spark, rows[:20]), model)
     expected = {at: pytest.approx(row) for at, row in by_id(whole).items()}

@@ -5,11 +5,12 @@ parent, and the root draws from a uniform distribution over the vocabulary and o
 reseats the context restaurants given the root, then the root given their tables, then draws both strengths.
 Predictions are averaged over the last sweeps.
 
-Nothing that grows with the corpus is broadcast or fetched: seatings lie in the shards and tiles of
+No count or seating is broadcast or fetched, only a few sums per shard: seatings lie in the shards and tiles of
 ``bigram_tiles``, and the bigrams to be scored are sent there.
 """
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -29,6 +30,8 @@ from wardlens.sources.scratch import materialize, releasing_shuffles
 
 # For sizing only: a typical token with its space.
 TOKEN_BYTES = 6
+# So many of the fullest tiles are sized one by one. All others get as many tasks as the last of these.
+FULLEST_TILES = 1024
 
 
 class Sampling(NamedTuple):
@@ -64,6 +67,13 @@ class PitmanYorModel(NamedTuple):
     tables: DataFrame
 
 
+class TileCopies(NamedTuple):
+    """How many tasks score a tile: the ``usual`` number, or more for the ``hot`` ones."""
+
+    usual: int
+    hot: Mapping[int, int]
+
+
 def fit_language_model(docs: DataFrame, sampling: Sampling = Sampling()) -> PitmanYorModel:
     """Count all tokens and bigrams of ``docs`` and sample their seating.
 
@@ -109,10 +119,11 @@ def score_texts(docs: DataFrame, model: PitmanYorModel, *, tile_tokens: int = Sa
     repeated row is scored each time. No rows give no rows. Other columns are ignored.
     """
     copies = _tile_copies(docs, model, tile_tokens)
-    listed = F.from_json(F.lit(str(copies.tolist())), "array<int>")
+    hot = F.from_json(F.lit(json.dumps(copies.hot)), "map<string, int>")
+    tile = F.col("row") * model.side + F.col("column")
+    count = F.coalesce(F.try_element_at(hot, tile.cast("string")), F.lit(copies.usual))
 
     def to_copies(parcels: DataFrame) -> DataFrame:
-        count = listed[F.col("row") * model.side + F.col("column")]
         return parcels.withColumn("copy", F.explode(F.sequence(F.lit(0), count - 1)))
 
     partial_sums = deliver(
@@ -192,22 +203,28 @@ def _reseat_root(
     return restaurants, Sweep(before.number + 1, strength, root_strength, int(customers), int(tables), root_pull)
 
 
-def _tile_copies(docs: DataFrame, model: PitmanYorModel, tile_tokens: int) -> np.ndarray:
+def _tile_copies(docs: DataFrame, model: PitmanYorModel, tile_tokens: int) -> TileCopies:
     """How many tasks score each tile, so that neither a hot bigram nor a larger corpus overloads one."""
     to_score = (docs.agg(F.sum(F.octet_length(whole_text()) + 1)).first()[0] or 0) / TOKEN_BYTES
-    sizes = model.bigrams.select(*TILE, "tokens").toArrow().sort_by([(name, "ascending") for name in TILE])["tokens"]
-    shares = np.maximum(sizes.to_numpy() / max(model.tokens, 1), 1 / len(sizes))
-    return np.maximum(np.rint(shares * to_score / tile_tokens), 1).astype(np.int64)
+    fullest = model.bigrams.select(*TILE, "tokens").orderBy(F.desc("tokens"), *TILE).limit(FULLEST_TILES).collect()
+
+    def needed(tokens: int) -> int:
+        share = max(tokens / max(model.tokens, 1), 1 / model.side**2)
+        return max(round(share * to_score / tile_tokens), 1)
+
+    counts = {row * model.side + column: needed(tokens) for row, column, tokens in fullest}
+    usual = min(counts.values())
+    return TileCopies(usual, {tile: count for tile, count in counts.items() if count > usual})
 
 
-def _requests(side: int, copies: np.ndarray, batches: Batches) -> Iterator[Columns]:
+def _requests(side: int, copies: TileCopies, batches: Batches) -> Iterator[Columns]:
     """For each block and tile copy, the bigrams to score, each with its document."""
     for keys, tokens in tiles.token_blocks(batches):
         ends, named = np.flatnonzero(tokens == END), keys["doc_id"].is_valid().to_numpy()
         ids, text_hashes = keys["doc_id"].fill_null(0).to_numpy(), keys["text_hash"].to_numpy()
         for tile, places in tiles.places_by_value(tiles.tiles_of(tokens, side)):
-            rows = np.searchsorted(ends, places)
-            for copy, share in tiles.places_by_value((ids[rows] ^ text_hashes[rows]) % copies[tile]):
+            rows, count = np.searchsorted(ends, places), copies.hot.get(tile, copies.usual)
+            for copy, share in tiles.places_by_value((ids[rows] ^ text_hashes[rows]) % count):
                 contexts, words, cells = tiles.local_cells(tokens, places[share])
                 order, is_first = np.argsort(cells), np.diff(rows[share], prepend=-1) > 0
                 present, owners = rows[share][is_first], np.cumsum(is_first) - 1
