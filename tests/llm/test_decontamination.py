@@ -42,6 +42,16 @@ def test_reformatted_and_edited_items_are_found(spark):
     assert sorted(row.doc_id for row in clean.collect()) == [3, 4, 6, 7, 8, 9]
 
 
+@pytest.mark.parametrize(("search", "least_recall"), [(Search(), 0.99), (Search(radius=23), 1)])
+def test_recall_of_items_cut_down_to_the_least_similarity(spark, search, least_recall):
+    items = [prose(1000 + at, 14 + at % 46).split() for at in range(400)]
+    quotes = (" ".join(item[(len(item) - 4) // 5 :]) for item in items)
+    docs = documents(spark, [f"{prose(at, 60)} {quote} {prose(5000 + at, 60)}" for at, quote in enumerate(quotes)])
+    found = find_contamination(docs, frame(spark, BENCHMARK, enumerate(map(" ".join, items))), search)
+    pairs = tuples(found.select("doc_id", "item_id"))
+    assert len(pairs) >= least_recall * len(items) and all(doc_id == item_id for doc_id, item_id in pairs)
+
+
 def test_a_template_that_all_items_share_is_no_match(spark):
     template = prose(0, 40)
     benchmark = frame(spark, BENCHMARK, [(at, f"{template} {prose(at, 6)}") for at in range(1, 60)])
