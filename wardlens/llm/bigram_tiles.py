@@ -7,7 +7,8 @@ context in one shard times the size of the other, plus the place of its word the
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.chunks import Batches, Columns, map_batches, split_words, text_chunks
+from wardlens.llm.chunks import Batches, Columns, map_batches, release_memory, split_words, text_chunks
 from wardlens.llm.parcels import deliver, pack, unpack
 from wardlens.sources.scratch import materialize, staged
 
@@ -35,15 +36,14 @@ TILE = ["row", "column"]
 def count_tokens(texts: DataFrame, tile_tokens: int) -> tuple[int, int, int, DataFrame]:
     """The side of the square, all and distinct tokens, and per ``shard`` a parcel of its sorted tokens and counts."""
 
-    def count(batches: Batches) -> Iterator[Columns]:
-        for _, tokens in token_blocks(batches):
-            yield dict(zip(("token", "n"), np.unique(tokens, return_counts=True)))
+    def count(_: pa.Table, tokens: np.ndarray) -> Iterator[Columns]:
+        yield dict(zip(("token", "n"), _count_in_place(tokens)))
 
     def gather(shard):
         shard = shard.sort_by("token")
         return pa.table({"shard": shard["shard"][:1], "parcel": [pack(shard["token"], shard["n"])]})
 
-    counts = map_batches(texts, count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    counts = map_blocks(texts, count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     with staged(counts) as counts:
         tokens, distinct = counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
         side = math.ceil(max(MIN_SIDE, math.sqrt(tokens / tile_tokens), distinct / (SHARD_SHARE * tile_tokens)))
@@ -56,12 +56,11 @@ def count_tokens(texts: DataFrame, tile_tokens: int) -> tuple[int, int, int, Dat
 def count_bigrams(texts: DataFrame, vocabulary: DataFrame, side: int) -> DataFrame:
     """Per tile: its ``tokens``, the cells seen ``once``, the ``repeated`` ones with their counts, and ``margins``."""
 
-    def count(batches: Batches) -> Iterator[Columns]:
-        for _, tokens in token_blocks(batches):
-            for tile, places in places_by_value(tiles_of(tokens, side)):
-                contexts, words, cells = local_cells(tokens, places)
-                parcel = pack(contexts, words, *np.unique(cells, return_counts=True))
-                yield {"row": [tile // side], "column": [tile % side], "parcel": [parcel]}
+    def count(_: pa.Table, tokens: np.ndarray) -> Iterator[Columns]:
+        for tile, places in places_by_value(tiles_of(tokens, side)):
+            contexts, words, cells = local_cells(tokens, places)
+            parcel = pack(contexts, words, *_count_in_place(cells))
+            yield {"row": [tile // side], "column": [tile % side], "parcel": [parcel]}
 
     def merge(row: int, column: int, *, counted: list, contexts: list, words: list) -> Columns:
         contexts, words = unpack(contexts[0])[0], unpack(words[0])[0]
@@ -72,7 +71,7 @@ def count_bigrams(texts: DataFrame, vocabulary: DataFrame, side: int) -> DataFra
             cells.append(find(contexts, own_contexts)[context] * len(words) + find(words, own_words)[word])
             surpluses.append((cells[-1][own_counts > 1], own_counts[own_counts > 1] - 1))
         cells = np.concatenate(cells)
-        cells, counts = np.unique(cells, return_counts=True)
+        cells, counts = _count_in_place(cells)
         for repeated, surplus in surpluses:
             counts[np.searchsorted(cells, repeated)] += surplus
         return {
@@ -88,13 +87,20 @@ def count_bigrams(texts: DataFrame, vocabulary: DataFrame, side: int) -> DataFra
         TILE,
         merge,
         "row int, column int, tokens long, once binary, repeated binary, margins array<binary>",
-        counted=map_batches(texts, count, "row int, column int, parcel binary"),
+        counted=map_blocks(texts, count, "row int, column int, parcel binary"),
         contexts=along(vocabulary, "row", side),
         words=along(vocabulary, "column", side),
     )
     return materialize(merged)
 
 
+def map_blocks(
+    texts: DataFrame, compute: Callable[[pa.Table, np.ndarray], Iterator[Columns]], schema: str
+) -> DataFrame:
+    """Apply ``compute`` to each of the ``token_blocks``. Unlike a loop, this holds no block while the next fills."""
+    return map_batches(texts, lambda batches: chain.from_iterable(starmap(compute, token_blocks(batches))), schema)
+
+
 def token_blocks(batches: Batches) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """The other columns and the tokens of whole texts, about ``BLOCK_TOKENS`` at a time."""
     others, tokens = [], []
@@ -154,8 +160,18 @@ def along(shards: DataFrame, axis: str, side: int) -> DataFrame:
     return shards.select(F.col("shard").alias(axis), every.alias(across), "parcel")
 
 
+def _count_in_place(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values and their counts. Sorting ``values`` themselves spares a copy."""
+    values.sort()
+    is_first = np.ones(len(values) + 1, bool)
+    is_first[1:-1] = values[1:] != values[:-1]
+    return values[is_first[:-1]], np.diff(np.flatnonzero(is_first))
+
+
 def _drain(others: list[pa.RecordBatch], tokens: list[np.ndarray]) -> tuple[pa.Table, np.ndarray]:
+    release_memory()
     block = pa.Table.from_batches(others), np.concatenate(tokens)
     others.clear()
     tokens.clear()
+    release_memory()
     return block

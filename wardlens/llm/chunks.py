@@ -93,6 +93,12 @@ def text_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
             start += size
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and numpy have separate heaps, and each would keep its own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
@@ -103,8 +109,7 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
-        # The worker lives on, and Arrow would keep this task's peak beside that of the next.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 

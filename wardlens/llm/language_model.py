@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wardlens.llm import bigram_tiles as tiles
 from wardlens.llm import seating
 from wardlens.llm.bigram_tiles import END, TILE, UNKNOWN, along, find
-from wardlens.llm.chunks import Batches, Columns, map_batches
+from wardlens.llm.chunks import Columns
 from wardlens.llm.corpus import KEY, key_columns, keyed_texts, whole_text
 from wardlens.llm.parcels import deliver, pack, unpack
 from wardlens.operators.joins import join_groups, union_all
@@ -130,7 +130,7 @@ def score_texts(docs: DataFrame, model: PitmanYorModel, *, tile_tokens: int = Sa
         [*TILE, "copy"],
         partial(_score_tile, model.sweeps, model.tokens, model.distinct_tokens),
         "doc_id long, text_hash long, ends long, n_tokens long, n_known long, base_score double, score double",
-        requests=map_batches(
+        requests=tiles.map_blocks(
             keyed_texts(docs), partial(_requests, model.side, copies), "row int, column int, copy int, parcel binary"
         ),
         once=to_copies(model.bigrams.withColumnRenamed("once", "parcel")),
@@ -217,20 +217,19 @@ def _tile_copies(docs: DataFrame, model: PitmanYorModel, tile_tokens: int) -> Ti
     return TileCopies(usual, {tile: count for tile, count in counts.items() if count > usual})
 
 
-def _requests(side: int, copies: TileCopies, batches: Batches) -> Iterator[Columns]:
-    """For each block and tile copy, the bigrams to score, each with its document."""
-    for keys, tokens in tiles.token_blocks(batches):
-        ends, named = np.flatnonzero(tokens == END), keys["doc_id"].is_valid().to_numpy()
-        ids, text_hashes = keys["doc_id"].fill_null(0).to_numpy(), keys["text_hash"].to_numpy()
-        for tile, places in tiles.places_by_value(tiles.tiles_of(tokens, side)):
-            rows, count = np.searchsorted(ends, places), copies.hot.get(tile, copies.usual)
-            for copy, share in tiles.places_by_value((ids[rows] ^ text_hashes[rows]) % count):
-                contexts, words, cells = tiles.local_cells(tokens, places[share])
-                order, is_first = np.argsort(cells), np.diff(rows[share], prepend=-1) > 0
-                present, owners = rows[share][is_first], np.cumsum(is_first) - 1
-                documents = named[present], ids[present], text_hashes[present]
-                parcel = pack(contexts, words, cells[order], owners[order], *documents)
-                yield {"row": [tile // side], "column": [tile % side], "copy": [copy], "parcel": [parcel]}
+def _requests(side: int, copies: TileCopies, keys: pa.Table, tokens: np.ndarray) -> Iterator[Columns]:
+    """For each tile copy, the bigrams of a block that it is to score, each with its document."""
+    ends, named = np.flatnonzero(tokens == END), keys["doc_id"].is_valid().to_numpy()
+    ids, text_hashes = keys["doc_id"].fill_null(0).to_numpy(), keys["text_hash"].to_numpy()
+    for tile, places in tiles.places_by_value(tiles.tiles_of(tokens, side)):
+        rows, count = np.searchsorted(ends, places), copies.hot.get(tile, copies.usual)
+        for copy, share in tiles.places_by_value((ids[rows] ^ text_hashes[rows]) % count):
+            contexts, words, cells = tiles.local_cells(tokens, places[share])
+            order, is_first = np.argsort(cells), np.diff(rows[share], prepend=-1) > 0
+            present, owners = rows[share][is_first], np.cumsum(is_first) - 1
+            documents = named[present], ids[present], text_hashes[present]
+            parcel = pack(contexts, words, cells[order], owners[order], *documents)
+            yield {"row": [tile // side], "column": [tile % side], "copy": [copy], "parcel": [parcel]}
 
 
 def _score_tile(sweeps: Sequence[Sweep], tokens: int, distinct: int, *_: int, **parcels: list) -> Columns:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from wardlens.llm.chunks import Columns
+from wardlens.llm.chunks import Columns, release_memory
 from wardlens.operators.joins import union_all
 
 # Before each array: whether it holds differences, its bytes per number, and its compressed size.
@@ -59,8 +59,7 @@ def deliver(keys: Sequence[str], compute: Callable[..., Columns], schema: str, *
     kinds, arrow_schema = list(parcels), to_arrow_schema(DataType.fromDDL(schema))
 
     def open_group(key, group):
-        # Arrow would otherwise keep what the worker's earlier tasks have freed, on top of this one's arrays.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         received = defaultdict(list)
         for kind, parcel in zip(group["kind"].to_pylist(), group["parcel"]):
             received[kind].append(memoryview(parcel.as_buffer()))
