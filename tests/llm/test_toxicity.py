@@ -4,6 +4,7 @@ import pytest
 
 from tests.llm.support import by_id, documents, prose, remainder, stored
 from tests.support import frame
+from wardlens.llm import toxicity
 from wardlens.llm.queries import toxicity_scores
 from wardlens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
@@ -51,6 +52,31 @@ def test_insults_of_another_language_are_learned_but_not_their_neighbours(spark)
     assert rows[0]["score"] > 0.7 > 0.1 > rows[1]["score"]
 
 
+@pytest.mark.parametrize(("insult", "n_learned"), [("idiot", 1), ("grumbix", 2)])
+def test_near_copies_of_a_long_toxic_text_crowd_out_no_insult(spark, insult, n_learned):
+    # The insults and the texts around them are made up for the test.
+    long = " ".join(f"w{at:04d}" for at in range(5000))
+    texts = [f"{long} {insult} {at}" for at in range(40)]
+    texts += [f"{prose(at, 40, 'cc')} шмыг" for at in range(20)]
+    texts += [prose(at, 50, "cc") for at in range(100, 500)]
+    labels = frame(spark, "doc_id long, toxic int", [(at, int(at < 60)) for at in range(len(texts))])
+    model = fit_toxicity(documents(spark, texts), labels)
+    learned = model.lexicon.keys() - ToxicityModel().lexicon.keys()
+    assert "шмыг" in learned and len(learned) == n_learned
+    assert score_toxicity(documents(spark, ["ра шмыг но"]), model).first().score > 0.7
+
+
+def test_the_size_of_a_batch_does_not_change_the_lexicon(spark, monkeypatch):
+    # These insults are made up. Once the first is chosen, the second is weaker than the third, which replaces it.
+    insults = ["qa qb"] * 20 + ["qa"] * 15 + ["qb qc"] * 10 + ["qc"] * 10 + ["qd"] * 9 + ["qe"] * 9
+    texts = [f"{prose(at, 20)} {insult}" for at, insult in enumerate([*insults, *[""] * 400])]
+    labels = frame(spark, "doc_id long, toxic int", [(at, int(at < len(insults))) for at in range(len(texts))])
+    whole = fit_toxicity(documents(spark, texts), labels).lexicon
+    monkeypatch.setattr(toxicity, "CANDIDATES_AT_ONCE", 2)
+    assert fit_toxicity(documents(spark, texts), labels).lexicon == whole
+    assert whole.keys() - ToxicityModel().lexicon.keys() == {"qa", "qc", "qd", "qe"}
+
+
 def test_no_labels_leave_the_prior(spark):
     model = fit_toxicity(documents(spark, ["text"]), frame(spark, "doc_id long, toxic int", [(0, None), (None, 1)]))
     assert model.lexicon == ToxicityModel().lexicon and model.weights == pytest.approx(ToxicityModel().weights)

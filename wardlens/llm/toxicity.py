@@ -21,6 +21,7 @@ from wardlens.llm.corpus import keyed_texts
 from wardlens.llm.toxicity_grammar import INSULT, OTHER, PRIOR_WEIGHTS, VIOLENCE, WORD_CLASSES, clause_grammar
 from wardlens.llm.training import SampleBound, binary_labels, draw_sample
 from wardlens.llm.transducers import best_path
+from wardlens.operators.joins import join_groups
 from wardlens.sources.scratch import staged
 
 # The weight of the hazard that a text is toxic without any matched clause.
@@ -29,8 +30,8 @@ STEM_LENGTHS = (4, 5, 6)
 # The least share of toxic texts among those with a learned word, or with a learned stem, which is riskier.
 MIN_WORD_PRECISION = 0.6
 MIN_STEM_PRECISION = 0.95
-# So many of the best-supported terms compete for a place in the lexicon.
-MAX_CANDIDATES = 4096
+# So many terms are fetched at a time. This bounds memory, and has no effect on which are learned.
+CANDIDATES_AT_ONCE = 4096
 PRIOR_DEVIATION = 1.5
 FITTING_STEPS = 300
 
@@ -113,44 +114,97 @@ def _learn_insults(sample: DataFrame, prior: ToxicityModel) -> list[str]:
     """Terms that explain the toxic texts which the known insults do not.
 
     They are chosen greedily, and only unexplained texts count for a term. So a harmless word is not blamed for
-    standing next to an insult, however many near copies repeat the two.
+    standing next to an insult, however many near copies repeat the two. Batches of the strongest terms are
+    fetched until no term with enough evidence is left.
     """
     sizes = dict(sample.groupBy("label").count().collect())
     if len(sizes) < 2:
         return []
-    with staged(_count_terms(sample)) as terms:
+    base_rate, learned = sizes[1] / sum(sizes.values()), []
+    with staged(_count_terms(sample).where(F.col("texts") > 1)) as terms:
         # A term must be likelier than chance by a factor of the number of terms tried.
         least_evidence = math.log(1 + terms.count())
         needed = F.when(F.col("term").endswith("*"), MIN_STEM_PRECISION).otherwise(MIN_WORD_PRECISION)
         precise = terms.where((F.col("toxic") >= needed * F.col("texts")) & ~F.col("term").isin(*prior.lexicon))
-        best = precise.orderBy(F.desc("toxic"), F.length("term"), "term").limit(MAX_CANDIDATES).toArrow()
-    if not len(best):
-        return []
-    candidates, clean = best["term"].combine_chunks(), best["texts"].to_numpy() - best["toxic"].to_numpy()
-    known = _any_term(prior, INSULT)
+        while True:
+            with staged(_unexplained(sample, prior, learned)) as texts:
+                batch = _strongest_terms(texts, precise, base_rate, least_evidence)
+                if not len(batch):
+                    return learned
+                present = _fetch_presence(texts, batch["term"].combine_chunks())
+            is_last = len(batch) < CANDIDATES_AT_ONCE
+            chosen = list(_cover(present, batch["clean"].to_numpy(), base_rate, least_evidence, is_last))
+            learned += [batch["term"][index].as_py() for index in chosen]
+            if is_last or not chosen:
+                return learned
+
+
+def _unexplained(sample: DataFrame, prior: ToxicityModel, learned: list[str]) -> DataFrame:
+    """The toxic texts that have neither an insult of the ``prior`` nor a ``learned`` term."""
+    known, terms = _any_term(prior, INSULT), pa.array(learned, pa.string())
+
+    def keep(batches: Batches) -> Iterator[Columns]:
+        for chunk in text_chunks(batches):
+            explained = pc.match_substring_regex(pc.utf8_lower(chunk["text"]), known).to_numpy(zero_copy_only=False)
+            if len(terms):
+                explained = explained | _presence(chunk["text"], terms).any(axis=1)
+            yield {name: chunk[name].filter(~explained) for name in chunk.schema.names}
+
+    toxic = sample.where(F.col("label") == 1).select("label", "text")
+    return map_batches(toxic, keep, toxic.schema)
+
+
+def _strongest_terms(texts: DataFrame, terms: DataFrame, base_rate: float, least_evidence: float) -> pa.Table:
+    """A batch of the ``terms`` with the most evidence in the toxic ``texts``, in the order that breaks their ties."""
+    counted = join_groups(terms, _count_terms(texts).select("term", F.col("toxic").alias("support")), ["term"])
+    support, clean = F.col("support"), F.col("texts") - F.col("toxic")
+    rate = F.least(F.greatest(support / F.greatest(support + clean, F.lit(1)), F.lit(base_rate)), F.lit(1 - 1e-9))
+    evidence = support * F.log(rate / base_rate) + clean * F.log((1 - rate) / (1 - base_rate))
+    passing = counted.where((rate >= MIN_WORD_PRECISION) & (evidence > least_evidence))
+    ranked = passing.withColumns({"evidence": evidence, "clean": clean, "length": F.length("term")})
+    batch = ranked.orderBy(F.desc("evidence"), F.desc("toxic"), "length", "term").limit(CANDIDATES_AT_ONCE).toArrow()
+    return batch.sort_by([("toxic", "descending"), ("length", "ascending"), ("term", "ascending")])
+
+
+def _fetch_presence(texts: DataFrame, terms: pa.Array) -> np.ndarray:
+    """The ``_presence`` of the terms in all texts, which travels as bits."""
 
     def mark(chunk: pa.RecordBatch) -> Columns:
-        present = np.zeros((len(chunk), len(candidates) + 1), bool)
-        for vocabulary, rows, codes in _terms(chunk["text"]):
-            present[rows, pc.index_in(vocabulary, candidates).fill_null(-1).to_numpy()[codes]] = True
-        present[pc.match_substring_regex(pc.utf8_lower(chunk["text"]), known).to_numpy(zero_copy_only=False)] = False
-        return {"present": [row.tobytes() for row in np.packbits(present[:, :-1], axis=1)]}
+        return {"present": [row.tobytes() for row in np.packbits(_presence(chunk["text"], terms), axis=1)]}
 
-    marks = annotate(sample.where(F.col("label") == 1), mark, "present binary").toArrow()["present"].to_pylist()
+    marks = annotate(texts, mark, "present binary").toArrow()["present"].to_pylist()
     packed = np.frombuffer(b"".join(marks), np.uint8).reshape(len(marks), -1)
-    present = np.unpackbits(packed, axis=1, count=len(candidates)).view(bool)
-    chosen = _cover(present, clean, sizes[1] / sum(sizes.values()), least_evidence)
-    return [candidates[index].as_py() for index in chosen]
+    return np.unpackbits(packed, axis=1, count=len(terms)).view(bool)
 
 
-def _cover(present: np.ndarray, clean: np.ndarray, base_rate: float, least_evidence: float) -> Iterator[int]:
-    """Columns of the toxic texts by terms, each time that with the best log-likelihood ratio over the base rate."""
-    toxic, unexplained = present.sum(axis=0), np.ones(len(present), bool)
-    while True:
+def _presence(texts: pa.Array, terms: pa.Array) -> np.ndarray:
+    """Per text and term, whether the text has the term."""
+    present = np.zeros((len(texts), len(terms) + 1), bool)
+    for vocabulary, rows, codes in _terms(texts):
+        present[rows, pc.index_in(vocabulary, terms).fill_null(-1).to_numpy()[codes]] = True
+    return present[:, :-1]
+
+
+def _cover(
+    present: np.ndarray, clean: np.ndarray, base_rate: float, least_evidence: float, is_last: bool
+) -> Iterator[int]:
+    """Columns of the toxic texts by terms, each time that with the best log-likelihood ratio over the base rate.
+
+    Evidence only falls as texts are explained. So no term of a later batch can be the best as long as the choice
+    ranks no lower than the weakest column did at first; unless the batch ``is_last``, it ends there.
+    """
+
+    def weigh(toxic: np.ndarray) -> np.ndarray:
         rate = np.clip(toxic / np.maximum(toxic + clean, 1), base_rate, 1 - 1e-9)
         evidence = toxic * np.log(rate / base_rate) + clean * np.log((1 - rate) / (1 - base_rate))
-        best = int(np.where(rate >= MIN_WORD_PRECISION, evidence, 0).argmax())
-        if rate[best] < MIN_WORD_PRECISION or evidence[best] <= least_evidence:
+        return np.where(rate >= MIN_WORD_PRECISION, evidence, 0)
+
+    toxic, unexplained = present.sum(axis=0), np.ones(len(present), bool)
+    weakest = min((evidence, -column) for column, evidence in enumerate(weigh(toxic)))
+    while True:
+        evidence = weigh(toxic)
+        best = int(evidence.argmax())
+        if evidence[best] <= least_evidence or (not is_last and (evidence[best], -best) < weakest):
             return
         yield best
         explained = unexplained & present[:, best]
@@ -158,7 +212,7 @@ def _cover(present: np.ndarray, clean: np.ndarray, base_rate: float, least_evide
 
 
 def _count_terms(sample: DataFrame) -> DataFrame:
-    """The number of ``texts``, and of ``toxic`` ones, for each ``term`` that more than one text has."""
+    """The number of ``texts``, and of ``toxic`` ones, for each ``term``."""
 
     def count(batches: Batches) -> Iterator[Columns]:
         for chunk in text_chunks(batches):
@@ -171,7 +225,7 @@ def _count_terms(sample: DataFrame) -> DataFrame:
                 }
 
     counted = map_batches(sample, count, "term string, texts long, toxic long").groupBy("term")
-    return counted.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")).where(F.col("texts") > 1)
+    return counted.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
 
 
 def _terms(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
