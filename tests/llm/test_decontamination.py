@@ -42,7 +42,7 @@ def test_reformatted_and_edited_items_are_found(spark):
     assert sorted(row.doc_id for row in clean.collect()) == [3, 4, 6, 7, 8, 9]
 
 
-@pytest.mark.parametrize(("search", "least_recall"), [(Search(), 0.99), (Search(radius=23), 1)])
+@pytest.mark.parametrize(("search", "least_recall"), [(Search(), 1), (Search(radius=23), 1)])
 def test_recall_of_items_cut_down_to_the_least_similarity(spark, search, least_recall):
     items = [prose(1000 + at, 14 + at % 46).split() for at in range(400)]
     quotes = (" ".join(item[(len(item) - 4) // 5 :]) for item in items)
@@ -52,6 +52,18 @@ def test_recall_of_items_cut_down_to_the_least_similarity(spark, search, least_r
     assert len(pairs) >= least_recall * len(items) and all(doc_id == item_id for doc_id, item_id in pairs)
 
 
+def test_the_similarity_alone_decides_however_far_the_fingerprint_lies(spark):
+    draw = random.Random(1)
+    items = [[f"w{at}x{place}" for place in range(draw.randint(5, 120))] for at in range(60)]
+    # One word that is repeated in place of a cut part pulls the fingerprint its own way.
+    texts = [["la"] * 40 + item[(len(item) - 4) // 5 + more :] + ["la"] * 40 for item in items for more in (0, 1)]
+    benchmark = frame(spark, BENCHMARK, enumerate(map(" ".join, items)))
+    found = find_contamination(documents(spark, map(" ".join, texts)), benchmark).collect()
+    expected = [(2 * at, at, 40 - (len(item) - 4) // 5) for at, item in enumerate(items)]
+    assert sorted((row.doc_id, row.item_id, row.first_word) for row in found) == expected
+    assert max(row.distance for row in found) > 23
+
+
 def test_a_template_that_all_items_share_is_no_match(spark):
     template = prose(0, 40)
     benchmark = frame(spark, BENCHMARK, [(at, f"{template} {prose(at, 6)}") for at in range(1, 60)])

@@ -5,6 +5,9 @@ items of that size (Norouzi et al., "Fast Search in Hamming Space with Multi-Ind
 returns every item within the radius. Exact weighted-shingle similarity then decides. A window is not
 fingerprinted if all benchmark shingles in it together weigh too little for any item; that loses no match.
 
+An edit can move a matching window beyond any radius. So where a text has one of an item's rarest shingles but
+does not quote it whole, the farther windows that hold enough of the item's weight are verified too.
+
 The benchmark is searched in blocks of bounded size, each in one pass over the corpus without a shuffle.
 """
 
@@ -30,6 +33,8 @@ BLOCK_RADIUS = 2
 # An item's entries in the index take about as much memory as so many of its words.
 INDEX_WORDS_PER_ITEM = 64
 WINDOWS_AT_ONCE = 2048
+# How far the index looks in a search without a radius. This divides the work, and loses no match.
+INDEX_RADIUS = 14
 
 _SHINGLE_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MATCHES = "doc_id long, text_hash long, item_id long, first_word long, n_words long, distance int, similarity double"
@@ -39,11 +44,12 @@ class Search(NamedTuple):
     """What counts as a match, and how many benchmark words a task holds at once (beside one longer item).
 
     Fingerprints are taken over single words, so that an edit moves them far less than it moves the similarity.
+    The similarity alone decides, unless a ``radius`` is given that a match's fingerprint must also lie within.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 14
+    radius: int | None = None
     words_per_pass: int = 1 << 20
 
 
@@ -64,7 +70,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = S
     window, and long ones are searched whole. Repeated items count once, a repeated document is reported each time,
     and null ids stay null. If either table is empty, so is the result. Other columns are ignored.
     """
-    if search.shingle_words < 1 or not 0 < search.min_similarity <= 1 or not 0 <= search.radius <= WIDTH:
+    if search.shingle_words < 1 or not 0 < search.min_similarity <= 1 or not 0 <= (search.radius or 0) <= WIDTH:
         raise ValueError(f"not a possible search: {search}")
     shingles = _weighted_shingles(benchmark, search)
     found = [local_frame(docs.sparkSession, [], DataType.fromDDL(_MATCHES))]
@@ -111,8 +117,12 @@ class ItemIndex:
         self._known, entries = np.unique(self._shingles, return_index=True)
         self._known_weights = self._weights[entries]
         sizes, fingerprints = items["n_words"].to_numpy(), items["fingerprint"].to_numpy().view(np.uint64)
+        self._sizes, self._fingerprints = sizes, fingerprints
+        self._radius = INDEX_RADIUS if search.radius is None else search.radius
+        self._least_share = search.min_similarity * (1 - 1e-6)
+        self._key_items, self._key_bounds = self._key_shingles()
         self._by_size = {
-            int(size): (np.flatnonzero(sizes == size), MultiIndex(fingerprints[sizes == size], search.radius))
+            int(size): (np.flatnonzero(sizes == size), MultiIndex(fingerprints[sizes == size], self._radius))
             for size in np.unique(sizes)
         }
 
@@ -122,39 +132,94 @@ class ItemIndex:
             words = plain_words(chunk["text"])
             hashes, bounds = words.hashes(), np.append(0, np.cumsum(words.counts()))
             shingles = _shingle_hashes(hashes, self._search.shingle_words)
+            hits, entries = self._hits(shingles, bounds)
             best = {}
-            for item, start, end, distance in self._candidates(hashes, shingles, bounds):
-                row = words.rows[start]
-                similarity = self._similarity(item, shingles[start : end - self._search.shingle_words + 1])
-                if similarity >= self._search.min_similarity and similarity > best.get((row, item), [0])[0]:
-                    best[row, item] = (similarity, self._ids[item], start - bounds[row], end - start, distance)
+            self._verify(self._near_windows(hashes, bounds, hits, entries), shingles, words.rows, bounds, best)
+            if self._search.radius is None:
+                whole = {pair for pair, (similarity, *_) in best.items() if similarity == 1}
+                farther = self._far_windows(hashes, bounds, hits, entries, whole)
+                self._verify(farther, shingles, words.rows, bounds, best)
             if best:
-                found = dict(zip(("similarity", "item_id", "first_word", "n_words", "distance"), zip(*best.values())))
+                found = dict(zip(("similarity", "first_word", "item_id", "n_words", "distance"), zip(*best.values())))
                 yield {**found, **{name: chunk[name].take([row for row, _ in best]) for name in KEY}}
 
-    def _candidates(self, hashes: np.ndarray, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-        """The item, start, end and distance of the windows within the radius of an item, in text order per item."""
-        width = self._search.shingle_words
+    def _verify(
+        self, windows: Iterator[tuple], shingles: np.ndarray, rows: np.ndarray, bounds: np.ndarray, best: dict
+    ) -> None:
+        """Enter in ``best`` each window that matches its item better, or as well and earlier, than the one there."""
+        for item, start, end, distance in windows:
+            row, first_word = rows[start], start - bounds[rows[start]]
+            similarity = self._similarity(item, shingles[start : end - self._search.shingle_words + 1])
+            to_beat, its_word, *_ = best.get((row, item), (self._search.min_similarity, np.inf))
+            if (similarity, -first_word) > (to_beat, -its_word):
+                best[row, item] = (similarity, first_word, self._ids[item], end - start, distance)
+
+    def _hits(self, shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where a text has a shingle of the benchmark, and which of the known shingles it is."""
         entries = np.minimum(np.searchsorted(self._known, shingles), len(self._known) - 1)
         hits = np.flatnonzero(self._known[entries] == shingles)
-        hits = hits[hits + width <= bounds[np.searchsorted(bounds, hits, "right")]]
-        after = np.searchsorted(bounds, hits, "right")
-        text_start, text_end = bounds[after - 1], bounds[after]
-        weight_before = np.append(0, np.cumsum(self._known_weights[entries[hits]]))
+        hits = hits[hits + self._search.shingle_words <= bounds[np.searchsorted(bounds, hits, "right")]]
+        return hits, entries[hits]
+
+    def _near_windows(
+        self, hashes: np.ndarray, bounds: np.ndarray, hits: np.ndarray, entries: np.ndarray
+    ) -> Iterator[tuple]:
+        """The item, start, end and distance of the windows within the radius of an item."""
+        weights = self._known_weights[entries]
         for size, (members, index) in self._by_size.items():
-            # Windows are listed under their first hit, and must reach the hit that brings enough weight.
-            needed = self._search.min_similarity * self._totals[members].min() * (1 - 1e-6)
-            enough = np.searchsorted(weight_before[1:], weight_before[:-1] + needed)
-            reach = np.append(hits, len(hashes) + size)[enough] + width
-            earliest = np.maximum.reduce([reach - size, np.append(0, hits + 1)[:-1], text_start])
-            latest = np.minimum(hits, np.maximum(text_end - size, text_start))
-            first_hits, all_starts = expand_ranges(earliest, latest + 1)
-            all_ends = np.minimum(all_starts + size, text_end[first_hits])
-            for at in range(0, len(all_starts), WINDOWS_AT_ONCE):
-                starts, ends = all_starts[at : at + WINDOWS_AT_ONCE], all_ends[at : at + WINDOWS_AT_ONCE]
-                for window, member, distance in sorted(index.within_radius(window_fingerprints(hashes, starts, ends))):
+            for starts, ends in self._heavy_windows(bounds, hits, weights, size, self._totals[members].min()):
+                for window, member, distance in index.within_radius(window_fingerprints(hashes, starts, ends)):
                     yield members[member], starts[window], ends[window], distance
 
+    def _far_windows(
+        self, hashes: np.ndarray, bounds: np.ndarray, hits: np.ndarray, entries: np.ndarray, whole: set[tuple]
+    ) -> Iterator[tuple]:
+        """Likewise for all that could match beyond the radius, except where the text quotes the item ``whole``."""
+        rows, weights = np.searchsorted(bounds, hits, "right") - 1, self._known_weights[entries]
+        hit_bounds, held = np.searchsorted(hits, bounds), np.bincount(rows, weights)
+        texts, present = np.divmod(np.unique(rows << 32 | entries), 1 << 32)
+        asking, keys = expand_ranges(self._key_bounds[present], self._key_bounds[present + 1])
+        texts, items = texts[asking], self._key_items[keys]
+        possible = held[texts] >= self._least_share * self._totals[items]
+        for row, item in set(zip(texts[possible].tolist(), items[possible].tolist())) - whole:
+            own = np.arange(*hit_bounds[row : row + 2])
+            own = own[np.isin(self._known[entries[own]], self._shingles[slice(*self._bounds[item : item + 2])])]
+            size, total = self._sizes[item], self._totals[item]
+            for starts, ends in self._heavy_windows(bounds, hits[own], weights[own], size, total):
+                distances = np.bitwise_count(window_fingerprints(hashes, starts, ends) ^ self._fingerprints[item])
+                for window in np.flatnonzero(distances > self._radius):
+                    yield item, starts[window], ends[window], int(distances[window])
+
+    def _heavy_windows(
+        self, bounds: np.ndarray, hits: np.ndarray, weights: np.ndarray, size: int, total: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of the starts and ends of the windows whose hits weigh enough for an item of this ``total``."""
+        after = np.searchsorted(bounds, hits, "right")
+        text_start, text_end = bounds[after - 1], bounds[after]
+        weight_before = np.append(0, np.cumsum(weights))
+        # Windows are listed under their first hit, and must reach the hit that brings enough weight.
+        enough = np.searchsorted(weight_before[1:], weight_before[:-1] + self._least_share * total)
+        reach = np.append(hits, bounds[-1] + size)[enough] + self._search.shingle_words
+        earliest = np.maximum.reduce([reach - size, np.append(0, hits + 1)[:-1], text_start])
+        latest = np.minimum(hits, np.maximum(text_end - size, text_start))
+        first_hits, starts = expand_ranges(earliest, latest + 1)
+        ends = np.minimum(starts + size, text_end[first_hits])
+        for at in range(0, len(starts), WINDOWS_AT_ONCE):
+            yield starts[at : at + WINDOWS_AT_ONCE], ends[at : at + WINDOWS_AT_ONCE]
+
+    def _key_shingles(self) -> tuple[np.ndarray, np.ndarray]:
+        """Items listed by known shingle, and the bounds of each list.
+
+        An item is listed under its rarest shingles, as many as weigh more than a match may lack.
+        """
+        items = np.repeat(np.arange(len(self._ids)), np.diff(self._bounds))
+        order = np.lexsort((-self._weights, items))
+        before = np.append(0, np.cumsum((self._counts * self._weights)[order]))
+        is_key = before[:-1] - before[self._bounds[items]] <= (1 - self._least_share) * self._totals[items]
+        entries = np.searchsorted(self._known, self._shingles[order][is_key])
+        by_entry = np.argsort(entries)
+        return items[is_key][by_entry], np.searchsorted(entries[by_entry], np.arange(len(self._known) + 1))
+
     def _similarity(self, item: int, window: np.ndarray) -> float:
         own, window = slice(*self._bounds[item : item + 2]), np.sort(window)
         present = np.searchsorted(window, self._shingles[own], "right") - np.searchsorted(window, self._shingles[own])
