@@ -9,12 +9,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import by_id, documents, prose, stored
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored
 from tests.support import frame, tuples
 from wardlens.llm.identifiers import certain_spans
 from wardlens.llm.personal_data import default_span_model, fit_span_model, likely_spans, redact_personal_data
 from wardlens.llm.queries import personal_data_spans
 from wardlens.llm.semi_crf import Lattice, Segment, SemiCrf
+from wardlens.llm.span_bounds import SpanBounds
 from wardlens.llm.span_examples import made_up_examples
 from wardlens.llm.span_features import candidates
 
@@ -93,6 +94,40 @@ def test_a_new_kind_is_learned_from_annotations(spark):
     assert likely_spans("see record MRN-70412 first", [], model) == [("record", 11, 20)]
 
 
+def test_personal_data_needs_no_digit_sign_or_title(spark, model):
+    # The address and the secret are made up for the test.
+    texts = {
+        "hello\nwrite to lena at example.com today": "hello\nwrite to <email> today",
+        'use api_key = "kQzRwXpLmNvBtYcHdGfJsAeU" here': 'use api_key = "<secret>" here',
+        "we met at noon. Then we left": "we met at noon. Then we left",
+    }
+    redacted = redact_personal_data(documents(spark, texts), model).orderBy("doc_id").select("redacted")
+    assert tuples(redacted) == list(zip(texts.values()))
+
+
+def test_untitled_names_are_learned_and_unlearnable_spans_are_reported(spark):
+    # The names are made up for the test.
+    parts = [(f"{prose(at, 6)} signed ", prose(-at, 2)[:-1].title()) for at in range(1, 60)]
+    rows = [(f"{one}{name} today", [("name", len(one), len(one + name))]) for one, name in parts]
+    rows.append(("half a word", [("name", 0, 2)]))
+    annotated = frame(spark, "text string, spans array<struct<kind: string, start: long, end: long>>", rows)
+    with pytest.warns(UserWarning, match="^1 spans are not learned"):
+        model = fit_span_model(annotated)
+    redacted = redact_personal_data(documents(spark, ["it was signed Lena Ortiz today"]), model)
+    assert redacted.first().redacted == "it was signed <name> today"
+
+
+@pytest.mark.parametrize("noise", [0, 1, 3])
+def test_the_bounds_keep_every_span_that_could_be_chosen(model, noise):
+    model = model._replace(weights=model.weights + np.random.default_rng(0).normal(0, noise, model.weights.shape))
+    text = "\n".join([*(line for line, _ in made_up_examples(300, seed=3)), *ODD_TEXTS[1:], "+٣² (a) b_c—ǅ", ""])
+    places = SpanBounds(model).promising(text)
+    for at, line in enumerate(text.split("\n")):
+        if segments := [segment for _, _, segment in candidates(line)]:
+            needed = {segment[:2] for segment in itertools.compress(segments, model.could_be_chosen(segments))}
+            assert needed <= set(map(tuple, places.get(at, []))) <= {segment[:2] for segment in segments}
+
+
 def test_the_dynamic_programs_equal_listing_all_labellings():
     draw = np.random.default_rng(0)
     places = [(first, stop) for first, stop in itertools.combinations(range(5), 2) if stop - first <= 2]

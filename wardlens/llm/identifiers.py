@@ -15,6 +15,8 @@ class Span(NamedTuple):
 
 
 KINDS = ("email", "ip", "card", "phone")
+# Every identifier has such a character.
+NEEDED_CHARACTER = "[0-9@]"
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")

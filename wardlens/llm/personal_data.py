@@ -3,10 +3,11 @@
 Well-formed identifiers are certain and always reported. A semi-Markov conditional random field labels the rest
 of each line, choosing boundaries and types together. It finds what no strict pattern does: disguised addresses,
 national phone numbers, mistyped cards, social security numbers, access secrets and titled names. This is one pass
-with no shuffle, and lines without an anchor, where no segment is possible, are passed over in bulk.
+with no shuffle, and every span of every line is weighed: in bulk by a bound on its score, then exactly if need be.
 """
 
 import itertools
+import warnings
 from collections.abc import Iterable, Sequence
 
 import numpy as np
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.chunks import Columns, annotate
 from wardlens.llm.corpus import keyed_texts, whole_text
-from wardlens.llm.identifiers import KINDS, Span, certain_spans
+from wardlens.llm.identifiers import KINDS, NEEDED_CHARACTER, Span, certain_spans
 from wardlens.llm.semi_crf import Lattice, SemiCrf, fit_semi_crf
+from wardlens.llm.span_bounds import SpanBounds
 from wardlens.llm.span_examples import made_up_examples
-from wardlens.llm.span_features import ANCHOR, candidates
+from wardlens.llm.span_features import MAX_TOKENS, candidates
 from wardlens.llm.training import SampleBound, draw_sample
 
 # A long line of numbers has many candidates per token; only so many are held before the hopeless ones go.
@@ -40,21 +42,27 @@ def find_personal_data(docs: DataFrame, model: SemiCrf | None = None) -> DataFra
     time. No rows give no rows. Other columns are ignored.
     """
     model = model or default_span_model()
-    return annotate(keyed_texts(docs), lambda chunk: {"spans": _spans_of_texts(chunk["text"], model)}, _SPANS)
+    bounds = SpanBounds(model)
+    return annotate(keyed_texts(docs), lambda chunk: {"spans": _spans_of_texts(chunk["text"], model, bounds)}, _SPANS)
 
 
 def redact_personal_data(docs: DataFrame, model: SemiCrf | None = None) -> DataFrame:
     """Like ``find_personal_data``, but with the ``redacted`` text, in which each span is its kind in angle brackets."""
     model = model or default_span_model()
+    bounds = SpanBounds(model)
 
     def redact(chunk: pa.RecordBatch) -> Columns:
-        return {"redacted": list(map(_redacted, chunk["text"].to_pylist(), _spans_of_texts(chunk["text"], model)))}
+        spans = _spans_of_texts(chunk["text"], model, bounds)
+        return {"redacted": list(map(_redacted, chunk["text"].to_pylist(), spans))}
 
     return annotate(keyed_texts(docs), redact, "redacted string")
 
 
 def fit_span_model(annotated: DataFrame, bound: SampleBound = SampleBound(2000, 1 << 20)) -> SemiCrf:
-    """Learn from a bounded sample of rows with ``text`` and all its ``spans``, added to the made-up examples."""
+    """Learn from a bounded sample of rows with ``text`` and all its ``spans``, added to the made-up examples.
+
+    Warns of spans that the model cannot learn, since they are not up to ``MAX_TOKENS`` whole tokens of one line.
+    """
     texts = annotated.select(F.lit(None).alias("doc_id"), whole_text(), "spans")
     rows = draw_sample(texts, "spans", bound).toArrow().sort_by("text_hash").to_pylist()
     own = ((row["text"], [Span(*map(span.get, Span._fields)) for span in row["label"]]) for row in rows)
@@ -66,9 +74,11 @@ def default_span_model() -> SemiCrf:
     return _fit(made_up_examples())
 
 
-def likely_spans(line: str, certain: Sequence[Span], model: SemiCrf) -> list[Span]:
-    """The entities in the best labelling of a line whose ``certain`` spans are settled."""
-    found, waiting = [], candidates(line, certain)
+def likely_spans(
+    line: str, certain: Sequence[Span], model: SemiCrf, places: Iterable[Sequence[int]] | None = None
+) -> list[Span]:
+    """The entities in the best labelling of a line whose ``certain`` spans are settled, among ``places`` if given."""
+    found, waiting = [], candidates(line, certain, places)
     while batch := list(itertools.islice(waiting, SEGMENTS_AT_ONCE)):
         found += itertools.compress(batch, model.could_be_chosen([segment for _, _, segment in batch]))
     if not found:
@@ -78,29 +88,37 @@ def likely_spans(line: str, certain: Sequence[Span], model: SemiCrf) -> list[Spa
 
 
 def _fit(texts: Iterable[tuple[str, Sequence[Span]]]) -> SemiCrf:
-    examples = []
+    examples, n_unlearnable = [], 0
     for text, spans in texts:
         kinds, offset = {(span.start, span.end): span.kind for span in spans}, 0
         for line in text.split("\n"):
-            found = list(candidates(line, certain_spans(line)))
+            certain = certain_spans(line)
+            found = list(candidates(line, certain))
             places = ((offset + start, offset + end) for start, end, _ in found)
-            entities = {index: kinds[place] for index, place in enumerate(places) if place in kinds}
+            entities = {index: kinds.pop(place) for index, place in enumerate(places) if place in kinds}
             examples.append(([segment for _, _, segment in found], entities))
+            for _, start, end in certain:
+                kinds = {at: kind for at, kind in kinds.items() if at[1] <= offset + start or offset + end <= at[0]}
             offset += len(line) + 1
+        n_unlearnable += len(kinds)
+    if n_unlearnable:
+        warnings.warn(f"{n_unlearnable} spans are not learned: each must be 1 to {MAX_TOKENS} whole tokens of a line")
     return fit_semi_crf(examples)
 
 
-def _spans_of_texts(texts: pa.Array, model: SemiCrf) -> list[list[tuple]]:
+def _spans_of_texts(texts: pa.Array, model: SemiCrf, bounds: SpanBounds) -> list[list[tuple]]:
     split = pc.split_pattern(texts, "\n")
     lines, rows = split.flatten(), pc.list_parent_indices(split).to_numpy()
     before = np.append(0, np.cumsum(pc.utf8_length(lines).to_numpy() + 1))
-    anchored = pc.indices_nonzero(pc.match_substring_regex(lines, ANCHOR)).to_numpy()
-    offsets = before[anchored] - before[np.searchsorted(rows, rows[anchored])]
+    offsets = (before[:-1] - before[np.searchsorted(rows, rows)]).tolist()
+    places = bounds.promising("\n".join(texts.to_pylist()))
     found = [[] for _ in range(len(texts))]
-    for line, row, offset in zip(lines.take(anchored).to_pylist(), rows[anchored], offsets.tolist()):
+    for at in {*places, *pc.indices_nonzero(pc.match_substring_regex(lines, NEEDED_CHARACTER)).to_pylist()}:
+        line, offset = lines[at].as_py(), offsets[at]
         certain = certain_spans(line)
-        for spans, is_certain in ((certain, True), (likely_spans(line, certain, model), False)):
-            found[row] += [(kind, offset + start, offset + end, is_certain) for kind, start, end in spans]
+        likely = likely_spans(line, certain, model, map(np.ndarray.tolist, places[at])) if at in places else []
+        for spans, is_certain in ((certain, True), (likely, False)):
+            found[rows[at]] += [(kind, offset + start, offset + end, is_certain) for kind, start, end in spans]
     ranks = {kind: rank for rank, kind in enumerate(KINDS)}
     return [sorted(spans, key=lambda span: (ranks.get(span[0], len(KINDS)), span)) for spans in found]
 

@@ -33,10 +33,14 @@ class SemiCrf(NamedTuple):
 
         No other segment is part of a best labelling, so a decoder need not keep it.
         """
+        scores = self.weights[_feature_matrix(segments, self.feature_rows)].sum(axis=1)
+        return ((scores + self.best_gains())[:, 1:] > 0).any(axis=1)
+
+    def best_gains(self) -> np.ndarray:
+        """Per label, the most that the transitions into and out of a segment gain over staying outside."""
         gain_entering = (self.transitions - self.transitions[:, [OUTSIDE]]).max(axis=0)
         gain_leaving = (self.transitions - self.transitions[OUTSIDE]).max(axis=1)
-        scores = self.weights[_feature_matrix(segments, self.feature_rows)].sum(axis=1)
-        return ((scores + gain_entering + gain_leaving)[:, 1:] > 0).any(axis=1)
+        return gain_entering + gain_leaving
 
 
 class Lattice:

@@ -1,6 +1,6 @@
 """Made-up annotated lines, from which the span model learns when a user has none of their own.
 
-In a template, # is a digit, ~ a hexadecimal digit, ^ a letter or digit, & a word and % a capitalised word.
+In a template, # is a digit, ~ a hexadecimal digit, ? a letter, ^ a letter or digit, & a word and % a capitalised word.
 """
 
 import random
@@ -13,6 +13,7 @@ from wardlens.llm.identifiers import Span
 # Per kind: what may introduce a value, and the templates of the value, each separated by bars.
 ENTITIES = [
     ("email", "|mail |contact: |write to ", "& [at] & [dot] com|&.&(at)&.org|& at & dot net|&##[at]&.de|& @ &.com"),
+    ("email", "|mail |contact: |write to ", "& at &.com|&.& at &.org"),
     ("ip", "|address |host |from ", "2001:db8::~~~~:~~~|fe80::~~~~:~~~~:~~~~|~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~"),
     ("card", "||card |visa ", "################|################|#### #### #### ####|####-####-####-####"),
     ("card", "|card |amex ", "3### ###### #####|3###-######-#####"),
@@ -21,6 +22,7 @@ ENTITIES = [
     ("ssn", "||SSN |ssn: ", "###-##-####"),
     ("secret", 'token = "|api_key = "|secret: |password=|Bearer |key=', f"{'~' * 32}|{'~' * 40}|{'^' * 24}|{'^' * 40}"),
     ("secret", 'token = "|api_key = "|secret: |password=|Bearer |key=', f"{'~' * 40}|{'~' * 64}|&_{'^' * 30}"),
+    ("secret", 'token = "|api_key = "|secret: |password=|Bearer |key=', f"{'?' * 20}|{'?' * 24}|{'?' * 40}"),
     ("name", "Mr. |Mr |Mrs. |Ms. |Dr. |Dr |Prof. ", "%|% %|% %|% %-%"),
     ("name", "Herr |Frau |Mme |Sr. |Sra. |my name is ", "%|% %"),
 ]
@@ -32,13 +34,15 @@ HARMLESS = [
     ("||costs |about ", "$#,###.##|#,###,###|## ###|###.## EUR|##x##|# # ## ### #|##, ##, ###, ####|### ### ## ###"),
     ("order |invoice no. |ISBN |tracking |id=", f"########|##########|978-#-###-#####-#|{'#' * 13}|{'#' * 18}"),
     ("||commit |sha |checksum: ", f"{'~' * 7}|{'~' * 32}|{'~' * 40}|&##|%#|{'#' * 12}|{'#' * 22}"),
-    ("||the |follow ", "@&|& dot &|& @ &|name is &|Dr. &|Frau &|% % #|%-% #.#"),
+    ("||the |follow ", "@&|& dot &|& at &|& @ &|name is &|Dr. &|Frau &|% % #|%-% #.#"),
+    ("||the ", "&&|&&&|&&&&|%&&|%&&&|&é&&|&ñ&ü&|%ó&&|&%|%%"),
+    ("||the |THE ", "% %|% % %|% % % %|% % % % % %|% % % % % % % % % %|%-% %|% %-%"),
 ]
 
 _SEPARATORS = [" "] * 12 + [", ", ", ", ". ", ". ", "! ", " - ", '" ', " | "]
 
 
-def made_up_examples(count: int = 850, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
+def made_up_examples(count: int = 50 * len(ENTITIES + HARMLESS), seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
     """Lines of random words around one value of each family in turn, with the span of the value if it is personal."""
     draw = random.Random(seed)
 
@@ -46,8 +50,9 @@ def made_up_examples(count: int = 850, seed: int = 0) -> Iterator[tuple[str, lis
         return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 9)))
 
     def fill(template: str) -> str:
-        alphabets = {"#": string.digits, "~": "0123456789abcdef", "^": string.ascii_letters + string.digits * 2}
-        filled = re.sub("[#~^]", lambda mark: draw.choice(alphabets[mark[0]]), template)
+        letters = string.ascii_letters
+        alphabets = {"#": string.digits, "~": "0123456789abcdef", "?": letters, "^": letters + string.digits * 2}
+        filled = re.sub("[#~?^]", lambda mark: draw.choice(alphabets[mark[0]]), template)
         return re.sub("[&%]", lambda mark: word() if mark[0] == "&" else word().title(), filled)
 
     def prose() -> str:

@@ -3,7 +3,7 @@
 import bisect
 import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from wardlens.llm.identifiers import Span, digits, passes_luhn
 from wardlens.llm.semi_crf import Segment
@@ -11,13 +11,9 @@ from wardlens.llm.semi_crf import Segment
 # The longest entity, in runs of letters and digits.
 MAX_TOKENS = 8
 
-# An entity covers the token in which, or just before which, a match of this ends.
-ANCHOR = r"[0-9]+|@|[\[(]at[\])]| dot |(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\.? |name is "
-
-_ANCHOR = re.compile(ANCHOR)
 _TOKEN = re.compile(r"[^\W_]+")
 _RUN = re.compile(r"(.)\1+")
-_SHAPES = str.maketrans(string.digits + string.ascii_uppercase + string.ascii_lowercase, "9" * 10 + "A" * 26 + "a" * 26)
+SHAPES = str.maketrans(string.digits + string.ascii_uppercase + string.ascii_lowercase, "9" * 10 + "A" * 26 + "a" * 26)
 _FORMS = re.compile(
     r"(?P<address>[\w.+-]+(?: ?@ ?| ?[\[(]at[\])] ?| at )[\w-]+(?:(?:\.| ?[\[(]dot[\])] ?| dot )[a-zA-Z]+)+)"
     r"|(?P<date>(?:19|20)\d\d([-/.])\d\d?\3\d\d?(?: .*)?|\d\d?([-/.])\d\d?\4(?:19|20)\d\d(?: .*)?)"
@@ -25,36 +21,36 @@ _FORMS = re.compile(
     r"|(?P<hexadecimal>[0-9a-fA-F]{20,})"
 )
 _LONGEST_FORM = 256
-_LONGEST_SHAPE = 40
+LONGEST_SHAPE = 40
+
 
+def candidates(
+    line: str, taken: Sequence[Span] = (), places: Iterable[Sequence[int]] | None = None
+) -> Iterator[tuple[int, int, Segment]]:
+    """The start, end and segment of each run of up to ``MAX_TOKENS`` tokens that avoids ``taken``.
 
-def candidates(line: str, taken: Sequence[Span] = ()) -> Iterator[tuple[int, int, Segment]]:
-    """The start, end and segment of each run of up to ``MAX_TOKENS`` tokens that has an anchor and avoids ``taken``."""
+    With ``places``, pairs of a first token and a stop, only those runs are described.
+    """
     tokens = list(_TOKEN.finditer(line))
     starts, ends = [token.start() for token in tokens], [token.end() for token in tokens]
     blocked = {at for one in taken for at in range(bisect.bisect(ends, one.start), bisect.bisect_left(starts, one.end))}
-    anchors = {bisect.bisect_left(ends, anchor.end()) for anchor in _ANCHOR.finditer(line)} - blocked - {len(tokens)}
-    if not anchors:
-        return
     words = [token[0] for token in tokens] + ["", ""]
-    classes = [_word_class(word) for word in words]
+    classes = [word_class(word) for word in words]
     gaps = [line[end:start] for end, start in zip([0, *ends], [*starts, len(line)])]
-    for first in sorted({at for anchor in anchors for at in range(max(anchor - MAX_TOKENS + 1, 0), anchor + 1)}):
-        anchored = False
-        for last in range(first, min(first + MAX_TOKENS, len(tokens))):
-            if last in blocked:
-                break
-            anchored = anchored or last in anchors
-            if anchored:
-                bracketed = gaps[first].endswith("(") and first < last and gaps[first + 1].startswith(")")
-                start = starts[first] - (bracketed or gaps[first].endswith("+"))
-                features = _features(line[start : ends[last]], words, classes, gaps, first, last + 1)
-                yield start, ends[last], Segment(first, last + 1, features)
+    if places is None:
+        sizes = range(1, MAX_TOKENS + 1)
+        places = ((at, at + size) for at in range(len(tokens)) for size in sizes if at + size <= len(tokens))
+    for first, stop in places:
+        if blocked.isdisjoint(range(first, stop)):
+            bracketed = gaps[first].endswith("(") and first + 1 < stop and gaps[first + 1].startswith(")")
+            start, end = starts[first] - (bracketed or gaps[first].endswith("+")), ends[stop - 1]
+            yield start, end, Segment(first, stop, _features(line[start:end], words, classes, gaps, first, stop))
 
 
 def _features(span: str, words: list[str], classes: list[str], gaps: list[str], first: int, stop: int) -> tuple:
+    """``span_bounds`` bounds the weight of each of these, so the two change together."""
     made_of = "".join(sorted(set(classes[first:stop])))
-    number, shape = digits(span), span[:_LONGEST_SHAPE].translate(_SHAPES)
+    number, shape = digits(span), span[:LONGEST_SHAPE].translate(SHAPES)
     if made_of != "9":
         shape = _RUN.sub(r"\1", shape)
     form = len(span) <= _LONGEST_FORM and _FORMS.fullmatch(span)
@@ -81,9 +77,11 @@ def _link(gap: str, neighbour: str, own: str) -> str:
     return "continued" if neighbour == own and gap in (" ", ") ") else "free"
 
 
-def _word_class(word: str) -> str:
+def word_class(word: str) -> str:
     if word.isdigit():
         return "9"
-    if word.isalpha():
-        return "A" if word.istitle() else "a"
+    if word.isalpha() and word.istitle():
+        return "A"
+    if word.isalpha() and (word == word.lower() or word.isupper()):
+        return "a"
     return word and "x"
