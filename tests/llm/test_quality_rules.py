@@ -49,6 +49,26 @@ def test_a_text_is_not_rejected_for_being_cleaner_than_its_source(spark):
     assert drop_low_quality(docs).count() == len(texts)
 
 
+def test_the_faults_of_a_source_set_its_fence_where_its_quartiles_coincide(spark):
+    # The repetitive texts are made up for the test. Each has 100 lines.
+    def text(seed, duplicates):
+        return prose(seed, 5 * (99 - duplicates), per_line=5).replace("\n", "\nsearch\n", duplicates + 1)
+
+    repetitive = " ".join([prose(202, 280), prose(203, 110), prose(203, 110)]).replace("\n", " ")
+    rows, odd = [], [text(200, 25), text(201, 44), repetitive]
+    for source, usual in {"news": 1, "forum": 12}.items():
+        rows += [(at, text(at, usual if at < 22 else 0), "aa", source) for at in range(120)]
+        rows += [(at, one, "aa", source) for at, one in enumerate(odd, 200)]
+    rejected = judge_quality(documents(spark, rows)).where("not kept").collect()
+    assert {(row.source, row.doc_id): row.outliers for row in rejected} == {
+        ("news", 200): ["duplicate_lines"],
+        ("news", 201): ["duplicate_lines"],
+        ("news", 202): ["repeated_words"],
+        ("forum", 201): ["duplicate_lines"],
+        ("forum", 202): ["repeated_words"],
+    }
+
+
 def test_merged_sketches_equal_one_sketch_and_keep_their_error_bound(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 3, 3000), np.zeros(1000))
     rows = frame(spark, "part int, value double", [(0, None), *((at % 7, value) for at, value in enumerate(values))])

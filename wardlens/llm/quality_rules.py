@@ -4,6 +4,9 @@ German words are longer than English ones, and a code forum uses more symbols th
 cutoff suits neither. Here each ratio is sketched per language and source over all documents, and a document
 is rejected if it lies far outside the quartiles of its own group. Fences, unlike percentiles, reject nothing
 from a group that is clean. A text weighs the same however many copies it has, so no flood of them sets the norm.
+
+Most clean texts have no faults of a kind, so the quartiles of their ratio tend to coincide. The spread then comes
+from the texts of the group that do have some.
 """
 
 from collections.abc import Mapping
@@ -25,7 +28,8 @@ GROUP = ("lang", "source")
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-# The least interquartile range assumed for each ratio; most of them are exactly 0 in most clean texts.
+# The least spread assumed for a short text, in which one fault is a large share. Only non-zero ratios up to these
+# count as a group's ordinary faults, so that junk does not widen its own fence.
 LEAST_SPREAD = {
     "word_length": 0.5,
     "symbols": 0.04,
@@ -34,19 +38,24 @@ LEAST_SPREAD = {
     "upper_case_words": 0.06,
     "letterless_words": 0.06,
 }
+# A text is short up to these counts. Beyond them, what it is excused falls in inverse proportion to its length.
+SHORT_TEXT = {"n_words": MIN_WORDS, "n_lines": 5}
 # Only these can be too low. The others count faults, and no text is the worse for having fewer than its neighbours.
 TWO_SIDED = ("word_length",)
 
 
 class Fences(NamedTuple):
-    """How thresholds follow from a sketch: ``width`` interquartile ranges beyond the quartiles.
+    """How thresholds follow from a sketch: ``width`` spreads beyond the quartiles.
 
+    The spread is the interquartile range, or the upper quartile of the ordinary non-zero faults if that is more.
     A group with fewer than ``min_documents`` takes the quartiles of its language, or else those of the corpus.
+    Likewise for faults that fewer than ``min_faulty_documents`` have; with too few in the corpus, none are ordinary.
     """
 
     width: float = 3.0
     min_documents: int = 50
     least_spread: Mapping[str, float] = LEAST_SPREAD
+    min_faulty_documents: int = 20
 
 
 def drop_low_quality(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
@@ -67,7 +76,7 @@ def judge_quality(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
     limits = materialize(adaptive_thresholds(materialize(sketch_ratios(measured)), fences))
     n_words = F.col("n_words")
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words)
-    outside = (F.when(~_ratio(name).between(F.col("low")[name], F.col("high")[name]), name) for name in RATIOS)
+    outside = (F.when(_is_outlier(name, fences), name) for name in RATIOS)
     judged = join_groups(measured, limits, GROUP, "left").select(
         *measured.columns, base_failed.alias("base_failed"), F.array_compact(F.array(*outside)).alias("outliers")
     )
@@ -93,23 +102,39 @@ def sketch_ratios(measured: DataFrame) -> DataFrame:
 
 
 def adaptive_thresholds(sketches: DataFrame, fences: Fences = Fences()) -> DataFrame:
-    """One row per group, with the maps ``low`` and ``high`` from each ratio to its thresholds."""
-
-    def quartiles(name: str, *keys: str) -> DataFrame:
-        found = quantile_sketch.quantiles(sketches, [*keys, "ratio"], lower=0.25, upper=0.75)
-        is_reliable = F.col("n") >= (fences.min_documents if keys else 0)
-        return found.select(*keys, "ratio", F.when(is_reliable, F.struct("lower", "upper")).alias(name))
-
-    wider = join_groups(quartiles("language", "lang"), quartiles("corpus"), ["ratio"])
-    levels = join_groups(quartiles("own", *GROUP), wider, ["lang", "ratio"])
-    chosen = F.coalesce("own", "language", "corpus")
-    least = F.create_map(*(F.lit(part) for name in RATIOS for part in (name, float(fences.least_spread.get(name, 0)))))
-    margin = fences.width * F.greatest(chosen["upper"] - chosen["lower"], least[F.col("ratio")])
-    low = F.when(F.col("ratio").isin(*TWO_SIDED), chosen["lower"] - margin).otherwise(0.0)
-    return levels.groupBy(*GROUP).agg(
-        F.map_from_entries(F.collect_list(F.struct("ratio", low))).alias("low"),
-        F.map_from_entries(F.collect_list(F.struct("ratio", chosen["upper"] + margin))).alias("high"),
-    )
+    """One row per group, with maps from each ratio to its thresholds ``low`` and ``high`` and to its ``quartiles``."""
+
+    def most_specific(rows: DataFrame, least: int, least_in_corpus: int) -> DataFrame:
+        levels = sketches.select(*GROUP, "ratio").distinct()
+        for name, keys in {"own": GROUP, "language": ("lang",), "corpus": ()}.items():
+            found = quantile_sketch.quantiles(rows, [*keys, "ratio"], lower=0.25, upper=0.75)
+            is_reliable = F.col("n") >= (least if keys else least_in_corpus)
+            level = found.select(*keys, "ratio", F.when(is_reliable, F.struct("lower", "upper")).alias(name))
+            levels = join_groups(levels, level, [*keys, "ratio"], "left")
+        return levels.select(*GROUP, "ratio", F.coalesce("own", "language", "corpus").alias("quartiles"))
+
+    most = F.create_map(*(F.lit(part) for name in RATIOS for part in (name, float(fences.least_spread.get(name, 0)))))
+    is_two_sided, value = F.col("ratio").isin(*TWO_SIDED), quantile_sketch.bucket_value()
+    ordinary = sketches.where(~is_two_sided & (value > 0) & (value <= most[F.col("ratio")]))
+    faults = most_specific(ordinary, fences.min_faulty_documents, fences.min_faulty_documents)
+    groups = most_specific(sketches, fences.min_documents, 0)
+    groups = join_groups(groups, faults.withColumnRenamed("quartiles", "faults"), [*GROUP, "ratio"])
+    lower, upper = F.col("quartiles.lower"), F.col("quartiles.upper")
+    margin = fences.width * F.greatest(upper - lower, F.col("faults.upper"), quantile_sketch.RELATIVE_ERROR * upper)
+    low = F.when(is_two_sided, lower - margin).otherwise(0.0)
+    maps = {"low": low, "high": upper + margin, "quartiles": "quartiles"}
+    entries = {name: F.collect_list(F.struct("ratio", entry)) for name, entry in maps.items()}
+    return groups.groupBy(*GROUP).agg(*(F.map_from_entries(listed).alias(name) for name, listed in entries.items()))
+
+
+def _is_outlier(name: str, fences: Fences) -> Column:
+    """Whether a ratio lies beyond its group's thresholds by more than the shortness of the text excuses."""
+    length, low, high = RATIOS[name][1], F.col("low")[name], F.col("high")[name]
+    quartiles, widest = F.col("quartiles")[name], fences.width * fences.least_spread.get(name, 0)
+    excused = widest * SHORT_TEXT[length] / F.greatest(length, F.lit(SHORT_TEXT[length]))
+    low = F.least(low, F.greatest(low - excused, quartiles["lower"] - widest))
+    high = F.greatest(high, F.least(high + excused, quartiles["upper"] + widest))
+    return ~_ratio(name).between(low, high)
 
 
 def _ratio(name: str) -> Column:

@@ -8,7 +8,7 @@ It is exact, so neither partitioning nor a retried task can change a quantile.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.01
@@ -29,12 +29,17 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("n").alias("n"))
 
 
+def bucket_value() -> Column:
+    """The value that a sketch's row stands for."""
+    return F.coalesce(F.pow(F.lit(_GROWTH), "bucket") * (1 - RELATIVE_ERROR), F.lit(0.0))
+
+
 def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> DataFrame:
     """Per group its count ``n``, and under each keyword the least value that this share of the group is within."""
     group = Window.partitionBy(*keys)
     reached = merge(sketches, keys).withColumn(
         "reached", F.sum("n").over(group.orderBy("bucket")) / F.sum("n").over(group)
     )
-    value = F.coalesce(F.pow(F.lit(_GROWTH), "bucket") * (1 - RELATIVE_ERROR), F.lit(0.0))
+    value = bucket_value()
     found = (F.min(F.when(F.col("reached") >= share, value)).alias(name) for name, share in shares.items())
     return reached.groupBy(*keys).agg(F.sum("n").alias("n"), *found)
