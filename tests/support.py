@@ -157,6 +157,22 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_shuffled(result: DataFrame) -> int:
+    """Run a DataFrame and count the rows that all its shuffles wrote."""
+
+    def below(step) -> int:
+        kind, children = step.getClass().getSimpleName(), step.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(step.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def files_read(result: DataFrame) -> int:
     """How many files the scans of a DataFrame open after pruning folders and buckets."""
     leaves = result._jdf.queryExecution().sparkPlan().collectLeaves()

@@ -21,15 +21,15 @@ def export_csv_dataset(spark: SparkSession, source: Source, target: Location | N
     Returns the records, filled fields and characters per column as read back, for the receiver to check.
     """
     with publish(spark, output_folder(spark, target, "export")) as release:
-        written = write_csv_dataset(spark, open_hospital(spark, source), release.folder)
+        write_csv_dataset(spark, open_hospital(spark, source), release.folder)
+        written = read_csv_dataset(spark, release.folder)
         audit = union_all(_measure(name, rows) for name, rows in written.items())
         return write_parquet(audit, child(release.folder, "audit"))
 
 
-def write_csv_dataset(spark: SparkSession, hospital: Hospital, folder: str) -> dict[str, DataFrame]:
-    """Write one CSV folder per table and return the tables as read back with their declared schemas."""
+def write_csv_dataset(spark: SparkSession, hospital: Hospital, folder: str) -> None:
+    """Write one CSV folder per table, for ``read_csv_dataset`` to read."""
     run_together(spark, lambda table: write_csv(hospital.table(table), csv_location(folder, table.name)), CORE_TABLES)
-    return read_csv_dataset(spark, folder)
 
 
 def _measure(table_name: str, rows: DataFrame) -> DataFrame:

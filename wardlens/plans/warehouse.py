@@ -46,7 +46,7 @@ def load_csv_dataset(spark: SparkSession, source: Location, target: Location | N
     """
     tables = read_csv_dataset(spark, source)
     with publish(spark, output_folder(spark, target, "warehouse"), unique_keys=True) as release:
-        run_together(spark, lambda table: write_table(tables[table.name], release.folder, table), CORE_TABLES)
+        run_together(spark, lambda table: _store(tables[table.name], release.folder, table), CORE_TABLES)
         # Checking the unpublished Parquet copy means that the text is parsed only once.
         validate_dataset(spark, release.folder, strict=True)
     return table_row_counts(spark, release.folder)
@@ -69,7 +69,11 @@ def _load_extract(extracts: Hospital, folder: str, loaded: Hospital, table: Tabl
     ):
         is_contested = F.col("row_count") > 1
         judged = add_fault(join_groups(screened, contested, [table.key], "left"), F.when(is_contested, "duplicate_key"))
-        kept = write_table(judged.where(F.isnull("fault")), folder, table)
-        rejected = write_table(judged.where(F.isnotnull("fault")), child(folder, "rejected"), table, "fault", "copies")
+        kept = _store(judged.where(F.isnull("fault")), folder, table)
+        rejected = _store(judged.where(F.isnotnull("fault")), child(folder, "rejected"), table, "fault", "copies")
         input_rows, distinct_rows = screened.agg(F.zeroifnull(F.sum("copies")), F.count("*")).first()
     return table.name, input_rows, input_rows - distinct_rows, rejected.count(), kept.count()
+
+
+def _store(rows: DataFrame, folder: str, table: Table, *provenance: str) -> DataFrame:
+    return write_table(rows, folder, table, *provenance, compression="zstd")

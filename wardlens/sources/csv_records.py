@@ -2,12 +2,13 @@
 
 A record ends at each line feed that has an even number of double quotes before it in the file. Files are read
 as lines in blocks, each block reports its lines with an odd number of quotes, and a running sum over a file's
-blocks tells each one how it starts. A block without such lines that starts outside quotes holds whole records
-and needs no sorting.
+blocks tells each one how it starts. The task that reads the lines also keeps running counts of their quotes, from
+which each line finds its record without a sort. Only the records that span several lines are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from wardlens.sources.scratch import materialize
 
 _BLOCK = ["file", "block"]
 _BYTE_ORDER_MARK_BYTES = 3
+_LINES = "file string, block long, file_size long, serial long, line string, size int, odd int, open long, opened long"
 
 
 def read_records(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
@@ -23,63 +25,74 @@ def read_records(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     The line feed that ends a record, and a carriage return just before it, are not part of it. What follows the
     last one is a record unless it is empty, so a quote that is never closed makes one record of the file's rest.
     """
-    lines = materialize(
-        spark.read.text(list(locations), lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("_metadata.file_size").alias("file_size"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-            F.octet_length("value").alias("size"),
-            ((F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2).alias("odd"),
-        )
-    )
+    lines = materialize(_read_lines(spark, locations))
     blocks = materialize(_place_blocks(lines))
-    is_plain = (F.col("odd_lines") == 0) & (F.col("starts_quoted") == 0)
-    plain = lines.join(blocks.where(is_plain), _BLOCK).withColumns(
-        {"ends": F.lit(1), "nth": F.col("serial") - F.col("first_serial")}
-    )
-    so_far = Window.partitionBy(*_BLOCK).orderBy("serial").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tangled = (
-        lines.join(blocks.where(~is_plain), _BLOCK)
-        .withColumn("ends", 1 - (F.col("starts_quoted") + F.sum("odd").over(so_far)) % 2)
-        .withColumn("nth", F.sum("ends").over(so_far) - F.col("ends"))
+    earlier, opened = F.col("serial") - F.col("first_serial"), F.col("opened") - F.col("first_opened")
+    placed = lines.join(blocks, _BLOCK).withColumns(
+        {
+            "ends": (F.col("open") == F.col("inverted")).cast("int"),
+            "nth": F.when(F.col("inverted") == 1, opened).otherwise(earlier - opened),
+        }
     )
     is_whole = (F.col("ends") == 1) & (F.col("odd") == 0)
     in_order = F.sort_array(F.collect_list(F.struct("block", "serial", "record_text")))
     joined = (
-        _pieces(tangled.where(~is_whole))
+        _pieces(placed.where(~is_whole))
         .groupBy("file", "record_no", "file_records")
         .agg(F.array_join(in_order["record_text"], "").alias("record_text"))
     )
-    return _pieces(plain.unionByName(tangled.where(is_whole))).select(joined.columns).union(joined)
+    return _pieces(placed.where(is_whole)).select(joined.columns).union(joined)
+
+
+def _read_lines(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """Each line with ``open``, 1 if its task's quotes so far are odd in number, and the ``opened`` lines before it."""
+
+    def follow_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        odd_lines = open_lines = 0
+        for batch in batches:
+            odd = batch["odd"].to_numpy().astype("int64")
+            is_open = (odd_lines + odd.cumsum()) % 2
+            opened = open_lines + is_open.cumsum() - is_open
+            yield batch.append_column("open", pa.array(is_open)).append_column("opened", pa.array(opened))
+            odd_lines, open_lines = odd_lines + odd.sum(), open_lines + is_open.sum()
+
+    lines = spark.read.text(list(locations), lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line"),
+        F.octet_length("value").alias("size"),
+        ((F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2).alias("odd"),
+    )
+    return lines.mapInArrow(follow_quotes, _LINES)
 
 
 def _place_blocks(lines: DataFrame) -> DataFrame:
-    """Per block: whether it ``starts_quoted``, the ``records_before`` it, and facts about its file."""
+    """Per block: whether ``open`` is ``inverted`` in it, the ``records_before`` it, and facts about its file."""
     blocks = lines.groupBy(*_BLOCK, "file_size").agg(
         F.min("serial").alias("first_serial"),
         F.count("*").alias("lines"),
         F.sum(F.col("size") + 1).alias("bytes"),
         F.sum("odd").alias("odd_lines"),
-        F.sort_array(F.collect_list(F.when(F.col("odd") == 1, F.col("serial"))), asc=False).alias("flips"),
+        F.sum("open").alias("open_lines"),
+        F.min("opened").alias("first_opened"),
+        F.min_by((F.col("open") + F.col("odd")) % 2, "serial").alias("starts_open"),
     )
     file = Window.partitionBy("file")
     earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    end_serial = F.col("first_serial") + F.col("lines")
-    # Each odd line flips the state of all lines from it to the block's end.
-    flipped = F.aggregate("flips", F.lit(0).cast("long"), lambda later, flip: end_serial - flip - later)
+    end_serial, open_lines = F.col("first_serial") + F.col("lines"), F.col("open_lines")
     # The reader reports neither a missing last line feed nor a byte order mark, but the file's size does.
     unterminated = (F.col("file_size") - F.sum("bytes").over(file)) % _BYTE_ORDER_MARK_BYTES != 0
     path = F.url_decode(F.replace(F.regexp_replace("file", r"^[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
     return (
-        blocks.withColumn("starts_quoted", F.zeroifnull(F.sum("odd_lines").over(earlier)) % 2)
-        .withColumn("records", F.when(F.col("starts_quoted") == 1, flipped).otherwise(F.col("lines") - flipped))
+        blocks.withColumn("inverted", (F.col("starts_open") + F.zeroifnull(F.sum("odd_lines").over(earlier))) % 2)
+        .withColumn("records", F.when(F.col("inverted") == 1, open_lines).otherwise(F.col("lines") - open_lines))
         .select(
             *_BLOCK,
             "first_serial",
-            "odd_lines",
-            "starts_quoted",
+            "first_opened",
+            "inverted",
             path.alias("path"),
             F.zeroifnull(F.sum("records").over(earlier)).alias("records_before"),
             (F.sum("records").over(file) + F.sum("odd_lines").over(file) % 2).alias("file_records"),

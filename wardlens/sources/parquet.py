@@ -26,15 +26,15 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
     return spark.read.schema(schema).parquet(*folders) if folders else local_frame(spark, [], schema)
 
 
-def write_parquet(rows: DataFrame, location: str) -> DataFrame:
-    """Write a new folder and return the rows as read back from it."""
-    rows.write.parquet(location)
+def write_parquet(rows: DataFrame, location: str, **options: str) -> DataFrame:
+    """Write a new folder and return the rows as read back from it. ``options`` go to the Parquet writer."""
+    rows.write.options(**options).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def write_table(rows: DataFrame, folder: Location, table: Table, *provenance: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: Location, table: Table, *provenance: str, **options: str) -> DataFrame:
     """Write the table's columns, then any ``provenance`` columns, and return them as read back."""
-    return write_parquet(rows.select(*table.columns, *provenance), table_location(folder, table))
+    return write_parquet(rows.select(*table.columns, *provenance), table_location(folder, table), **options)
 
 
 def list_table_files(spark: SparkSession, folder: Location, tables: Sequence[Table]) -> DataFrame:
