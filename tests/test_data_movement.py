@@ -1,5 +1,8 @@
 """Reads, checks and loads move only the rows that have to meet others. All records are made up for the tests."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -29,3 +32,10 @@ def test_only_records_with_line_breaks_are_shuffled(spark, tmp_path, configure,
     records = read_records(spark, [str(tmp_path)]).select("record_no", "record_text")
     assert shuffled(records) < ROWS / 20
     assert bag(records) == bag(list(enumerate(texts, start=1)))
+
+
+def test_the_stored_lines_are_a_fraction_of_their_file(spark, tmp_path):
+    file = tmp_path / "prescriptions.csv"
+    file.write_text("".join(f"{10**9 + number},{number // 3},Syrup {number % 7},Oral\n" for number in range(50_000)))
+    stored = [Path(urlparse(name).path) for name in read_records(spark, [str(file)]).inputFiles()]
+    assert sum(part.stat().st_size for part in stored) < file.stat().st_size / 10

@@ -7,17 +7,21 @@ which each line finds its record without a sort. Only the records that span seve
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlens.sources.scratch import materialize
+from wardlens.sources import scratch
 
 _BLOCK = ["file", "block"]
 _BYTE_ORDER_MARK_BYTES = 3
 _LINES = "file string, block long, file_size long, serial long, line string, size int, odd int, open long, opened long"
 
+# The stored lines are a second copy of all the text.
+materialize = partial(scratch.materialize, **scratch.COMPACT)
+
 
 def read_records(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     """The ``file`` path, ``record_no`` (from 1), ``record_text`` and ``file_records`` of every record.

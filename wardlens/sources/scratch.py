@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.session import Item, run_together
 from wardlens.sources.folders import Location, TemporaryFolder, child
 
+# Writer options for a scratch copy of a whole input. Such a table looks smaller to the planner than it is.
+COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -31,22 +34,22 @@ def output_folder(spark: SparkSession, target: Location | None, job: str) -> str
     return child(shared_folder(spark), f"{job}-{uuid.uuid4().hex}") if target is None else str(target)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Write ``rows`` as a scratch table that lasts as long as the application, and read them back.
 
     This cuts the lineage, fixes the rows for later passes, and shows the planner their true size,
-    so that a join broadcasts them only if they are small.
+    so that a join broadcasts them only if they are small. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
-    return _through(TemporaryFolder(spark, shared_folder(spark)), rows, spark)
+    return _through(TemporaryFolder(spark, shared_folder(spark)), rows, spark, **options)
 
 
 @contextmanager
-def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, spark: SparkSession | None = None, **options: str) -> Iterator[DataFrame]:
     """Like ``materialize`` for the length of a block. ``spark`` is the session to read in, if it is another."""
     spark = spark or rows.sparkSession
     with closing(TemporaryFolder(spark, shared_folder(spark))) as folder:
-        yield _through(folder, rows, spark)
+        yield _through(folder, rows, spark, **options)
 
 
 @contextmanager
@@ -96,7 +99,7 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, "false")
 
 
-def _through(folder: TemporaryFolder, rows: DataFrame, spark: SparkSession) -> DataFrame:
+def _through(folder: TemporaryFolder, rows: DataFrame, spark: SparkSession, **options: str) -> DataFrame:
     location = child(folder.location, "rows")
-    rows.write.parquet(location)
+    rows.write.options(**options).parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
