@@ -1,12 +1,16 @@
 """Reads, checks and loads move only the rows that have to meet others. All records are made up for the tests."""
 
+import random
+from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import bag, rows_shuffled
+from tests.support import bag, frame, rows_shuffled
+from wardlens.operators import id_sets
+from wardlens.quality import checks
 from wardlens.sources.csv_records import read_records
 
 ROWS = 6400
@@ -39,3 +43,30 @@ def test_the_stored_lines_are_a_fraction_of_their_file(spark, tmp_path):
     file.write_text("".join(f"{10**9 + number},{number // 3},Syrup {number % 7},Oral\n" for number in range(50_000)))
     stored = [Path(urlparse(name).path) for name in read_records(spark, [str(file)]).inputFiles()]
     assert sum(part.stat().st_size for part in stored) < file.stat().st_size / 10
+
+
+def test_keys_that_occur_once_are_not_counted_one_by_one(spark, shuffled):
+    copied = range(0, ROWS, 100)
+    keys = checks.unsound_keys(frame(spark, "id long", [(key,) for key in sorted([*range(ROWS), *copied])]), "id")
+    assert shuffled(keys) < ROWS / 10
+    assert bag(keys) == bag([(key, 2) for key in copied])
+
+
+def odd_keys(seed, kind):
+    """Close, scattered, negative, extreme and null keys, each up to five times."""
+    dice = random.Random(seed)
+    keys = [*range(-300, 300), *(dice.randrange(-(2**63), 2**63) for _ in range(50))]
+    drawn = [key for key in keys for _ in range(dice.choices(range(6), [20, 200, 10, 1, 1, 1])[0])]
+    return [*map(kind, drawn + [-(2**63), 2**63 - 1] * seed + [1000] * 3 + [2000] * 4), None]
+
+
+KEY_CASES = [("long", int, id_sets.MAX_BROADCAST_WORDS), ("long", int, 0), ("string", str, 0)]
+
+
+@pytest.mark.parametrize(("data_type", "kind", "words"), KEY_CASES)
+def test_any_repeated_keys_are_counted_exactly(spark, monkeypatch, configure, data_type, kind, words):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr(id_sets, "MAX_BROADCAST_WORDS", words)
+    keys = odd_keys(2, kind)
+    found = checks.unsound_keys(frame(spark, f"id {data_type}", zip(keys)), "id")
+    assert bag(found) == bag([(key, count) for key, count in Counter(keys).items() if key is None or count > 1])

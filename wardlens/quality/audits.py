@@ -109,8 +109,9 @@ def validate_dataset(spark: SparkSession, source: Source, *, strict: bool = Fals
     caller can use this as the gate before it writes anything.
     """
     hospital = open_hospital(spark, source)
+    violations = run_together(spark, lambda table: _violations(hospital, table), CORE_TABLES)
     report = (
-        union_all(_labelled(_violations(hospital, table), table_name=table.name) for table in CORE_TABLES)
+        union_all(_labelled(counts, table_name=table.name) for table, counts in violations.items())
         .groupBy("table_name", "rule_name", "column_name")
         .agg(F.sum("row_count").alias("violations"))
     )

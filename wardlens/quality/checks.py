@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from wardlens.functions.columns import any_of, is_missing
 from wardlens.functions.csv_text import is_ill_typed
+from wardlens.operators.id_sets import holds_ids, with_possible_repeats
 from wardlens.operators.joins import join_groups
 from wardlens.sources.scratch import materialize
 
@@ -26,7 +27,12 @@ def check_not_null(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFra
 
 
 def unsound_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Each null or repeated value of ``key`` with its ``row_count``."""
+    """Each null or repeated value of ``key`` with its ``row_count``.
+
+    Integer keys are sifted right away, so that a count is kept only for those that may repeat.
+    """
+    if holds_ids(rows, key):
+        rows = with_possible_repeats(rows, key, "_may_repeat").where("_may_repeat")
     counts = rows.groupBy(key).agg(F.count("*").alias("row_count"))
     return counts.where(F.isnull(key) | (F.col("row_count") > 1))
 
