@@ -8,9 +8,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import bag, frame, rows_shuffled
+from tests.support import VALID_ROWS, assert_matches_sql, bag, frame, rows_shuffled, write_dataset
 from wardlens.operators import id_sets
-from wardlens.quality import checks
+from wardlens.quality import audits, checks, duckdb_sql
 from wardlens.sources.csv_records import read_records
 
 ROWS = 6400
@@ -70,3 +70,28 @@ def test_any_repeated_keys_are_counted_exactly(spark, monkeypatch, configure, da
     keys = odd_keys(2, kind)
     found = checks.unsound_keys(frame(spark, f"id {data_type}", zip(keys)), "id")
     assert bag(found) == bag([(key, count) for key, count in Counter(keys).items() if key is None or count > 1])
+
+
+@pytest.mark.parametrize(("data_type", "kind", "words"), KEY_CASES)
+def test_any_missing_parents_are_counted_exactly(spark, monkeypatch, configure, data_type, kind, words):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr(id_sets, "MAX_BROADCAST_WORDS", words)
+    named, existing = odd_keys(2, kind), odd_keys(0, kind)
+    child, parent = frame(spark, f"parent {data_type}", zip(named)), frame(spark, f"id {data_type}", zip(existing))
+    expected = [(key, count) for key, count in Counter(named).items() if key not in existing]
+    assert bag(checks.check_foreign_key(child, "parent", parent, "id")) == bag(expected)
+
+
+@pytest.fixture(scope="module")
+def mostly_valid(tmp_path_factory):
+    """Many encounters with a diagnosis each, and a copied, a contested and an orphaned diagnosis."""
+    encounters = [(number, *VALID_ROWS["encounters"][0][1:]) for number in range(ROWS)]
+    diagnoses = [(key, key, "X1", "Cough", True) for key in [*range(ROWS + 1), 7]] + [(9, 9, "X2", "Flu", True)]
+    tables = VALID_ROWS | {"encounters": encounters, "diagnoses": diagnoses}
+    return write_dataset(tmp_path_factory.mktemp("mostly_valid"), **tables)
+
+
+def test_validation_shuffles_far_fewer_rows_than_it_reads(spark, mostly_valid, shuffled):
+    report = audits.validate_dataset(spark, mostly_valid)
+    assert shuffled(report) < ROWS / 4
+    assert_matches_sql(report, duckdb_sql.VALIDATE_DATASET, mostly_valid)

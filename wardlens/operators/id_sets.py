@@ -20,6 +20,16 @@ def holds_ids(rows: DataFrame, key: str) -> bool:
     return isinstance(rows.select(key).schema[0].dataType, IntegralType)
 
 
+def id_set(rows: DataFrame, key: str, *, without: DataFrame | None = None) -> DataFrame:
+    """The set of the non-null values of ``key``, less those in the same column of ``without``."""
+    words = _by_word(rows, key).agg(F.bit_or("_bit").alias("_bits"))
+    if without is not None:
+        others = _by_word(without, key).agg(F.bit_or("_bit").alias("others"))
+        rest = F.col("_bits").bitwiseAND(F.bitwise_not(F.zeroifnull("others")))
+        words = words.join(others, "_word", "left").where(rest != 0).select("_word", rest.alias("_bits"))
+    return _stored(words)
+
+
 def with_membership(rows: DataFrame, key: str, ids: DataFrame, name: str) -> DataFrame:
     """Add whether each row's ``key`` is in the id set ``ids``; false for null."""
     joined = rows.withColumn("_word", _word(key)).join(ids, "_word", "left")

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from wardlens.functions.columns import any_of, is_missing
 from wardlens.functions.csv_text import is_ill_typed
-from wardlens.operators.id_sets import holds_ids, with_possible_repeats
+from wardlens.operators.id_sets import holds_ids, id_set, with_membership, with_possible_repeats
 from wardlens.operators.joins import join_groups
 from wardlens.sources.scratch import materialize
 
@@ -52,10 +52,16 @@ def check_primary_key(rows: DataFrame, key: str) -> DataFrame:
 
 
 def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
-    """Each ``missing_id`` that the parent lacks, with the ``row_count`` that names it. Nulls pass."""
-    named = child.where(F.isnotnull(column)).groupBy(F.col(column).alias("missing_id"))
-    existing = parent.select(F.col(key).alias("missing_id"))
-    return named.agg(F.count("*").alias("row_count")).join(existing, "missing_id", "left_anti")
+    """Each ``missing_id`` that the parent lacks, with the ``row_count`` that names it. Nulls pass.
+
+    Integer ids are compared as sets right away, so that a count is kept only for the missing ones.
+    """
+    named = child.where(F.isnotnull(column)).select(F.col(column).alias("missing_id"))
+    existing, count = parent.select(F.col(key).alias("missing_id")), F.count("*").alias("row_count")
+    if not (holds_ids(child, column) and holds_ids(parent, key)):
+        return named.groupBy("missing_id").agg(count).join(existing, "missing_id", "left_anti")
+    missing = id_set(named, "missing_id", without=existing)
+    return with_membership(named, "missing_id", missing, "_missing").where("_missing").groupBy("missing_id").agg(count)
 
 
 def check_rule(rows: DataFrame, holds: Column) -> DataFrame:
