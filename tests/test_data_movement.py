@@ -10,6 +10,8 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import VALID_ROWS, assert_matches_sql, bag, frame, rows_shuffled, write_dataset
 from wardlens.operators import id_sets
+from wardlens.plans.duckdb_sql import REBUILD_WAREHOUSE
+from wardlens.plans.warehouse import rebuild_warehouse
 from wardlens.quality import audits, checks, duckdb_sql
 from wardlens.sources.csv_records import read_records
 
@@ -95,3 +97,9 @@ def test_validation_shuffles_far_fewer_rows_than_it_reads(spark, mostly_valid, s
     report = audits.validate_dataset(spark, mostly_valid)
     assert shuffled(report) < ROWS / 4
     assert_matches_sql(report, duckdb_sql.VALIDATE_DATASET, mostly_valid)
+
+
+def test_a_load_compares_only_the_rows_that_share_a_key(spark, mostly_valid, shuffled):
+    audit = rebuild_warehouse(spark, mostly_valid)
+    assert shuffled(audit) < ROWS / 4
+    assert_matches_sql(audit, REBUILD_WAREHOUSE, mostly_valid)

@@ -5,12 +5,14 @@ to any report as its source.
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.hospital import Hospital, Source, open_hospital
+from wardlens.operators.id_sets import with_possible_repeats
 from wardlens.operators.joins import join_groups
 from wardlens.quality.audits import table_row_counts, validate_dataset
 from wardlens.quality.checks import unsound_keys
@@ -21,7 +23,7 @@ from wardlens.sources.csv_files import read_csv_dataset
 from wardlens.sources.folders import Location, child
 from wardlens.sources.parquet import write_parquet, write_table
 from wardlens.sources.releases import publish
-from wardlens.sources.scratch import output_folder, staged
+from wardlens.sources.scratch import COMPACT, output_folder, staged
 
 _AUDIT = struct(table_name=TEXT, input_rows=COUNT, repeated_rows=COUNT, rejected_rows=COUNT, loaded_rows=COUNT)
 
@@ -62,13 +64,16 @@ def load_parents_first(spark: SparkSession, folder: str, load: Callable[[Hospita
 
 
 def _load_extract(extracts: Hospital, folder: str, loaded: Hospital, table: Table) -> tuple[str, int, int, int, int]:
-    distinct = extracts.table(table).groupBy(*table.columns).agg(F.count("*").alias("copies"))
-    with (
-        staged(screen_parents(screen_rows(distinct, table), table, loaded)) as screened,
-        staged(unsound_keys(screened, table.key)) as contested,
-    ):
-        is_contested = F.col("row_count") > 1
-        judged = add_fault(join_groups(screened, contested, [table.key], "left"), F.when(is_contested, "duplicate_key"))
+    rows = with_possible_repeats(extracts.table(table), table.key, "may_repeat")
+    # A row that has its key to itself has neither copies nor rivals, so only the others are brought together.
+    single = rows.where(~F.col("may_repeat")).select(*table.columns, F.lit(1).cast(COUNT).alias("copies"))
+    with ExitStack() as scratch:
+        folded = rows.where("may_repeat").groupBy(*table.columns).agg(F.count("*").alias("copies"))
+        folded = scratch.enter_context(staged(folded))
+        rivalled = join_groups(folded, unsound_keys(folded, table.key), [table.key], "left")
+        distinct = screen_rows(single.unionByName(rivalled, allowMissingColumns=True), table)
+        screened = scratch.enter_context(staged(screen_parents(distinct, table, loaded), **COMPACT))
+        judged = add_fault(screened, F.when(F.col("row_count") > 1, "duplicate_key"))
         kept = _store(judged.where(F.isnull("fault")), folder, table)
         rejected = _store(judged.where(F.isnotnull("fault")), child(folder, "rejected"), table, "fault", "copies")
         input_rows, distinct_rows = screened.agg(F.zeroifnull(F.sum("copies")), F.count("*")).first()
