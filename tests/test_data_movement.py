@@ -8,8 +8,18 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import VALID_ROWS, assert_matches_sql, bag, frame, rows_shuffled, write_dataset
+from tests.support import (
+    VALID_ROWS,
+    assert_matches_sql,
+    bag,
+    exact_page_rank,
+    final_plan,
+    frame,
+    rows_shuffled,
+    write_dataset,
+)
 from wardlens.operators import id_sets
+from wardlens.operators.graphs import page_rank
 from wardlens.plans.duckdb_sql import REBUILD_WAREHOUSE
 from wardlens.plans.warehouse import rebuild_warehouse
 from wardlens.quality import audits, checks, duckdb_sql
@@ -103,3 +113,14 @@ def test_a_load_compares_only_the_rows_that_share_a_key(spark, mostly_valid, shu
     audit = rebuild_warehouse(spark, mostly_valid)
     assert shuffled(audit) < ROWS / 4
     assert_matches_sql(audit, REBUILD_WAREHOUSE, mostly_valid)
+
+
+def test_page_rank_passes_broadcast_no_scores(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, at: plans.append(final_plan(to._df)) or write(to, at))
+    edges = [(0, 1, 3), (0, 2, 1), (1, 2, 1)]
+    nodes, links = spark.range(4).toDF("node"), frame(spark, "src long, dst long, weight long", edges)
+    ranks = page_rank(nodes, links, damping=0.2, tolerance=1e-3).orderBy("node")
+    assert [row.score for row in ranks.collect()] == pytest.approx(exact_page_rank(range(4), edges, 0.2), abs=1e-3)
+    passes = [plan.split("InMemoryTableScan")[0] for plan in plans if "InMemoryTableScan" in plan]
+    assert len(passes) > 1 and all(plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan for plan in passes)

@@ -70,6 +70,7 @@ def _laid_out(edges: DataFrame) -> Iterator[DataFrame]:
 
 
 def _iterate(ranks: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Both joins of a pass are merges, since a broadcast would take all scores through the driver in every pass."""
     state = RollingTable()
     while True:
         ranks = state.store(ranks)
@@ -81,7 +82,8 @@ def _iterate(ranks: DataFrame, edges: DataFrame, damping: float, tolerance: floa
         if total is None or moved * damping / (1 - damping) <= tolerance:
             return ranks.select("node", "weight_in", "weight_out", (F.col("score") / total).alias("score"))
         score = 1 - damping + damping * (F.zeroifnull("received") + from_dead_ends)
-        updated = ranks.withColumn("previous", F.col("score")).join(_received(ranks, edges), "node", "left")
+        received = _received(ranks, edges).hint("merge")
+        updated = ranks.withColumn("previous", F.col("score")).join(received, "node", "left")
         ranks = updated.withColumn("score", score).drop("received")
 
 
@@ -91,7 +93,7 @@ def _received(ranks: DataFrame, edges: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
         F.try_divide("score", "weight_out").alias("per_weight"),
     )
-    flows = edges.join(senders, ["src", "slice"]).groupBy(F.col("dst").alias("node"))
+    flows = edges.join(senders.hint("merge"), ["src", "slice"]).groupBy(F.col("dst").alias("node"))
     return flows.agg(F.sum(F.col("weight") * F.col("per_weight")).alias("received"))
 
 
