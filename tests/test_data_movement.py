@@ -124,3 +124,9 @@ def test_page_rank_passes_broadcast_no_scores(spark, monkeypatch):
     assert [row.score for row in ranks.collect()] == pytest.approx(exact_page_rank(range(4), edges, 0.2), abs=1e-3)
     passes = [plan.split("InMemoryTableScan")[0] for plan in plans if "InMemoryTableScan" in plan]
     assert len(passes) > 1 and all(plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan for plan in passes)
+
+
+def test_ids_that_have_a_parent_are_not_counted_one_by_one(spark, mostly_valid, shuffled):
+    missing = audits.check_foreign_keys(spark, mostly_valid)
+    assert shuffled(missing) < ROWS / 4
+    assert bag(missing) == bag([("diagnoses", "encounter_id", ROWS, 1)])

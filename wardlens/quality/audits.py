@@ -54,10 +54,10 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The ids that rows name but that no row of the parent table has."""
     hospital = open_hospital(spark, source)
+    links = [(table, parent) for table in CORE_TABLES for parent in table.parents]
+    findings = run_together(spark, lambda link: _missing_parents(hospital, *link), links)
     return union_all(
-        _labelled(_missing_parents(hospital, table, parent), table_name=table.name, column_name=parent.key)
-        for table in CORE_TABLES
-        for parent in table.parents
+        _labelled(ids, table_name=table.name, column_name=parent.key) for (table, parent), ids in findings.items()
     )
 
 
