@@ -18,11 +18,14 @@ from tests.support import (
     rows_shuffled,
     write_dataset,
 )
+from wardlens.hospital import open_hospital
 from wardlens.operators import id_sets
 from wardlens.operators.graphs import page_rank
 from wardlens.plans.duckdb_sql import REBUILD_WAREHOUSE
 from wardlens.plans.warehouse import rebuild_warehouse
 from wardlens.quality import audits, checks, duckdb_sql
+from wardlens.quality.screening import screen_parents, screen_rows
+from wardlens.schema import DIAGNOSES
 from wardlens.sources.csv_records import read_records
 
 ROWS = 6400
@@ -130,3 +133,11 @@ def test_ids_that_have_a_parent_are_not_counted_one_by_one(spark, mostly_valid,
     missing = audits.check_foreign_keys(spark, mostly_valid)
     assert shuffled(missing) < ROWS / 4
     assert bag(missing) == bag([("diagnoses", "encounter_id", ROWS, 1)])
+
+
+def test_rows_stay_in_place_although_their_parent_is_too_large_to_broadcast(spark, mostly_valid, configure, shuffled):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    hospital = open_hospital(spark, mostly_valid)
+    screened = screen_parents(screen_rows(hospital.diagnoses, DIAGNOSES), DIAGNOSES, hospital, whole_parents=True)
+    assert shuffled(screened) < ROWS / 20
+    assert bag(screened.select("diagnosis_id", "fault").dropna()) == bag([(ROWS, "orphan")])

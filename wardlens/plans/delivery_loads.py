@@ -92,7 +92,7 @@ def load_good_lines(spark: SparkSession, screen: Callable[[Table], DataFrame], f
 
     def load(loaded: Hospital, table: Table) -> DataFrame:
         with (
-            staged(screen_parents(screen(table), table, loaded)) as screened,
+            staged(screen_parents(screen(table), table, loaded, whole_parents=True)) as screened,
             staged(_repeated_keys(screened, table.key)) as repeated,
         ):
             is_repeat = F.col("line_id") > F.col("first_line_id")

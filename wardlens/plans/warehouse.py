@@ -72,7 +72,7 @@ def _load_extract(extracts: Hospital, folder: str, loaded: Hospital, table: Tabl
         folded = scratch.enter_context(staged(folded))
         rivalled = join_groups(folded, unsound_keys(folded, table.key), [table.key], "left")
         distinct = screen_rows(single.unionByName(rivalled, allowMissingColumns=True), table)
-        screened = scratch.enter_context(staged(screen_parents(distinct, table, loaded), **COMPACT))
+        screened = scratch.enter_context(staged(screen_parents(distinct, table, loaded, whole_parents=True), **COMPACT))
         judged = add_fault(screened, F.when(F.col("row_count") > 1, "duplicate_key"))
         kept = _store(judged.where(F.isnull("fault")), folder, table)
         rejected = _store(judged.where(F.isnotnull("fault")), child(folder, "rejected"), table, "fault", "copies")

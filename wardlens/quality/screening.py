@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.columns import any_of, is_missing
 from wardlens.hospital import Hospital
+from wardlens.operators.id_sets import id_set, with_membership
 from wardlens.schema import Table
 from wardlens.sources.csv_files import conform
 
@@ -24,12 +25,20 @@ def screen_lines(fields: DataFrame, table: Table) -> DataFrame:
     return add_fault(conform(text, table.schema), fault)
 
 
-def screen_parents(rows: DataFrame, table: Table, known: Hospital) -> DataFrame:
-    """Mark as ``orphan`` the rows that name a parent which ``known``, whose keys are unique, does not hold."""
+def screen_parents(rows: DataFrame, table: Table, known: Hospital, *, whole_parents: bool = False) -> DataFrame:
+    """Mark as ``orphan`` the rows that name a parent which ``known``, whose keys are unique, does not hold.
+
+    ``whole_parents`` says that these are whole tables rather than the few rows that a batch names. Their keys are
+    then packed into id sets right away, which spares ``rows`` a shuffle per parent for as long as the sets are small.
+    """
     found = {parent: f"_has_{parent.name}" for parent in table.parents}
     for parent, flag in found.items():
-        rows = rows.join(known.table(parent).select(parent.key, F.lit(True).alias(flag)), parent.key, "left")
-    return add_fault(rows, F.when(any_of(map(F.isnull, found.values())), "orphan")).drop(*found.values())
+        if whole_parents:
+            rows = with_membership(rows, parent.key, id_set(known.table(parent), parent.key), flag)
+        else:
+            rows = rows.join(known.table(parent).select(parent.key, F.lit(True).alias(flag)), parent.key, "left")
+    lacks_parent = any_of(~F.equal_null(flag, F.lit(True)) for flag in found.values())
+    return add_fault(rows, F.when(lacks_parent, "orphan")).drop(*found.values())
 
 
 def add_fault(rows: DataFrame, fault: Column) -> DataFrame:
