encounter_mart: move fewer and narrower rows through its shuffles

Symptom: Building the mart shuffled 3.84 times its input, 403 MB for 0.10 GB.
Evidence: Diagnoses, procedures and prescriptions were shuffled once to drop copies and again by encounter (68 MB for the second step), and department names and month text travelled with the rows.
Fix: Those three tables are shuffled once, by encounter, and counted in sorted order; encounters that a sample finds too large for one task keep both steps. Names and month text are attached later.
Effect: at 1 GB of input CPU 724 -> 605 s, shuffle 4.25 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.42 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 638 -> 604 MB; at 6 GB of input CPU 3251 -> 2343 s, shuffle 25.54 -> 19.21 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 8.52 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 1107 -> 638 MB; with hot keys, at 1 GB of input CPU 766 -> 710 s, shuffle 4.05 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.82 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 671 -> 755 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.dates import length_of_stay, month_start
 from wardlens.functions.money import money
 from wardlens.hospital import Hospital, Source, open_hospital
+from wardlens.operators.distinct import count_distinct_rows
 from wardlens.schema import COUNT, DATE, ENCOUNTERS, ID, MONEY_TOTAL, TEXT, Table, struct
 from wardlens.sources.folders import Location, child, list_names
 from wardlens.sources.parquet import read_folders
@@ -53,9 +54,10 @@ def encounter_mart(
         earlier = required_release(spark, target).notes["folders"]
         folders = {name: earlier[name] for name in earlier.keys() - map(_folder_name, months)}
         hospital = _admitted_in(hospital, months)
-    rows = wide_encounters(hospital).withColumn("month", F.coalesce(F.col("admit_month").cast(TEXT), F.lit(_UNDATED)))
+    rows = wide_encounters(hospital).hint("rebalance", "admit_month")
+    rows = rows.withColumn("month", F.coalesce(F.col("admit_month").cast(TEXT), F.lit(_UNDATED)))
     with publish(spark, target, folders=folders) as release:
-        rows.hint("rebalance", "month").write.partitionBy("month").parquet(release.folder)
+        rows.write.partitionBy("month").parquet(release.folder)
         folders.update((name, release.name) for name in list_names(spark, release.folder) if name.startswith("month="))
     return read_encounter_mart(spark, target)
 
@@ -72,23 +74,23 @@ def read_encounter_mart(
 def wide_encounters(hospital: Hospital) -> DataFrame:
     """The mart's rows. Each child table is reduced to one row per encounter first, so none multiplies another."""
     primary = F.when(F.col("is_primary"), F.col("diagnosis_id"))
-    diagnoses = (
-        hospital.diagnoses.drop("diagnosis_description")
-        .distinct()
-        .groupBy("encounter_id")
-        .agg(F.count("*").alias("diagnosis_count"), F.min_by("icd10_code", primary).alias("primary_code"))
+    diagnoses = count_distinct_rows(
+        hospital.diagnoses.drop("diagnosis_description"),
+        "encounter_id",
+        "diagnosis_count",
+        primary_code=F.min_by("icd10_code", primary),
     )
+    # Months and lengths of stay compress better in a shuffle than dates, and department ids better than names.
     return (
-        hospital.encounters.join(hospital.payers, "patient_id", "left")
-        .join(hospital.department_names, "department_id", "left")
+        hospital.encounters.withColumns({"admit_month": month_start("admit_date"), "los_days": length_of_stay()})
+        .join(hospital.payers, "patient_id", "left")
         .join(diagnoses, "encounter_id", "left")
         .join(_count_distinct(hospital.procedure_log, "procedure_id", "procedure_count"), "encounter_id", "left")
         .join(_count_distinct(hospital.prescriptions, "prescription_id", "prescription_count"), "encounter_id", "left")
         .join(hospital.claim_totals, "encounter_id", "left")
+        .join(hospital.department_names, "department_id", "left")
         .withColumns(
             {
-                "admit_month": month_start("admit_date"),
-                "los_days": length_of_stay(),
                 "claim_count": F.col("claims"),
                 "total_billed": money("total_billed"),
                 "total_collected": money("total_collected"),
@@ -100,7 +102,7 @@ def wide_encounters(hospital: Hospital) -> DataFrame:
 
 
 def _count_distinct(rows: DataFrame, key: str, name: str) -> DataFrame:
-    return rows.groupBy("encounter_id").agg(F.count_distinct(key).alias(name))
+    return count_distinct_rows(rows.select("encounter_id", key).where(F.isnotnull(key)), "encounter_id", name)
 
 
 def _admitted_in(hospital: Hospital, months: Collection[date]) -> Hospital:
